@@ -40,37 +40,51 @@ def refresh_late_data(mart: StoredMart, raw: Sources) -> RefreshReport:
 
 
 def touched_days(raw: Sources, seen: Arrivals) -> list[date]:
-    """The days that revised orders left or joined, and those of newly paid or re-segmented orders."""
+    """The days of orders that were revised, paid or re-segmented after the ``seen`` arrivals.
 
-    def was_seen(source: Source) -> Column:
+    States that have come and gone since then count too, because a reload may have stored them.
+    """
+
+    def is_new(source: Source) -> Column:
         if source.name not in seen:
-            return F.lit(False)
-        return F.col("ingested_at") <= timestamp(seen[source.name])
+            return F.lit(True)
+        return F.col("ingested_at") > timestamp(seen[source.name])
 
-    def seen_revision(source: Source) -> Column:
-        return F.when(was_seen(source), F.col("revision"))
+    def as_last_seen(source: Source, value: Column) -> Column:
+        return F.max_by(value, F.when(~is_new(source), F.col("revision")))
 
+    day = day_of("ordered_at")
     orders = raw.orders.groupBy("order_id").agg(
         F.max_by("customer_id", "revision").alias("customer_id"),
-        F.max_by(day_of("ordered_at"), "revision").alias("day"),
-        F.max_by(day_of("ordered_at"), seen_revision(ORDERS)).alias("former_day"),
-        (~F.max("revision").eqNullSafe(F.max(seen_revision(ORDERS)))).alias("is_revised"),
+        F.max_by(day, "revision").alias("current_day"),
+        as_last_seen(ORDERS, day).alias("seen_day"),
+        as_last_seen(ORDERS, F.col("revision")).alias("seen_revision"),
     )
-    paid = raw.payments.where(~was_seen(PAYMENTS)).select("order_id", F.lit(True).alias("is_paid"))
-    segment = or_unknown(clean_code("segment"))
-    customers = raw.customers.groupBy("customer_id").agg(
-        (
-            F.max_by(segment, "revision") != or_unknown(F.max_by(segment, seen_revision(CUSTOMERS)))
-        ).alias("has_moved")
+    news = (
+        raw.orders.where(is_new(ORDERS))
+        .unionByName(raw.payments.where(is_new(PAYMENTS)), allowMissingColumns=True)
+        .groupBy("order_id", day.alias("new_day"), F.isnotnull("payment_id").alias("is_payment"))
+        .agg(F.max("revision").alias("new_revision"))
     )
+    is_outdated = (F.col("new_revision") <= F.col("seen_revision")).eqNullSafe(True)
+    has_news = F.col("is_payment").isNotNull() & ~is_outdated
+    days = F.when(has_news, F.array("current_day", "seen_day", "new_day"))
+
+    segment = or_unknown(clean_code("segment"))
+    new_segment = F.when(is_new(CUSTOMERS), segment)
+    seen_segment = or_unknown(as_last_seen(CUSTOMERS, segment))
+    has_moved = (F.min(new_segment) != seen_segment) | (F.max(new_segment) != seen_segment)
+    customers = raw.customers.groupBy("customer_id").agg(has_moved.alias("has_moved"))
+
     touched = (
-        orders.join(paid.distinct(), "order_id", "left")
-        .groupBy("customer_id", "day", "former_day")
-        .agg(F.bool_or(F.col("is_revised") | F.col("is_paid")).alias("has_changed"))
+        orders.join(news, "order_id", "left")
+        .withColumn("day", F.explode(days.otherwise(F.array("current_day"))))
+        .groupBy("customer_id", "day")
+        .agg(F.bool_or(has_news).alias("has_news"))
         .join(customers, "customer_id", "left")
-        .where(F.col("has_changed") | F.col("has_moved"))
+        .where(F.col("has_news") | F.col("has_moved"))
     )
-    return distinct_days(touched, "day", "former_day")
+    return distinct_days(touched, "day")
 
 
 def distinct_days(rows: DataFrame, *columns: str) -> list[date]:

@@ -84,11 +84,12 @@ class SavedQueries:
     def fetch(
         self, query_id: str, params: Params | None = None, inputs: Inputs | None = None
     ) -> tuple[DataFrame, RunReport]:
-        """Run a query to its end now; returns the stored result and the recorded report."""
+        """Run a statement to its end now; returns the stored result and the recorded report."""
         results = []
 
         def keep(rows: DataFrame) -> int:
-            stored, n_rows = Scratch(self._spark).keep_counted(rows)
+            # A statement that writes has run already and leaves no columns to store.
+            stored, n_rows = Scratch(self._spark).keep_counted(rows) if rows.columns else (rows, 0)
             results.append(stored)
             return n_rows
 

@@ -1,4 +1,4 @@
-"""All ready-to-run queries by name."""
+"""The ready-made queries and the streaming jobs, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sources.tables import Sources
+from martflow.sources.warehouse import Warehouse
+from martflow.streaming.calls import CallHealth, OutageEpisodes, ReloadLedger
+from martflow.streaming.feeds import FeedIngest
+from martflow.streaming.job import StreamJob
+from martflow.streaming.mart import MartRefresh
+from martflow.streaming.payments import OrderPaymentMatch, PaymentTotals
+from martflow.streaming.quality import QualityMonitor
+from martflow.streaming.readiness import JobReadiness
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
@@ -21,6 +31,19 @@ PACKAGES = (
     "streaming",
 )
 
+# Each job from its warehouse and the static sources, which only some of them read.
+STREAM_JOBS: dict[str, Callable[[Warehouse, Sources], StreamJob]] = {
+    MartRefresh.name: MartRefresh,
+    QualityMonitor.name: QualityMonitor,
+    FeedIngest.name: lambda warehouse, _: FeedIngest(warehouse),
+    PaymentTotals.name: lambda warehouse, _: PaymentTotals(warehouse),
+    OrderPaymentMatch.name: lambda warehouse, _: OrderPaymentMatch(warehouse),
+    CallHealth.name: lambda warehouse, _: CallHealth(warehouse),
+    OutageEpisodes.name: lambda warehouse, _: OutageEpisodes(warehouse),
+    ReloadLedger.name: lambda warehouse, _: ReloadLedger(warehouse),
+    JobReadiness.name: lambda warehouse, _: JobReadiness(warehouse),
+}
+
 
 def queries_of(package: str) -> dict[str, Query]:
     """The public functions of a package's ``queries`` module, in the order of their definition."""

@@ -1,13 +1,16 @@
 """Building small input tables, and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from martflow.sources.schemas import SCHEMAS
@@ -100,6 +103,13 @@ def failing(rows, column):
     return rows.repartition(2).withColumn(column, error)
 
 
+@contextmanager
+def interrupted(owner, method):
+    """Stop the job in the ``with`` block at the moment when it reaches a method."""
+    with patch.object(owner, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def files_under(folder):
     """The data files with their modification times, to tell which ones a job has rewritten."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
