@@ -129,9 +129,11 @@ def row_events(calls: DataFrame) -> DataFrame:
 
 def errors(calls: DataFrame, *carried: str, **described: Callable[[Column], Column]) -> DataFrame:
     """One row per real error: ``call_id``, carried columns, ``result_pos`` and descriptions."""
-    error = F.col("result.error")
+    error, body = F.col("result.error"), F.col("body")
+    # Most bodies need no parsing: an error shows as its name, or as an escape that hides the name.
+    suspects = calls.where(body.contains('"error"') | body.contains("\\u00"))
     return (
-        with_response(calls, event_type=None)
+        with_response(suspects, event_type=None)
         .select("call_id", *carried, F.posexplode("results").alias("result_pos", "result"))
         .where(is_truthy(error))
         .withColumns({name: describe(error) for name, describe in described.items()})

@@ -42,7 +42,7 @@ needed AS (
     FROM saved_queries),
 compared AS (
     SELECT call_id, placeholders,
-        list_sort([n FOR n IN placeholders IF NOT list_contains(coalesce(names, []), n)]) AS unbound,
+        list_sort([n FOR n IN placeholders IF list_contains(names, n) IS NOT TRUE]) AS unbound,
         list_sort([n FOR n IN names IF NOT list_contains(placeholders, n)]) AS unused
     FROM {DISTINCT_CALLS} LEFT JOIN given USING (call_id) LEFT JOIN needed USING (sql_query_id))
 SELECT call_id,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martflow.catalog.drift import QUALIFIED_NAME, environment_drift
 from martflow.catalog.lookup import LOOKUP_LIMIT, answer_logged_lookups, find_table
+from martflow.functions.text import null_if_empty
 from martflow.plans.statement import Statement
 from martflow.sources.tables import read_table, read_tables, table_path
 from martflow.sources.warehouse import Warehouse
@@ -61,12 +62,12 @@ def recently_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry with the most columns, and all of their names as one untruncated text."""
-    column_names = F.array_join("column_defs.column_name", ", ").alias("column_names")
+    column_names = null_if_empty(F.array_join("column_defs.column_name", ", "))
     return (
         read_table(spark, data_dir, LISTING)
         .orderBy(F.array_size("column_defs").desc_nulls_last(), "entry_id")
         .limit(1)
-        .select("entry_id", _qualified_name(), column_names)
+        .select("entry_id", _qualified_name(), column_names.alias("column_names"))
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.money import total_or_zero
+from martflow.functions.money import money_sum
 from martflow.functions.times import week_of
 from martflow.ingest.conform import conform
 from martflow.mart.products import payments_with_category
@@ -16,37 +16,39 @@ def summarize_customers(raw: Sources) -> DataFrame:
     """Orders, payments and the most often paid category of every customer that is not deleted.
 
     Payments shrink to one row per order and category before they meet the orders, and both shrink
-    to one row per customer before they meet the customers.
+    to one row per customer and category before they meet the customers.
     """
     sources = conform(raw)
-    ordered = sources.orders.groupBy("customer_id").agg(
-        F.count("*").alias("n_orders"),
-        F.max("order_date").alias("last_order_date"),
-        F.sum("total").alias("order_total"),
-    )
-    by_frequency = F.struct((-F.col("n")).alias("rank"), "category")
-    favourite = F.min(F.when(F.col("category").isNotNull(), by_frequency))["category"]
     paid = (
         payments_with_category(raw)
         .groupBy("order_id", "category")
         .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
-        .join(sources.orders, "order_id")
+        .withColumn("line", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
+    )
+    # An order that has several categories is counted with the first of them.
+    counts_order = F.coalesce("line", F.lit(1)) == 1
+    by_frequency = F.when(F.col("category").isNotNull(), F.struct(-F.col("n"), "category"))
+    activity = (
+        sources.orders.join(paid, "order_id", "left")
         .groupBy("customer_id", "category")
-        .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
-        .groupBy("customer_id")
-        .agg(F.sum("amount").alias("paid_total"), favourite.alias("top_category"))
+        .agg(
+            F.count_if(counts_order).alias("n_orders"),
+            F.max("order_date").alias("order_date"),
+            F.sum(F.when(counts_order, F.col("total"))).alias("total"),
+            F.sum("n").alias("n"),
+            F.sum("amount").alias("amount"),
+        )
     )
     return (
         sources.customers.where(~F.col("is_deleted"))
-        .join(ordered, "customer_id", "left")
-        .join(paid, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.zeroifnull("n_orders").alias("n_orders"),
-            "last_order_date",
-            total_or_zero("order_total").alias("order_total"),
-            total_or_zero("paid_total").alias("paid_total"),
-            "top_category",
+        .join(activity, "customer_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.zeroifnull(F.sum("n_orders")).alias("n_orders"),
+            F.max("order_date").alias("last_order_date"),
+            money_sum("total").alias("order_total"),
+            money_sum("amount").alias("paid_total"),
+            F.min(by_frequency)["category"].alias("top_category"),
         )
     )
 

@@ -62,9 +62,9 @@ class CustomerHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        shard = by_id_range("customer_id")
-        self._states = warehouse.snapshot_table("customer_states", STATE_SCHEMA, shard)
-        self.table = warehouse.snapshot_table("customer_history", HISTORY_SCHEMA, shard)
+        shard_by = by_id_range(warehouse.spark, "customer_id")
+        self._states = warehouse.snapshot_table("customer_states", STATE_SCHEMA, shard_by)
+        self.table = warehouse.snapshot_table("customer_history", HISTORY_SCHEMA, shard_by)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -75,7 +75,7 @@ class CustomerHistory:
         self._states.merge(changes, lambda stored, rows: stored.unionByName(rows).distinct())
 
         def rebuilt(periods: DataFrame, customers: DataFrame) -> DataFrame:
-            states = self._states.read_shards_of(customers)
+            states = self._states.read(self._states.shards_of(customers))
             hot = find_hot_keys(states, "customer_id")
             affected = lookup_join(states, customers, hot, ["revision"], "left_semi")
             unaffected = lookup_join(periods, customers, hot, ["first_revision"], "left_anti")

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from martflow.customers.activity import summarize_customers, weekly_retention
 from martflow.customers.history import CustomerHistory, segments_as_of_order
 from martflow.customers.identity import identity_clusters
-from martflow.customers.messages import SPACE_SEPARATED, MessageCode, build_messages, python_message
+from martflow.customers.messages import (
+    SPACE_SEPARATED,
+    MessageCode,
+    build_messages,
+    python_message,
+    smoke_check,
+)
 from martflow.functions.text import join_with_space
 from martflow.functions.times import timestamp
 from martflow.ingest.conform import conform_orders
@@ -64,6 +70,7 @@ def python_udf_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def udf_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill of the fallback: the messages from working code, and from code that always fails."""
+    smoke_check(spark)
     customers = _message_parts(spark, data_dir)
 
     def always_fails(name: str, segment: str) -> str:

@@ -5,6 +5,7 @@ the session's time zone, so results are the same in every zone and across daylig
 """
 
 import re
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ LAUNCH_DATE_PYTHON_FORMAT = "%d-%m-%Y"
 LAUNCH_DATE_PATTERN = "[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}"
 
 EPOCH = datetime(1970, 1, 1)
+GREGORIAN_START = date(1582, 10, 15)
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -54,6 +56,15 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
+def is_on(day: Column, days: Collection[date]) -> Column:
+    """Whether a day is one of these. The range around them reaches the Parquet scan."""
+    is_listed = F.unix_date(day).isin([(one - EPOCH.date()).days for one in days])
+    # On their way to the scan, bounds from before the calendar reform would be moved.
+    if days and min(days) >= GREGORIAN_START:
+        return day.between(min(days), max(days)) & is_listed
+    return is_listed
+
+
 def week_of(day: Column) -> Column:
     """The Monday on or before a day."""
     return F.trunc(day, "week")

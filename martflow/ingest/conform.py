@@ -1,4 +1,4 @@
-"""One clean, current row per record. Nothing is dropped here; finding bad rows is for the checks."""
+"""One clean, current row per record. None is dropped; finding bad rows is left to the checks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

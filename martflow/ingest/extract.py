@@ -1,6 +1,6 @@
 """Copying the sources, unchanged, into landing tables, one increment at a time."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -45,18 +45,16 @@ class LandingZone:
         increment, progress = len(journal), journal.last()
         rows, ingested_at = raw[source], F.col("ingested_at")
         if progress is not None:
-            rows = rows.where(ingested_at >= timestamp(datetime.fromisoformat(progress["resume_at"])))
+            rows = rows.where(ingested_at > timestamp(datetime.fromisoformat(progress["newest"])))
         if before is not None:
             rows = rows.where(ingested_at < timestamp(before))
-        if rows.isEmpty():
-            return 0
         landed = Observation()
         rows = rows.observe(landed, F.max(ingested_at).cast("string").alias("newest"))
         n_rows = self._tables[source].replace_partitions(
             rows.withColumn("increment", F.lit(increment)), [increment]
         )
-        resume_at = datetime.fromisoformat(landed.get["newest"]) + timedelta(microseconds=1)
-        journal.append({"resume_at": resume_at, "n_rows": n_rows}, increment)
+        if n_rows:
+            journal.append({"newest": landed.get["newest"], "n_rows": n_rows}, increment)
         return n_rows
 
     def read(self) -> Sources:

@@ -20,7 +20,8 @@ from martflow.functions.times import parse_launch_date
 from martflow.sources.scratch import Scratch
 from martflow.sources.warehouse import Warehouse
 
-ACCEPTED = "accepted"
+ACCEPTED, HEADER = "accepted", "header"
+QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_text string, verdict string"
 
 # The members of an order line and the JSON types that partners agreed to send.
 ORDER_MEMBERS = {
@@ -78,7 +79,7 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
         }
     )
     verdict = (
-        F.when(text == ",".join(PAYMENT_FIELDS), "header")
+        F.when(text == ",".join(PAYMENT_FIELDS), HEADER)
         .when(F.col("fields").isNull(), "malformed")
         .when(F.col("payment_id").isNull() | F.col("order_id").isNull(), "bad_id")
         .when(F.col("amount").isNull(), "bad_amount")
@@ -124,44 +125,48 @@ PAYMENT_FEED = Feed(
 
 
 class FeedLoader:
-    """A feed's typed table and its quarantine, which also keeps headers under their own verdict."""
+    """A feed's typed table, its quarantine, and the ids of the header lines that were skipped."""
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
         self.feed = feed
-        self.accepted = warehouse.table(f"feed_{feed.name}", f"line_id bigint, {feed.schema}")
-        self.quarantine = warehouse.table(
-            f"feed_{feed.name}_quarantine",
-            "line_id bigint, file_name string, line_text string, verdict string",
-        )
+        name = f"feed_{feed.name}"
+        self.accepted = warehouse.table(name, f"line_id bigint, {feed.schema}")
+        self.quarantine = warehouse.table(f"{name}_quarantine", QUARANTINE_SCHEMA)
+        self.skipped = warehouse.table(f"{name}_skipped", "line_id bigint, verdict string")
 
     def load(self, landed: DataFrame) -> int:
-        """Store the lines that neither table holds yet and return their number.
+        """Store the lines that none of the tables holds yet and return their number.
 
         The tables themselves tell what is done, so a repeated or interrupted run adds only what is
-        missing.
+        missing. Given only recent lines, it reads only the recent part of the tables.
         """
-        new_lines = self.feed.lines(landed).join(self.verdicts(), "line_id", "left_anti")
+        lines, verdict = self.feed.lines(landed), F.col("verdict")
+        done = self.verdicts().where(F.col("line_id") >= lines.agg(F.min("line_id")).scalar())
         with Scratch(landed.sparkSession) as scratch:
-            parsed = scratch.keep(self.feed.parse(new_lines))
-            is_valid = F.col("verdict") == ACCEPTED
-            if self.feed.unique_column is None:
-                n_accepted = self.accepted.append(parsed.where(is_valid))
-                return n_accepted + self.quarantine.append(parsed.where(~is_valid))
-            n_accepted = self.accepted.append(self._first_of_each(parsed.where(is_valid)))
-            rest = parsed.join(self.accepted.read(), "line_id", "left_anti")
-            return n_accepted + self.quarantine.append(rest.replace(ACCEPTED, "duplicate", "verdict"))
+            parsed = scratch.keep(self.feed.parse(lines.join(done, "line_id", "left_anti")))
+            if self.feed.unique_column is not None:
+                repeats = scratch.keep(self._repeats(parsed.where(verdict == ACCEPTED)))
+                parsed = parsed.join(repeats, "line_id", "left").withColumn(
+                    "verdict", F.coalesce("objection", verdict)
+                )
+            return (
+                self.accepted.append(parsed.where(verdict == ACCEPTED))
+                + self.quarantine.append(parsed.where(~verdict.isin(ACCEPTED, HEADER)))
+                + self.skipped.append(parsed.where(verdict == HEADER))
+            )
 
     def verdicts(self) -> DataFrame:
         """Every stored line with its verdict, and its typed values if it was accepted."""
-        quarantined = self.quarantine.read().select("line_id", "verdict")
+        others = self.quarantine.read().select("line_id", "verdict").union(self.skipped.read())
         accepted = self.accepted.read().withColumn("verdict", F.lit(ACCEPTED))
-        return quarantined.unionByName(accepted, allowMissingColumns=True)
+        return others.unionByName(accepted, allowMissingColumns=True)
 
-    def _first_of_each(self, valid: DataFrame) -> DataFrame:
-        """The earliest line of each value not yet loaded. Both joins are on unique columns."""
+    def _repeats(self, valid: DataFrame) -> DataFrame:
+        """All lines but the earliest of each value not yet loaded. Both joins have unique keys."""
         firsts = valid.groupBy(self.feed.unique_column).agg(F.min("line_id").alias("line_id"))
         unseen = firsts.join(self.accepted.read(), self.feed.unique_column, "left_anti")
-        return valid.join(unseen, "line_id", "left_semi")
+        repeats = valid.join(unseen, "line_id", "left_anti")
+        return repeats.select("line_id", F.lit("duplicate").alias("objection"))
 
 
 def order_feed_members(landed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Current-state tables that batches of changes are merged into, in any order and any number of times."""
+"""Current-state tables that take batches of changes in any order and any number of times."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from martflow.sources.snapshot_table import by_id_range
 from martflow.sources.warehouse import Warehouse
 
 
-def merge_revisions(stored: DataFrame, changes: DataFrame, id_column: str, *remember: str) -> DataFrame:
+def merge_revisions(
+    stored: DataFrame, changes: DataFrame, id_column: str, *remember: str
+) -> DataFrame:
     """Per id, the row with the highest revision; on a tie the stored one.
 
     Adds ``is_new``, whether that row came from ``changes``, and for each column to ``remember`` the
@@ -32,7 +34,8 @@ class CurrentOrders:
 
     def __init__(self, warehouse: Warehouse):
         schema = f"{SCHEMAS['raw_orders']}, first_batch int, last_batch int"
-        self.table = warehouse.snapshot_table("current_orders", schema, by_id_range("order_id"))
+        shard_by = by_id_range(warehouse.spark, "order_id")
+        self.table = warehouse.snapshot_table("current_orders", schema, shard_by)
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Insert unknown orders and replace lower revisions, nulls included."""
@@ -56,9 +59,8 @@ class CurrentCustomers:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.snapshot_table(
-            "current_customers", SCHEMAS["raw_customers"], by_id_range("customer_id")
-        )
+        schema, shard_by = SCHEMAS["raw_customers"], by_id_range(warehouse.spark, "customer_id")
+        self.table = warehouse.snapshot_table("current_customers", schema, shard_by)
 
     def merge(self, changes: DataFrame) -> None:
         self.table.merge(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import clean_code, or_unknown
-from martflow.functions.times import day_of, timestamp
+from martflow.functions.times import day_of, is_on, timestamp
 from martflow.mart.metrics import diff_versions, mart_of_days
 from martflow.mart.stored import Arrivals, StoredMart, newest_arrivals
 from martflow.sources.scratch import Scratch
@@ -32,7 +32,7 @@ def refresh_late_data(mart: StoredMart, raw: Sources) -> RefreshReport:
     if touched:
         with Scratch(mart.warehouse.spark) as scratch:
             recomputed = scratch.keep(mart_of_days(raw, touched))
-            stored = mart.read().where(F.col("order_date").isin(*touched))
+            stored = mart.read().where(is_on(F.col("order_date"), touched))
             changed = distinct_days(diff_versions(stored, recomputed), "order_date")
             mart.replace_days(recomputed, changed)
     mart.record_progress(arrivals)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import money_sum
 from martflow.functions.text import or_unknown
-from martflow.functions.times import day_of
+from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform
 from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Sources
 
@@ -66,12 +66,11 @@ def mart_of_days(raw: Sources, days: Collection[date]) -> DataFrame:
 
     All revisions of an order are needed, since a later one may have moved it to another day.
     """
-    day = day_of("ordered_at")
-    candidates = raw.orders.where(day.between(min(days), max(days)) & day.isin(*days))
+    candidates = raw.orders.where(is_on(day_of("ordered_at"), days))
     nearby = raw.replace(
         orders=near_orders(raw.orders, candidates), payments=near_orders(raw.payments, candidates)
     )
-    return orders_mart(conform(nearby)).where(F.col("order_date").isin(*days))
+    return orders_mart(conform(nearby)).where(is_on(F.col("order_date"), days))
 
 
 def near_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:

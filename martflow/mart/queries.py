@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.times import is_on
 from martflow.ingest.conform import conform
 from martflow.mart.late_data import refresh_late_data
 from martflow.mart.metrics import MART_SCHEMA, diff_versions, orders_mart
@@ -52,11 +53,11 @@ def mart_late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     mart, raw = StoredMart(Warehouse.fresh(spark)), Sources.read(spark, data_dir)
     mart.build(raw.ingested_before(datetime(2026, 3, 31)))
     report = refresh_late_data(mart, raw)
-    return mart.read().withColumn("day_changed", F.col("order_date").isin(report.rewritten))
+    return mart.read().withColumn("day_changed", is_on(F.col("order_date"), report.rewritten))
 
 
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see after three month-end offers, of which the last has data to mid-March only."""
+    """What readers see after three month-end offers, the last with data to mid-March only."""
     publication = Publication(Warehouse.fresh(spark), "published_orders", MART_SCHEMA)
     raw = Sources.read(spark, data_dir)
     offers = (
@@ -66,7 +67,8 @@ def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for version_no, loaded_through, as_of in offers:
         known = raw.ingested_before(datetime.combine(loaded_through + timedelta(days=1), time.min))
-        publication.offer(version_no, orders_mart(conform(known)), partial(freshness_gate, as_of=as_of))
+        gates = partial(freshness_gate, as_of=as_of)
+        publication.offer(version_no, orders_mart(conform(known)), gates)
     return publication.read()
 
 

@@ -12,15 +12,14 @@ from martflow.sources.warehouse import Warehouse
 
 # 2 ** 14 HyperLogLog registers: at most 16 KB a day, with a standard error of 0.8%.
 SKETCH_BITS = 14
+SKETCH_SCHEMA = "order_date date, n_orders bigint, sketch binary"
 
 
 class CustomerSketches:
     """Daily counts of distinct customers cannot be added up. Daily sketches can be merged."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.partitioned_table(
-            "mart_customer_sketches", "order_date date, n_orders bigint, sketch binary", "order_date"
-        )
+        self.table = warehouse.partitioned_table("customer_sketches", SKETCH_SCHEMA, "order_date")
 
     def build(self, orders: DataFrame) -> int:
         """Store the sketches of all days of the conformed orders."""
@@ -31,8 +30,8 @@ class CustomerSketches:
 
     def rollup(self) -> DataFrame:
         """Orders and estimated customers per day, week, month and overall, from the table alone."""
-        day = F.col("order_date")
-        starts = {"day": day, "week": week_of(day), "month": F.trunc(day, "month"), "all": F.lit(None)}
+        day, month = F.col("order_date"), F.trunc("order_date", "month")
+        starts = {"day": day, "week": week_of(day), "month": month, "all": F.lit(None)}
         periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
         return (
             self.table.read()

@@ -50,7 +50,9 @@ def _reloaded(stored: str, current: str, reloaded: str) -> str:
 
 AGGREGATE_METRICS = _mart()
 
-MART_PARTITION_RELOAD = _reloaded(_mart("2026-03-04 12:00:00"), _mart(), "order_date = '2026-03-04'")
+MART_PARTITION_RELOAD = _reloaded(
+    _mart("2026-03-04 12:00:00"), _mart(), "order_date = '2026-03-04'"
+)
 
 MART_BACKFILL = _reloaded(
     _mart("2026-02-15"), _mart(), "order_date BETWEEN '2026-02-01' AND '2026-02-28'"

@@ -23,7 +23,7 @@ def timed_calls(calls: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """At most 16,381 queries x 3 places x 24 hours x 2 kinds. The kind stands in for new queries."""
+    """At most 16,381 queries x 3 places x 24 hours x 2 kinds. The kind covers new queries."""
     return {
         "query": hashed_category(F.col("sql_query_id"), 16_381),
         "place": category(F.when(has_known_environment(), F.col("environment"))),

@@ -100,7 +100,11 @@ def _longest_paths_by_joins(nodes: DataFrame) -> DataFrame:
         "upstream",
         lambda p: path(p["parent"], F.try_add(p["depth"], depth), F.try_add(p["length"], length)),
     )
-    finished, still_open = F.max(F.when(parent.isNull(), own)), F.max(F.when(parent.isNotNull(), own))
+    summary = (
+        F.count(parent).alias("n_open"),
+        F.max(F.when(parent.isNull(), own)).alias("best"),
+        F.max(F.when(parent.isNotNull(), own)).alias("open"),
+    )
     weight = F.col("weight").alias("length")
     alone = nodes.select(*NODE, weight, F.lit(0).cast("long").alias("depth"))
     linked = _links(nodes).select(*NODE, "parent", weight, F.lit(1).alias("depth"))
@@ -109,11 +113,7 @@ def _longest_paths_by_joins(nodes: DataFrame) -> DataFrame:
         paths = scratch.keep(alone.unionByName(linked, allowMissingColumns=True))
         n_open_before = None
         while True:
-            states = scratch.keep(
-                paths.groupBy(*NODE).agg(
-                    F.count(parent).alias("n_open"), finished.alias("best"), still_open.alias("open")
-                )
-            )
+            states = scratch.keep(paths.groupBy(*NODE).agg(*summary))
             n_open = states.where(F.col("n_open") > 0).count()
             if n_open in (0, n_open_before):
                 result = F.when(F.col("n_open") == 0, F.col("best"))

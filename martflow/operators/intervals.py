@@ -15,7 +15,7 @@ def overlapping_pairs(intervals: DataFrame, group: list[str]) -> DataFrame:
     """Pairs of one group's intervals that share time, each pair once.
 
     The input has a unique ``id``, and ``start`` and ``end`` in microseconds, end excluded. The
-    result has the group, ``first_id`` (the earlier start, ties by id), ``second_id`` and ``shared``.
+    result has the group, ``first_id`` (earlier start, ties by id), ``second_id`` and ``shared``.
 
     Two intervals overlap if the second starts inside the first. So each interval lists the grid
     cells that it covers and meets only the starts in those cells. Cells are about as long as the

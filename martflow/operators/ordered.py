@@ -58,10 +58,11 @@ def _by_ranges(
     rows: DataFrame, group: list[str], order: list[str], wanted: dict[str, Running]
 ) -> DataFrame:
     """A window within each range, completed by what the group's other ranges carry into it."""
+    n_ranges = SHUFFLE_PARTITIONS.of(rows.sparkSession)
     # Spark picks new range bounds on every evaluation, so the assignment is written down.
     ranged = materialize(
         rows.distinct()
-        .repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), *group, *order)
+        .repartitionByRange(n_ranges, *group, *order)
         .withColumns({"_group": F.struct(*group), "_range": F.spark_partition_id()})
     )
     place = ["_group", "_range"]
@@ -78,4 +79,10 @@ def _by_ranges(
         name: running.combine(running.over(running.value, place, order), F.col("_carried")[name])
         for name, running in wanted.items()
     }
-    return ranged.join(carried, place).withColumns(completed).drop(*place, "_carried")
+    # Ranges are consecutive, so the broadcast has at most one row per range plus one per hot key.
+    return (
+        ranged.repartitionById(n_ranges, "_range")
+        .join(F.broadcast(carried), place)
+        .withColumns(completed)
+        .drop(*place, "_carried")
+    )

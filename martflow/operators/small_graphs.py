@@ -59,7 +59,7 @@ def longest_paths(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def descendants(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """From ``(graph, nodes, parents, is_origin, flags)`` to ``(graph, origin, node, hops, flag)``."""
+    """Breadth-first search in each row of ``(graph, nodes, parents, is_origin, flags)``."""
 
     def walk(graph: int, nodes: list[str], parents: list[list[str]], is_origin, flags):
         children, flag = _children(nodes, parents), dict(zip(nodes, flags))

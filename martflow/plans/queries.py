@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.plans.replay import Replay
 from martflow.plans.saved_queries import SavedQueries
 from martflow.plans.staged import StagedJob
-from martflow.sources.tables import CUSTOMERS, ORDERS, SOURCES, Sources, read_table, union_all
+from martflow.sources.tables import CUSTOMERS, ORDERS, SOURCES, Sources, read_tables, union_all
 from martflow.sources.warehouse import Warehouse
 
 
@@ -27,10 +27,9 @@ def saved_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_query_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each distinct logged read-only request; one row per request with how it ended."""
     names = [*(source.table for source in SOURCES), "catalog_entries", "workflow_runs"]
-    replay = Replay(Warehouse.fresh(spark), {name: read_table(spark, data_dir, name) for name in names})
-    return replay.run(
-        read_table(spark, data_dir, "query_calls"), read_table(spark, data_dir, "saved_queries")
-    )
+    inputs = dict(zip(names, read_tables(spark, data_dir, *names)))
+    calls, saved = read_tables(spark, data_dir, "query_calls", "saved_queries")
+    return Replay(Warehouse.fresh(spark), inputs).run(calls, saved)
 
 
 def staged_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Replaying logged read-only requests against today's tables, as a test before a migration."""
 
-from collections.abc import Iterator
 from itertools import islice
 from uuid import uuid4
 
@@ -29,6 +28,9 @@ RUNNABLE = "runnable"
 REQUESTS_PER_JOB = 32
 # Plan nodes that would compare every request with every row.
 PAIRWISE_JOINS = ("NestedLoopJoin", "CartesianProduct")
+QUERY_ERRORS = (PySparkException, Py4JJavaError)
+# Errors that no parameter value can cause or cure.
+STATEMENT_ERRORS = ("[TABLE_OR_VIEW_NOT_FOUND]", "[UNRESOLVED_ROUTINE]")
 
 
 def distinct_requests(calls: DataFrame, saved: DataFrame) -> DataFrame:
@@ -67,9 +69,7 @@ def distinct_requests(calls: DataFrame, saved: DataFrame) -> DataFrame:
             "status",
             "bindings",
             F.when(F.col("status") == RUNNABLE, result_id).alias("result_id"),
-            F.when(F.col("status") == "unbound", F.concat(F.lit("no value for "), unbound)).alias(
-                "refusal"
-            ),
+            F.concat(F.lit("no value for "), unbound).alias("refusal"),
         )
     )
 
@@ -95,12 +95,16 @@ class Replay:
         """Replay the log. ``checksum`` ignores row order and so compares results across runs."""
         with Scratch(self._spark) as scratch:
             requests = scratch.keep(distinct_requests(calls, saved))
-            runnable = requests.where(F.col("status") == RUNNABLE)
-            runnable = scratch.keep(runnable.select("sql_query_id", "result_id", "bindings").distinct())
+            runnable = requests.where(F.col("status") == RUNNABLE).dropDuplicates(["result_id"])
+            runnable = scratch.keep(runnable.select("sql_query_id", "result_id", "bindings"))
 
             def answer(saved_query: Row) -> None:
+                statement = Statement(saved_query.sql_text)
                 own = runnable.where(F.col("sql_query_id") == saved_query.sql_query_id)
-                self._answer(Statement(saved_query.sql_text), own)
+                if not self._answer_together(statement, own):
+                    waiting = own.toLocalIterator()
+                    while batch := list(islice(waiting, REQUESTS_PER_JOB)):
+                        self._answer_bound(statement, batch)
 
             # One row per statement that people have saved, however long the log is.
             statements = saved.join(runnable, "sql_query_id", "left_semi").collect()
@@ -108,11 +112,10 @@ class Replay:
             self.outcomes.overwrite(self._summary(requests))
         return self.outcomes.read()
 
-    def _answer(self, statement: Statement, requests: DataFrame) -> None:
-        """Answer all requests of a statement in one pass over its tables where that is possible.
+    def _answer_together(self, statement: Statement, requests: DataFrame) -> bool:
+        """Try to answer all requests of a statement in one pass over its tables.
 
-        A lateral join does so if Spark can make an equi-join of it. Other statements, and those that
-        fail for some values, are bound request by request.
+        A lateral join does so if Spark can make an equi-join of it and no value makes it fail.
         """
         names = statement.placeholders
         body = statement.rendered(lambda name: f"request.bound_{names.index(name)}")
@@ -123,31 +126,34 @@ class Replay:
             FROM replayed_requests AS request JOIN LATERAL (\n{body}\n) AS answer"""
         try:
             together = query_over(self._spark, query, inputs)
-            plan = together._jdf.queryExecution().sparkPlan().toString()
-            if not any(join in plan for join in PAIRWISE_JOINS):
-                self._store(together.select("result_id", _row_json(F.col("answer"))))
-                return
-        except (PySparkException, Py4JJavaError):
-            pass
-        rows: Iterator[Row] = requests.toLocalIterator()
-        while batch := list(islice(rows, REQUESTS_PER_JOB)):
-            self._answer_bound(statement, batch)
+            plan = self._spark.sql("EXPLAIN TABLE {rows}", rows=together).first().plan
+            if any(join in plan for join in PAIRWISE_JOINS):
+                return False
+            self._store(together.select("result_id", _row_json(F.col("answer"))))
+        except QUERY_ERRORS as error:
+            if not _first_line(error).startswith(STATEMENT_ERRORS):
+                return False
+            self._store(requests.select("result_id", F.lit(_first_line(error)).alias("error")))
+        return True
 
     def _answer_bound(self, statement: Statement, requests: list[Row]) -> None:
+        """Bind the requests one by one and run them as one job, which is halved while it fails."""
+
         def result(request: Row) -> DataFrame:
             params = dict(zip(statement.placeholders, request.bindings))
             rows = statement.bind(self._spark, params, self._inputs)
-            return rows.select(F.lit(request.result_id).alias("result_id"), _row_json(F.struct("*")))
+            result_id = F.lit(request.result_id).alias("result_id")
+            return rows.select(result_id, _row_json(F.struct("*")))
 
         try:
             self._store(union_all(map(result, requests)))
-        except (PySparkException, Py4JJavaError) as error:
-            if len(requests) > 1:
-                for request in requests:
-                    self._answer_bound(statement, [request])
-                return
-            message = str(error).strip().partition("\n")[0]
-            self._store(one_row(self._spark, result_id=requests[0].result_id, error=message))
+        except QUERY_ERRORS as error:
+            if half := len(requests) // 2:
+                self._answer_bound(statement, requests[:half])
+                self._answer_bound(statement, requests[half:])
+            else:
+                result_id = requests[0].result_id
+                self._store(one_row(self._spark, result_id=result_id, error=_first_line(error)))
 
     def _store(self, rows: DataFrame) -> None:
         rows.write.parquet(f"{self._results.path}/{uuid4().hex}")
@@ -172,6 +178,10 @@ class Replay:
         return everything.withColumn("error", F.coalesce(failure, "refusal"))
 
 
+def _first_line(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0]
+
+
 def _row_json(row: Column) -> Column:
     exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return F.to_json(row, exact).alias("row_json")

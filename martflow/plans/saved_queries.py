@@ -34,7 +34,7 @@ class SavedQueries:
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self.table = warehouse.snapshot_table("saved_queries", SCHEMAS["saved_queries"], F.lit(0))
+        self.table = warehouse.snapshot_table("saved_queries", SCHEMAS["saved_queries"], "0")
         self.runs = warehouse.journal("saved_query_runs")
 
     def save(self, query_id: str, sql_text: str, title: str | None = None) -> None:

@@ -65,9 +65,10 @@ class StagedJob:
         return outcome
 
     def _build_and_offer(self, raw: Sources, version_no: int, as_of: date) -> Verdict:
-        conformed = [conform(raw)[source].select(*STAGED_COLUMNS[source.name]) for source in SOURCES]
+        conformed = conform(raw)
+        needed = [conformed[source].select(*STAGED_COLUMNS[source.name]) for source in SOURCES]
         with Scratch(self._spark) as scratch:
-            staged = Sources.of(*in_parallel(self._spark, scratch.keep, conformed))
+            staged = Sources.of(*in_parallel(self._spark, scratch.keep, needed))
 
             def gates(mart: DataFrame) -> DataFrame:
                 return union_all(

@@ -1,5 +1,8 @@
 """What the sources' columns look like, for setting thresholds and spotting skew."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +19,24 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     Values are counted first, with map-side combining, so a dominant value costs no more than any.
     """
     names = rows.columns
-    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
-    cells = rows.select(F.lit(1).alias("_n"), *(F.col(name).cast("string") for name in names))
-    value, n = F.col("value"), F.col("_n")
-    # A row of weight 0 keeps every column in the report of an empty table.
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    # Each grouping set counts the values of one column, in its own type, and nulls all the others.
+    counts = rows.groupingSets([[name] for name in names], *names).agg(
+        F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names)).alias("_column"),
+        F.count("*").alias("_n"),
+    )
+    # Rows of weight 0 keep every column in the report of an empty table.
+    nothing = one_row(rows.sparkSession, _n=0).withColumn("_column", F.explode(F.lit(names)))
+    n, has_value = F.col("_n"), reduce(or_, map(F.isnotnull, names))
     return (
-        cells.unionByName(one_row(rows.sparkSession, _n=0), allowMissingColumns=True)
-        .unpivot("_n", names, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.sum(n).alias("_n"))
-        .groupBy("column_name")
+        counts.unionByName(nothing, allowMissingColumns=True)
+        .groupBy(F.col("_column").alias("column_name"))
         .agg(
             F.sum(n).alias("n_rows"),
-            F.sum(F.when(value.isNull(), n).otherwise(0)).alias("n_null"),
-            F.count(value).alias("n_distinct"),
-            F.max(F.when(value.isNotNull(), n).otherwise(0)).alias("top_count"),
-            F.when(is_text, F.max(F.length(value))).alias("max_length"),
+            F.sum(F.when(has_value, 0).otherwise(n)).alias("n_null"),
+            F.count_if(has_value).alias("n_distinct"),
+            F.max(F.when(has_value, n).otherwise(0)).alias("top_count"),
+            F.max(F.length(F.coalesce(*texts, F.lit(None)))).alias("max_length"),
         )
     )
 

@@ -19,7 +19,8 @@ SELECT j.*, decision, attempt, url, polled_at FROM (
         arg_min(polled_at, attempt) AS first_polled_at, max(attempt) AS last_attempt
     FROM job_polls GROUP BY job_id
 ) j LEFT JOIN (
-    FROM {_POLLS} WHERE decision IS NOT NULL QUALIFY attempt = min(attempt) OVER (PARTITION BY job_id)
+    FROM {_POLLS} WHERE decision IS NOT NULL
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY job_id)
 ) USING (job_id))"""
 
 _WAITS = f"""(

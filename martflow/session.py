@@ -29,15 +29,26 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 HOT_KEY_MIN_ROWS = Setting("spark.martflow.hotKey.minRows", 10_000)
 # The most links of one graph that a task may hold. Larger graphs are solved with joins.
 GRAPH_MAX_TASK_LINKS = Setting("spark.martflow.graph.maxTaskLinks", 100_000)
+# New keyed tables put 2 ** bits consecutive ids in a shard. Aim for a few thousand shards in all.
+SHARD_ID_BITS = Setting("spark.martflow.shard.idBits", 22)
+# For how many days streams remember the ids that they have seen; 0 means for good.
+STREAM_HORIZON_DAYS = Setting("spark.martflow.stream.horizonDays", 0)
+
+SESSION_DEFAULTS = {
+    # Saved statements that come from other engines quote names as in standard SQL.
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
-    """Start a session for the command line and the tests. The jobs accept any other session too."""
+    """A session for the command line and the tests. The jobs accept any other session too."""
     builder = SparkSession.builder.appName("martflow")
     if master is not None:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map=defaults | (options or {})).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | (options or {})).getOrCreate()
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from martflow.sources.tables import empty_table
 
 
 def one_file_each(rows: DataFrame, column: str) -> DataFrame:
-    """Arrange aggregates so that every partition is one file and the files are written in parallel."""
+    """Arrange aggregates so that each partition is one file, written in parallel with others."""
     return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), column)
 
 
@@ -39,7 +39,7 @@ class CatalogTable:
         )
 
     def read(self) -> DataFrame:
-        """The table with its columns in declared order; the catalog lists partition columns last."""
+        """The table with its columns in declared order, and not the partition column last."""
         return self.spark.table(self.name).select(*StructType.fromDDL(self.schema).names)
 
     def append(self, rows: DataFrame) -> int:
@@ -50,13 +50,11 @@ class CatalogTable:
         """Replace the whole table and return the number of rows written."""
         return self._insert(rows, overwrite=True)["n_rows"]
 
-    def _insert(self, rows: DataFrame, overwrite: bool, *metrics: Any) -> dict[str, Any]:
+    def _insert(self, rows: DataFrame, overwrite: bool, *metrics: Column) -> dict[str, Any]:
         written = Observation()
         in_table_order = rows.select(*self.spark.table(self.name).columns)
         observed = in_table_order.observe(written, F.count("*").alias("n_rows"), *metrics)
         observed.write.insertInto(self.name, overwrite=overwrite)
-        # A streaming batch writes through a session of its own, with its own file listing.
-        self.spark.catalog.refreshTable(self.name)
         return written.get
 
 
@@ -64,8 +62,8 @@ class PartitionedTable(CatalogTable):
     """A table partitioned by one non-null date or integer column.
 
     Dynamic overwrite is an option of the table, not of the session or the writer, so even a
-    hand-written ``INSERT OVERWRITE`` replaces only the partitions that it fills. Spark swaps them in
-    after the query has succeeded, and a failing query leaves the old ones in place.
+    hand-written ``INSERT OVERWRITE`` replaces only the partitions that it fills. Spark swaps them
+    in after the query has succeeded, and a failing query leaves the old ones in place.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: str, column: str):
@@ -95,15 +93,18 @@ class PartitionedTable(CatalogTable):
         """
         if not values:
             return 0
-        return self._replace(rows.where(F.col(self.column).isin(*values)), values)
+        return self._replace(rows.where(F.col(self.column).isin(*map(str, values))), values)
 
     def _replace(self, rows: DataFrame, values: Collection[Any]) -> int:
         written = self._insert(rows, True, F.collect_set(self.column).alias("filled"))
         # Dynamic overwrite passes over partitions that get no rows.
-        for value in set(values).difference(written["filled"]):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self.column} = :value) TABLE {{nothing}}",
-                args={"value": str(value)},
-                nothing=empty_table(self.spark, self.schema).drop(self.column),
-            )
+        if unfilled := set(values).difference(written["filled"]):
+            for value in unfilled.intersection(self.partitions()):
+                self._empty(value)
         return written["n_rows"]
+
+    def _empty(self, value: Any) -> None:
+        partition, args = f"PARTITION ({self.column} = :value)", {"value": str(value)}
+        none = empty_table(self.spark, self.schema).drop(self.column)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} TABLE {{none}}", args, none=none)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", args)

@@ -14,6 +14,11 @@ class Folder:
         self._root = self._to_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The catalog and the file system would each resolve a relative path in their own way."""
+        root = self._root if self._root.isAbsolute() else self._fs.makeQualified(self._root)
+        return root.toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

@@ -6,26 +6,29 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.session import SHARD_ID_BITS
 from martflow.sources.files import Folder
-from martflow.sources.journal import Journal, Record
+from martflow.sources.journal import Journal
 from martflow.sources.tables import empty_table
 
 MAX_SHARDS = 4096
+# Up to this many shards, every task writes its own file for each, which saves a shuffle.
+FEW_SHARDS = 4
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def by_id_range(column: str, bits: int = 22) -> Column:
-    """Shard by blocks of ``2 ** bits`` ids. Recent records have close ids, so share few shards."""
-    return F.shiftright(column, bits)
+def by_id_range(spark: SparkSession, column: str) -> str:
+    """Shard by blocks of consecutive ids. Recent records have close ids and share few shards."""
+    return f"shiftright({column}, {SHARD_ID_BITS.of(spark)})"
 
 
-def by_month(moment: Column | str) -> Column:
-    return F.year(moment) * 12 + F.month(moment)
+def by_month(column: str) -> str:
+    return f"year({column}) * 12 + month({column})"
 
 
-def by_hash(column: str, n_shards: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(n_shards))
+def by_hash(expression: str, n_shards: int) -> str:
+    return f"pmod(xxhash64({expression}), {n_shards})"
 
 
 class SnapshotTable:
@@ -33,24 +36,27 @@ class SnapshotTable:
 
     A merge writes the shards that it touches to a new folder and then appends one journal record
     that lists the live folder of every shard. Readers follow the last record, so a merge that
-    stops halfway is invisible and can simply run again. ``shard`` must stay the same expression
-    for the life of the table.
+    stops halfway is invisible and can simply run again.
+
+    ``shard_by`` is an integer SQL expression. A table keeps the one that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, shard_by: str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._shard = F.coalesce(F.pmod(shard, F.lit(MAX_SHARDS)), F.lit(0)).cast("string")
         self._commits = Journal(spark, f"{path}/commits")
-
-    def read(self) -> DataFrame:
-        return self._read(self._commit(len(self._commits))["folders"].values())
-
-    def read_shards_of(self, rows: DataFrame) -> DataFrame:
-        """Only the part of the table in which these rows would lie."""
-        folders = self._commit(len(self._commits))["folders"]
-        return self._read([folders[shard] for shard in self.shards_of(rows) & folders.keys()])
+        self._shard_by = (self._commits.last() or {}).get("shard_by", shard_by)
+        self._shard = F.expr(f"string(coalesce(pmod({self._shard_by}, {MAX_SHARDS}), 0))")
+
+    def read(self, shards: Collection[str] | None = None) -> DataFrame:
+        """The current state, or some of its shards."""
+        folders = self._live_folders()
+        wanted = folders.keys() if shards is None else folders.keys() & shards
+        if not wanted:
+            return empty_table(self.spark, self.schema)
+        paths = (f"{self.path}/{folders[shard]}" for shard in wanted)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def shards_of(self, rows: DataFrame) -> set[str]:
         """The shards that the rows belong to: at most ``MAX_SHARDS`` short names."""
@@ -69,15 +75,21 @@ class SnapshotTable:
         last merge is skipped, which makes merges that add counts happen exactly once.
         """
         position = len(self._commits)
-        commit = self._commit(position)
-        # Read even a repeated batch: a stateful stream commits its state only when it is read.
+        if batch_id is not None and position and self._commits.last()["batch_id"] == batch_id:
+            return
         touched = self.shards_of(changes).union(more_shards)
-        if not touched or (batch_id is not None and batch_id == commit["batch_id"]):
+        if not touched:
             return
-        folders = commit["folders"]
-        stored = self._read([folders.pop(shard) for shard in touched if shard in folders])
-        folders |= self._write(combine(stored, changes).to(stored.schema))
-        self._commits.append({"batch_id": batch_id, "folders": folders}, position)
+        stored = self.read(touched)
+        rows = combine(stored, changes).to(stored.schema).withColumn("shard", self._shard)
+        if len(touched) > FEW_SHARDS:
+            rows = rows.hint("rebalance", "shard")
+        write = uuid4().hex
+        rows.write.partitionBy("shard").parquet(f"{self.path}/data/{write}")
+        kept = {shard: path for shard, path in self._live_folders().items() if shard not in touched}
+        folders = kept | self._folders_of(write)
+        commit = {"batch_id": batch_id, "shard_by": self._shard_by, "folders": folders}
+        self._commits.append(commit, position)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Replace all stored rows of the keys that occur in ``rows``."""
@@ -99,30 +111,16 @@ class SnapshotTable:
         self.merge(rows, combine, batch_id)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current state does not use, for a retention job to expire."""
-        data = Folder(self.spark, f"{self.path}/data")
-        live = set(self._commit(len(self._commits))["folders"].values())
+        """Folders that the current state does not use, for a retention job to expire by age."""
+        data, live = Folder(self.spark, f"{self.path}/data"), set(self._live_folders().values())
         writes = data.names() if data.exists() else []
-        folders = (folder for write in writes for folder in self._shard_folders(write).values())
+        folders = (folder for write in writes for folder in self._folders_of(write).values())
         return sorted(f"{self.path}/{folder}" for folder in folders if folder not in live)
 
-    def _commit(self, n_commits: int) -> Record:
-        return self._commits[n_commits - 1] if n_commits else {"batch_id": None, "folders": {}}
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = uuid4().hex
-        # Rebalancing gathers each shard in few files and splits a large one over several tasks.
-        sharded = rows.withColumn("shard", self._shard).hint("rebalance", "shard")
-        sharded.write.partitionBy("shard").parquet(f"{self.path}/data/{write}")
-        return self._shard_folders(write)
+    def _live_folders(self) -> dict[str, str]:
+        return (self._commits.last() or {}).get("folders", {})
 
-    def _shard_folders(self, write: str) -> dict[str, str]:
+    def _folders_of(self, write: str) -> dict[str, str]:
         names = Folder(self.spark, f"{self.path}/data/{write}").names()
         shards = (name.removeprefix("shard=") for name in names if name.startswith("shard="))
         return {shard: f"data/{write}/shard={shard}" for shard in shards}

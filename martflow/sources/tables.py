@@ -119,7 +119,8 @@ class Sources:
         return Sources(lambda source: step(source, self[source]))
 
     def replace(self, **frames: DataFrame) -> Sources:
-        return Sources(lambda source: frames[source.name] if source.name in frames else self[source])
+        """The same sources, except for those that are given by name."""
+        return Sources(lambda one: frames[one.name] if one.name in frames else self[one])
 
     def stack(
         self, step: Callable[[Source, DataFrame], DataFrame], sources: Iterable[Source] = SOURCES

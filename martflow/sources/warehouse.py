@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 
 from martflow.sources.catalog_table import CatalogTable, PartitionedTable
+from martflow.sources.files import Folder
 from martflow.sources.journal import Journal
 from martflow.sources.scratch import new_folder
 from martflow.sources.snapshot_table import SnapshotTable
@@ -22,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, str(root)).absolute_path()
         self.database = database or f"marts_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_checked(self.database)} LOCATION :root",
@@ -46,15 +47,16 @@ class Warehouse:
     def partitioned_table(self, name: str, schema: str, column: str) -> PartitionedTable:
         return PartitionedTable(self.spark, self.qualified(name), self.path(name), schema, column)
 
-    def snapshot_table(self, name: str, schema: str, shard: Column) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(_checked(name)), schema, shard)
+    def snapshot_table(self, name: str, schema: str, shard_by: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path(_checked(name)), schema, shard_by)
 
     def journal(self, name: str) -> Journal:
         return Journal(self.spark, self.path("journals", _checked(name)))
 
     def attach(self, name: str, path: str) -> str:
         """Give Parquet files outside the warehouse a qualified name, as a view that only reads."""
-        view, files = self.qualified(name), path.replace("`", "``")
+        view = self.qualified(name)
+        files = Folder(self.spark, path).absolute_path().replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
         return view
 

@@ -1,5 +1,5 @@
 """Stored results that Structured Streaming keeps current.
 
-No job drops a row for being late, so none uses a watermark, and every result is the same however
-the rows are ordered or split into batches.
+Unless a horizon is configured, no job drops a row for being late, and every result is the same
+however the rows are ordered or split into batches.
 """

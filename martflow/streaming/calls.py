@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from martflow.calls.failures import failed_requests
 from martflow.calls.reloads import PARTITION_KEY, partition_calls
-from martflow.calls.requests import has_known_environment, once_each
+from martflow.calls.requests import has_known_environment
 from martflow.calls.responses import with_failure_flag
 from martflow.functions.times import epoch_micros, floor_div
 from martflow.sources.snapshot_table import by_hash, by_month
 from martflow.sources.warehouse import Warehouse
-from martflow.streaming.job import StreamJob
+from martflow.streaming.job import StreamJob, first_deliveries
 
 HEALTH_SCHEMA = """
     environment string, window_start timestamp_ntz, n_calls bigint, n_failed bigint,
@@ -39,9 +39,9 @@ class CallHealth(StreamJob):
     def transform(self, calls: DataFrame) -> DataFrame:
         verdicts = with_failure_flag(calls.where(has_known_environment()))
         window = F.window("started_at", "15 minutes", "5 minutes")
-        n_failed = F.col("n_failed")
+        counted, n_failed = ("environment", "started_at", "failed"), F.col("n_failed")
         return (
-            once_each(verdicts.select("call_id", "environment", "started_at", "failed"))
+            first_deliveries(verdicts, ["call_id"], "started_at", *counted)
             .groupBy("environment", window["start"].alias("window_start"))
             .agg(F.count("*").alias("n_calls"), F.count_if("failed").alias("n_failed"))
             .withColumn("is_alert", (n_failed >= 2) & (n_failed * 2 > F.col("n_calls")))
@@ -96,16 +96,17 @@ class OutageEpisodes(StreamJob):
         )
 
     def transform(self, calls: DataFrame) -> DataFrame:
-        failures = failed_requests(calls).select(
-            "call_id",
+        return first_deliveries(
+            failed_requests(calls),
+            ["call_id"],
+            "started_at",
             "org_id",
             "environment",
             F.col("started_at").alias("first_failure_at"),
             F.col("started_at").alias("last_failure_at"),
             F.lit(1).alias("n_failures"),
             F.isnull("http_code").cast("int").alias("n_network"),
-        )
-        return once_each(failures).drop("call_id")
+        ).drop("call_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         earliest, latest = (batch.agg(end("first_failure_at")).scalar() for end in (F.min, F.max))
@@ -131,11 +132,10 @@ class ReloadLedger(StreamJob):
     name = "reload_ledger"
     inputs = ("query_calls",)
 
-    def __init__(self, warehouse: Warehouse, n_shards: int = 8):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.snapshot_table(
-            self.name, LEDGER_SCHEMA, by_hash("launch_date", n_shards)
-        )
+        by_launch_month = by_hash("right(launch_date, 7)", 16)
+        self.table = warehouse.snapshot_table(self.name, LEDGER_SCHEMA, by_launch_month)
 
     def transform(self, calls: DataFrame) -> DataFrame:
         return with_failure_flag(partition_calls(calls)).select(

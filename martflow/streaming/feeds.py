@@ -26,7 +26,7 @@ class FeedIngest(StreamJob):
     name = "feed_ingest"
     inputs = ("landed_lines",)
 
-    def __init__(self, warehouse: Warehouse, n_shards: int = 8):
+    def __init__(self, warehouse: Warehouse, n_shards: int = 4):
         super().__init__(warehouse)
         self.landing = warehouse.partitioned_table("order_lines", LINES_SCHEMA, "batch_id")
         self.quarantine = warehouse.partitioned_table(

@@ -3,11 +3,14 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martflow.session import session_options
+from martflow.functions.times import epoch_micros
+from martflow.session import STREAM_HORIZON_DAYS, session_options
 from martflow.sources.schemas import SCHEMAS
+from martflow.sources.scratch import Scratch
 from martflow.sources.warehouse import Warehouse
 
 EVERY_FIVE_MINUTES = "5 minutes"
@@ -19,6 +22,7 @@ STATE_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,6 +31,26 @@ def arriving_files(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
 
 
+def first_deliveries(
+    stream: DataFrame, key: list[str], arrival: str, *values: Column | str
+) -> DataFrame:
+    """The key and the values of each row that is not a copy of an earlier one.
+
+    By default every key is remembered for good, so copies may be any distance apart. With a horizon
+    set, keys are forgotten that long after their ``arrival`` time and older rows are dropped.
+    """
+    horizon_days = STREAM_HORIZON_DAYS.of(stream.sparkSession)
+    if not horizon_days:
+        return stream.select(*key, *values).dropDuplicates(key)
+    arrived_at = F.timestamp_micros(epoch_micros(F.col(arrival))).alias("_arrived_at")
+    return (
+        stream.select(*key, *values, arrived_at)
+        .withWatermark("_arrived_at", f"{horizon_days} days")
+        .dropDuplicatesWithinWatermark(key)
+        .drop("_arrived_at")
+    )
+
+
 class StreamJob(ABC):
     """A stream from input tables into a stored result.
 
@@ -59,17 +83,17 @@ class StreamJob(ABC):
         """
         spark = self.warehouse.spark
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        writer = (
+            self.transform(*streams)
+            .writeStream.queryName(f"{self.warehouse.database}_{self.name}")
+            .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
+            .outputMode("update")
+            .trigger(**trigger)
+            .foreachBatch(self._compute_and_store)
+        )
         unset = {k: value for k, value in STATE_OPTIONS.items() if not spark.conf.get(k, None)}
         with session_options(spark, unset):
-            return (
-                self.transform(*streams)
-                .writeStream.queryName(f"{self.warehouse.database}_{self.name}")
-                .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
-                .outputMode("update")
-                .trigger(**trigger)
-                .foreachBatch(self._store_once_computed)
-                .start()
-            )
+            return writer.start()
 
     def watch(self, inbox: str, every: str | None = EVERY_FIVE_MINUTES) -> StreamingQuery:
         """Start on the files that land in one subfolder of ``inbox`` per input table."""
@@ -80,9 +104,7 @@ class StreamJob(ABC):
         """Process the files that have landed since the last run, and return."""
         self.watch(inbox, every=None).awaitTermination()
 
-    def _store_once_computed(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def _compute_and_store(self, batch: DataFrame, batch_id: int) -> None:
+        # Every read of a stateful batch would load and commit its state again.
+        with Scratch(self.warehouse.spark) as scratch:
+            self.store(scratch.keep(batch), batch_id)

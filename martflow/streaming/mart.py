@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.times import day_of
+from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform
 from martflow.ingest.merges import merge_revisions
 from martflow.mart.late_data import distinct_days
@@ -35,7 +35,7 @@ class MartRefresh(StreamJob):
         self._static = static
         self.mart = StoredMart(warehouse)
         self._orders = warehouse.snapshot_table(
-            "mart_refresh_orders", ORDER_STATE_SCHEMA, by_id_range("order_id")
+            "mart_refresh_orders", ORDER_STATE_SCHEMA, by_id_range(warehouse.spark, "order_id")
         )
 
     def transform(self, orders: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class MartRefresh(StreamJob):
         changed = current.where(F.col("changed_in") == batch_id)
         days = distinct_days(changed, "order_date", "stored_order_date")
         if days:
-            orders = current.where(F.col("order_date").isin(days))
+            orders = current.where(is_on(F.col("order_date"), days))
             static = self._static.replace(payments=near_orders(self._static.payments, orders))
             self.mart.replace_days(orders_mart(conform(static).replace(orders=orders)), days)
 

@@ -12,7 +12,7 @@ from martflow.mart.metrics import near_orders
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.sources.snapshot_table import by_month
 from martflow.sources.warehouse import Warehouse
-from martflow.streaming.job import StreamJob
+from martflow.streaming.job import StreamJob, first_deliveries
 
 TOTALS_SCHEMA = """
     window_start timestamp_ntz, pay_method string, n_payments bigint, n_refunds bigint,
@@ -37,10 +37,9 @@ class PaymentTotals(StreamJob):
 
     def transform(self, payments: DataFrame) -> DataFrame:
         method = or_unknown(clean_code("pay_method")).alias("pay_method")
+        dated = payments.where(F.col("paid_at").isNotNull())
         return (
-            payments.where(F.col("paid_at").isNotNull())
-            .select("payment_id", "paid_at", "amount", method)
-            .dropDuplicates(["payment_id"])
+            first_deliveries(dated, ["payment_id"], "ingested_at", "paid_at", "amount", method)
             .groupBy(F.window("paid_at", "1 hour")["start"].alias("window_start"), "pay_method")
             .agg(
                 F.count("*").alias("n_payments"),
@@ -76,14 +75,9 @@ class OrderPaymentMatch(StreamJob):
     def transform(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         orders = orders.where((F.col("revision") == 1) & F.col("ordered_at").isNotNull())
         payments = payments.dropna(subset=["order_id", "paid_at"])
-        return (
-            orders.select("order_id", "customer_id", "ordered_at")
-            .unionByName(
-                payments.select("order_id", "payment_id", "amount", "paid_at"),
-                allowMissingColumns=True,
-            )
-            .dropDuplicates(["order_id", "payment_id"])
-        )
+        both = orders.unionByName(payments, allowMissingColumns=True)
+        values = "customer_id", "ordered_at", "amount", "paid_at"
+        return first_deliveries(both, ["order_id", "payment_id"], "ingested_at", *values)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])

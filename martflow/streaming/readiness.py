@@ -20,7 +20,8 @@ class JobReadiness(StreamJob):
     def __init__(self, warehouse: Warehouse, max_attempts: int = MAX_ATTEMPTS):
         super().__init__(warehouse)
         self._max_attempts = max_attempts
-        self.table = warehouse.snapshot_table(self.name, STATE_SCHEMA, by_id_range("job_id"))
+        shard_by = by_id_range(warehouse.spark, "job_id")
+        self.table = warehouse.snapshot_table(self.name, STATE_SCHEMA, shard_by)
 
     def transform(self, polls: DataFrame) -> DataFrame:
         decision = F.when(F.col("is_ready").isNotNull(), F.struct("attempt", "is_ready"))

@@ -16,18 +16,23 @@ BOUNDARIES = [
     for text in ("01-01", "01-30", "02-01", "02-03", "02-15", "03-01", "03-04 12:00", "03-15")
 ] + [datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 31), datetime(2026, 4, 1)]
 OFFSETS = [timedelta(seconds=s) for s in (0, 0, -1e-6, 1e-6, 1.5, 300, -300, 600, 900, 604_800)]
-ODD_TIMES = [None, datetime(1969, 12, 31, 23, 59, 59), datetime(2025, 12, 28), datetime(2099, 1, 1)]
+ODD_TIMES = [None, None, datetime(1969, 12, 31, 23, 59, 59), datetime(2025, 12, 28)]
+ODD_TIMES += [datetime(2, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+MAX_INT = 2**31 - 1
 AMOUNTS = [None, *map(Decimal, ("5", "5", "5", "10", "0", "-2.5", "9999999999.99"))]
 CODES = [None, "", "  ", "retail", " Retail ", "café", "\tretail", "\u00a0staff", "all", "unknown"]
-DATE_TEXTS = ["04-03-2026", "03-04-2026", "01-02-2026", "31-02-2026", "4-3-2026", "04-03-2026\n", ""]
-NOT_OBJECTS = ["", " ", "null", "[{}]", '"{}"', "{", "{} junk", "{}{}", "{},1]", "{'a':1}", "<html>"]
+DATE_TEXTS = ["04-03-2026", "03-04-2026", "01-02-2026", "31-02-2026", "4-3-2026", "04-03-2026\n"]
+DATE_TEXTS += [""]
+NOT_OBJECTS = ["", " ", "null", "[{}]", '"{}"']
+NOT_OBJECTS += ["{", "{} junk", "{}{}", "{},1]", "{'a':1}", "<html>"]
 ERRORS = [None, False, 0, 0.0, -0.0, "", [], {}] * 3 + [
     *("0", "false", " ", [None], True, 1.5, 1e-9, "disk 7 is full"),
-    *({"code": code, "message": "no table a.b"} for code in ("X", " x ", "", 7, None, "é", "A", "b")),
+    *({"code": c, "message": "no table a.b"} for c in ("X", " x ", "", 7, None, "é", "A", "b")),
 ]
+SCHEMA_NAMES = ("a", "A", "b ", 1, None)
 EVENTS = [None, 1, "row", ["row"], {}, {"event": "Row"}, {"event": "row "}, {"event": ["row"]}] + [
     {"event": "row", "data": data}
-    for data in (None, "a", {"event": "row"}, *({"schema_name": s} for s in ("a", "A", "b ", 1, None)))
+    for data in (None, "a", {"event": "row"}, *({"schema_name": name} for name in SCHEMA_NAMES))
 ]
 SAVED_TEXTS = {
     "reload": "INSERT OVERWRITE marts.mart_orders SELECT {{launch_date}}",
@@ -113,9 +118,10 @@ def _order(dice, revision):
 
 def _customer(dice, revision):
     number = revision["customer_id"]
+    mailbox = f"{number // 2}@example.com"
     return revision | {
         "customer_name": dice.one_of(None, "", " Ann ", "Юля  Б"),
-        "email": dice.one_of(" ", *[f" É{number // 2}@example.com", f"é{number // 2}@example.com"] * 6),
+        "email": dice.one_of(" ", *[f" É{mailbox}", f"é{mailbox}"] * 6),
         "phone": dice.one_of(None, "n/a", "000-0000", *[f"+1 ({(number + 1) // 2}) ٣"] * 12),
         "segment": dice.choice(CODES),
         "is_deleted": dice.one_of(True, None, *[False] * 10),
@@ -123,7 +129,8 @@ def _customer(dice, revision):
 
 
 def _product(dice, revision):
-    prices = ["1.005", "-1,005", " 007 ", "1e3", "$1", ".5", "1.", "1\n", "9999999999.995", "", None]
+    prices = ["1.005", "-1,005", " 007 "]
+    prices += ["1e3", "$1", ".5", "1.", "1\n", "9999999999.995", "", None]
     return revision | {
         "product_name": dice.choice(CODES),
         "category": dice.choice(CODES),
@@ -152,7 +159,8 @@ def _line(dice, line_id):
     day = mostly("29-02-2024", "01-01-0000", *DATE_TEXTS)
     if feed == "payments":
         ids = [mostly(f"0{dice.key(60)}", "-1", "1" * 19, '"7"', ' "7"', "") for _ in range(2)]
-        memo = dice.one_of("", '""', '"a,""b"""', " é ", '"open', 'a"b', "a,b", '"' + '""x' * 5000 + '"')
+        long_memo = '"' + '""x' * 5000 + '"'
+        memo = dice.one_of("", '""', '"a,""b"""', " é ", '"open', 'a"b', "a,b", long_memo)
         header = "payment_id,order_id,amount,paid_date,memo"
         text = mostly(",".join([*ids, amount, day, memo]), header, header + " ", "")
     else:
@@ -184,7 +192,7 @@ def _run(dice, run_id):
         "run_id": run_id,
         "workflow_id": dice.key(5),
         "workflow_kind": dice.one_of("reload", "reload", "lookup", "lookup", "session"),
-        "interval_minutes": dice.one_of(5, 5, 5, 60, 0, -5, None, 2**31 - 1),
+        "interval_minutes": dice.one_of(5, 5, 5, 60, 0, -5, None, MAX_INT),
         "logical_date": dice.maybe(dice.any_moment(), 0.3),
         "execution_date": dice.maybe(dice.any_moment(), 0.3),
         "started_at": dice.moment(),
@@ -200,7 +208,9 @@ def _call(dice, call_id):
     body = dice.members(
         executed_query=dice.choice(statuses),
         executedQuery=dice.choice(statuses),
-        results=dice.one_of(None, {"error": 1}, *[[result() for _ in range(dice.randint(0, 3))]] * 8),
+        results=dice.one_of(
+            None, {"error": 1}, *[[result() for _ in range(dice.randint(0, 3))]] * 8
+        ),
     )
     entries = [None, (None, "x"), ("Launch_Date", "x"), ("launch_date", None), ("é", 'a"\\\n😀')]
     entries += [("launch_date", text) for text in DATE_TEXTS + DATE_TEXTS[:1] * 8]
@@ -218,7 +228,7 @@ def _call(dice, call_id):
         "params": dice.maybe(params(*dice.some(entries, 3))),
         "url": dice.choice(urls),
         "started_at": dice.moment(),
-        "elapsed_ms": dice.one_of(None, -1, 0, 1, 1500, 300_000, dice.randint(1, 999_999), 2**31 - 1),
+        "elapsed_ms": dice.one_of(None, -1, 0, 1, 1500, 300_000, dice.randint(1, 999_999), MAX_INT),
         "http_code": dice.one_of(None, 199, 299, 300, 500, *[200] * 10),
         "headers": dice.maybe(
             [{"header_name": name, "header_value": value} for name, value in dice.some(headers, 2)]
@@ -228,7 +238,8 @@ def _call(dice, call_id):
 
 
 def _polls(dice, job_id):
-    statuses = ["PENDING"] * 6 + ["RUNNING"] * 6 + ["DONE", "CANCELLING", "error", "RUNNING ", 1, None]
+    statuses = ["PENDING"] * 6 + ["RUNNING"] * 6
+    statuses += ["DONE", "CANCELLING", "error", "RUNNING ", 1, None]
     attempts = range(-1, 150) if job_id == 1 else dice.sample([0, 1, 2, 3, 59, 60, 61], 3)
     for attempt in attempts:
         url = dice.one_of(None, "", 7, {"connect_url": "x"}, " ", "sc://job.example")

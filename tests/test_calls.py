@@ -1,13 +1,12 @@
 """The queries that return JSON or learned text, against plain Python."""
 
 import json
-from datetime import timedelta
 
 import pytest
 
-from martflow.calls import queries
+from martflow.calls import queries, responses
 from martflow.calls.templates import error_templates
-from tests.support import NEW_YEAR, call, duck, frame, rows_of
+from tests.support import at, call, duck, frame, rows_of
 
 JSON_TYPES = {bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
 
@@ -80,6 +79,11 @@ def test_errors_are_the_truthy_error_members(spark, data_dir):
     ]
 
 
+def test_an_error_with_an_escaped_name_is_found(spark):
+    calls = frame(spark, "query_calls", call(1, '{"results":[{"\\u0065rror":1}]}'))
+    assert rows_of(responses.errors(calls)) == [(1, 0)]
+
+
 def test_templates_separate_kinds_of_error_and_merge_their_values(spark):
     # Error messages made up for this test.
     names = ["ann", "bo", "cyrille", "dörte", "eli"]
@@ -90,7 +94,7 @@ def test_templates_separate_kinds_of_error_and_merge_their_values(spark):
     errors += ["disk is full", "disk is gone", {"code": "B"}, [None], " "]
     errors += ["word " * 3000 + ending for ending in ("first", "second")]
     calls = [call(i, json.dumps({"results": [{"error": error}]})) for i, error in enumerate(errors)]
-    recent = call(99, '{"results":[{"error":"quota 1.5 spent"}]}', started_at=NEW_YEAR + timedelta(30))
+    recent = call(99, '{"results":[{"error":"quota 1.5 spent"}]}', started_at=at("01-31"))
     templates = error_templates(frame(spark, "query_calls", *calls, *calls, recent))
     assert rows_of(templates, "template", "n_errors", "n_uncoded", "is_new") == [
         ("cannot read <text> at line <number>.", 5, 5, False),

@@ -50,7 +50,8 @@ def test_maintenance_commands_share_a_warehouse(run):
     assert run("load-feeds") == (0, {"orders": 0, "payments": 0})
     assert run("build") == (0, {"n_rows": 2})
     assert run("reload --execution-date 2026-03-04T23:55")[1]["n_rows"] == 1
-    assert run("backfill 04-03-2026 05-03-2026 --id a --max-days 1")[1]["remaining"] == ["2026-03-05"]
+    _, report = run("backfill 04-03-2026 05-03-2026 --id a --max-days 1")
+    assert report["remaining"] == ["2026-03-05"]
     assert run("refresh") == (0, {"touched": [], "rewritten": []})
 
 

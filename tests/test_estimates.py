@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.calls.queries import approx_call_latency
+from martflow.functions.spec_sql import code_or_unknown
 from martflow.mart.queries import approx_customer_rollup
 from martflow.mart.sketches import CustomerSketches
 from martflow.models import queries as models
@@ -66,7 +67,8 @@ def test_latency_estimates_are_within_half_a_percent_in_rank(spark, data_dir):
         WHERE environment IN ('prod', 'preprod') AND sql_query_id NOTNULL AND elapsed_ms NOTNULL
         GROUP BY 1, 2 ORDER BY 1, 2""",
     )
-    for row, (*key, values) in zip(rows_of(approx_call_latency(spark, data_dir)), groups, strict=True):
+    estimated = rows_of(approx_call_latency(spark, data_dir))
+    for row, (*key, values) in zip(estimated, groups, strict=True):
         assert row[:4] == (*key, len(values), sum(value >= 300_000 for value in values))
         for share, estimate in zip((0.5, 0.95, 0.99), row[4:], strict=True):
             assert estimate in values
@@ -89,7 +91,7 @@ def test_hot_keys_of_the_sources_are_found(spark, data_dir):
 def test_hot_keys_are_found_among_a_million_rare_values(spark):
     place = F.col("id") % 1000
     value = F.when(place < 10, -1).when(place < 14, -2).when(F.col("id") >= 989_000, -3)
-    rows = spark.range(0, 1_000_000, numPartitions=300).select(value.otherwise(F.col("id")).alias("v"))
+    rows = spark.range(1_000_000, numPartitions=300).withColumn("v", value.otherwise(F.col("id")))
     assert rows_of(dominant_values(rows, "v"), "key_value", "approx_rows") == [
         (-3, pytest.approx(10_846, abs=5000)),
         (-1, pytest.approx(10_000, abs=5000)),
@@ -100,7 +102,7 @@ def test_forecast_beats_the_channel_mean(spark, large_dir):
     means = dict(
         exact(
             large_dir,
-            f"""SELECT coalesce(nullif(upper(trim(sales_channel, ' ')), ''), 'UNKNOWN'), count(*) / 76
+            f"""SELECT {code_or_unknown("sales_channel")}, count(*) / 76
             FROM {CURRENT_ORDERS} WHERE ordered_at::DATE BETWEEN '2026-01-01' AND '2026-03-17'
             GROUP BY 1""",
         )
@@ -160,4 +162,5 @@ def test_models_without_training_rows_fall_back_to_their_prior(spark, tmp_path):
     calls = [call(1, started_at=at("03-01"), elapsed_ms=3001)]
     data_dir = write_tables(tmp_path, raw_orders=[order(1, "03-01")], query_calls=calls)
     assert rows_of(models.order_cancel_risk(spark, data_dir)) == [(1, False, pytest.approx(0.5))]
-    assert rows_of(models.call_duration_model(spark, data_dir)) == [(1, 3001, pytest.approx(1000), True)]
+    durations = models.call_duration_model(spark, data_dir)
+    assert rows_of(durations) == [(1, 3001, pytest.approx(1000), True)]

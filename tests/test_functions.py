@@ -45,7 +45,8 @@ def test_prices_move_halves_away_from_zero_and_never_overflow(spark):
     assert evaluate(spark, money.parse_price, cases) == cases
 
 
-BAD_LAUNCH_DATES = ["29-02-2026", "4-3-2026", "04-03-26", "2026-03-04", "04-03-2026\n", "01-01-0000"]
+BAD_LAUNCH_DATES = ["29-02-2026", "01-01-0000"]
+BAD_LAUNCH_DATES += ["4-3-2026", "04-03-26", "2026-03-04", "04-03-2026\n"]
 
 
 def test_launch_date_columns_are_day_first_and_strict(spark):
@@ -86,7 +87,8 @@ def test_floor_div_is_exact_for_large_and_negative_numbers(spark):
 def test_only_one_whole_json_object_is_read(spark):
     # Deliberately broken JSON, made up for this test.
     broken = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},2', '{"a":1,}', "{'a':1}", '{"a":NaN}']
-    cases = {' \r\n{"a":1}\t': '{"a":1}', '{"a":1,"a":{"b":1,"b":2}}': '{"a":{"b":2}}', '{"A":1}': "{}"}
+    cases = {' \r\n{"a":1}\t': '{"a":1}', '{"A":1}': "{}"}
+    cases['{"a":1,"a":{"b":1,"b":2}}'] = '{"a":{"b":2}}'
     cases |= dict.fromkeys([*broken, '{"a":01}', '{"a":"\n"}', '[{"a":1}]', "null", "", None])
     texts = one_row(spark).select(F.explode(F.lit(list(cases))).alias("text"))
     parsed = json.with_json_object(texts, "doc", "text", "a variant")
@@ -94,7 +96,8 @@ def test_only_one_whole_json_object_is_read(spark):
 
 
 def test_json_truthiness_matches_python(spark):
-    cases = dict.fromkeys(["null", "false", "0", "-0", "0.00", "0e5", "-0e0", '""', "[ ]", "{ }"], False)
+    nothing = ["null", "false", "0", "-0", "0.00", "0e5", "-0e0", '""', "[ ]", "{ }"]
+    cases = dict.fromkeys(nothing, False)
     cases |= dict.fromkeys(['"0"', '"false"', '" "', "[null]", '{"a":0}', "1e-300", "true"], True)
     assert evaluate(spark, lambda value: json.is_truthy(F.parse_json(value)), cases) == cases
 

@@ -17,7 +17,8 @@ def lines(spark, feed_name, *texts):
 
 def test_extract_lands_every_row_once_across_stops_and_repeats(spark, warehouse):
     copies = [order(1, "01-01", ingested="01-02")] * 2
-    raw = sources(spark, orders=[*copies, order(2, None, ingested="03-01")], customers=[customer(1, " ")])
+    orders = [*copies, order(2, None, ingested="03-01")]
+    raw = sources(spark, orders=orders, customers=[customer(1, " ")])
     with interrupted(Journal, "append"):
         LandingZone(warehouse).extract(raw)
     landing = LandingZone(warehouse)
@@ -34,12 +35,14 @@ def test_order_feed_keeps_the_raw_text_of_bad_lines_and_loads_nothing_twice(spar
     good = '{"order_id":"x","order_id":1,"total":"-1.5","order_date":"04-03-2026","status":"new"}'
     landed, loader = lines(spark, "orders", good, good, good[:9]), FeedLoader(warehouse, ORDER_FEED)
     assert [loader.load(landed), loader.load(landed)] == [3, 0]
-    assert rows_of(loader.accepted.read(), "order_id", "status", "total") == [(1, "new", Decimal("-1.5"))] * 2
+    accepted = rows_of(loader.accepted.read(), "order_id", "status", "total")
+    assert accepted == [(1, "new", Decimal("-1.5"))] * 2
     assert rows_of(loader.quarantine.read()) == [(2, "partner.txt", good[:9], "malformed")]
 
 
 def test_payment_feed_keeps_each_payment_once_across_runs_and_stops(spark, warehouse):
-    texts = ["1,9,5,04-03-2026,", "01,9,6,04-03-2026,", '1,9,7,04-03-2026,""', '2,9,8,04-03-2026,"a""b"']
+    texts = ["1,9,5,04-03-2026,", "01,9,6,04-03-2026,"]
+    texts += ['1,9,7,04-03-2026,""', '2,9,8,04-03-2026,"a""b"']
     loader = FeedLoader(warehouse, PAYMENT_FEED)
     with interrupted(loader.quarantine, "append"):
         loader.load(lines(spark, "payments", *texts[:2]))
@@ -67,7 +70,8 @@ def test_orders_are_replaced_whole_and_only_by_higher_revisions(spark, warehouse
         CurrentOrders(warehouse).merge(frame(spark, "raw_orders", *rows), batch_no)
 
     def stored():
-        return rows_of(CurrentOrders(warehouse).read(), "revision", "total", "first_batch", "last_batch")
+        orders = CurrentOrders(warehouse).read()
+        return rows_of(orders, "revision", "total", "first_batch", "last_batch")
 
     merge(5, order(1, "01-01", revision=2))
     merge(2, order(1, "01-01", revision=2), order(1, "01-01", revision=1, total="99"))

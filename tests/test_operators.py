@@ -55,7 +55,8 @@ def test_lookup_join_spreads_hot_keys_over_the_tasks(spark, skewed):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how):
-    dimension = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c"), (None, "d")], "key long, v string")
+    rows = [(7, "a"), (7, "b"), (8, "c"), (None, "d")]
+    dimension = spark.createDataFrame(rows, "key long, v string")
     spread = lookup_join(skewed, dimension, find_hot_keys(skewed, "key"), ["id"], how)
     plain = skewed.join(dimension, "key", how)
     assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
@@ -64,7 +65,7 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how):
 @pytest.mark.parametrize("min_rows", ["10", "10000"])
 def test_running_values_cross_range_borders(spark, min_rows):
     dice = random.Random(3)
-    keys, values = ["hot", "hot", None, *"abcdefghijklmnopqrstuvwxyz"[:1]], [None] * 30 + [*range(9)]
+    keys, values = ["hot", "hot", None, "warm"], [None] * 30 + [*range(9)]
     rows = [(dice.choice([*keys, str(n % 40)]), n, dice.choice(values)) for n in range(600)]
     rows.append(("hot", None, 4))
     frame = spark.createDataFrame(rows, "key string, position int, value int")
@@ -106,7 +107,8 @@ def test_overlapping_pairs_equal_comparing_everything(spark):
     rows = [("touch", 1000, 0, 5), ("touch", 1001, 5, 9), ("touch", 1002, 5, 6)]
     for number in range(400):
         start = dice.randint(-1, 1) * dice.randint(0, 10 ** dice.randint(0, 13))
-        rows.append((dice.choice("ab"), number, start, start + dice.randint(1, 10 ** dice.randint(0, 12))))
+        group, length = dice.choice("ab"), dice.randint(1, 10 ** dice.randint(0, 12))
+        rows.append((group, number, start, start + length))
     intervals = spark.createDataFrame(rows, "g string, id long, start long, end long")
     assert rows_of(overlapping_pairs(intervals, ["g"])) == sorted(
         (g, a, b, min(a_end, b_end) - b_start)
@@ -133,9 +135,11 @@ def test_components_of_a_chain_a_star_and_noise(spark, either_graph_path):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(links, "a long, b long")).collect():
+    labels = connected_components(spark.createDataFrame(links, "a long, b long"))
+    for node, component in labels.collect():
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(map(frozenset, groups.values()))))
+    expected = set(map(frozenset, groups.values()))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
 def dependency_graphs():
@@ -151,7 +155,8 @@ def dependency_graphs():
 
 
 NODES = dependency_graphs()
-NODE_SCHEMA = "graph long, node string, parents array<string>, weight long, is_origin boolean, flag boolean"
+NODE_SCHEMA = """
+    graph long, node string, parents array<string>, weight long, is_origin boolean, flag boolean"""
 ROW_OF = {row[:2]: row for row in NODES}
 
 

@@ -67,7 +67,8 @@ def test_staged_job_publishes_only_what_passes_every_gate(spark, warehouse):
     job = StagedJob(warehouse)
     assert job.run(twenty_orders(spark), 1, AS_OF).status == "published"
     refused = job.run(twenty_orders(spark, n_incomplete=2, n_orphans=2, day="03-28"), 2, AS_OF)
-    assert (refused.status, refused.problems) == ("refused", ["completeness", "consistency", "freshness"])
+    assert refused.status == "refused"
+    assert refused.problems == ["completeness", "consistency", "freshness"]
     assert job.run(twenty_orders(spark, n_orphans=2), 3, AS_OF).problems == ["consistency"]
     assert rows_of(job.publication.read(), "n_orders", "version_no") == [(19, 1)]
     first_checks = job.publication.checks.read().where("version_no = 1")
@@ -88,7 +89,11 @@ def test_staged_job_reports_all_input_problems_before_any_work(spark, warehouse)
     job = StagedJob(warehouse)
     outcome = job.run(broken, 1, AS_OF)
     assert outcome.status == "invalid"
-    assert outcome.problems == ["orders: missing_columns", "payments: wrong_types", "products: empty"]
+    assert outcome.problems == [
+        "orders: missing_columns",
+        "payments: wrong_types",
+        "products: empty",
+    ]
     assert job.publication.verdicts() == []
 
 

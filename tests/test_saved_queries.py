@@ -10,7 +10,7 @@ from martflow.plans.queries import saved_query_replay
 from martflow.plans.replay import Replay
 from martflow.plans.saved_queries import SavedQueries, UnknownQueryError
 from martflow.plans.statement import Statement, UnboundParameterError
-from martflow.sources.tables import read_table, table_path
+from martflow.sources.tables import one_row, read_table, table_path
 from tests.support import call, duck, frame, params, rows_of
 
 # Values that try to be taken for SQL, made up for these tests.
@@ -51,7 +51,7 @@ def test_unknown_ids_and_unbound_parameters_are_rejected_before_running(warehous
 @pytest.mark.parametrize("value", HOSTILE_VALUES)
 @pytest.mark.parametrize("table", ["range(1)", "numbers"])
 def test_parameters_are_values_and_never_sql(spark, value, table):
-    statement = Statement(f"SELECT {{{{value}}}}, {{{{ value }}}}, {{{{other}}}}, '{{a}}' FROM {table}")
+    statement = Statement("SELECT {{value}}, {{ value }}, {{other}}, '{a}' FROM " + table)
     inputs = {"numbers": spark.range(1)} if table == "numbers" else None
     result = statement.bind(spark, {"value": value, "other": "o"}, inputs)
     assert rows_of(result) == [(value, value, "o", "{a}")]
@@ -60,10 +60,17 @@ def test_parameters_are_values_and_never_sql(spark, value, table):
 def test_placeholders_may_follow_keywords_and_differ_only_in_case(spark):
     text = """WITH n AS (TABLE numbers)
         SELECT CASE WHEN id BETWEEN {{1st}} AND {{x}} THEN {{X}} ELSE {{x}} END FROM n -- the end"""
-    result = Statement(text).bind(spark, {"1st": "1", "x": "2", "X": "in"}, {"numbers": spark.range(4)})
+    values = {"1st": "1", "x": "2", "X": "in"}
+    result = Statement(text).bind(spark, values, {"numbers": spark.range(4)})
     assert rows_of(result) == [("2",), ("2",), ("in",), ("in",)]
 
 
+def test_names_may_be_quoted_as_in_standard_sql(spark, warehouse):
+    warehouse.table("tables", "table_name string").append(one_row(spark, table_name="shops"))
+    text = f'SELECT * FROM "{warehouse.database}".tables WHERE table_name = {{{{name}}}} LIMIT 100'
+    assert rows_of(Statement(text).bind(spark, {"name": "shops"})) == [("shops",)]
+
+
 def test_inputs_leave_the_sessions_views_alone_and_cannot_be_written(spark, warehouse):
     spark.range(5).createOrReplaceTempView("shadowed")
     views, inputs = spark.catalog.listTables(), {"shadowed": spark.range(2)}
@@ -102,7 +109,8 @@ def test_replay_isolates_errors_and_never_writes(spark, warehouse):
     calls = [call(i, sql_query_id=q, params=params(("n", n))) for i, (q, n) in enumerate(requests)]
     saved = ({"sql_query_id": query_id, "sql_text": text} for query_id, text in texts.items())
     replay = Replay(warehouse, {"numbers": spark.range(5)})
-    outcomes = replay.run(frame(spark, "query_calls", *calls * 2), frame(spark, "saved_queries", *saved))
+    log = frame(spark, "query_calls", *calls * 2)
+    outcomes = replay.run(log, frame(spark, "saved_queries", *saved))
     assert rows_of(outcomes, "sql_query_id", "params_json", "n_calls", "status", "n_rows") == [
         ("above", '{"n":"0"}', 1, "ok", 2),
         ("above", '{"n":"4"}', 1, "ok", 0),
@@ -114,7 +122,8 @@ def test_replay_isolates_errors_and_never_writes(spark, warehouse):
         ("write", "{}", 1, "not_read_only", None),
         (None, "{}", 1, "unknown_query", None),
     ]
-    assert rows_of(outcomes.join(replay.results().dropna(subset="row_json"), "result_id"), "params_json", "row_json") == [
+    stored = outcomes.join(replay.results().dropna(subset="row_json"), "result_id")
+    assert rows_of(stored, "params_json", "row_json") == [
         ('{"n":"0"}', '{"id":3}'),
         ('{"n":"0"}', '{"id":4}'),
         ('{"n":"1"}', '{"n":1}'),
@@ -125,13 +134,14 @@ def test_replay_isolates_errors_and_never_writes(spark, warehouse):
 
 
 def test_replayed_row_counts_equal_those_of_another_engine(spark, sample_dir):
-    texts = dict(rows_of(read_table(spark, sample_dir, "saved_queries"), "sql_query_id", "sql_text"))
+    texts = dict(rows_of(read_table(spark, sample_dir, "saved_queries").drop("title")))
     outcomes = saved_query_replay(spark, sample_dir).where("status IN ('ok', 'failed')").collect()
     assert len(outcomes) > 50
     for outcome in outcomes:
         values = json.loads(outcome.params_json)
         quoted = {name: "'" + value.replace("'", "''") + "'" for name, value in values.items()}
-        sql = re.sub(r"\{\{ *(\w+) *\}\}", lambda name: quoted[name[1]], texts[outcome.sql_query_id])
+        text = texts[outcome.sql_query_id]
+        sql = re.sub(r"\{\{ *(\w+) *\}\}", r"{\1}", text).format_map(quoted)
         try:
             assert outcome.n_rows == duck(sample_dir, sql).num_rows
         except duckdb.Error:

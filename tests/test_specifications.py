@@ -19,6 +19,21 @@ SPECIFICATIONS = {
     if (sql := getattr(import_module(f"martflow.{package}.spec_sql"), name.upper(), None))
 }
 
+# These return estimates, JSON text or learned output, and have tests of their own.
+WITHOUT_STATEMENT = (
+    "approx_call_latency",
+    "approx_customer_rollup",
+    "approx_hot_keys",
+    "call_duration_model",
+    "error_message_templates",
+    "order_cancel_risk",
+    "order_volume_forecast",
+    "request_to_json",
+    "response_errors",
+    "response_rows",
+    "saved_query_replay",
+)
+
 # Makes small tables take the ways meant for large ones, in a zone that changes its clocks.
 AS_IF_LARGE = {
     HOT_KEY_MIN_ROWS.key: "5",
@@ -47,6 +62,10 @@ def test_query_returns_what_its_statement_says(outcome, name):
     assert_same_table(results[name].result(), duck(data_dir, SPECIFICATIONS[name]))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SPECIFICATIONS.keys()))
+def test_every_other_query_has_a_statement():
+    assert QUERIES.keys() - SPECIFICATIONS.keys() == set(WITHOUT_STATEMENT)
+
+
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_query_without_a_statement_returns_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

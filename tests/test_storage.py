@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martflow.sources.journal import Journal
 from martflow.sources.scratch import Scratch, new_folder
-from martflow.sources.snapshot_table import by_id_range
 from martflow.sources.warehouse import Warehouse
 from tests.support import failing, files_under, interrupted, rows_of
 
@@ -25,7 +24,7 @@ def days(spark, warehouse):
 
 @pytest.fixture
 def counts(spark, warehouse):
-    table = warehouse.snapshot_table("counts", COUNTS_SCHEMA, by_id_range("id", bits=4))
+    table = warehouse.snapshot_table("counts", COUNTS_SCHEMA, "id >> 4")
     table.upsert(spark.createDataFrame([(-1, 1), (1, 1), (100, 1)], COUNTS_SCHEMA), ["id"])
     return table
 
@@ -75,6 +74,12 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, counts):
     assert [Path(folder).name for folder in counts.superseded_folders()] == ["shard=0"]
 
 
+def test_a_table_keeps_the_sharding_that_it_was_created_with(spark, warehouse, counts):
+    reopened = warehouse.snapshot_table("counts", COUNTS_SCHEMA, "id")
+    reopened.upsert(spark.createDataFrame([(100, 5)], COUNTS_SCHEMA), ["id"])
+    assert rows_of(counts.read()) == [(-1, 1), (1, 1), (100, 5)]
+
+
 def test_a_reader_keeps_its_snapshot_during_a_merge(spark, counts):
     reader = counts.read()
     counts.upsert(spark.createDataFrame([(1, 5)], COUNTS_SCHEMA), ["id"])

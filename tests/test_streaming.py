@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martflow.registry import STREAM_JOBS
+from martflow.session import STREAM_HORIZON_DAYS, session_options
 from martflow.sources.tables import Sources, table_path
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming import spec_sql
 from martflow.streaming.calls import OutageEpisodes
 from martflow.streaming.mart import MartRefresh
+from martflow.streaming.payments import PaymentTotals
 from tests.support import (
     arrow_table,
     assert_same_table,
@@ -21,6 +23,7 @@ from tests.support import (
     duck,
     files_under,
     order,
+    payment,
     rows_of,
     sources,
 )
@@ -93,6 +96,19 @@ def test_a_running_mart_refresh_rewrites_only_the_touched_days(spark, warehouse,
     assert "order_date=2026-03-03" in kept
 
 
+def test_a_horizon_drops_copies_and_rows_beyond_it(spark, warehouse, tmp_path):
+    def paid(payment_id, ingested):
+        return payment(payment_id, 1, ingested=ingested, paid_at=at("01-01"))
+
+    job = PaymentTotals(warehouse)
+    first = [paid(1, "01-01"), paid(2, "03-01")]
+    with session_options(spark, {STREAM_HORIZON_DAYS.key: "30"}):
+        for rows in (first, [*first, paid(3, "02-15"), paid(4, "01-15")]):
+            deliver(tmp_path, "raw_payments", arrow_table("raw_payments", rows))
+            job.catch_up(str(tmp_path))
+    assert rows_of(job.result(), "window_start", "n_payments") == [(at("01-01"), 3)]
+
+
 def test_a_late_call_merges_two_episodes_across_a_month_end(warehouse, tmp_path):
     job = OutageEpisodes(warehouse)
     for moments in (["01-31 23:55", "02-01 00:15"], ["02-01 00:05"]):
