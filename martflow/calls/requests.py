@@ -80,8 +80,8 @@ def binding_problems(calls: DataFrame, saved: DataFrame) -> DataFrame:
         .when(F.col("unbound_names").isNotNull(), "unbound")
         .when(F.col("unused_names").isNotNull(), "unused")
     )
-    return once_each(
-        lookup_join(given, needed, find_hot_keys(calls, "sql_query_id"), ["call_id"])
+    return (
+        lookup_join(given.distinct(), needed, find_hot_keys(calls, "sql_query_id"), ["call_id"])
         .withColumn("unbound_names", comma_list(F.sort_array(F.array_except("needed", "given"))))
         .withColumn("unused_names", comma_list(F.sort_array(F.array_except("given", "needed"))))
         .select("call_id", problem.alias("problem"), "unbound_names", "unused_names")

@@ -9,10 +9,11 @@ from martflow.functions.money import money_sum
 from martflow.functions.times import calendar, day_of
 from martflow.mart.metrics import with_segment
 from martflow.operators.revisions import latest_revision
-from martflow.operators.skew import find_hot_keys, lookup_join
+from martflow.sources.scratch import Scratch
 
 ALL = "all"
 WEEK_DAYS = 7
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def monthly_rollup(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -98,13 +99,15 @@ def preview_days(raw_orders: DataFrame, rows_per_day: int = 100) -> DataFrame:
         .where(F.col("order_date").isNotNull())
     )
     row_no = F.row_number().over(Window.partitionBy("order_date").orderBy("order_id"))
-    chosen = orders.withColumn("row_no", row_no).where(F.col("row_no") <= rows_per_day)
-    revisions = lookup_join(
-        raw_orders, chosen, find_hot_keys(raw_orders, "order_id"), ["revision"], "inner"
+    chosen, n_chosen = Scratch(raw_orders.sparkSession).keep_counted(
+        orders.withColumn("row_no", row_no)
+        .where(F.col("row_no") <= rows_per_day)
+        .join(orders.groupBy("order_date").agg(F.count("*").alias("day_orders")), "order_date")
     )
-    sizes = orders.groupBy("order_date").agg(F.count("*").alias("day_orders"))
+    if n_chosen <= MAX_BROADCAST_IDS:
+        raw_orders = raw_orders.join(F.broadcast(chosen.select("order_id")), "order_id", "semi")
     return (
-        latest_revision(revisions, "order_id")
-        .join(sizes, "order_date")
+        latest_revision(raw_orders, "order_id")
+        .join(chosen, "order_id")
         .select("order_date", "row_no", "day_orders", "order_id", "total", "note")
     )

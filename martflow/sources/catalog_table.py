@@ -1,6 +1,7 @@
 """Parquet tables in the session catalog, with partitions that can be replaced one by one."""
 
 from collections.abc import Collection
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -68,6 +69,7 @@ class PartitionedTable(CatalogTable):
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: str, column: str):
         self.column = column
+        self._as_text = F.col(column).cast("string")
         super().__init__(spark, name, location, schema)
 
     def _register(self, folder: Folder, layout: str = "") -> None:
@@ -76,35 +78,32 @@ class PartitionedTable(CatalogTable):
         if folder.size():
             self.spark.catalog.recoverPartitions(self.name)
 
-    def partitions(self) -> list[Any]:
-        """The partition values that the catalog lists."""
-        data_type = self.spark.table(self.name).schema[self.column].dataType
-        value = F.substring_index("partition", "=", -1).cast(data_type)
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(value)
-        return [row[0] for row in listing.collect()]
+    def partitions(self) -> set[str]:
+        """The partition values that the catalog lists, as text."""
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {row.partition.removeprefix(f"{self.column}=") for row in listing}
 
     def overwrite(self, rows: DataFrame) -> int:
         return self._replace(rows, self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[Any]) -> int:
+    def replace_partitions(self, rows: DataFrame, values: Collection[date | int]) -> int:
         """Give these partitions exactly their share of ``rows``, which may be none.
 
         Rows of other partitions are ignored. Returns the number of rows written.
         """
-        if not values:
-            return 0
-        return self._replace(rows.where(F.col(self.column).isin(*map(str, values))), values)
+        wanted = set(map(str, values))
+        return self._replace(rows.where(self._as_text.isin(*wanted)), wanted) if wanted else 0
 
-    def _replace(self, rows: DataFrame, values: Collection[Any]) -> int:
-        written = self._insert(rows, True, F.collect_set(self.column).alias("filled"))
+    def _replace(self, rows: DataFrame, wanted: set[str]) -> int:
+        written = self._insert(rows, True, F.collect_set(self._as_text).alias("filled"))
         # Dynamic overwrite passes over partitions that get no rows.
-        if unfilled := set(values).difference(written["filled"]):
-            for value in unfilled.intersection(self.partitions()):
+        if unfilled := wanted.difference(written["filled"]):
+            for value in unfilled & self.partitions():
                 self._empty(value)
         return written["n_rows"]
 
-    def _empty(self, value: Any) -> None:
-        partition, args = f"PARTITION ({self.column} = :value)", {"value": str(value)}
+    def _empty(self, value: str) -> None:
+        partition, args = f"PARTITION ({self.column} = :value)", {"value": value}
         none = empty_table(self.spark, self.schema).drop(self.column)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} TABLE {{none}}", args, none=none)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", args)

@@ -102,11 +102,15 @@ class SnapshotTable:
     def accumulate(
         self, rows: DataFrame, key: list[str], batch_id: int, **folds: Callable[[str], Column]
     ) -> None:
-        """Fold rows into the stored row of their key, each column by its own sum, min or max."""
+        """Upsert by adding rows to the stored row of their key, exactly once per batch.
+
+        Columns are summed, unless ``folds`` gives them another aggregate such as ``F.max``.
+        """
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            both = stored.unionByName(changes.select(*stored.columns))
-            return both.groupBy(*key).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+            measures = (name for name in stored.columns if name not in key)
+            totals = (folds.get(name, F.sum)(name).alias(name) for name in measures)
+            return stored.unionByName(changes.select(*stored.columns)).groupBy(*key).agg(*totals)
 
         self.merge(rows, combine, batch_id)
 

@@ -14,9 +14,7 @@ from martflow.sources.snapshot_table import by_hash, by_month
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming.job import StreamJob, first_deliveries
 
-HEALTH_SCHEMA = """
-    environment string, window_start timestamp_ntz, n_calls bigint, n_failed bigint,
-    is_alert boolean"""
+HEALTH_SCHEMA = "environment string, window_start timestamp_ntz, n_calls bigint, n_failed bigint"
 EPISODES_SCHEMA = """
     org_id bigint, environment string, first_failure_at timestamp_ntz,
     last_failure_at timestamp_ntz, n_failures bigint, n_network bigint"""
@@ -38,20 +36,22 @@ class CallHealth(StreamJob):
 
     def transform(self, calls: DataFrame) -> DataFrame:
         verdicts = with_failure_flag(calls.where(has_known_environment()))
-        window = F.window("started_at", "15 minutes", "5 minutes")
-        counted, n_failed = ("environment", "started_at", "failed"), F.col("n_failed")
-        return (
-            first_deliveries(verdicts, ["call_id"], "started_at", *counted)
-            .groupBy("environment", window["start"].alias("window_start"))
-            .agg(F.count("*").alias("n_calls"), F.count_if("failed").alias("n_failed"))
-            .withColumn("is_alert", (n_failed >= 2) & (n_failed * 2 > F.col("n_calls")))
-        )
+        columns = "call_id", "environment", "started_at", "failed"
+        return first_deliveries(verdicts, *columns, arrival="started_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, ["environment", "window_start"])
+        shares = batch.select(
+            "environment",
+            F.window("started_at", "15 minutes", "5 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("n_calls"),
+            F.col("failed").cast("int").alias("n_failed"),
+        )
+        self.table.accumulate(shares, ["environment", "window_start"], batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        n_failed = F.col("n_failed")
+        is_alert = (n_failed >= 2) & (n_failed * 2 > F.col("n_calls"))
+        return self.table.read().withColumn("is_alert", is_alert)
 
 
 def merge_episodes(pieces: DataFrame, gap: timedelta) -> DataFrame:
@@ -98,14 +98,14 @@ class OutageEpisodes(StreamJob):
     def transform(self, calls: DataFrame) -> DataFrame:
         return first_deliveries(
             failed_requests(calls),
-            ["call_id"],
-            "started_at",
+            "call_id",
             "org_id",
             "environment",
             F.col("started_at").alias("first_failure_at"),
             F.col("started_at").alias("last_failure_at"),
             F.lit(1).alias("n_failures"),
             F.isnull("http_code").cast("int").alias("n_network"),
+            arrival="started_at",
         ).drop("call_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

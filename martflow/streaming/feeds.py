@@ -53,9 +53,8 @@ class FeedIngest(StreamJob):
             F.when(~is_readable, F.col("line_id")).alias("first_bad_line_id"),
             F.col("ingested_at").alias("landed_at"),
         )
-        counts = dict.fromkeys(("n_lines", "n_loaded", "n_quarantined"), F.sum)
         self.manifest.accumulate(
-            entries, ["file_name"], batch_id, **counts, first_bad_line_id=F.min, landed_at=F.max
+            entries, ["file_name"], batch_id, first_bad_line_id=F.min, landed_at=F.max
         )
 
     def result(self) -> DataFrame:

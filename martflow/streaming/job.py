@@ -31,23 +31,27 @@ def arriving_files(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
 
 
-def first_deliveries(
-    stream: DataFrame, key: list[str], arrival: str, *values: Column | str
-) -> DataFrame:
-    """The key and the values of each row that is not a copy of an earlier one.
+def first_deliveries(stream: DataFrame, *columns: Column | str, arrival: str) -> DataFrame:
+    """The columns, which must include an id, of each row that is not a copy of an earlier one.
 
-    By default every key is remembered for good, so copies may be any distance apart. With a horizon
-    set, keys are forgotten that long after their ``arrival`` time and older rows are dropped.
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
+    the shuffle, and a row is new as long as only one batch has seen it.
+
+    By default rows are remembered for good, so copies may be any distance apart. With a horizon
+    set, they are forgotten that long after their ``arrival`` time, and older rows are dropped.
     """
-    horizon_days = STREAM_HORIZON_DAYS.of(stream.sparkSession)
-    if not horizon_days:
-        return stream.select(*key, *values).dropDuplicates(key)
-    arrived_at = F.timestamp_micros(epoch_micros(F.col(arrival))).alias("_arrived_at")
+    if horizon_days := STREAM_HORIZON_DAYS.of(stream.sparkSession):
+        arrived_at = F.timestamp_micros(epoch_micros(F.col(arrival))).alias("_arrival")
+        rows = stream.select(*columns, arrived_at).withWatermark("_arrival", f"{horizon_days} days")
+    else:
+        rows = stream.select(*columns)
+    # In a stream the current time is the batch's, which a repeat reads back from the checkpoint.
     return (
-        stream.select(*key, *values, arrived_at)
-        .withWatermark("_arrived_at", f"{horizon_days} days")
-        .dropDuplicatesWithinWatermark(key)
-        .drop("_arrived_at")
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new", "_arrival")
     )
 
 

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.money import money_sum
 from martflow.functions.text import clean_code, or_unknown
 from martflow.functions.times import seconds_between
 from martflow.mart.metrics import near_orders
@@ -36,20 +35,21 @@ class PaymentTotals(StreamJob):
         self.table = warehouse.snapshot_table(self.name, TOTALS_SCHEMA, by_month("window_start"))
 
     def transform(self, payments: DataFrame) -> DataFrame:
-        method = or_unknown(clean_code("pay_method")).alias("pay_method")
-        dated = payments.where(F.col("paid_at").isNotNull())
-        return (
-            first_deliveries(dated, ["payment_id"], "ingested_at", "paid_at", "amount", method)
-            .groupBy(F.window("paid_at", "1 hour")["start"].alias("window_start"), "pay_method")
-            .agg(
-                F.count("*").alias("n_payments"),
-                F.count_if(F.col("amount") < 0).alias("n_refunds"),
-                money_sum("amount").alias("net_total"),
-            )
+        return first_deliveries(
+            payments.where(F.col("paid_at").isNotNull()),
+            "payment_id",
+            F.window("paid_at", "1 hour")["start"].alias("window_start"),
+            or_unknown(clean_code("pay_method")).alias("pay_method"),
+            "amount",
+            arrival="ingested_at",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, ["window_start", "pay_method"])
+        amount = F.zeroifnull("amount")
+        shares = batch.withColumns(
+            {"n_payments": F.lit(1), "n_refunds": (amount < 0).cast("int"), "net_total": amount}
+        )
+        self.table.accumulate(shares, ["window_start", "pay_method"], batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -59,8 +59,8 @@ class OrderPaymentMatch(StreamJob):
     """Matches new orders with the payments made within a week, whichever arrives first.
 
     A stream-to-stream join would keep all payments of an order in one state partition, for good.
-    Here Spark's state holds only ids. The rows go to a table, and each batch joins against the part
-    of it that lies near its own order ids, with hot orders spread out.
+    Here new rows go to a table instead, and each batch joins against the part of it that lies near
+    its own order ids, with hot orders spread out.
     """
 
     name = "order_payment_match"
@@ -76,8 +76,8 @@ class OrderPaymentMatch(StreamJob):
         orders = orders.where((F.col("revision") == 1) & F.col("ordered_at").isNotNull())
         payments = payments.dropna(subset=["order_id", "paid_at"])
         both = orders.unionByName(payments, allowMissingColumns=True)
-        values = "customer_id", "ordered_at", "amount", "paid_at"
-        return first_deliveries(both, ["order_id", "payment_id"], "ingested_at", *values)
+        columns = "order_id", "customer_id", "ordered_at", "payment_id", "amount", "paid_at"
+        return first_deliveries(both, *columns, arrival="ingested_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])

@@ -48,8 +48,7 @@ class QualityMonitor(StreamJob):
         counts = per_customer.join(known, "customer_id", "left").withColumn(
             "n_orphans", F.when(is_orphan, F.col("n_rows")).otherwise(0)
         )
-        sums = dict.fromkeys(("n_rows", *PROBLEMS), F.sum)
-        self.table.accumulate(counts, ["window_start"], batch_id, **sums)
+        self.table.accumulate(counts, ["window_start"], batch_id)
 
     def result(self) -> DataFrame:
         passed = F.greatest(*PROBLEMS) * 100 <= F.col("n_rows") * self._max_percent

@@ -67,7 +67,7 @@ def test_json_is_parsed_once(plan, name):
     assert plan(name).count("parseJson") == 1
 
 
-@pytest.mark.parametrize("name", ["top_products", "partition_preview"])
+@pytest.mark.parametrize("name", ["top_products", "error_code_ranking"])
 def test_ranks_are_cut_before_the_shuffle(plan, name):
     assert re.search("WindowGroupLimit .* Partial", plan(name))
 
