@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from martflow.calls.requests import has_known_environment, once_each
 from martflow.calls.responses import with_failure_flag
 from martflow.functions.times import day_of
-from martflow.operators.quantiles import exact_percentiles
-from martflow.sources.scratch import materialize
+from martflow.operators.quantiles import distribution
 
 # Clients give up on a call after five minutes.
 CALL_BUDGET_MS = 300_000
@@ -19,19 +18,16 @@ def daily_health(calls: DataFrame, saved: DataFrame) -> DataFrame:
     """Calls, failures, organisations and exact latency percentiles per saved query and day."""
     group = ["sql_query_id", "call_date"]
     calls = calls.withColumn("call_date", day_of("started_at"))
-    counts = (
-        once_each(with_failure_flag(calls))
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if("failed").alias("n_failed"),
-            F.count_distinct("org_id").alias("n_orgs"),
-        )
+    health = distribution(
+        once_each(with_failure_flag(calls)),
+        group,
+        F.col("elapsed_ms"),
+        counts={"n_calls": F.lit(True), "n_failed": F.col("failed")},
+        percents={"p50_ms": 50, "p95_ms": 95},
     )
-    histogram = materialize(once_each(calls).groupBy(*group, "elapsed_ms").count())
-    latency = exact_percentiles(histogram, group, "elapsed_ms", "count", p50_ms=50, p95_ms=95)
+    callers = calls.groupBy(*group).agg(F.count_distinct("org_id").alias("n_orgs"))
     return (
-        counts.join(latency, group, "left")
+        health.join(callers, group)
         .join(saved, "sql_query_id")
         .select(*group, "title", "n_calls", "n_failed", "n_orgs", "p50_ms", "p95_ms")
     )

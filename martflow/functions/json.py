@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # How Spark prints the JSON values that stand for "nothing": null, false, zero and the empty ones.
 EMPTY_JSON_TEXTS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# Text up to the next escape that is only half of a surrogate pair, and then that escape.
+SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{SURROGATE_PAIR}|(?!{SURROGATE})\\.)*+){SURROGATE}"
+
 
 def evaluated_once(value: Column) -> Column:
     """Keep later filters above a costly expression, where pushdown would copy it into each test."""
@@ -27,13 +32,19 @@ def with_json_object(rows: DataFrame, name: str, text_column: str, schema: str)
     # Spark stops reading after the first value and would accept `{"a":1} junk`. In `[text,seal]`
     # the seal comes out as the second element only if the text is exactly one value.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), _mended(text), F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.try_parse_json(sealed))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     typed = F.when(is_whole, F.try_variant_get(name, "$[0]", schema))
     return rows.withColumn(name, parsed).withColumn(name, evaluated_once(typed))
 
 
+def _mended(text: Column) -> Column:
+    """Spark turns lone surrogates into ``?`` too late, and fails if two names become equal."""
+    may_have_one = text.contains("\\ud") | text.contains("\\uD")
+    return F.when(may_have_one, F.regexp_replace(text, UP_TO_LONE_SURROGATE, "$1?")).otherwise(text)
+
+
 def member(value: Column, name: str) -> Column:
     """A member of a variant; null if the variant is no object or lacks it."""
     return F.try_variant_get(value, f"$.{name}", "variant")

@@ -21,6 +21,7 @@ LAUNCH_DATE_PATTERN = "[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}"
 EPOCH = datetime(1970, 1, 1)
 GREGORIAN_START = date(1582, 10, 15)
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 
 def launch_date_text(day: date) -> str:

@@ -10,6 +10,7 @@ from martflow.functions.money import money_sum
 from martflow.functions.text import or_unknown
 from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform
+from martflow.operators.pruning import near_ids
 from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Sources
 
 MART_SOURCES = (CUSTOMERS, ORDERS, PAYMENTS)
@@ -25,9 +26,6 @@ DELTAS = {
     "paid_total": "paid_total_delta",
 }
 
-ID_BLOCK_BITS = 14
-MAX_ID_BLOCKS = 1 << 21
-
 
 def orders_mart(sources: Sources) -> DataFrame:
     """The mart of conformed sources. A payment belongs to its order's day, whenever it was made.
@@ -68,24 +66,12 @@ def mart_of_days(raw: Sources, days: Collection[date]) -> DataFrame:
     """
     candidates = raw.orders.where(is_on(day_of("ordered_at"), days))
     nearby = raw.replace(
-        orders=near_orders(raw.orders, candidates), payments=near_orders(raw.payments, candidates)
+        orders=near_ids(raw.orders, candidates, "order_id"),
+        payments=near_ids(raw.payments, candidates, "order_id"),
     )
     return orders_mart(conform(nearby)).where(is_on(F.col("order_date"), days))
 
 
-def near_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Without shuffling ``rows``, keep at least those whose ``order_id`` occurs in ``orders``.
-
-    The id range lets Parquet skip files, and blocks of neighbouring ids thin out the rest. The
-    broadcast holds at most ``MAX_ID_BLOCKS`` numbers, however many orders there are.
-    """
-    block = F.pmod(F.shiftright("order_id", ID_BLOCK_BITS), F.lit(MAX_ID_BLOCKS))
-    blocks = orders.select(block.alias("wanted_block")).distinct()
-    lowest, highest = (orders.agg(bound("order_id")).scalar() for bound in (F.min, F.max))
-    in_range = rows.where((F.col("order_id") >= lowest) & (F.col("order_id") <= highest))
-    return in_range.join(F.broadcast(blocks), block == F.col("wanted_block"), "left_semi")
-
-
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows in which two marts differ, with new minus old for every measure."""
 

@@ -1,51 +1,80 @@
 """Exact percentiles that never gather a group's values in one task."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martflow.functions.times import MICROS_PER_SECOND
+from martflow.sources.scratch import materialize
 
-def exact_percentiles(
-    histogram: DataFrame, group: list[str], value: str, weight: str, **percents: int
-) -> DataFrame:
-    """Per group, the smallest value that at least the given percent of the rows don't exceed.
 
-    ``histogram`` has one row per non-null ``group`` and integer ``value``, with the number of rows
-    in ``weight``. It is read twice, so it should be stored. Null values are ignored.
+def distribution(
+    rows: DataFrame,
+    group: list[str],
+    value: Column,
+    counts: Mapping[str, Column],
+    percents: Mapping[str, int],
+) -> DataFrame:
+    """Per non-null group, the rows that meet each condition and percentiles of an integer value.
 
-    Values fall into bands by their square root. Band totals show which band holds each wanted
-    rank, and only those bands are sorted. For values up to R, a group has about sqrt(R) bands of
-    at most 2 sqrt(R) values, however many rows it has.
+    A percentile is the smallest value that at least that percent of the non-null values don't
+    exceed, and null without values. The rows are read once, into a stored count per value.
     """
-    number = F.col(value).cast("double")
-    banded = histogram.where(F.col(value).isNotNull()).select(
-        *group, value, weight, F.floor(F.signum(number) * F.sqrt(F.abs(number))).alias("_band")
+    histogram = materialize(
+        rows.groupBy(*group, value.alias("_value")).agg(
+            F.count("*").alias("_weight"),
+            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        )
     )
+    totals = histogram.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts))
+    return totals.join(_percentiles(histogram, group, percents), group, "left")
+
+
+def duration_distribution(
+    rows: DataFrame,
+    group: list[str],
+    micros: Column,
+    counts: Mapping[str, Column],
+    percents: Mapping[str, int],
+) -> DataFrame:
+    """The ``distribution`` of a duration in microseconds, with the percentiles in seconds."""
+    in_seconds = {name: F.col(name) / MICROS_PER_SECOND for name in percents}
+    return distribution(rows, group, micros, counts, percents).withColumns(in_seconds)
+
+
+def _percentiles(histogram: DataFrame, group: list[str], percents: Mapping[str, int]) -> DataFrame:
+    """Find the band of values that holds each wanted rank, and sort only those bands.
+
+    Values fall into bands by their square root. For values up to R, a group has about sqrt(R) bands
+    of at most 2 sqrt(R) values, however many rows it has.
+    """
+    value, below, size = F.col("_value"), F.col("_below"), F.col("_size")
+    band = F.floor(F.signum(value) * F.sqrt(F.abs(value.cast("double"))))
+    banded = histogram.where(value.isNotNull()).withColumn("_band", band)
 
     def reaches(n_rows: Column, percent: int) -> Column:
         return n_rows * 100 >= F.col("_total") * percent
 
     whole_group = Window.partitionBy(*group)
-    below, size = F.col("_below"), F.col("_size")
     holds_rank = [reaches(below + size, p) & ~reaches(below, p) for p in percents.values()]
     deciding_bands = (
         banded.groupBy(*group, "_band")
-        .agg(F.sum(weight).alias("_size"))
+        .agg(F.sum("_weight").alias("_size"))
         .withColumn("_below", F.sum(size).over(whole_group.orderBy("_band")) - size)
         .withColumn("_total", F.sum(size).over(whole_group))
         .where(reduce(or_, holds_rank))
     )
     within_band = Window.partitionBy(*group, "_band").orderBy(value)
+    first_to_reach = (
+        F.min(F.when(reaches(F.col("_rank"), percent), value)).alias(name)
+        for name, percent in percents.items()
+    )
     return (
         banded.join(deciding_bands, [*group, "_band"])
-        .withColumn("_rank", below + F.sum(weight).over(within_band))
+        .withColumn("_rank", below + F.sum("_weight").over(within_band))
         .groupBy(*group)
-        .agg(
-            *(
-                F.min(F.when(reaches(F.col("_rank"), percent), F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
+        .agg(*first_to_reach)
     )

@@ -1,11 +1,12 @@
 """Replaying logged read-only requests against today's tables, as a test before a migration."""
 
+from dataclasses import dataclass
 from itertools import islice
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.calls.requests import placeholders, supplied_params
@@ -33,6 +34,50 @@ QUERY_ERRORS = (PySparkException, Py4JJavaError)
 STATEMENT_ERRORS = ("[TABLE_OR_VIEW_NOT_FOUND]", "[UNRESOLVED_ROUTINE]")
 
 
+class Replay:
+    """Runs requests on ``inputs`` and stores every result row, every error and a summary.
+
+    Statements are run as subqueries, so none can write, whatever its text.
+    """
+
+    def __init__(self, warehouse: Warehouse, inputs: Inputs):
+        self._warehouse = warehouse
+        self._inputs = inputs
+        self._runs = warehouse.journal("replays")
+        self.outcomes = warehouse.table("replay_outcomes", OUTCOME_SCHEMA)
+
+    def run(self, calls: DataFrame, saved: DataFrame) -> DataFrame:
+        """One row per distinct request: ok, failed, unbound, not_read_only or unknown_query.
+
+        ``checksum`` ignores row order and so compares results across runs. It is null where a limit
+        without an order leaves the choice of rows open.
+        """
+        spark, folder = self._warehouse.spark, self._warehouse.path("replay_results", uuid4().hex)
+        Folder(spark, folder).create()
+        with Scratch(spark) as scratch:
+            requests = scratch.keep(distinct_requests(calls, saved))
+            runnable = requests.where(F.col("status") == RUNNABLE).dropDuplicates(["result_id"])
+            runnable = scratch.keep(runnable.select("sql_query_id", "result_id", "bindings"))
+
+            def answer(query: Row) -> None:
+                own = runnable.where(F.col("sql_query_id") == query.sql_query_id)
+                _StatementReplay(spark, Statement(query.sql_text), self._inputs, folder).answer(own)
+
+            # One row per statement that people have saved, however long the log is.
+            in_parallel(spark, answer, saved.join(runnable, "sql_query_id", "left_semi").collect())
+            self.outcomes.overwrite(_summary(requests, self._read(folder)))
+        self._runs.append({"results": folder})
+        return self.outcomes.read()
+
+    def results(self) -> DataFrame:
+        """The result rows and errors of the last run, by ``result_id``."""
+        return self._read(self._runs.last()["results"])
+
+    def _read(self, folder: str) -> DataFrame:
+        reader = self._warehouse.spark.read.schema(RESULT_SCHEMA)
+        return reader.parquet(folder, recursiveFileLookup=True)
+
+
 def distinct_requests(calls: DataFrame, saved: DataFrame) -> DataFrame:
     """One row per query id and set of supplied parameters, with whether it can be run.
 
@@ -45,10 +90,12 @@ def distinct_requests(calls: DataFrame, saved: DataFrame) -> DataFrame:
         .withColumn("params", F.map_from_entries("params"))
         .withColumn("params_json", F.to_json("params"))
     )
-    statements = saved.dropna(subset="sql_text").select(
+    text = F.col("sql_text")
+    statements = saved.where(text.isNotNull()).select(
         "sql_query_id",
-        placeholders(F.col("sql_text")).alias("names"),
-        F.col("sql_text").rlike(QUERY_START).alias("is_query"),
+        placeholders(text).alias("names"),
+        text.rlike(QUERY_START).alias("is_query"),
+        (~text.rlike(r"(?i)\bLIMIT\b") | text.rlike(r"(?i)\bORDER\s+BY\b")).alias("has_fixed_rows"),
     )
     unbound = comma_list(F.array_except("names", F.map_keys("params")))
     status = (
@@ -57,76 +104,47 @@ def distinct_requests(calls: DataFrame, saved: DataFrame) -> DataFrame:
         .when(unbound.isNotNull(), "unbound")
         .otherwise(RUNNABLE)
     )
-    result_id = F.sha2(F.to_json(F.struct("sql_query_id", "bindings")), 256).substr(1, 32)
+    result_id = F.sha2(F.to_json(F.struct("sql_query_id", "bindings")), 224)
     return (
         lookup_join(requests, statements, find_hot_keys(calls, "sql_query_id"), ["params_json"])
         .withColumn("bindings", F.transform("names", lambda name: F.col("params")[name]))
         .withColumn("status", status)
-        .select(
-            "sql_query_id",
-            "params_json",
-            "n_calls",
-            "status",
-            "bindings",
-            F.when(F.col("status") == RUNNABLE, result_id).alias("result_id"),
-            F.concat(F.lit("no value for "), unbound).alias("refusal"),
-        )
+        .withColumn("result_id", F.when(F.col("status") == RUNNABLE, result_id))
+        .withColumn("refusal", F.concat(F.lit("no value for "), unbound))
+        .drop("params", "names", "is_query")
     )
 
 
-class Replay:
-    """Runs requests on ``inputs`` and stores every result row, every error and a summary.
-
-    Statements are run as subqueries, so none can write, whatever its text.
-    """
-
-    def __init__(self, warehouse: Warehouse, inputs: Inputs):
-        self._spark = warehouse.spark
-        self._inputs = inputs
-        self._results = Folder(self._spark, warehouse.path("replay_results", uuid4().hex))
-        self._results.create()
-        self.outcomes = warehouse.table("replay_outcomes", OUTCOME_SCHEMA)
-
-    def results(self) -> DataFrame:
-        reader = self._spark.read.schema(RESULT_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(self._results.path)
-
-    def run(self, calls: DataFrame, saved: DataFrame) -> DataFrame:
-        """Replay the log. ``checksum`` ignores row order and so compares results across runs."""
-        with Scratch(self._spark) as scratch:
-            requests = scratch.keep(distinct_requests(calls, saved))
-            runnable = requests.where(F.col("status") == RUNNABLE).dropDuplicates(["result_id"])
-            runnable = scratch.keep(runnable.select("sql_query_id", "result_id", "bindings"))
+@dataclass(frozen=True)
+class _StatementReplay:
+    """Stores the answers to all requests of one statement under ``folder``."""
 
-            def answer(saved_query: Row) -> None:
-                statement = Statement(saved_query.sql_text)
-                own = runnable.where(F.col("sql_query_id") == saved_query.sql_query_id)
-                if not self._answer_together(statement, own):
-                    waiting = own.toLocalIterator()
-                    while batch := list(islice(waiting, REQUESTS_PER_JOB)):
-                        self._answer_bound(statement, batch)
+    spark: SparkSession
+    statement: Statement
+    inputs: Inputs
+    folder: str
 
-            # One row per statement that people have saved, however long the log is.
-            statements = saved.join(runnable, "sql_query_id", "left_semi").collect()
-            in_parallel(self._spark, answer, statements)
-            self.outcomes.overwrite(self._summary(requests))
-        return self.outcomes.read()
+    def answer(self, requests: DataFrame) -> None:
+        if not self._answer_together(requests):
+            waiting = requests.toLocalIterator()
+            while batch := list(islice(waiting, REQUESTS_PER_JOB)):
+                self._answer_bound(batch)
 
-    def _answer_together(self, statement: Statement, requests: DataFrame) -> bool:
-        """Try to answer all requests of a statement in one pass over its tables.
+    def _answer_together(self, requests: DataFrame) -> bool:
+        """Try to answer all requests in one pass over the statement's tables.
 
         A lateral join does so if Spark can make an equi-join of it and no value makes it fail.
         """
-        names = statement.placeholders
-        body = statement.rendered(lambda name: f"request.bound_{names.index(name)}")
+        names = self.statement.placeholders
+        body = self.statement.rendered(lambda name: f"request.bound_{names.index(name)}")
         bound = (F.col("bindings")[i].alias(f"bound_{i}") for i in range(len(names)))
-        inputs = {**self._inputs, "replayed_requests": requests.select("result_id", *bound)}
+        inputs = {**self.inputs, "replayed_requests": requests.select("result_id", *bound)}
         query = f"""
             SELECT request.result_id, struct(answer.*) AS answer
             FROM replayed_requests AS request JOIN LATERAL (\n{body}\n) AS answer"""
         try:
-            together = query_over(self._spark, query, inputs)
-            plan = self._spark.sql("EXPLAIN TABLE {rows}", rows=together).first().plan
+            together = query_over(self.spark, query, inputs)
+            plan = self.spark.sql("EXPLAIN TABLE {rows}", rows=together).first().plan
             if any(join in plan for join in PAIRWISE_JOINS):
                 return False
             self._store(together.select("result_id", _row_json(F.col("answer"))))
@@ -136,46 +154,42 @@ class Replay:
             self._store(requests.select("result_id", F.lit(_first_line(error)).alias("error")))
         return True
 
-    def _answer_bound(self, statement: Statement, requests: list[Row]) -> None:
+    def _answer_bound(self, requests: list[Row]) -> None:
         """Bind the requests one by one and run them as one job, which is halved while it fails."""
-
-        def result(request: Row) -> DataFrame:
-            params = dict(zip(statement.placeholders, request.bindings))
-            rows = statement.bind(self._spark, params, self._inputs)
-            result_id = F.lit(request.result_id).alias("result_id")
-            return rows.select(result_id, _row_json(F.struct("*")))
-
         try:
-            self._store(union_all(map(result, requests)))
+            self._store(union_all(map(self._result_of, requests)))
         except QUERY_ERRORS as error:
             if half := len(requests) // 2:
-                self._answer_bound(statement, requests[:half])
-                self._answer_bound(statement, requests[half:])
+                self._answer_bound(requests[:half])
+                self._answer_bound(requests[half:])
             else:
                 result_id = requests[0].result_id
-                self._store(one_row(self._spark, result_id=result_id, error=_first_line(error)))
+                self._store(one_row(self.spark, result_id=result_id, error=_first_line(error)))
+
+    def _result_of(self, request: Row) -> DataFrame:
+        params = dict(zip(self.statement.placeholders, request.bindings))
+        rows = self.statement.bind(self.spark, params, self.inputs)
+        return rows.select(F.lit(request.result_id).alias("result_id"), _row_json(F.struct("*")))
 
     def _store(self, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._results.path}/{uuid4().hex}")
-
-    def _summary(self, requests: DataFrame) -> DataFrame:
-        failure = F.col("failure")
-        totals = self.results().groupBy("result_id").agg(
-            F.count("row_json").alias("n_rows"),
-            F.sum(F.xxhash64("row_json").cast("decimal(28,0)")).alias("checksum"),
-            F.max("error").alias("failure"),
-        )
-        replayed = requests.where(F.col("status") == RUNNABLE).join(totals, "result_id", "left")
-        replayed = replayed.withColumns(
-            {
-                "status": F.when(failure.isNull(), "ok").otherwise("failed"),
-                "n_rows": F.when(failure.isNull(), F.zeroifnull("n_rows")),
-                "checksum": F.when(failure.isNull(), F.zeroifnull("checksum")),
-            }
-        )
-        refused = requests.where(F.col("status") != RUNNABLE)
-        everything = replayed.unionByName(refused, allowMissingColumns=True)
-        return everything.withColumn("error", F.coalesce(failure, "refusal"))
+        rows.write.parquet(f"{self.folder}/{uuid4().hex}")
+
+
+def _summary(requests: DataFrame, results: DataFrame) -> DataFrame:
+    totals = results.groupBy("result_id").agg(
+        F.count("row_json").alias("n_rows"),
+        F.sum(F.xxhash64("row_json").cast("decimal(28,0)")).alias("checksum"),
+        F.max("error").alias("error"),
+    )
+    is_ok = F.col("error").isNull()
+    verdict = {
+        "status": F.when(is_ok, "ok").otherwise("failed"),
+        "n_rows": F.when(is_ok, F.zeroifnull("n_rows")),
+        "checksum": F.when(is_ok & F.col("has_fixed_rows"), F.zeroifnull("checksum")),
+    }
+    replayed = requests.where(F.col("status") == RUNNABLE).join(totals, "result_id", "left")
+    refused = requests.where(F.col("status") != RUNNABLE).withColumnRenamed("refusal", "error")
+    return replayed.withColumns(verdict).unionByName(refused, allowMissingColumns=True)
 
 
 def _first_line(error: Exception) -> str:

@@ -5,11 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.times import MICROS_PER_SECOND, calendar, day_of, micros_between
+from martflow.functions.times import calendar, day_of, micros_between
 from martflow.operators.ordered import max_before, min_after, with_running
-from martflow.operators.quantiles import exact_percentiles
+from martflow.operators.quantiles import duration_distribution
 from martflow.operators.skew import find_hot_keys
-from martflow.sources.scratch import materialize
 from martflow.sources.tables import SOURCES, Source, Sources, one_row
 
 # Sources are extracted every five minutes. A row that takes longer has missed an extract.
@@ -20,34 +19,22 @@ BASELINE_WEEKS = 4
 def arrival_lags(raw: Sources) -> DataFrame:
     """How long after their change rows arrived, per source and day of arrival."""
 
-    def lags(source: Source, rows: DataFrame) -> DataFrame:
-        changed_at, ingest_date = F.col(source.changed_at), day_of("ingested_at")
-        return (
-            rows.where(changed_at.isNotNull())
-            .dropDuplicates(source.key)
-            .select(
-                ingest_date.alias("ingest_date"),
-                micros_between(changed_at, F.col("ingested_at")).alias("lag"),
-                (ingest_date > day_of(source.changed_at)).alias("is_after_day"),
-            )
-        )
+    def times(source: Source, rows: DataFrame) -> DataFrame:
+        dated = rows.dropna(subset=source.changed_at).dropDuplicates(source.key)
+        return dated.select(F.col(source.changed_at).alias("changed_at"), "ingested_at")
 
-    group = ["source_name", "ingest_date"]
-    histogram = materialize(
-        raw.stack(lags)
-        .groupBy(*group, "lag")
-        .agg(F.count("*").alias("n"), F.count_if("is_after_day").alias("n_after_day"))
+    changed_at, ingested_at = F.col("changed_at"), F.col("ingested_at")
+    return duration_distribution(
+        raw.stack(times).withColumn("ingest_date", day_of("ingested_at")),
+        ["source_name", "ingest_date"],
+        micros_between(changed_at, ingested_at),
+        counts={
+            "n_rows": F.lit(True),
+            "n_late": ingested_at - changed_at > EXTRACT_INTERVAL,
+            "n_after_day": F.col("ingest_date") > day_of("changed_at"),
+        },
+        percents={"p95_lag_seconds": 95, "max_lag_seconds": 100},
     )
-    is_late = F.col("lag") > EXTRACT_INTERVAL // timedelta(microseconds=1)
-    totals = histogram.groupBy(*group).agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(is_late, F.col("n")).otherwise(0)).alias("n_late"),
-        F.sum("n_after_day").alias("n_after_day"),
-        F.max("lag").alias("max"),
-    )
-    in_seconds = {f"{name}_lag_seconds": F.col(name) / MICROS_PER_SECOND for name in ("p95", "max")}
-    percentiles = exact_percentiles(histogram, group, "lag", "n", p95=95)
-    return totals.join(percentiles, group).withColumns(in_seconds).drop("p95", "max")
 
 
 def missing_revisions(raw: Sources) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.functions.times import format_launch_date
-from martflow.runs import readiness, schedule, tasks
+from martflow.runs import readiness, schedule, tasks, timing
 from martflow.sources.tables import read_table, read_tables
 
 
@@ -23,6 +23,22 @@ def missed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.schedule_gaps(read_table(spark, data_dir, "workflow_runs"))
 
 
+def run_start_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late runs start, per kind and day, which shows a scheduler that falls behind."""
+    return timing.start_delays(read_table(spark, data_dir, "workflow_runs"))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that started before an earlier run of their workflow had ended."""
+    tables = read_tables(spark, data_dir, "workflow_runs", "task_runs", "query_calls")
+    return timing.early_starts(*tables)
+
+
+def task_timeout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the tasks of session runs take each week, and how often they hit their timeout."""
+    return timing.timeout_use(read_table(spark, data_dir, "task_runs"))
+
+
 def job_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each temporary compute job became ready, failed or timed out."""
     jobs = readiness.job_outcomes(read_table(spark, data_dir, "job_polls"))

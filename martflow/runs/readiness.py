@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.json import as_string, with_json_object
 from martflow.functions.text import null_if_empty
-from martflow.functions.times import MICROS_PER_SECOND, micros_between
-from martflow.operators.quantiles import exact_percentiles
-from martflow.sources.scratch import materialize
+from martflow.functions.times import micros_between
+from martflow.operators.quantiles import duration_distribution
 
 # A job is given this many polls, is usable in one status, and never becomes usable after these.
 MAX_ATTEMPTS = 60
@@ -70,19 +69,12 @@ def job_outcomes(polls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFram
 
 def startup_stats(polls: DataFrame) -> DataFrame:
     """Per cluster, its jobs by outcome and exact percentiles of the time that ready jobs took."""
-    counts = {f"n_{outcome}": F.col("outcome") == outcome for outcome in (READY, FAILED, TIMED_OUT)}
-    histogram = materialize(
-        job_outcomes(polls)
-        .groupBy("cluster_name", "startup_micros")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
-    )
-    percents = {"p50_seconds": 50, "p95_seconds": 95}
-    times = exact_percentiles(histogram, ["cluster_name"], "startup_micros", "n_ready", **percents)
-    return (
-        histogram.groupBy("cluster_name")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .join(times, "cluster_name", "left")
-        .withColumns({name: F.col(name) / MICROS_PER_SECOND for name in percents})
+    return duration_distribution(
+        job_outcomes(polls),
+        ["cluster_name"],
+        F.col("startup_micros"),
+        counts={f"n_{name}": F.col("outcome") == name for name in (READY, FAILED, TIMED_OUT)},
+        percents={"p50_seconds": 50, "p95_seconds": 95},
     )
 
 

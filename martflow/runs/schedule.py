@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.times import (
-    MICROS_PER_SECOND,
+    MICROS_PER_MINUTE,
     compact_time,
     epoch_micros,
     floor_div,
@@ -46,7 +46,7 @@ def run_keys(runs: DataFrame, prefix: str = JOB_KEY_PREFIX) -> DataFrame:
 def schedule_gaps(runs: DataFrame) -> DataFrame:
     """Each unbroken stretch of ticks without a run, found from the distance between runs."""
     schedule = ["workflow_id", "interval_minutes"]
-    step = F.col("interval_minutes").cast("bigint") * 60 * MICROS_PER_SECOND
+    step = F.col("interval_minutes").cast("bigint") * MICROS_PER_MINUTE
     tick, previous = F.col("tick"), F.col("previous")
     scheduled = runs.where(F.col("interval_minutes") > 0)
     ticks = scheduled.select(*schedule, epoch_micros(nominal_time()).alias("tick"))

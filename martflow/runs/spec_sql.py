@@ -47,6 +47,35 @@ SELECT workflow_id, interval_minutes, make_timestamp(lag(tick) OVER w + step) AS
 FROM ticks WINDOW w AS (PARTITION BY workflow_id, interval_minutes ORDER BY tick)
 QUALIFY n_missed > 0"""
 
+RUN_START_DELAYS = f"""
+SELECT workflow_kind, started_at::DATE AS run_date, count(*) AS n_runs,
+    count(*) FILTER (interval_minutes > 0 AND delay / 60 >= interval_minutes) AS n_overdue,
+    {percentile("delay", 50)} AS p50_seconds, {percentile("delay", 95)} AS p95_seconds
+FROM (SELECT *, {seconds(_NOMINAL, "started_at")} AS delay FROM workflow_runs)
+WHERE delay IS NOT NULL GROUP BY 1, 2"""
+
+OVERLAPPING_RUNS = f"""
+WITH work AS (
+    SELECT run_id, ended_at FROM task_runs
+    UNION ALL SELECT run_id, started_at + to_milliseconds(elapsed_ms) FROM query_calls),
+spans AS (
+    SELECT run_id, workflow_id, started_at, max(ended_at) AS ended_at
+    FROM workflow_runs JOIN work USING (run_id) GROUP BY 1, 2, 3)
+SELECT r.run_id, workflow_id, last(a.run_id ORDER BY ended_at, a.run_id) AS active_run_id,
+    {seconds("r.started_at", "max(ended_at)")} AS early_by_seconds
+FROM workflow_runs r JOIN spans a USING (workflow_id)
+WHERE (a.started_at, a.run_id) < (r.started_at, r.run_id) AND ended_at > r.started_at
+GROUP BY r.run_id, workflow_id, r.started_at"""
+
+TASK_TIMEOUT_AUDIT = f"""
+SELECT task_name, date_trunc('week', started_at)::DATE AS week_start, count(*) AS n_tasks,
+    count(*) FILTER (duration >= allowed) AS n_timed_out,
+    {percentile("duration", 50)} AS p50_seconds, {percentile("duration", 95)} AS p95_seconds
+FROM (SELECT *, {seconds("started_at", "ended_at")} AS duration FROM {DISTINCT_TASKS})
+JOIN (VALUES ('create', 300), ('poll', 720), ('script', 900), ('teardown', 300))
+    timeouts(task_name, allowed) USING (task_name)
+WHERE duration >= 0 GROUP BY 1, 2"""
+
 JOB_READINESS = f"""
 SELECT job_id, coalesce(decision, 'timed_out') AS outcome, attempt,
     CASE WHEN decision = 'ready' THEN url END AS connect_url

@@ -51,6 +51,17 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return builder.config(map=SESSION_DEFAULTS | (options or {})).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that Spark cannot resize later; on one machine, one per core."""
+    configured = SHUFFLE_PARTITIONS.of(spark)
+    cores = spark.sparkContext.defaultParallelism
+    return min(configured, cores) if is_single_machine(spark) else configured
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Apply session options for the length of a ``with`` block."""

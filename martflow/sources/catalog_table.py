@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martflow.session import SHUFFLE_PARTITIONS
+from martflow.session import fixed_partitions
 from martflow.sources.files import Folder
 from martflow.sources.tables import empty_table
 
 
 def one_file_each(rows: DataFrame, column: str) -> DataFrame:
     """Arrange aggregates so that each partition is one file, written in parallel with others."""
-    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), column)
+    return rows.repartition(fixed_partitions(rows.sparkSession), column)
 
 
 class CatalogTable:
@@ -29,7 +29,9 @@ class CatalogTable:
         self.name = name
         self.location = location
         self.schema = schema
-        if not spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+        else:
             self._register(Folder(spark, location))
 
     def _register(self, folder: Folder, layout: str = "") -> None:

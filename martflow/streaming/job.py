@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martflow.functions.times import epoch_micros
-from martflow.session import STREAM_HORIZON_DAYS, session_options
+from martflow.session import (
+    SHUFFLE_PARTITIONS,
+    STREAM_HORIZON_DAYS,
+    fixed_partitions,
+    session_options,
+)
 from martflow.sources.schemas import SCHEMAS
 from martflow.sources.scratch import Scratch
 from martflow.sources.warehouse import Warehouse
@@ -95,8 +100,9 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._compute_and_store)
         )
-        unset = {k: value for k, value in STATE_OPTIONS.items() if not spark.conf.get(k, None)}
-        with session_options(spark, unset):
+        options = {k: value for k, value in STATE_OPTIONS.items() if not spark.conf.get(k, None)}
+        options[SHUFFLE_PARTITIONS.key] = str(fixed_partitions(spark))
+        with session_options(spark, options):
             return writer.start()
 
     def watch(self, inbox: str, every: str | None = EVERY_FIVE_MINUTES) -> StreamingQuery:

@@ -7,8 +7,9 @@ from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform
 from martflow.ingest.merges import merge_revisions
 from martflow.mart.late_data import distinct_days
-from martflow.mart.metrics import near_orders, orders_mart
+from martflow.mart.metrics import orders_mart
 from martflow.mart.stored import StoredMart
+from martflow.operators.pruning import near_ids
 from martflow.sources.snapshot_table import by_id_range
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -53,8 +54,9 @@ class MartRefresh(StreamJob):
         days = distinct_days(changed, "order_date", "stored_order_date")
         if days:
             orders = current.where(is_on(F.col("order_date"), days))
-            static = self._static.replace(payments=near_orders(self._static.payments, orders))
-            self.mart.replace_days(orders_mart(conform(static).replace(orders=orders)), days)
+            payments = near_ids(self._static.payments, orders, "order_id")
+            conformed = conform(self._static.replace(payments=payments)).replace(orders=orders)
+            self.mart.replace_days(orders_mart(conformed), days)
 
     def result(self) -> DataFrame:
         return self.mart.read()

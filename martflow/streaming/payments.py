@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import clean_code, or_unknown
 from martflow.functions.times import seconds_between
-from martflow.mart.metrics import near_orders
+from martflow.operators.pruning import near_ids
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.sources.snapshot_table import by_month
 from martflow.sources.warehouse import Warehouse
@@ -16,6 +16,8 @@ from martflow.streaming.job import StreamJob, first_deliveries
 TOTALS_SCHEMA = """
     window_start timestamp_ntz, pay_method string, n_payments bigint, n_refunds bigint,
     net_total decimal(22,2)"""
+ORDER_COLUMNS = ("order_id", "customer_id", "ordered_at")
+PAYMENT_COLUMNS = ("payment_id", "amount", "paid_at")
 ARRIVALS_SCHEMA = """
     order_id bigint, customer_id bigint, ordered_at timestamp_ntz,
     payment_id bigint, amount decimal(12,2), paid_at timestamp_ntz, batch_id bigint"""
@@ -75,28 +77,34 @@ class OrderPaymentMatch(StreamJob):
     def transform(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         orders = orders.where((F.col("revision") == 1) & F.col("ordered_at").isNotNull())
         payments = payments.dropna(subset=["order_id", "paid_at"])
-        both = orders.unionByName(payments, allowMissingColumns=True)
-        columns = "order_id", "customer_id", "ordered_at", "payment_id", "amount", "paid_at"
-        return first_deliveries(both, *columns, arrival="ingested_at")
+        return orders.select(*ORDER_COLUMNS).unionByName(
+            payments.select("order_id", *PAYMENT_COLUMNS), allowMissingColumns=True
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-        arrivals, is_new = self._arrivals.read(), F.col("batch_id") == batch_id
-        nearby = near_orders(arrivals, arrivals.where(is_new))
-        is_payment = F.col("payment_id").isNotNull()
-        orders = nearby.where(~is_payment).select(
-            "order_id", "customer_id", "ordered_at", is_new.alias("is_new_order")
+        arrived = batch.distinct().withColumn("batch_id", F.lit(batch_id))
+        self._arrivals.replace_partitions(arrived, [batch_id])
+        nearby = near_ids(self._arrivals.read(), batch, "order_id")
+        is_order = F.col("payment_id").isNull()
+        orders = (
+            nearby.where(is_order)
+            .groupBy("order_id")
+            .agg(
+                F.first("customer_id").alias("customer_id"),
+                F.first("ordered_at").alias("ordered_at"),
+                F.min("batch_id").alias("order_batch_id"),
+            )
         )
-        payments = nearby.where(is_payment).drop("customer_id", "ordered_at")
+        payments = nearby.where(~is_order).select("order_id", *PAYMENT_COLUMNS, "batch_id")
         hot_orders = find_hot_keys(payments, "order_id")
         ordered_at, paid_at = F.col("ordered_at"), F.col("paid_at")
-        # A pair belongs to the batch in which its later half arrives, and so is stored once.
+        # A pair belongs to the first batch in which both halves were there, and so is stored once.
         matches = (
             lookup_join(payments, orders, hot_orders, ["payment_id"], "inner")
-            .where(is_new | F.col("is_new_order"))
             .where(paid_at.between(ordered_at, ordered_at + self._within))
+            .groupBy(*ORDER_COLUMNS, *PAYMENT_COLUMNS)
+            .agg(F.min(F.greatest("batch_id", "order_batch_id")).alias("batch_id"))
             .withColumn("wait_seconds", seconds_between(ordered_at, paid_at).cast("double"))
-            .withColumn("batch_id", F.lit(batch_id))
         )
         self.matches.replace_partitions(matches, [batch_id])
 

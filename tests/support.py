@@ -49,6 +49,12 @@ def sources(spark, **rows):
     return Sources.of(*(frame(spark, s.table, *rows.get(s.name, [])) for s in SOURCES))
 
 
+def landed_lines(spark, feed_name, *texts):
+    file = {"feed_name": feed_name, "file_name": "partner.txt", "ingested_at": NEW_YEAR}
+    rows = ({"line_id": number, "line_text": text, **file} for number, text in enumerate(texts))
+    return frame(spark, "landed_lines", *rows)
+
+
 def at(text):
     """A moment of 2026, from text such as ``03-04`` or ``03-04 23:55``."""
     return None if text is None else datetime.fromisoformat(f"2026-{text}")

@@ -16,7 +16,8 @@ def evaluate(spark, function, cases):
 
 
 def test_codes_are_trimmed_of_spaces_only(spark):
-    cases = {" café ": "CAFÉ", "\ta ": "\tA", " ": " ", "a  b": "A  B", "  ": None, None: None}
+    cases = {" café ": "CAFÉ", "\ta ": "\tA", "\xa0": "\xa0", "a  b": "A  B"}
+    cases |= {"  ": None, None: None}
     assert evaluate(spark, text.clean_code, cases) == cases
 
 
@@ -89,6 +90,7 @@ def test_only_one_whole_json_object_is_read(spark):
     broken = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},2', '{"a":1,}', "{'a':1}", '{"a":NaN}']
     cases = {' \r\n{"a":1}\t': '{"a":1}', '{"A":1}': "{}"}
     cases['{"a":1,"a":{"b":1,"b":2}}'] = '{"a":{"b":2}}'
+    cases[r'{"a":"\\ud800 \ud83d\ude00 \uDE00\ud83d"}'] = r'{"a":"\\ud800 😀 ??"}'
     cases |= dict.fromkeys([*broken, '{"a":01}', '{"a":"\n"}', '[{"a":1}]', "null", "", None])
     texts = one_row(spark).select(F.explode(F.lit(list(cases))).alias("text"))
     parsed = json.with_json_object(texts, "doc", "text", "a variant")

@@ -6,13 +6,7 @@ from martflow.ingest.extract import LandingZone
 from martflow.ingest.feeds import ORDER_FEED, PAYMENT_FEED, FeedLoader, order_feed_members
 from martflow.ingest.merges import CurrentCustomers, CurrentOrders
 from martflow.sources.journal import Journal
-from tests.support import NEW_YEAR, at, customer, frame, interrupted, order, rows_of, sources
-
-
-def lines(spark, feed_name, *texts):
-    file = {"feed_name": feed_name, "file_name": "partner.txt", "ingested_at": NEW_YEAR}
-    rows = ({"line_id": number, "line_text": text, **file} for number, text in enumerate(texts))
-    return frame(spark, "landed_lines", *rows)
+from tests.support import at, customer, frame, interrupted, landed_lines, order, rows_of, sources
 
 
 def test_extract_lands_every_row_once_across_stops_and_repeats(spark, warehouse):
@@ -33,7 +27,8 @@ def test_extract_lands_every_row_once_across_stops_and_repeats(spark, warehouse)
 def test_order_feed_keeps_the_raw_text_of_bad_lines_and_loads_nothing_twice(spark, warehouse):
     # A good line and a deliberately cut one, made up for this test.
     good = '{"order_id":"x","order_id":1,"total":"-1.5","order_date":"04-03-2026","status":"new"}'
-    landed, loader = lines(spark, "orders", good, good, good[:9]), FeedLoader(warehouse, ORDER_FEED)
+    landed = landed_lines(spark, "orders", good, good, good[:9])
+    loader = FeedLoader(warehouse, ORDER_FEED)
     assert [loader.load(landed), loader.load(landed)] == [3, 0]
     accepted = rows_of(loader.accepted.read(), "order_id", "status", "total")
     assert accepted == [(1, "new", Decimal("-1.5"))] * 2
@@ -45,8 +40,8 @@ def test_payment_feed_keeps_each_payment_once_across_runs_and_stops(spark, wareh
     texts += ['1,9,7,04-03-2026,""', '2,9,8,04-03-2026,"a""b"']
     loader = FeedLoader(warehouse, PAYMENT_FEED)
     with interrupted(loader.quarantine, "append"):
-        loader.load(lines(spark, "payments", *texts[:2]))
-    landed = lines(spark, "payments", *texts)
+        loader.load(landed_lines(spark, "payments", *texts[:2]))
+    landed = landed_lines(spark, "payments", *texts)
     assert [loader.load(landed), loader.load(landed)] == [3, 0]
     assert rows_of(loader.verdicts(), "line_id", "verdict", "amount", "memo") == [
         (0, "accepted", 5, None),
@@ -57,7 +52,8 @@ def test_payment_feed_keeps_each_payment_once_across_runs_and_stops(spark, wareh
 
 
 def test_a_repeated_member_counts_once_with_its_last_value(spark):
-    landed = lines(spark, "orders", '{"total":"1","t\\u006ftal":1,"Total":null,"":{"inner":1}}')
+    line = '{"total":"1","t\\u006ftal":1,"Total":null,"":{"inner":1}}'
+    landed = landed_lines(spark, "orders", line)
     assert rows_of(order_feed_members(landed), "member_name", "json_type", "n_lines") == [
         ("", "object", 1),
         ("Total", "null", 1),

@@ -11,7 +11,7 @@ from martflow.operators.components import connected_components
 from martflow.operators.dependencies import descendants, longest_paths
 from martflow.operators.intervals import overlapping_pairs
 from martflow.operators.ordered import max_before, min_after, with_running
-from martflow.operators.quantiles import exact_percentiles
+from martflow.operators.quantiles import distribution
 from martflow.operators.skew import HotKeys, find_hot_keys, lookup_join
 from martflow.session import GRAPH_MAX_TASK_LINKS, HOT_KEY_MIN_ROWS, session_options
 from tests.support import rows_of
@@ -94,10 +94,11 @@ def test_exact_percentiles_equal_sorting(spark):
         "one band": [10**18 + dice.randint(0, 500) for _ in range(300)],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    histogram = spark.createDataFrame(rows, "g string, v long").groupBy("g", "v").count()
+    frame = spark.createDataFrame(rows, "g string, v long")
     percents = {"a": 1, "b": 50, "c": 95, "d": 100}
-    assert rows_of(exact_percentiles(histogram, ["g"], "v", "count", **percents)) == sorted(
-        (name, *(sorted(values)[-(-len(values) * p // 100) - 1] for p in percents.values()))
+    result = distribution(frame, ["g"], F.col("v"), {"n_null": F.isnull("v")}, percents)
+    assert rows_of(result) == sorted(
+        (name, 1, *(sorted(values)[-(-len(values) * p // 100) - 1] for p in percents.values()))
         for name, values in groups.items()
     )
 
