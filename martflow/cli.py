@@ -3,12 +3,14 @@
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.catalog.lookup import find_table
@@ -18,7 +20,7 @@ from martflow.ingest.feeds import ORDER_FEED, PAYMENT_FEED, FeedLoader
 from martflow.mart.late_data import refresh_late_data
 from martflow.mart.reload import backfill, orders_mart_reload
 from martflow.mart.stored import StoredMart
-from martflow.plans.saved_queries import SavedQueries
+from martflow.plans.saved_queries import SavedQueries, UnknownQueryError
 from martflow.plans.staged import StagedJob
 from martflow.registry import STREAM_JOBS, all_queries
 from martflow.session import build_session
@@ -36,7 +38,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return args.command(build_session(args.master), args) or 0
+    try:
+        return args.command(build_session(args.master), args) or 0
+    except (AnalysisException, UnknownQueryError, ValueError) as error:
+        print(f"martflow: {str(error).splitlines()[0]}", file=sys.stderr)
+        return 2
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -95,11 +101,12 @@ def _save_sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a saved statement against the catalog and the named input tables."""
+    """Run a saved statement on the warehouse's tables and the named input tables."""
+    warehouse = _warehouse(spark, args)
+    warehouse.restore_catalog()
     for name in args.table:
         read_table(spark, args.data, name).createOrReplaceTempView(name)
-    params = dict(pair.split("=", 1) for pair in args.param)
-    rows, report = SavedQueries(_warehouse(spark, args)).fetch(args.id, params)
+    rows, report = SavedQueries(warehouse).fetch(args.id, dict(args.param))
     _deliver(rows, args)
     _report(asdict(report))
 
@@ -144,6 +151,13 @@ def _report(values: dict) -> None:
     print(json.dumps(values, default=str, ensure_ascii=False))
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     data, stored, result = (ArgumentParser(add_help=False) for _ in range(3))
     data.add_argument("--data", required=True, help="folder with one <table>.parquet per input")
@@ -194,7 +208,7 @@ def _parser() -> ArgumentParser:
 
     argument = add("run-sql", _run_sql, data, stored, result)
     argument("id")
-    argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    argument("--param", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
     argument("--table", action="append", default=[], help="an input table that it reads")
 
     argument = add("lookup", _lookup, data, stored, result)

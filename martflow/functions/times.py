@@ -6,7 +6,7 @@ the session's time zone, so results are the same in every zone and across daylig
 
 import re
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,9 +48,14 @@ def calendar(first: date, last: date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY")))
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The UTC clock time of a moment. One without a zone is taken to be that already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def timestamp(moment: datetime) -> Column:
     """A zone-less literal. ``lit`` would read the moment in the machine's own time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def day_of(column: str) -> Column:

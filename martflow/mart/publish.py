@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.quality.gates import GATE_SCHEMA
-from martflow.sources.catalog_table import CatalogTable
 from martflow.sources.warehouse import Warehouse
 
+# The number of the empty version that readers see until one is accepted.
 UNPUBLISHED = 0
 
 
@@ -62,7 +62,7 @@ class Publication:
             return Verdict(**self._journal.last(accepted=True))
         if version_no <= live:
             raise ValueError(f"version {version_no} of {self.view} is not newer than {live}")
-        version = self._version(version_no)
+        version = self._warehouse.table(self._version_name(version_no), self._schema)
         n_rows = version.overwrite(rows)
         results = gates(version.read()).withColumn("version_no", F.lit(version_no))
         self.checks.replace_partitions(results, [version_no])
@@ -73,12 +73,10 @@ class Publication:
         self._show_live_version()
         return verdict
 
-    def _version(self, version_no: int) -> CatalogTable:
-        return self._warehouse.table(f"{self._name}_v{version_no:d}", self._schema)
+    def _version_name(self, version_no: int) -> str:
+        return f"{self._name}_v{version_no:d}"
 
     def _show_live_version(self) -> None:
-        spark, live = self._warehouse.spark, self.live_version()
-        # Replacing a view drops it first. Altering leaves no moment in which readers miss it.
-        verb = "ALTER" if spark.catalog.tableExists(self.view) else "CREATE"
-        version = self._version(live).name
-        spark.sql(f"{verb} VIEW {self.view} AS SELECT *, {live:d} AS version_no FROM {version}")
+        live = self.live_version()
+        self._warehouse.table(self._version_name(live), self._schema)
+        self._warehouse.view(self._name, self._version_name(live), f"*, {live:d} AS version_no")

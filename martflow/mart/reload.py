@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from martflow.functions.times import days_between, launch_date_text, launch_day
+from martflow.functions.times import as_utc, days_between, launch_date_text, launch_day
 from martflow.mart.metrics import MART_SOURCES, mart_of_days
 from martflow.mart.stored import StoredMart
 from martflow.plans.saved_queries import RunReport, SavedQueries
@@ -33,11 +33,11 @@ class PartitionReload:
     def run(
         self, logical_date: datetime | None = None, execution_date: datetime | None = None
     ) -> RunReport:
-        """Reload the day of a run's logical date, or else of its execution date."""
+        """Reload the UTC day of a run's logical date, or else of its execution date."""
         nominal_time = logical_date or execution_date
         if nominal_time is None:
             raise ValueError("a reload needs a logical date or an execution date")
-        return self.run_for(launch_date_text(nominal_time))
+        return self.run_for(launch_date_text(as_utc(nominal_time)))
 
     def run_for(self, launch_date: str) -> RunReport:
         day = launch_day(launch_date)

@@ -1,7 +1,9 @@
 """Small metadata files, on whichever file system Spark's Hadoop configuration gives the path."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,18 +21,15 @@ class Folder:
         root = self._root if self._root.isAbsolute() else self._fs.makeQualified(self._root)
         return root.toString()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._root)
-
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
     def size(self) -> int:
         """The number of files and folders directly inside."""
-        return len(self._fs.listStatus(self._root)) if self.exists() else 0
+        return len(self._entries())
 
     def names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._root)]
+        return [entry.getPath().getName() for entry in self._entries()]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._root, name))
@@ -51,3 +50,6 @@ class Folder:
         self.create()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer has added {self.path}/{name}")
+
+    def _entries(self) -> Sequence[JavaObject]:
+        return self._fs.listStatus(self._root) if self._fs.exists(self._root) else []

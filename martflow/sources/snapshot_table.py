@@ -116,8 +116,8 @@ class SnapshotTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state does not use, for a retention job to expire by age."""
-        data, live = Folder(self.spark, f"{self.path}/data"), set(self._live_folders().values())
-        writes = data.names() if data.exists() else []
+        live = set(self._live_folders().values())
+        writes = Folder(self.spark, f"{self.path}/data").names()
         folders = (folder for write in writes for folder in self._folders_of(write).values())
         return sorted(f"{self.path}/{folder}" for folder in folders if folder not in live)
 

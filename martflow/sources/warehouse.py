@@ -13,6 +13,8 @@ from martflow.sources.journal import Journal
 from martflow.sources.scratch import new_folder
 from martflow.sources.snapshot_table import SnapshotTable
 
+NAME = re.compile(r"\w+", re.ASCII)
+
 
 class Warehouse:
     """A folder on shared storage and the catalog database that names the tables in it.
@@ -42,11 +44,22 @@ class Warehouse:
         return f"{self.database}.{_checked(name)}"
 
     def table(self, name: str, schema: str) -> CatalogTable:
+        self._remember(name, "table", schema=schema)
         return CatalogTable(self.spark, self.qualified(name), self.path(name), schema)
 
     def partitioned_table(self, name: str, schema: str, column: str) -> PartitionedTable:
+        self._remember(name, "partitioned_table", schema=schema, column=column)
         return PartitionedTable(self.spark, self.qualified(name), self.path(name), schema, column)
 
+    def view(self, name: str, table: str, columns: str = "*") -> str:
+        """Point a view at one of the warehouse's tables and return its qualified name."""
+        view = self.qualified(name)
+        # Replacing a view drops it first. Altering leaves no moment in which readers miss it.
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM {self.qualified(table)}")
+        self._remember(name, "view", table=table, columns=columns)
+        return view
+
     def snapshot_table(self, name: str, schema: str, shard_by: str) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(_checked(name)), schema, shard_by)
 
@@ -65,8 +78,26 @@ class Warehouse:
         listing = self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary")
         return sorted(row.tableName for row in listing.collect())
 
+    def restore_catalog(self) -> None:
+        """Make all tables and views known by name in a session that has no lasting metastore."""
+        folder = Folder(self.spark, self.path("_definitions"))
+        names = [name for name in folder.names() if NAME.fullmatch(name)]
+        records = {name: record for name in names if (record := self._definitions(name).last())}
+        for define in (self.table, self.partitioned_table, self.view):
+            for name, record in records.items():
+                if record["kind"] == define.__name__:
+                    define(name, **record["arguments"])
+
+    def _definitions(self, name: str) -> Journal:
+        return Journal(self.spark, self.path("_definitions", _checked(name)))
+
+    def _remember(self, name: str, kind: str, **arguments: str) -> None:
+        journal, record = self._definitions(name), {"kind": kind, "arguments": arguments}
+        if journal.last() != record:
+            journal.append(record)
+
 
 def _checked(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
+    if not NAME.fullmatch(name):
         raise ValueError(f"name {name!r} may hold only letters, digits and underscores")
     return name

@@ -26,6 +26,9 @@ class MartRefresh(StreamJob):
     Every order remembers the batch that last changed it and the day that it had before. A repeated
     batch thus finds the same days again, also those that orders have left. Customers and payments
     are read from ``static``.
+
+    The job knows only the orders that it has been sent, so it keeps a table apart from the one that
+    the batch jobs maintain.
     """
 
     name = "mart_refresh"
@@ -34,7 +37,7 @@ class MartRefresh(StreamJob):
     def __init__(self, warehouse: Warehouse, static: Sources):
         super().__init__(warehouse)
         self._static = static
-        self.mart = StoredMart(warehouse)
+        self.mart = StoredMart(warehouse, "live_mart_orders")
         self._orders = warehouse.snapshot_table(
             "mart_refresh_orders", ORDER_STATE_SCHEMA, by_id_range(warehouse.spark, "order_id")
         )

@@ -55,6 +55,15 @@ def test_maintenance_commands_share_a_warehouse(run):
     assert run("refresh") == (0, {"touched": [], "rewritten": []})
 
 
+def test_a_logical_date_with_a_zone_reloads_its_utc_day(run):
+    _, report = run("reload --logical-date 2026-03-05T01:00+03:00")
+    assert report["params"] == {"launch_date": "04-03-2026"}
+
+
+def test_bad_requests_exit_non_zero_without_a_report(run):
+    assert run("reload") == run("run-sql no_such_id") == (2, None)
+
+
 def test_a_refused_publication_exits_non_zero(run):
     assert run("publish --version 1 --as-of 2026-03-31")[0] == 1
     assert run("publish --version 1 --as-of 2026-03-06")[0] == 0

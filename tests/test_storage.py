@@ -60,6 +60,16 @@ def test_tables_survive_the_loss_of_the_catalog(spark, warehouse, days):
     assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 2)]
 
 
+def test_a_new_catalog_can_be_told_all_tables_and_views(spark, warehouse, days):
+    warehouse.table("other", DAYS_SCHEMA)
+    for table in ("other", "days"):
+        warehouse.view("a_view", table, "n + 1 AS more")
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.database}_anew")
+    reopened.restore_catalog()
+    assert reopened.table_names() == ["a_view", "days", "other"]
+    assert rows_of(spark.table(reopened.qualified("a_view"))) == [(2,), (3,)]
+
+
 def test_names_cannot_carry_sql_or_leave_the_warehouse(warehouse):
     for name in ("a; DROP TABLE b", "../a"):
         with pytest.raises(ValueError, match="letters"):
