@@ -123,7 +123,8 @@ def _lookup(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current from the files that land in an inbox."""
     job = STREAM_JOBS[args.name](_warehouse(spark, args), Sources.read(spark, args.data))
-    job.watch(args.inbox, every=None if args.once else args.every).awaitTermination()
+    every = None if args.once else args.every
+    job.watch(args.inbox, every, args.files_per_batch).awaitTermination()
 
 
 def _smoke(spark: SparkSession, args: Namespace) -> None:
@@ -219,6 +220,7 @@ def _parser() -> ArgumentParser:
     argument("name", choices=STREAM_JOBS)
     argument("--inbox", required=True, help="folder with one subfolder per streamed table")
     argument("--every", default="5 minutes")
+    argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
     argument("--once", action="store_true", help="process what has landed, then stop")
 
     add("smoke", _smoke)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import clean_code, or_unknown
 from martflow.operators.ordered import max_after, max_before, min_after, with_running
+from martflow.operators.pruning import narrowed
 from martflow.operators.revisions import is_live, latest_revision
 from martflow.operators.skew import HotKeys, find_hot_keys, lookup_join
 from martflow.sources.snapshot_table import by_id_range
@@ -72,16 +73,19 @@ class CustomerHistory:
     def apply(self, delivery: DataFrame) -> None:
         """Take in raw customer rows. Both steps can be repeated, so a stopped run is just rerun."""
         changes = revision_states(delivery)
-        self._states.merge(changes, lambda stored, rows: stored.unionByName(rows).distinct())
+        self._states.merge(
+            changes, lambda old, new: old.unionByName(new).distinct(), id_column="customer_id"
+        )
 
-        def rebuilt(periods: DataFrame, customers: DataFrame) -> DataFrame:
-            states = self._states.read(self._states.shards_of(customers))
+        def rebuilt(periods: DataFrame, named: DataFrame) -> DataFrame:
+            shards = self._states.read(self._states.shards_of(named))
+            states, customers = narrowed(shards, named, "customer_id"), named.distinct()
             hot = find_hot_keys(states, "customer_id")
             affected = lookup_join(states, customers, hot, ["revision"], "left_semi")
             unaffected = lookup_join(periods, customers, hot, ["first_revision"], "left_anti")
             return unaffected.unionByName(validity_periods(affected, hot))
 
-        self.table.merge(changes.select("customer_id").distinct(), rebuilt)
+        self.table.merge(changes.select("customer_id"), rebuilt, id_column="customer_id")
 
 
 def segments_as_of_order(raw: Sources) -> DataFrame:

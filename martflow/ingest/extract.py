@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martflow.functions.times import day_of, timestamp
+from martflow.operators.pruning import in_period
 from martflow.session import in_parallel
 from martflow.sources.catalog_table import PartitionedTable
 from martflow.sources.schemas import SCHEMAS
@@ -43,11 +44,12 @@ class LandingZone:
     def extract_one(self, source: Source, raw: Sources, before: datetime | None = None) -> int:
         journal = self._warehouse.journal(_table_name(source))
         increment, progress = len(journal), journal.last()
-        rows, ingested_at = raw[source], F.col("ingested_at")
+        ingested_at, is_due = F.col("ingested_at"), F.lit(True)
         if progress is not None:
-            rows = rows.where(ingested_at > timestamp(datetime.fromisoformat(progress["newest"])))
+            is_due &= ingested_at > timestamp(datetime.fromisoformat(progress["newest"]))
         if before is not None:
-            rows = rows.where(ingested_at < timestamp(before))
+            is_due &= ingested_at < timestamp(before)
+        rows = in_period(raw[source], is_due)
         landed = Observation()
         rows = rows.observe(landed, F.max(ingested_at).cast("string").alias("newest"))
         n_rows = self._tables[source].replace_partitions(

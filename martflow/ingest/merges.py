@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.revisions import is_live, latest_revision
+from martflow.operators.revisions import is_live, winning_rows
 from martflow.sources.schemas import SCHEMAS
 from martflow.sources.snapshot_table import by_id_range
 from martflow.sources.warehouse import Warehouse
@@ -23,10 +23,8 @@ def merge_revisions(
     both = both.drop(*(f"stored_{name}" for name in remember))
     is_stored = ~F.col("is_new")
     rank = F.col("revision").cast("bigint") * 2 + is_stored.cast("int")
-    return both.groupBy(id_column).agg(
-        *(F.max_by(name, rank).alias(name) for name in both.columns if name != id_column),
-        *(F.max(F.when(is_stored, F.col(name))).alias(f"stored_{name}") for name in remember),
-    )
+    before = (F.max(F.when(is_stored, F.col(name))).alias(f"stored_{name}") for name in remember)
+    return winning_rows(both, id_column, rank, *before)
 
 
 class CurrentOrders:
@@ -45,7 +43,7 @@ class CurrentOrders:
             merged = merge_revisions(stored, rows, "order_id", "first_batch")
             return merged.withColumn("first_batch", F.coalesce("stored_first_batch", "last_batch"))
 
-        self.table.merge(changes, combine)
+        self.table.merge(changes, combine, id_column="order_id")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -63,9 +61,12 @@ class CurrentCustomers:
         self.table = warehouse.snapshot_table("current_customers", schema, shard_by)
 
     def merge(self, changes: DataFrame) -> None:
-        self.table.merge(
-            changes, lambda stored, rows: latest_revision(stored.unionByName(rows), "customer_id")
-        )
+        """Insert unknown customers and replace lower revisions, be it by a deletion."""
+
+        def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            return winning_rows(stored.unionByName(rows), "customer_id", "revision")
+
+        self.table.merge(changes, combine, id_column="customer_id")
 
     def read(self) -> DataFrame:
         return self.table.read().where(is_live()).drop("is_deleted")

@@ -10,6 +10,7 @@ from martflow.ingest import conform
 from martflow.ingest.extract import LandingZone, delivery_report
 from martflow.ingest.feeds import ORDER_FEED, PAYMENT_FEED, FeedLoader, order_feed_members
 from martflow.ingest.merges import CurrentCustomers, CurrentOrders
+from martflow.operators.pruning import in_period
 from martflow.sources.tables import Sources, read_table
 from martflow.sources.warehouse import Warehouse
 
@@ -87,7 +88,7 @@ def _monthly_batches(rows: DataFrame) -> dict[int, DataFrame]:
     """What arrived before February, in February and later."""
     ingested_at, february, march = F.col("ingested_at"), timestamp(FEBRUARY), timestamp(MARCH)
     return {
-        1: rows.where(ingested_at < february),
-        2: rows.where((ingested_at >= february) & (ingested_at < march)),
-        3: rows.where(ingested_at >= march),
+        1: in_period(rows, ingested_at < february),
+        2: in_period(rows, (ingested_at >= february) & (ingested_at < march)),
+        3: in_period(rows, ingested_at >= march),
     }

@@ -10,8 +10,9 @@ from martflow.functions.text import clean_code, or_unknown
 from martflow.functions.times import day_of, is_on, timestamp
 from martflow.mart.metrics import diff_versions, mart_of_days
 from martflow.mart.stored import Arrivals, StoredMart, newest_arrivals
+from martflow.operators.pruning import in_period, narrowed
 from martflow.sources.scratch import Scratch
-from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Source, Sources
+from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Source, Sources, union_all
 
 
 @dataclass(frozen=True)
@@ -44,47 +45,69 @@ def touched_days(raw: Sources, seen: Arrivals) -> list[date]:
 
     States that have come and gone since then count too, because a reload may have stored them.
     """
+    with Scratch(raw.orders.sparkSession) as scratch:
+        moved = scratch.keep(_moved_customers(raw.customers, seen))
+        of_moved = narrowed(raw.orders, moved, "customer_id")
+        new_rows = [in_period(raw[source], _is_new(source, seen)) for source in (ORDERS, PAYMENTS)]
+        named = union_all(rows.select("order_id") for rows in (*new_rows, of_moved))
+        touched = (
+            _order_days(narrowed(raw.orders, named, "order_id"), *new_rows, seen)
+            .groupBy("customer_id", "day")
+            .agg(F.bool_or("has_news").alias("has_news"))
+            .join(moved, "customer_id", "left")
+            .where(F.col("has_news") | F.col("has_moved"))
+        )
+        return distinct_days(touched, "day")
+
+
+def _is_new(source: Source, seen: Arrivals) -> Column:
+    if source.name not in seen:
+        return F.lit(True)
+    return F.col("ingested_at") > timestamp(seen[source.name])
+
+
+def _as_last_seen(source: Source, seen: Arrivals, value: Column) -> Column:
+    return F.max_by(value, F.when(~_is_new(source, seen), F.col("revision")))
+
+
+def _moved_customers(raw_customers: DataFrame, seen: Arrivals) -> DataFrame:
+    """The customers that a new revision puts in another segment than the one last seen."""
+    is_new, segment = _is_new(CUSTOMERS, seen), or_unknown(clean_code("segment"))
+    new_segment = F.when(is_new, segment)
+    seen_segment = or_unknown(_as_last_seen(CUSTOMERS, seen, segment))
+    has_moved = (F.min(new_segment) != seen_segment) | (F.max(new_segment) != seen_segment)
+    return (
+        narrowed(raw_customers, raw_customers.where(is_new), "customer_id")
+        .groupBy("customer_id")
+        .agg(has_moved.alias("has_moved"))
+        .where("has_moved")
+    )
 
-    def is_new(source: Source) -> Column:
-        if source.name not in seen:
-            return F.lit(True)
-        return F.col("ingested_at") > timestamp(seen[source.name])
-
-    def as_last_seen(source: Source, value: Column) -> Column:
-        return F.max_by(value, F.when(~is_new(source), F.col("revision")))
 
+def _order_days(
+    revisions: DataFrame, new_orders: DataFrame, new_payments: DataFrame, seen: Arrivals
+) -> DataFrame:
+    """Each order's current day and, if the order ``has_news``, the days that it may have left."""
     day = day_of("ordered_at")
-    orders = raw.orders.groupBy("order_id").agg(
+    orders = revisions.groupBy("order_id").agg(
         F.max_by("customer_id", "revision").alias("customer_id"),
         F.max_by(day, "revision").alias("current_day"),
-        as_last_seen(ORDERS, day).alias("seen_day"),
-        as_last_seen(ORDERS, F.col("revision")).alias("seen_revision"),
+        _as_last_seen(ORDERS, seen, day).alias("seen_day"),
+        _as_last_seen(ORDERS, seen, F.col("revision")).alias("seen_revision"),
     )
     news = (
-        raw.orders.where(is_new(ORDERS))
-        .unionByName(raw.payments.where(is_new(PAYMENTS)), allowMissingColumns=True)
+        new_orders.unionByName(new_payments, allowMissingColumns=True)
         .groupBy("order_id", day.alias("new_day"), F.isnotnull("payment_id").alias("is_payment"))
         .agg(F.max("revision").alias("new_revision"))
     )
     is_outdated = (F.col("new_revision") <= F.col("seen_revision")).eqNullSafe(True)
     has_news = F.col("is_payment").isNotNull() & ~is_outdated
     days = F.when(has_news, F.array("current_day", "seen_day", "new_day"))
-
-    segment = or_unknown(clean_code("segment"))
-    new_segment = F.when(is_new(CUSTOMERS), segment)
-    seen_segment = or_unknown(as_last_seen(CUSTOMERS, segment))
-    has_moved = (F.min(new_segment) != seen_segment) | (F.max(new_segment) != seen_segment)
-    customers = raw.customers.groupBy("customer_id").agg(has_moved.alias("has_moved"))
-
-    touched = (
-        orders.join(news, "order_id", "left")
-        .withColumn("day", F.explode(days.otherwise(F.array("current_day"))))
-        .groupBy("customer_id", "day")
-        .agg(F.bool_or(has_news).alias("has_news"))
-        .join(customers, "customer_id", "left")
-        .where(F.col("has_news") | F.col("has_moved"))
+    return orders.join(news, "order_id", "left").select(
+        "customer_id",
+        F.explode(days.otherwise(F.array("current_day"))).alias("day"),
+        has_news.alias("has_news"),
     )
-    return distinct_days(touched, "day")
 
 
 def distinct_days(rows: DataFrame, *columns: str) -> list[date]:

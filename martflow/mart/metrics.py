@@ -10,8 +10,8 @@ from martflow.functions.money import money_sum
 from martflow.functions.text import or_unknown
 from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform
-from martflow.operators.pruning import near_ids
-from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Sources
+from martflow.operators.pruning import IdFilter, in_period, narrowed
+from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Source, Sources
 
 MART_SOURCES = (CUSTOMERS, ORDERS, PAYMENTS)
 MART_SCHEMA = """
@@ -59,17 +59,25 @@ def with_segment(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.withColumn("segment", or_unknown("segment"))
 
 
-def mart_of_days(raw: Sources, days: Collection[date]) -> DataFrame:
-    """The mart rows of some days, without conforming the orders and payments of all the others.
+def sources_of_days(raw: Sources, days: Collection[date]) -> Sources:
+    """The raw rows that can bear on some mart days, so that the others stay out of all shuffles.
 
-    All revisions of an order are needed, since a later one may have moved it to another day.
+    All revisions of an order are kept, since a later one may have moved it to another day.
     """
-    candidates = raw.orders.where(is_on(day_of("ordered_at"), days))
-    nearby = raw.replace(
-        orders=near_ids(raw.orders, candidates, "order_id"),
-        payments=near_ids(raw.payments, candidates, "order_id"),
-    )
-    return orders_mart(conform(nearby)).where(is_on(F.col("order_date"), days))
+    candidates = in_period(raw.orders, is_on(day_of("ordered_at"), days))
+    by_order = IdFilter(candidates, "order_id")
+
+    def relevant(source: Source, rows: DataFrame) -> DataFrame:
+        if source == CUSTOMERS:
+            return narrowed(rows, candidates, "customer_id")
+        return by_order.matching(rows) if source in (ORDERS, PAYMENTS) else rows
+
+    return raw.map(relevant)
+
+
+def mart_of_days(raw: Sources, days: Collection[date]) -> DataFrame:
+    """The mart rows of some days."""
+    return orders_mart(conform(sources_of_days(raw, days))).where(is_on(F.col("order_date"), days))
 
 
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from martflow.functions.money import money_sum
 from martflow.functions.text import or_unknown
 from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform_payments, conform_products
+from martflow.operators.pruning import in_period
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.sources.catalog_table import one_file_each
 from martflow.sources.tables import Sources
@@ -60,7 +61,7 @@ class CategoryRevenueMart:
 
     def reload(self, raw: Sources, days: Collection[date]) -> int:
         """Rebuild some days. Payments are never revised, so only those days' rows are read."""
-        payments = raw.payments.where(is_on(day_of("paid_at"), days))
+        payments = in_period(raw.payments, is_on(day_of("paid_at"), days))
         rows = category_revenue(raw.replace(payments=payments))
         return self.table.replace_partitions(one_file_each(rows, "paid_date"), days)
 

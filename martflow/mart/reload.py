@@ -1,16 +1,15 @@
 """Reloading one day of a mart for a scheduled run, and backfilling a range of days."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-
 from martflow.functions.times import as_utc, days_between, launch_date_text, launch_day
-from martflow.mart.metrics import MART_SOURCES, mart_of_days
+from martflow.mart.metrics import MART_SOURCES, mart_of_days, sources_of_days
 from martflow.mart.stored import StoredMart
 from martflow.plans.saved_queries import RunReport, SavedQueries
+from martflow.plans.statement import Inputs
 from martflow.sources.catalog_table import PartitionedTable
 from martflow.sources.tables import Sources
 
@@ -21,14 +20,14 @@ log = logging.getLogger(__name__)
 class PartitionReload:
     """Rebuilds one day of a table from a saved query that takes ``launch_date``.
 
-    ``inputs`` are the tables that the query reads, unless it finds them in the catalog. A reload
-    can be repeated at will, and a failing query leaves the old partition in place.
+    ``inputs_of`` gives the tables that the query reads for a day, unless it finds them in the
+    catalog. A reload can be repeated at will, and a failing query leaves the old partition intact.
     """
 
     table: PartitionedTable
     saved: SavedQueries
     query_id: str
-    inputs: Mapping[str, DataFrame] | None = None
+    inputs_of: Callable[[date], Inputs] | None = None
 
     def run(
         self, logical_date: datetime | None = None, execution_date: datetime | None = None
@@ -45,14 +44,18 @@ class PartitionReload:
             lambda rows: self.table.replace_partitions(rows, [day]),
             self.query_id,
             {"launch_date": launch_date},
-            self.inputs,
+            self.inputs_of(day) if self.inputs_of else None,
         )
 
 
 def orders_mart_reload(mart: StoredMart, raw: Sources) -> PartitionReload:
     """The reload of the orders mart, with the statement that ships with the library."""
-    saved, inputs = SavedQueries(mart.warehouse), raw.by_table_name(*MART_SOURCES)
-    return PartitionReload(mart.table, saved, saved.install("orders_mart_day"), inputs)
+
+    def inputs_of(day: date) -> Inputs:
+        return sources_of_days(raw, [day]).by_table_name(*MART_SOURCES)
+
+    saved = SavedQueries(mart.warehouse)
+    return PartitionReload(mart.table, saved, saved.install("orders_mart_day"), inputs_of)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.ingest.conform import conform
 from martflow.mart.metrics import MART_SCHEMA, MART_SOURCES, orders_mart
+from martflow.session import side_by_side
 from martflow.sources.catalog_table import one_file_each
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -35,8 +36,10 @@ class StoredMart:
 
     def build(self, raw: Sources) -> int:
         """Replace the whole mart; returns the number of rows."""
-        arrivals = newest_arrivals(raw)
-        n_rows = self.table.overwrite(one_file_each(orders_mart(conform(raw)), "order_date"))
+        rows = one_file_each(orders_mart(conform(raw)), "order_date")
+        n_rows, arrivals = side_by_side(
+            self.warehouse.spark, lambda: self.table.overwrite(rows), lambda: newest_arrivals(raw)
+        )
         self.record_progress(arrivals)
         return n_rows
 

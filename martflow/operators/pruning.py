@@ -1,20 +1,84 @@
-"""Narrowing a large table to the neighbourhood of some ids, without shuffling it."""
+"""Narrowing a large table to the part that a job needs, without shuffling it."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-ID_BLOCK_BITS = 14
-MAX_ID_BLOCKS = 1 << 21
+from martflow.session import PRUNING_MIN_BYTES, estimated_bytes
+
+WORD_BITS = 64
+# The most 64-bit words that a filter broadcasts, however many ids are wanted.
+MAX_WORDS = 1 << 20
+# Scattered ids fill at most one bit in this many, so few other ids pass by accident.
+BITS_PER_ID = 8
+
+
+def is_worth_pruning(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) >= PRUNING_MIN_BYTES.of(rows.sparkSession)
 
 
-def near_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """Keep at least the rows whose id occurs in ``wanted``, and of every id all rows or none.
+def in_period(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on time, reading only the files that it concerns.
 
-    The id range lets Parquet skip files, and blocks of neighbouring ids thin out the rest. The
-    broadcast holds at most ``MAX_ID_BLOCKS`` numbers, however many ids are wanted.
+    Spark's Parquet reader skips nothing for conditions on ``timestamp_ntz``, though plans list them
+    as pushed. So one pass over the condition's columns finds the range of paths and modification
+    times of the files with a match, and the result leaves all other files unopened.
     """
-    block = F.pmod(F.shiftright(id_column, ID_BLOCK_BITS), F.lit(MAX_ID_BLOCKS))
-    blocks = wanted.select(block.alias("_wanted_block")).distinct()
-    lowest, highest = (wanted.agg(bound(id_column)).scalar() for bound in (F.min, F.max))
-    in_range = rows.where((F.col(id_column) >= lowest) & (F.col(id_column) <= highest))
-    return in_range.join(F.broadcast(blocks), block == F.col("_wanted_block"), "left_semi")
+    matching = rows.where(condition)
+    if not is_worth_pruning(rows):
+        return matching
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return matching
+    marks = file["file_path"], F.unix_micros(file["file_modification_time"])
+    ranges = matching.agg(*(F.array(F.min(mark), F.max(mark)) for mark in marks)).first()
+    by_path, by_age = (mark.between(*ends) for mark, ends in zip(marks, ranges))
+    return rows.where(by_path & by_age & condition)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """At least the rows whose id occurs in ``wanted``, and of every id all rows or none."""
+    return IdFilter(wanted, id_column).matching(rows) if is_worth_pruning(rows) else rows
+
+
+@dataclass
+class IdFilter:
+    """The ids of ``wanted`` as a range, which lets Parquet skip files, and a bitmap of fixed size.
+
+    The bitmap is exact while it has a bit for every id of the range. Beyond that, ids share bits
+    and some others pass too. ``wanted`` is read twice.
+    """
+
+    wanted: DataFrame
+    column: str
+    max_words: int = MAX_WORDS
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """At least the rows that have a wanted id, and of every id all rows or none."""
+        return self._probe(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``matching`` leaves out."""
+        return self._probe(rows, "left_anti")
+
+    @cached_property
+    def _span(self) -> Row:
+        measures = (F.zeroifnull(measure(self.column)) for measure in (F.min, F.max, F.count))
+        return self.wanted.agg(*measures).first()
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        lowest, highest, n_ids = self._span
+        n_bits = self.max_words * WORD_BITS
+        # Neighbours share a bit first, since records of the same time tend to have close ids.
+        shift = (min(highest - lowest, n_ids * BITS_PER_ID) // n_bits).bit_length()
+        place = F.pmod(F.shiftright(self.column, shift), F.lit(n_bits))
+        word, bit = F.floor(place / WORD_BITS), (place % WORD_BITS).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        bitmap = self.wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+        in_range = F.col(self.column).between(lowest, highest)
+        return rows.join(F.broadcast(bitmap), is_set & in_range, how)

@@ -6,14 +6,31 @@ from pyspark.sql import functions as F
 from martflow.sources.tables import Source
 
 
-def latest_revision(rows: DataFrame, id_column: str, rank: Column | str = "revision") -> DataFrame:
-    """Each record's row with the highest ``rank``. Rows of equal id and rank must be copies.
+def latest_revision(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each record's row with the highest revision. Rows of equal id and revision must be copies.
 
     One ``max_by`` per column, rather than a window, collapses revisions and copies before the
     shuffle and lets Spark drop the columns that nobody reads from the scan.
     """
-    others = [F.max_by(name, rank).alias(name) for name in rows.columns if name != id_column]
-    return rows.groupBy(id_column).agg(*others)
+    return rows.groupBy(id_column).agg(*_highest(rows.drop(id_column).columns, "revision"))
+
+
+def winning_rows(
+    rows: DataFrame, id_column: str, rank: Column | str, *aggregates: Column
+) -> DataFrame:
+    """Each id's row with the highest rank, and more aggregates, for jobs that keep every column.
+
+    With text in a row Spark has to sort, and is then faster with one struct than with its fields.
+    """
+    others, per_id = rows.drop(id_column), rows.groupBy(id_column)
+    if all(kind != "string" for _, kind in others.dtypes):
+        return per_id.agg(*_highest(others.columns, rank), *aggregates)
+    packed = per_id.agg(F.max_by(F.struct(*others.columns), rank).alias("_row"), *aggregates)
+    return packed.select(id_column, "_row.*", *packed.columns[2:])
+
+
+def _highest(columns: list[str], rank: Column | str) -> list[Column]:
+    return [F.max_by(name, rank).alias(name) for name in columns]
 
 
 def current_rows(source: Source, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Saved SQL and the staged job, ready to run on a folder of input tables."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.functions.times import launch_day
+from martflow.mart.metrics import sources_of_days
 from martflow.plans.replay import Replay
 from martflow.plans.saved_queries import SavedQueries
 from martflow.plans.staged import StagedJob
+from martflow.plans.statement import Inputs
 from martflow.sources.tables import CUSTOMERS, ORDERS, SOURCES, Sources, read_tables, union_all
 from martflow.sources.warehouse import Warehouse
 
@@ -15,13 +19,18 @@ def saved_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A segment's orders of a day, run by id for two segments and for a value that imitates SQL."""
     saved = SavedQueries(Warehouse.fresh(spark))
     query_id = saved.install("segment_orders_of_day")
-    inputs = Sources.read(spark, data_dir).by_table_name(ORDERS, CUSTOMERS)
+    raw = Sources.read(spark, data_dir)
+
+    @cache
+    def inputs_of(launch_date: str) -> Inputs:
+        return sources_of_days(raw, [launch_day(launch_date)]).by_table_name(ORDERS, CUSTOMERS)
+
     requests = (
         {"launch_date": "04-03-2026", "segment": "RETAIL"},
         {"launch_date": "03-02-2026", "segment": "CAFÉ"},
         {"launch_date": "04-03-2026", "segment": "x' OR 'a'='a"},
     )
-    return union_all(saved.run(query_id, params, inputs) for params in requests)
+    return union_all(saved.run(query_id, one, inputs_of(one["launch_date"])) for one in requests)
 
 
 def saved_query_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,22 @@
 -- The rows of the orders mart for one launch date.
-WITH candidates AS (
-  SELECT order_id FROM raw_orders
-  WHERE CAST(ordered_at AS DATE) = to_date({{launch_date}}, 'dd-MM-yyyy')
-),
--- The candidates' id range and id blocks keep other days' rows out of the shuffles.
--- There are at most 2097152 blocks, which bounds the broadcast.
-blocks AS (
-  SELECT DISTINCT pmod(shiftright(order_id, 14), 2097152) AS block FROM candidates
-),
-orders AS (
-  SELECT /*+ BROADCAST(blocks) */
+WITH orders AS (
+  SELECT
     order_id,
     max_by(customer_id, revision) AS customer_id,
     max_by(total, revision) AS total,
     CAST(max_by(ordered_at, revision) AS DATE) AS order_date
-  FROM raw_orders LEFT SEMI JOIN blocks ON pmod(shiftright(order_id, 14), 2097152) = block
-  WHERE order_id >= (SELECT min(order_id) FROM candidates)
-    AND order_id <= (SELECT max(order_id) FROM candidates)
+  FROM raw_orders
   GROUP BY order_id
 ),
 payments AS (
-  SELECT /*+ BROADCAST(blocks) */ DISTINCT payment_id, order_id, amount
-  FROM raw_payments LEFT SEMI JOIN blocks ON pmod(shiftright(order_id, 14), 2097152) = block
-  WHERE order_id >= (SELECT min(order_id) FROM candidates)
-    AND order_id <= (SELECT max(order_id) FROM candidates)
+  SELECT order_id, sum(amount) AS paid
+  FROM (SELECT DISTINCT payment_id, order_id, amount FROM raw_payments)
+  GROUP BY order_id
 ),
+-- One row per customer, so that a guest account's orders never meet in the join below.
 per_customer AS (
   SELECT order_date, customer_id, count(*) AS n, sum(total) AS total, sum(paid) AS paid
-  FROM orders
-  LEFT JOIN (SELECT order_id, sum(amount) AS paid FROM payments GROUP BY order_id) USING (order_id)
+  FROM orders LEFT JOIN payments USING (order_id)
   WHERE order_date = to_date({{launch_date}}, 'dd-MM-yyyy')
   GROUP BY order_date, customer_id
 ),

@@ -1,13 +1,7 @@
 -- The current orders that customers of one segment placed on one launch date.
-WITH candidates AS (
-  SELECT order_id FROM raw_orders
-  WHERE CAST(ordered_at AS DATE) = to_date({{launch_date}}, 'dd-MM-yyyy')
-),
-orders AS (
+WITH orders AS (
   SELECT order_id, max_by(customer_id, revision) AS customer_id, max_by(total, revision) AS total
   FROM raw_orders
-  WHERE order_id >= (SELECT min(order_id) FROM candidates)
-    AND order_id <= (SELECT max(order_id) FROM candidates)
   GROUP BY order_id
   HAVING CAST(max_by(ordered_at, revision) AS DATE) = to_date({{launch_date}}, 'dd-MM-yyyy')
 ),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import comma_list
 from martflow.functions.times import day_of
-from martflow.operators.revisions import latest_revision
+from martflow.operators.revisions import winning_rows
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.sources.schemas import SCHEMAS
 from martflow.sources.scratch import Scratch
@@ -27,7 +27,7 @@ def with_broken_rules(raw: Sources, as_of: date) -> DataFrame:
         "future_date": day_of("ordered_at") > as_of,
     }
     reasons = comma_list(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    orders = latest_revision(raw.orders, "order_id")
+    orders = winning_rows(raw.orders, "order_id", "revision")
     joined = lookup_join(orders, known, find_hot_keys(raw.orders, "customer_id"), ["order_id"])
     return joined.select(*orders.columns, reasons.alias("reasons"))
 

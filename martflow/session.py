@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -27,6 +27,8 @@ class Setting:
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A key with fewer rows than this is left to one task, whatever its share of the table.
 HOT_KEY_MIN_ROWS = Setting("spark.martflow.hotKey.minRows", 10_000)
+# A smaller table is shuffled whole, since narrowing it to some ids first would cost more.
+PRUNING_MIN_BYTES = Setting("spark.martflow.pruning.minBytes", 8 << 20)
 # The most links of one graph that a task may hold. Larger graphs are solved with joins.
 GRAPH_MAX_TASK_LINKS = Setting("spark.martflow.graph.maxTaskLinks", 100_000)
 # New keyed tables put 2 ** bits consecutive ids in a shard. Aim for a few thousand shards in all.
@@ -37,6 +39,8 @@ STREAM_HORIZON_DAYS = Setting("spark.martflow.stream.horizonDays", 0)
 SESSION_DEFAULTS = {
     # Saved statements that come from other engines quote names as in standard SQL.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # Streams and backfills repeat their plans, which have more classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -62,6 +66,11 @@ def fixed_partitions(spark: SparkSession) -> int:
     return min(configured, cores) if is_single_machine(spark) else configured
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the input files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Apply session options for the length of a ``with`` block."""
@@ -85,3 +94,8 @@ def in_parallel(
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run jobs that don't depend on each other at the same time, and return their results."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -58,6 +58,8 @@ class CatalogTable:
         in_table_order = rows.select(*self.spark.table(self.name).columns)
         observed = in_table_order.observe(written, F.count("*").alias("n_rows"), *metrics)
         observed.write.insertInto(self.name, overwrite=overwrite)
+        # A stream's batches belong to a copy of the session, which has a file cache of its own.
+        self.spark.catalog.refreshTable(self.name)
         return written.get
 
 

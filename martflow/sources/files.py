@@ -24,6 +24,9 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._root, name))
+
     def size(self) -> int:
         """The number of files and folders directly inside."""
         return len(self._entries())

@@ -1,6 +1,7 @@
 """What a job remembers between runs."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import Any
 
@@ -21,9 +22,19 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._folder = Folder(spark, path)
+        self._known = 0
 
     def __len__(self) -> int:
-        return self._folder.size()
+        """Found by probing, since a five-minute job adds too many records to list them each run."""
+
+        def is_free(position: int) -> bool:
+            return not self._folder.has(_file_name(position))
+
+        known, step = self._known, 1
+        while not is_free(known + step - 1):
+            known, step = known + step, 2 * step
+        self._known = known + bisect_left(range(known, known + step - 1), True, key=is_free)
+        return self._known
 
     def __getitem__(self, position: int) -> Record:
         return json.loads(self._folder.read_text(_file_name(position)))

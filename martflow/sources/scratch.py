@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.session import is_single_machine
@@ -44,11 +45,14 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Like ``keep``, and count the rows while they are written."""
+    def keep_observed(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like ``keep``, and compute a small aggregate of the rows while they are written."""
         written = Observation()
-        kept = self.keep(rows.observe(written, F.count("*").alias("n_rows")))
-        return kept, written.get["n_rows"]
+        kept = self.keep(rows.observe(written, aggregate.alias("value")))
+        return kept, written.get["value"]
+
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        return self.keep_observed(rows, F.count("*"))
 
     def __enter__(self) -> Scratch:
         return self

@@ -5,11 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from martflow.operators.pruning import IdFilter, is_worth_pruning
 from martflow.session import SHARD_ID_BITS
 from martflow.sources.files import Folder
 from martflow.sources.journal import Journal
-from martflow.sources.tables import empty_table
+from martflow.sources.scratch import Scratch
+from martflow.sources.tables import empty_table, union_all
 
 MAX_SHARDS = 4096
 # Up to this many shards, every task writes its own file for each, which saves a shuffle.
@@ -68,28 +71,20 @@ class SnapshotTable:
         combine: Combine,
         batch_id: int | None = None,
         more_shards: Collection[str] = (),
+        id_column: str | None = None,
     ) -> None:
         """Replace the shards of ``changes`` by ``combine(their stored rows, changes)``.
 
         A stream offers its last batch again after a restart. A ``batch_id`` equal to that of the
         last merge is skipped, which makes merges that add counts happen exactly once.
+
+        Give ``id_column`` if ``combine`` treats every id on its own. A batch names few of a shard's
+        ids, and the rows of the others are then copied over without any shuffle.
         """
-        position = len(self._commits)
-        if batch_id is not None and position and self._commits.last()["batch_id"] == batch_id:
-            return
-        touched = self.shards_of(changes).union(more_shards)
-        if not touched:
-            return
-        stored = self.read(touched)
-        rows = combine(stored, changes).to(stored.schema).withColumn("shard", self._shard)
-        if len(touched) > FEW_SHARDS:
-            rows = rows.hint("rebalance", "shard")
-        write = uuid4().hex
-        rows.write.partitionBy("shard").parquet(f"{self.path}/data/{write}")
-        kept = {shard: path for shard, path in self._live_folders().items() if shard not in touched}
-        folders = kept | self._folders_of(write)
-        commit = {"batch_id": batch_id, "shard_by": self._shard_by, "folders": folders}
-        self._commits.append(commit, position)
+        if not self._has_merged(batch_id):
+            shards = self.shards_of(changes).union(more_shards)
+            named = IdFilter(changes, id_column) if id_column else None
+            self._rewrite(shards, changes, combine, batch_id, named)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Replace all stored rows of the keys that occur in ``rows``."""
@@ -104,15 +99,20 @@ class SnapshotTable:
     ) -> None:
         """Upsert by adding rows to the stored row of their key, exactly once per batch.
 
-        Columns are summed, unless ``folds`` gives them another aggregate such as ``F.max``.
+        Columns are summed, unless ``folds`` gives them another aggregate such as ``F.max``. The
+        rows are read exactly once, also in a repeated batch, as a stateful stream requires.
         """
+        measures = [name for name in StructType.fromDDL(self.schema).names if name not in key]
+        totals = [folds.get(name, F.sum)(name).alias(name) for name in measures]
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            measures = (name for name in stored.columns if name not in key)
-            totals = (folds.get(name, F.sum)(name).alias(name) for name in measures)
-            return stored.unionByName(changes.select(*stored.columns)).groupBy(*key).agg(*totals)
+            return stored.unionByName(changes).groupBy(*key).agg(*totals)
 
-        self.merge(rows, combine, batch_id)
+        with Scratch(self.spark) as scratch:
+            folded = rows.groupBy(*key).agg(*totals)
+            folded, shards = scratch.keep_observed(folded, F.collect_set(self._shard))
+            if not self._has_merged(batch_id):
+                self._rewrite(set(shards), folded, combine, batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state does not use, for a retention job to expire by age."""
@@ -121,6 +121,34 @@ class SnapshotTable:
         folders = (folder for write in writes for folder in self._folders_of(write).values())
         return sorted(f"{self.path}/{folder}" for folder in folders if folder not in live)
 
+    def _has_merged(self, batch_id: int | None) -> bool:
+        return batch_id is not None and (self._commits.last() or {}).get("batch_id") == batch_id
+
+    def _rewrite(
+        self,
+        shards: set[str],
+        changes: DataFrame,
+        combine: Combine,
+        batch_id: int | None,
+        only: IdFilter | None = None,
+    ) -> None:
+        if not shards:
+            return
+        position, live = len(self._commits), self._live_folders()
+        stored, copied = self.read(shards), []
+        if only is not None and is_worth_pruning(stored):
+            stored, copied = only.matching(stored), [only.others(stored)]
+        merged = combine(stored, changes).to(stored.schema).withColumn("shard", self._shard)
+        if len(shards) > FEW_SHARDS:
+            merged = merged.hint("rebalance", "shard")
+        rows = union_all([merged, *(part.withColumn("shard", self._shard) for part in copied)])
+        write = uuid4().hex
+        rows.write.partitionBy("shard").parquet(f"{self.path}/data/{write}")
+        kept = {shard: path for shard, path in live.items() if shard not in shards}
+        folders = kept | self._folders_of(write)
+        commit = {"batch_id": batch_id, "shard_by": self._shard_by, "folders": folders}
+        self._commits.append(commit, position)
+
     def _live_folders(self) -> dict[str, str]:
         return (self._commits.last() or {}).get("folders", {})
 

@@ -67,11 +67,11 @@ class Warehouse:
         return Journal(self.spark, self.path("journals", _checked(name)))
 
     def attach(self, name: str, path: str) -> str:
-        """Give Parquet files outside the warehouse a qualified name, as a view that only reads."""
+        """Give Parquet files outside the warehouse a three-part name, as a view that only reads."""
         view = self.qualified(name)
         files = Folder(self.spark, path).absolute_path().replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
-        return view
+        return f"{self.spark.catalog.currentCatalog()}.{view}"
 
     def table_names(self) -> list[str]:
         """The tables and views that the catalog lists in this warehouse."""

@@ -10,6 +10,7 @@ from martflow.calls.reloads import PARTITION_KEY, partition_calls
 from martflow.calls.requests import has_known_environment
 from martflow.calls.responses import with_failure_flag
 from martflow.functions.times import epoch_micros, floor_div
+from martflow.sources.scratch import Scratch
 from martflow.sources.snapshot_table import by_hash, by_month
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming.job import StreamJob, first_deliveries
@@ -109,15 +110,19 @@ class OutageEpisodes(StreamJob):
         ).drop("call_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = (batch.agg(end("first_failure_at")).scalar() for end in (F.min, F.max))
+        with Scratch(self.warehouse.spark) as scratch:
+            self._merge(scratch.keep(batch), batch_id)
+
+    def _merge(self, failures: DataFrame, batch_id: int) -> None:
+        first, last = (failures.agg(end("first_failure_at")).scalar() for end in (F.min, F.max))
         # An episode within reach of the batch may have started in another month.
         within_reach = self.table.read().where(
-            (F.col("last_failure_at") >= earliest - self._gap)
-            & (F.col("first_failure_at") <= latest + self._gap)
+            (F.col("last_failure_at") >= first - self._gap)
+            & (F.col("first_failure_at") <= last + self._gap)
         )
         self.table.merge(
-            batch,
-            lambda stored, failures: merge_episodes(stored.unionByName(failures), self._gap),
+            failures,
+            lambda stored, new: merge_episodes(stored.unionByName(new), self._gap),
             batch_id,
             more_shards=self.table.shards_of(within_reach),
         )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.json import with_json_object
 from martflow.ingest.feeds import ORDER_FEED
+from martflow.session import side_by_side
+from martflow.sources.scratch import Scratch
 from martflow.sources.snapshot_table import by_hash
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming.job import StreamJob
@@ -41,21 +43,29 @@ class FeedIngest(StreamJob):
         return lines.withColumn("is_readable", F.col("line").isNotNull()).drop("line")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_readable = F.col("is_readable")
-        lines = batch.withColumn("batch_id", F.lit(batch_id))
-        self.landing.replace_partitions(lines.where(is_readable), [batch_id])
-        self.quarantine.replace_partitions(lines.where(~is_readable), [batch_id])
-        entries = batch.select(
-            "file_name",
-            F.lit(1).alias("n_lines"),
-            is_readable.cast("int").alias("n_loaded"),
-            (~is_readable).cast("int").alias("n_quarantined"),
-            F.when(~is_readable, F.col("line_id")).alias("first_bad_line_id"),
-            F.col("ingested_at").alias("landed_at"),
-        )
-        self.manifest.accumulate(
-            entries, ["file_name"], batch_id, first_bad_line_id=F.min, landed_at=F.max
-        )
+        spark = self.warehouse.spark
+        with Scratch(spark) as scratch:
+            lines = scratch.keep(batch).withColumn("batch_id", F.lit(batch_id))
+            readable, unreadable = lines.where("is_readable"), lines.where("NOT is_readable")
+            side_by_side(
+                spark,
+                lambda: self.landing.replace_partitions(readable, [batch_id]),
+                lambda: self.quarantine.replace_partitions(unreadable, [batch_id]),
+            )
+            folds = {"first_bad_line_id": F.min, "landed_at": F.max}
+            self.manifest.accumulate(_manifest_entries(lines), ["file_name"], batch_id, **folds)
 
     def result(self) -> DataFrame:
         return self.manifest.read()
+
+
+def _manifest_entries(lines: DataFrame) -> DataFrame:
+    is_readable = F.col("is_readable")
+    return lines.select(
+        "file_name",
+        F.lit(1).alias("n_lines"),
+        is_readable.cast("int").alias("n_loaded"),
+        (~is_readable).cast("int").alias("n_quarantined"),
+        F.when(~is_readable, F.col("line_id")).alias("first_bad_line_id"),
+        F.col("ingested_at").alias("landed_at"),
+    )

@@ -1,34 +1,66 @@
-"""Starting a streaming job from the history in stored tables."""
+"""Running a streaming job over the history in stored tables."""
+
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.times import timestamp
-from martflow.sources.tables import read_table
-from martflow.streaming.job import StreamJob
+from martflow.session import in_parallel
+from martflow.sources.tables import read_table, table_path
+from martflow.streaming.job import StreamJob, arriving_files
 
 ARRIVAL_COLUMNS = {"query_calls": "started_at", "job_polls": "polled_at"}
 
 
-def play_history(job: StreamJob, data_dir: str, n_deliveries: int = 3) -> DataFrame:
-    """Deliver the job's input tables in arrival order, in parts of about equal size.
+def play_history(job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """Stream the job's input tables, unchanged, in at least ``n_batches`` and return its result.
 
-    The job starts from its checkpoint for each delivery and stops after it, as it does under a
-    scheduler. Afterwards it can go on watching the warehouse's inbox. Returns its result.
+    The job stops between batches and resumes from its checkpoint, as it does under a scheduler.
+    Tables of enough files are read where they lie. Only smaller ones are copied, to split them.
     """
-    inbox = job.warehouse.path("inbox")
-    tables = {name: read_table(job.warehouse.spark, data_dir, name) for name in job.inputs}
-    deliveries = {
-        name: _by_arrival(rows, F.col(ARRIVAL_COLUMNS.get(name, "ingested_at")), n_deliveries)
-        for name, rows in tables.items()
-    }
-    for position in range(n_deliveries):
-        for name, parts in deliveries.items():
-            parts[position].write.mode("append").parquet(f"{inbox}/{name}")
-        job.catch_up(inbox)
+    if n_batches < 2:
+        raise ValueError("a history is played in at least two batches")
+    spark = job.warehouse.spark
+    tables = {name: read_table(spark, data_dir, name) for name in job.inputs}
+    n_files = {name: len(rows.inputFiles()) for name, rows in tables.items()}
+    if max(n_files.values()) < n_batches:
+        _deliver_in_parts(job, tables, n_batches)
+        return job.result()
+
+    def stream(name: str) -> DataFrame:
+        folder, n = table_path(data_dir, name), n_files[name]
+        if n < n_batches:
+            folder, n = job.warehouse.path("inbox", name), n_batches
+            tables[name].repartitionByRange(n, _arrival(name)).write.parquet(folder)
+        per_batch = min(ceil(n / n_batches), (n - 1) // (n_batches - 1))
+        return arriving_files(spark, folder, name, per_batch)
+
+    streams = list(map(stream, job.inputs))
+    job.run_one_batch(*streams)
+    job.start(*streams, every=None).awaitTermination()
     return job.result()
 
 
+def _deliver_in_parts(job: StreamJob, tables: dict[str, DataFrame], n_parts: int) -> None:
+    spark, inbox = job.warehouse.spark, job.warehouse.path("inbox")
+
+    def split(name: str) -> list[tuple[str, DataFrame]]:
+        return [(name, part) for part in _by_arrival(tables[name], _arrival(name), n_parts)]
+
+    def land(delivery: tuple[str, DataFrame]) -> None:
+        name, rows = delivery
+        rows.write.mode("append").parquet(f"{inbox}/{name}")
+
+    for deliveries in zip(*in_parallel(spark, split, tables)):
+        in_parallel(spark, land, deliveries)
+        job.catch_up(inbox)
+
+
+def _arrival(table: str) -> Column:
+    return F.col(ARRIVAL_COLUMNS.get(table, "ingested_at"))
+
+
 def _by_arrival(rows: DataFrame, arrival: Column, n_parts: int) -> list[DataFrame]:
     """Every row in exactly one of ``n_parts`` consecutive spans of time."""
     shares = [position / n_parts for position in range(1, n_parts + 1)]

@@ -15,10 +15,10 @@ from martflow.session import (
     session_options,
 )
 from martflow.sources.schemas import SCHEMAS
-from martflow.sources.scratch import Scratch
 from martflow.sources.warehouse import Warehouse
 
 EVERY_FIVE_MINUTES = "5 minutes"
+A_CENTURY_DAYS = 36_500
 
 # The ids that a stream has seen grow with its history. They belong on the executors' disks, with
 # only each batch's changes going to the checkpoint. Values that the session sets are respected.
@@ -31,9 +31,15 @@ STATE_OPTIONS = {
 }
 
 
-def arriving_files(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that land in ``<inbox>/<table>``, under the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
+def arriving_files(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder, under a table's declared schema."""
+    # By default Spark skips a file that was last modified a week before the newest one.
+    options = {"maxFileAge": f"{A_CENTURY_DAYS}d"}
+    if files_per_batch is not None:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def first_deliveries(stream: DataFrame, *columns: Column | str, arrival: str) -> DataFrame:
@@ -79,7 +85,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored result up to date with the rows that are new or changed in a batch."""
+        """Bring the stored result up to date with the rows that are new or changed in a batch.
+
+        The batch of a stateful plan must be read exactly once: every read commits its state.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -98,23 +107,38 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
             .outputMode("update")
             .trigger(**trigger)
-            .foreachBatch(self._compute_and_store)
+            .foreachBatch(self.store)
         )
         options = {k: value for k, value in STATE_OPTIONS.items() if not spark.conf.get(k, None)}
         options[SHUFFLE_PARTITIONS.key] = str(fixed_partitions(spark))
         with session_options(spark, options):
             return writer.start()
 
-    def watch(self, inbox: str, every: str | None = EVERY_FIVE_MINUTES) -> StreamingQuery:
-        """Start on the files that land in one subfolder of ``inbox`` per input table."""
-        streams = (arriving_files(self.warehouse.spark, inbox, table) for table in self.inputs)
+    def run_one_batch(self, *streams: DataFrame) -> None:
+        """Process the next batch and stop, whatever else has arrived."""
+        query = self.start(*streams, every=f"{A_CENTURY_DAYS} days")
+        try:
+            while query.lastProgress is None and not query.awaitTermination(0.1):
+                continue
+        finally:
+            query.stop()
+
+    def watch(
+        self,
+        inbox: str,
+        every: str | None = EVERY_FIVE_MINUTES,
+        files_per_batch: int | None = None,
+    ) -> StreamingQuery:
+        """Start on the files that land in one subfolder of ``inbox`` per input table.
+
+        ``files_per_batch`` cuts a backlog into several batches, each of which is kept once done.
+        """
+        streams = (
+            arriving_files(self.warehouse.spark, f"{inbox}/{table}", table, files_per_batch)
+            for table in self.inputs
+        )
         return self.start(*streams, every=every)
 
     def catch_up(self, inbox: str) -> None:
         """Process the files that have landed since the last run, and return."""
         self.watch(inbox, every=None).awaitTermination()
-
-    def _compute_and_store(self, batch: DataFrame, batch_id: int) -> None:
-        # Every read of a stateful batch would load and commit its state again.
-        with Scratch(self.warehouse.spark) as scratch:
-            self.store(scratch.keep(batch), batch_id)

@@ -9,7 +9,7 @@ from martflow.ingest.merges import merge_revisions
 from martflow.mart.late_data import distinct_days
 from martflow.mart.metrics import orders_mart
 from martflow.mart.stored import StoredMart
-from martflow.operators.pruning import near_ids
+from martflow.operators.pruning import narrowed
 from martflow.sources.snapshot_table import by_id_range
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -51,15 +51,18 @@ class MartRefresh(StreamJob):
             batch.withColumn("changed_in", F.lit(batch_id)),
             lambda stored, changes: merge_revisions(stored, changes, "order_id", "order_date"),
             batch_id,
+            id_column="order_id",
         )
         current = self._orders.read()
         changed = current.where(F.col("changed_in") == batch_id)
         days = distinct_days(changed, "order_date", "stored_order_date")
         if days:
             orders = current.where(is_on(F.col("order_date"), days))
-            payments = near_ids(self._static.payments, orders, "order_id")
-            conformed = conform(self._static.replace(payments=payments)).replace(orders=orders)
-            self.mart.replace_days(orders_mart(conformed), days)
+            static = self._static.replace(
+                customers=narrowed(self._static.customers, orders, "customer_id"),
+                payments=narrowed(self._static.payments, orders, "order_id"),
+            )
+            self.mart.replace_days(orders_mart(conform(static).replace(orders=orders)), days)
 
     def result(self) -> DataFrame:
         return self.mart.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.text import clean_code, or_unknown
 from martflow.functions.times import seconds_between
-from martflow.operators.pruning import near_ids
+from martflow.operators.pruning import narrowed
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.sources.snapshot_table import by_month
 from martflow.sources.warehouse import Warehouse
@@ -61,8 +61,8 @@ class OrderPaymentMatch(StreamJob):
     """Matches new orders with the payments made within a week, whichever arrives first.
 
     A stream-to-stream join would keep all payments of an order in one state partition, for good.
-    Here new rows go to a table instead, and each batch joins against the part of it that lies near
-    its own order ids, with hot orders spread out.
+    Here new rows go to a table instead, and each batch joins only the rows of the orders that it
+    names, with hot orders spread out.
     """
 
     name = "order_payment_match"
@@ -82,9 +82,9 @@ class OrderPaymentMatch(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct().withColumn("batch_id", F.lit(batch_id))
-        self._arrivals.replace_partitions(arrived, [batch_id])
-        nearby = near_ids(self._arrivals.read(), batch, "order_id")
+        self._arrivals.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        arrivals = self._arrivals.read()
+        nearby = narrowed(arrivals, arrivals.where(F.col("batch_id") == batch_id), "order_id")
         is_order = F.col("payment_id").isNull()
         orders = (
             nearby.where(is_order)
@@ -95,15 +95,17 @@ class OrderPaymentMatch(StreamJob):
                 F.min("batch_id").alias("order_batch_id"),
             )
         )
-        payments = nearby.where(~is_order).select("order_id", *PAYMENT_COLUMNS, "batch_id")
-        hot_orders = find_hot_keys(payments, "order_id")
+        deliveries = nearby.where(~is_order)
+        payments = deliveries.groupBy("order_id", *PAYMENT_COLUMNS).agg(
+            F.min("batch_id").alias("payment_batch_id")
+        )
+        hot_orders = find_hot_keys(deliveries, "order_id")
         ordered_at, paid_at = F.col("ordered_at"), F.col("paid_at")
         # A pair belongs to the first batch in which both halves were there, and so is stored once.
         matches = (
             lookup_join(payments, orders, hot_orders, ["payment_id"], "inner")
             .where(paid_at.between(ordered_at, ordered_at + self._within))
-            .groupBy(*ORDER_COLUMNS, *PAYMENT_COLUMNS)
-            .agg(F.min(F.greatest("batch_id", "order_batch_id")).alias("batch_id"))
+            .withColumn("batch_id", F.greatest("payment_batch_id", "order_batch_id"))
             .withColumn("wait_seconds", seconds_between(ordered_at, paid_at).cast("double"))
         )
         self.matches.replace_partitions(matches, [batch_id])

@@ -7,7 +7,12 @@ from importlib.util import find_spec
 import pytest
 
 from martflow.registry import PACKAGES, all_queries, queries_of
-from martflow.session import GRAPH_MAX_TASK_LINKS, HOT_KEY_MIN_ROWS, session_options
+from martflow.session import (
+    GRAPH_MAX_TASK_LINKS,
+    HOT_KEY_MIN_ROWS,
+    PRUNING_MIN_BYTES,
+    session_options,
+)
 from tests.support import assert_same_table, duck
 
 QUERIES = all_queries()
@@ -38,6 +43,7 @@ WITHOUT_STATEMENT = (
 AS_IF_LARGE = {
     HOT_KEY_MIN_ROWS.key: "5",
     GRAPH_MAX_TASK_LINKS.key: "16",
+    PRUNING_MIN_BYTES.key: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }

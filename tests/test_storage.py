@@ -135,3 +135,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+
+
+def test_a_journal_sees_what_other_runs_have_appended(warehouse):
+    reader = warehouse.journal("notes")
+    for length in range(1, 20):
+        warehouse.journal("notes").append({})
+        assert len(warehouse.journal("notes")) == length
+        if length % 5 == 0:
+            assert len(reader) == length

@@ -1,7 +1,9 @@
 """Streams that are fed in random order, with copies far apart, and stopped at the worst moment."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +15,10 @@ from martflow.sources.tables import Sources, table_path
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming import spec_sql
 from martflow.streaming.calls import OutageEpisodes
+from martflow.streaming.history import play_history
+from martflow.streaming.job import arriving_files
 from martflow.streaming.mart import MartRefresh
-from martflow.streaming.payments import PaymentTotals
+from martflow.streaming.payments import OrderPaymentMatch, PaymentTotals
 from tests.support import (
     arrow_table,
     assert_same_table,
@@ -116,3 +120,40 @@ def test_a_late_call_merges_two_episodes_across_a_month_end(warehouse, tmp_path)
         deliver(tmp_path, "query_calls", arrow_table("query_calls", calls))
         job.catch_up(str(tmp_path))
     assert rows_of(job.result()) == [(1, "prod", at("01-31 23:55"), at("02-01 00:15"), 3, 3)]
+
+
+@pytest.mark.parametrize("n_payment_files", [1, 4])
+def test_a_history_of_many_files_is_read_where_it_lies(
+    warehouse, awkward_dir, tmp_path, n_payment_files
+):
+    for table, n_files in (("raw_orders", 5), ("raw_payments", n_payment_files)):
+        rows = pq.read_table(table_path(awkward_dir, table))
+        for part in range(n_files):
+            deliver(tmp_path, f"{table}.parquet", rows[part::n_files])
+    result = play_history(OrderPaymentMatch(warehouse), str(tmp_path))
+    assert_same_table(result.toArrow(), duck(awkward_dir, spec_sql.STREAM_ORDER_PAYMENT_MATCH))
+    home = Path(warehouse.root)
+    assert len(list(home.glob("checkpoints/*/commits/[0-9]"))) >= 3
+    copied = [folder.name for folder in home.glob("inbox/*")]
+    assert copied == (["raw_payments"] if n_payment_files == 1 else [])
+
+
+def test_a_backlog_can_be_worked_off_one_batch_at_a_time(spark, warehouse, tmp_path):
+    for number in range(2):
+        rows = arrow_table("raw_payments", [payment(number, 1, paid_at=at("01-01"))])
+        deliver(tmp_path, "raw_payments", rows)
+    job, counts = PaymentTotals(warehouse), []
+    for _ in range(3):
+        job.run_one_batch(arriving_files(spark, f"{tmp_path}/raw_payments", "raw_payments", 1))
+        counts.append(job.result().first().n_payments)
+    assert counts == [1, 2, 2]
+
+
+def test_a_file_that_was_written_long_before_it_lands_is_read(warehouse, tmp_path):
+    job = PaymentTotals(warehouse)
+    for number, modified in enumerate((2_000_000_000, 1_000_000_000)):
+        rows = arrow_table("raw_payments", [payment(number, 1, paid_at=at("01-01"))])
+        deliver(tmp_path, "raw_payments", rows)
+        os.utime(tmp_path / "raw_payments" / f"{number}.parquet", (modified, modified))
+        job.catch_up(str(tmp_path))
+    assert rows_of(job.result(), "n_payments") == [(2,)]
