@@ -1,12 +1,13 @@
 """Replaying logged read-only requests against today's tables, as a test before a migration."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field
 from itertools import islice
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.calls.requests import placeholders, supplied_params
@@ -16,14 +17,17 @@ from martflow.plans.statement import QUERY_START, Inputs, Statement, query_over
 from martflow.session import in_parallel
 from martflow.sources.files import Folder
 from martflow.sources.scratch import Scratch
-from martflow.sources.tables import one_row, union_all
+from martflow.sources.tables import empty_table, one_row, union_all
 from martflow.sources.warehouse import Warehouse
 
 OUTCOME_SCHEMA = """
     sql_query_id string, params_json string, n_calls bigint, status string, n_rows bigint,
     checksum decimal(38,0), error string, result_id string"""
-# One row per row of a result, or one row with the error that replaced it.
-RESULT_SCHEMA = "result_id string, row_json string, error string"
+# One row per row of a result, or one row with the error that replaced it. Beside these columns,
+# result files hold the row itself as the struct ``answer``, which differs between statements.
+RESULT_SCHEMA = "result_id string, row_hash bigint, error string"
+# Types that Parquet cannot store or Spark cannot hash. Such columns are kept as text.
+TEXT_ONLY_TYPES = re.compile(r"\b(?:void|interval|map|variant)\b")
 
 RUNNABLE = "runnable"
 REQUESTS_PER_JOB = 32
@@ -59,23 +63,25 @@ class Replay:
             runnable = requests.where(F.col("status") == RUNNABLE).dropDuplicates(["result_id"])
             runnable = scratch.keep(runnable.select("sql_query_id", "result_id", "bindings"))
 
-            def answer(query: Row) -> None:
-                own = runnable.where(F.col("sql_query_id") == query.sql_query_id)
-                _StatementReplay(spark, Statement(query.sql_text), self._inputs, folder).answer(own)
+            def answer(query: Row) -> tuple[str, list[str]]:
+                replay = _StatementReplay(spark, Statement(query.sql_text), self._inputs, folder)
+                replay.answer(runnable.where(F.col("sql_query_id") == query.sql_query_id))
+                return query.sql_query_id, replay.written
 
             # One row per statement that people have saved, however long the log is.
-            in_parallel(spark, answer, saved.join(runnable, "sql_query_id", "left_semi").collect())
-            self.outcomes.overwrite(_summary(requests, self._read(folder)))
-        self._runs.append({"results": folder})
+            asked = saved.join(runnable, "sql_query_id", "left_semi").collect()
+            written = dict(in_parallel(spark, answer, asked))
+            results = spark.read.schema(RESULT_SCHEMA).parquet(folder, recursiveFileLookup=True)
+            self.outcomes.overwrite(_summary(requests, results))
+        self._runs.append({"results": written})
         return self.outcomes.read()
 
-    def results(self) -> DataFrame:
-        """The result rows and errors of the last run, by ``result_id``."""
-        return self._read(self._runs.last()["results"])
-
-    def _read(self, folder: str) -> DataFrame:
-        reader = self._warehouse.spark.read.schema(RESULT_SCHEMA)
-        return reader.parquet(folder, recursiveFileLookup=True)
+    def results(self, *query_ids: str) -> DataFrame:
+        """The last run's result rows as JSON, and its errors, of some saved queries or of all."""
+        spark, written = self._warehouse.spark, self._runs.last()["results"]
+        paths = (path for query_id in query_ids or written for path in written.get(query_id, []))
+        none = empty_table(spark, "result_id string, row_json string, error string")
+        return union_all([none, *(_as_json(spark.read.parquet(path)) for path in paths)])
 
 
 def distinct_requests(calls: DataFrame, saved: DataFrame) -> DataFrame:
@@ -123,6 +129,7 @@ class _StatementReplay:
     statement: Statement
     inputs: Inputs
     folder: str
+    written: list[str] = field(default_factory=list)
 
     def answer(self, requests: DataFrame) -> None:
         if not self._answer_together(requests):
@@ -140,14 +147,14 @@ class _StatementReplay:
         bound = (F.col("bindings")[i].alias(f"bound_{i}") for i in range(len(names)))
         inputs = {**self.inputs, "replayed_requests": requests.select("result_id", *bound)}
         query = f"""
-            SELECT request.result_id, struct(answer.*) AS answer
+            SELECT request.result_id, answer.*
             FROM replayed_requests AS request JOIN LATERAL (\n{body}\n) AS answer"""
         try:
             together = query_over(self.spark, query, inputs)
             plan = self.spark.sql("EXPLAIN TABLE {rows}", rows=together).first().plan
             if any(join in plan for join in PAIRWISE_JOINS):
                 return False
-            self._store(together.select("result_id", _row_json(F.col("answer"))))
+            self._store(_packed(together))
         except QUERY_ERRORS as error:
             if not _first_line(error).startswith(STATEMENT_ERRORS):
                 return False
@@ -169,16 +176,44 @@ class _StatementReplay:
     def _result_of(self, request: Row) -> DataFrame:
         params = dict(zip(self.statement.placeholders, request.bindings))
         rows = self.statement.bind(self.spark, params, self.inputs)
-        return rows.select(F.lit(request.result_id).alias("result_id"), _row_json(F.struct("*")))
+        return _packed(rows.select(F.lit(request.result_id), "*"))
 
     def _store(self, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{uuid4().hex}")
+        path = f"{self.folder}/{uuid4().hex}"
+        rows.write.parquet(path)
+        self.written.append(path)
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """From a result id and the columns of an answer to the stored form, which keeps their types."""
+    names, kinds = zip(*rows.dtypes[1:])
+    places = [f"_{position}" for position in range(len(names))]
+    values = [
+        F.col(place).cast("string") if TEXT_ONLY_TYPES.search(kind) else F.col(place)
+        for place, kind in zip(places, kinds)
+    ]
+    if len({name.lower() for name in names}) < len(names):
+        names = [name + place for name, place in zip(names, places)]
+    return rows.toDF("result_id", *places).select(
+        "result_id",
+        # The hash passes over nulls, and would not tell (1, NULL) from (NULL, 1).
+        F.xxhash64(*values, *map(F.isnull, values)).alias("row_hash"),
+        F.struct(*(value.alias(name) for value, name in zip(values, names))).alias("answer"),
+    )
+
+
+def _as_json(stored: DataFrame) -> DataFrame:
+    if "error" in stored.columns:
+        return stored.withColumn("row_json", F.lit(None))
+    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    row_json = F.to_json("answer", exact).alias("row_json")
+    return stored.select("result_id", row_json, F.lit(None).alias("error"))
 
 
 def _summary(requests: DataFrame, results: DataFrame) -> DataFrame:
     totals = results.groupBy("result_id").agg(
-        F.count("row_json").alias("n_rows"),
-        F.sum(F.xxhash64("row_json").cast("decimal(28,0)")).alias("checksum"),
+        F.count("row_hash").alias("n_rows"),
+        F.sum(F.col("row_hash").cast("decimal(28,0)")).alias("checksum"),
         F.max("error").alias("error"),
     )
     is_ok = F.col("error").isNull()
@@ -194,8 +229,3 @@ def _summary(requests: DataFrame, results: DataFrame) -> DataFrame:
 
 def _first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
-
-
-def _row_json(row: Column) -> Column:
-    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.to_json(row, exact).alias("row_json")

@@ -146,3 +146,21 @@ def test_replayed_row_counts_equal_those_of_another_engine(spark, sample_dir):
             assert outcome.n_rows == duck(sample_dir, sql).num_rows
         except duckdb.Error:
             assert outcome.status == "failed"
+
+
+def test_replay_stores_and_tells_apart_results_of_any_shape(spark, warehouse):
+    texts = {
+        "left": "SELECT id AS a, CAST(NULL AS BIGINT) AS b FROM numbers",
+        "right": "SELECT CAST(NULL AS BIGINT) AS a, id AS b FROM numbers",
+        "same": "SELECT id AS a, nullif(id, id) AS b FROM numbers ORDER BY id DESC",
+        "odd": "SELECT 1 AS result_id, 2 AS RESULT_ID, NULL AS `a.b`, map(1, 2) AS error",
+    }
+    calls = (call(number, sql_query_id=query_id) for number, query_id in enumerate(texts))
+    saved = ({"sql_query_id": query_id, "sql_text": text} for query_id, text in texts.items())
+    replay = Replay(warehouse, {"numbers": spark.range(3)})
+    log = frame(spark, "query_calls", *calls)
+    outcomes = replay.run(log, frame(spark, "saved_queries", *saved))
+    checksums = dict(rows_of(outcomes.where("status = 'ok'"), "sql_query_id", "checksum"))
+    assert checksums["same"] == checksums["left"] != checksums["right"]
+    [(row_json,)] = rows_of(replay.results("odd"), "row_json")
+    assert list(json.loads(row_json).values()) == [1, 2, None, "{1 -> 2}"]
