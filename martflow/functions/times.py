@@ -63,7 +63,7 @@ def day_of(column: str) -> Column:
 
 
 def is_on(day: Column, days: Collection[date]) -> Column:
-    """Whether a day is one of these. The range around them reaches the Parquet scan."""
+    """Whether a day is one of these. The range around them is pushed down to the scan."""
     is_listed = F.unix_date(day).isin([(one - EPOCH.date()).days for one in days])
     # On their way to the scan, bounds from before the calendar reform would be moved.
     if days and min(days) >= GREGORIAN_START:
