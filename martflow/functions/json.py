@@ -7,6 +7,8 @@ it takes an array of one object for the object. Variants keep every value's own
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.session import spread_for_parsing
+
 # How Spark prints the JSON values that stand for "nothing": null, false, zero and the empty ones.
 EMPTY_JSON_TEXTS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -36,7 +38,7 @@ def with_json_object(rows: DataFrame, name: str, text_column: str, schema: str)
     parsed = F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.try_parse_json(sealed))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     typed = F.when(is_whole, F.try_variant_get(name, "$[0]", schema))
-    return rows.withColumn(name, parsed).withColumn(name, evaluated_once(typed))
+    return spread_for_parsing(rows).withColumn(name, parsed).withColumn(name, evaluated_once(typed))
 
 
 def _mended(text: Column) -> Column:

@@ -36,6 +36,11 @@ SHARD_ID_BITS = Setting("spark.martflow.shard.idBits", 22)
 # For how many days streams remember the ids that they have seen; 0 means for good.
 STREAM_HORIZON_DAYS = Setting("spark.martflow.stream.horizonDays", 0)
 
+# This much compressed text takes long enough to parse to be worth a task and a shuffle.
+MIN_PARSE_BYTES = 1 << 20
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 << 20
+
 SESSION_DEFAULTS = {
     # Saved statements that come from other engines quote names as in standard SQL.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
@@ -71,6 +76,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal out an input of at most one row group's size if its files would leave most cores idle.
+
+    Larger inputs have enough splits of their own and are never shuffled for this.
+    """
+    if rows.isStreaming or (size := estimated_bytes(rows)) > ROW_GROUP_BYTES:
+        return rows
+    n_tasks = min(size // MIN_PARSE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks) if n_tasks >= 2 * max(len(rows.inputFiles()), 1) else rows
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Apply session options for the length of a ``with`` block."""

@@ -11,6 +11,8 @@ from martflow.sources.tables import read_table, table_path
 from martflow.streaming.job import StreamJob, arriving_files
 
 ARRIVAL_COLUMNS = {"query_calls": "started_at", "job_polls": "polled_at"}
+# A copied part is cut into files of this many rows, so that several tasks can read it.
+ROWS_PER_FILE = 50_000
 
 
 def play_history(job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame:
@@ -50,7 +52,7 @@ def _deliver_in_parts(job: StreamJob, tables: dict[str, DataFrame], n_parts: int
 
     def land(delivery: tuple[str, DataFrame]) -> None:
         name, rows = delivery
-        rows.write.mode("append").parquet(f"{inbox}/{name}")
+        rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{inbox}/{name}", "append")
 
     for deliveries in zip(*in_parallel(spark, split, tables)):
         in_parallel(spark, land, deliveries)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -82,3 +83,12 @@ def test_days_of_a_reload_reach_the_scan(spark, sample_dir):
     text = plan_of(mart_of_days(Sources.read(spark, sample_dir), days))
     assert "GreaterThanOrEqual(ordered_at,2026-03-04T00:00)" in text
     assert "LessThan(ordered_at,2026-03-07T00:00)" in text
+
+
+@patch("martflow.session.MIN_PARSE_BYTES", 1000)
+def test_only_a_small_log_is_dealt_out_before_it_is_parsed(plan):
+    above, below = plan("call_outcomes").split("RoundRobinPartitioning")
+    assert above.count("parseJson") == 1
+    assert "parseJson" not in below and "headers" not in below
+    with patch("martflow.session.ROW_GROUP_BYTES", 1000):
+        assert "RoundRobinPartitioning" not in plan("call_outcomes")
