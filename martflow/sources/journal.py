@@ -47,9 +47,15 @@ class Journal:
         return next((record for record in reversed(self) if wanted.items() <= record.items()), None)
 
     def append(self, record: Record, position: int | None = None) -> None:
-        """Add a record. With a ``position``, fail if another writer has taken it meanwhile."""
-        name = _file_name(len(self) if position is None else position)
-        self._folder.add_text(name, json.dumps(record, default=str) + "\n")
+        """Add a record at the end. With a ``position``, fail if another writer has taken it."""
+        text = json.dumps(record, default=str) + "\n"
+        while True:
+            place = len(self) if position is None else position
+            try:
+                return self._folder.add_text(_file_name(place), text)
+            except FileExistsError:
+                if position is not None or len(self) == place:
+                    raise
 
 
 def _file_name(position: int) -> str:

@@ -145,8 +145,10 @@ class SnapshotTable:
         write = uuid4().hex
         rows.write.partitionBy("shard").parquet(f"{self.path}/data/{write}")
         kept = {shard: path for shard, path in live.items() if shard not in shards}
-        folders = kept | self._folders_of(write)
-        commit = {"batch_id": batch_id, "shard_by": self._shard_by, "folders": folders}
+        written = self._folders_of(write)
+        if unread := kept.keys() & written.keys():
+            raise ValueError(f"a merge would replace shards that it never read: {sorted(unread)}")
+        commit = {"batch_id": batch_id, "shard_by": self._shard_by, "folders": kept | written}
         self._commits.append(commit, position)
 
     def _live_folders(self) -> dict[str, str]:

@@ -3,7 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from martflow.registry import PACKAGES, all_queries, queries_of
@@ -13,6 +15,7 @@ from martflow.session import (
     PRUNING_MIN_BYTES,
     session_options,
 )
+from martflow.sources.tables import SOURCES, table_path
 from tests.support import assert_same_table, duck
 
 QUERIES = all_queries()
@@ -39,6 +42,16 @@ WITHOUT_STATEMENT = (
     "saved_query_replay",
 )
 
+# These skip files, or stream them in place, where a source has many.
+BY_FILES = (
+    "incremental_mart_refresh",
+    "mart_late_data_refresh",
+    "stream_payment_totals",
+    "orders_upsert",
+    "extract_sources",
+    "category_day_reload",
+)
+
 # Makes small tables take the ways meant for large ones, in a zone that changes its clocks.
 AS_IF_LARGE = {
     HOT_KEY_MIN_ROWS.key: "5",
@@ -68,6 +81,29 @@ def test_query_returns_what_its_statement_says(outcome, name):
     assert_same_table(results[name].result(), duck(data_dir, SPECIFICATIONS[name]))
 
 
+@pytest.fixture(scope="module")
+def from_many_files(spark, awkward_dir, tmp_path_factory):
+    """Results on the awkward sources, each cut into three files in the order of arrival."""
+    data_dir = str(tmp_path_factory.mktemp("many_files"))
+    for source in SOURCES:
+        rows = pq.read_table(table_path(awkward_dir, source.table)).sort_by("ingested_at")
+        folder, size = Path(table_path(data_dir, source.table)), rows.num_rows // 3 + 1
+        folder.mkdir()
+        for part in range(3):
+            pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with session_options(spark, {PRUNING_MIN_BYTES.key: "1"}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in BY_FILES}
+
+
+@pytest.mark.parametrize("name", BY_FILES)
+def test_query_returns_the_same_from_many_files(from_many_files, awkward_dir, name):
+    assert_same_table(from_many_files[name].result(), duck(awkward_dir, SPECIFICATIONS[name]))
+
+
 def test_every_other_query_has_a_statement():
     assert QUERIES.keys() - SPECIFICATIONS.keys() == set(WITHOUT_STATEMENT)
 

@@ -1,10 +1,12 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from martflow.sources.files import Folder
 from martflow.sources.journal import Journal
 from martflow.sources.scratch import Scratch, new_folder
 from martflow.sources.warehouse import Warehouse
@@ -84,6 +86,13 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, counts):
     assert [Path(folder).name for folder in counts.superseded_folders()] == ["shard=0"]
 
 
+def test_a_merge_cannot_replace_a_shard_that_it_has_not_read(spark, counts):
+    before, change = rows_of(counts.read()), spark.createDataFrame([(1, 5)], COUNTS_SCHEMA)
+    with pytest.raises(ValueError, match="never read"):
+        counts.merge(change, lambda _, rows: rows.withColumn("id", F.col("id") + 100))
+    assert rows_of(counts.read()) == before
+
+
 def test_a_table_keeps_the_sharding_that_it_was_created_with(spark, warehouse, counts):
     reopened = warehouse.snapshot_table("counts", COUNTS_SCHEMA, "id")
     reopened.upsert(spark.createDataFrame([(100, 5)], COUNTS_SCHEMA), ["id"])
@@ -144,3 +153,16 @@ def test_a_journal_sees_what_other_runs_have_appended(warehouse):
         assert len(warehouse.journal("notes")) == length
         if length % 5 == 0:
             assert len(reader) == length
+
+
+def test_two_jobs_that_report_at_the_same_moment_are_both_recorded(warehouse):
+    add_text = Folder.add_text
+
+    def overtaken(folder, name, text):
+        if not folder.size():
+            add_text(folder, name, '{"job": "lookup"}')
+        add_text(folder, name, text)
+
+    with patch.object(Folder, "add_text", overtaken):
+        warehouse.journal("runs").append({"job": "reload"})
+    assert list(warehouse.journal("runs")) == [{"job": "lookup"}, {"job": "reload"}]
