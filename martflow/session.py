@@ -90,10 +90,11 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
 @contextmanager
 def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Apply session options for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in options}
+    current = {key: spark.conf.get(key, None) for key in options}
+    previous = {key: value for key, value in current.items() if value != options[key]}
     try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
+        for key in previous:
+            spark.conf.set(key, options[key])
         yield
     finally:
         for key, value in previous.items():

@@ -21,6 +21,10 @@ class Folder:
         root = self._root if self._root.isAbsolute() else self._fs.makeQualified(self._root)
         return root.toString()
 
+    def uri(self) -> str:
+        """The path with its scheme, for code that does not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._root).toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
