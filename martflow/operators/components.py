@@ -3,35 +3,40 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators import small_graphs
-from martflow.operators.skew import find_hot_keys, lookup_join
-from martflow.session import GRAPH_MAX_TASK_LINKS
-from martflow.sources.scratch import Scratch
+from martflow.operators.skew import HotKeys, find_hot_keys, lookup_join
+from martflow.sources.scratch import Scratch, materialize
+from martflow.sources.tables import empty_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links ``(a, b)`` between bigint nodes to stored ``(node, component)`` rows.
 
-    In each step every node moves to whichever of itself and its neighbours has the lowest hash, and
-    links within one place disappear. The graph shrinks by a constant factor per step even if it is
-    one long chain. A remainder that is counted to fit in one task is finished there.
+    In each step every node moves twice to whichever of itself and its neighbours has the lowest
+    hash, and links within one place disappear. Stars and cliques vanish within two steps and chains
+    in logarithmically many. Every step is a join, so no task ever holds a component.
     """
     spark = links.sparkSession
     with Scratch(spark) as scratch:
         links, n_links = scratch.keep_counted(_simplified(links))
-        moves: list[DataFrame] = []
-        while n_links > GRAPH_MAX_TASK_LINKS.of(spark):
-            moves.append(scratch.keep(_moves(links, step=len(moves))))
-            moved = _follow(_follow(links, "a", moves[-1], links), "b", moves[-1], links)
+        steps: list[tuple[DataFrame, HotKeys]] = []
+        while n_links:
+            ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+            hubs = find_hot_keys(ends, "node", max_rows=n_links)
+            lowest = _lowest_neighbours(links)
+            moves = scratch.keep(_follow(lowest, "component", lowest, hubs))
+            steps.append((moves, find_hot_keys(moves, "component", max_rows=n_links + 1)))
+            moved = _follow(_follow(links, "a", moves, hubs), "b", moves, hubs)
             links, n_links = scratch.keep_counted(_simplified(moved))
 
-        labels = links.coalesce(1).mapInArrow(small_graphs.components, "node long, component long")
-        for move in reversed(moves):
-            labels = _follow(move, "component", scratch.keep(labels), move)
-        return Scratch(spark).keep(labels)
+        labels = empty_table(spark, "node long, component long")
+        for moves, crowded in reversed(steps):
+            labels = _follow(moves, "component", labels, crowded)
+        return materialize(labels)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -39,8 +44,8 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _moves(links: DataFrame, step: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in ("a", "b")]
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    ranked = [F.struct(F.xxhash64(end), F.col(end).alias("id")) for end in ("a", "b")]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
         .groupBy("node")
@@ -48,8 +53,8 @@ def _moves(links: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, stored: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their new places. ``stored`` shows which are hubs."""
+def _follow(rows: DataFrame, column: str, moves: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the nodes in ``column`` by their new places."""
     places = moves.select(F.col("node").alias(column), F.col("component").alias("_place"))
-    joined = lookup_join(rows, places, find_hot_keys(stored, column), spread_by=rows.columns)
+    joined = lookup_join(rows, places, replace(hubs, columns=(column,)), spread_by=rows.columns)
     return joined.withColumn(column, F.coalesce("_place", column)).select(*rows.columns)

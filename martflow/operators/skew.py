@@ -34,13 +34,16 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *columns: str, max_rows: int | None = None) -> HotKeys:
     """Estimate which keys, null included, would fill more than half of a shuffle partition.
 
     This runs one job that reads only the key columns, so pass the stored table and not a costly
-    derivation of it. A key beyond the ``MAX_HOT_KEYS`` largest holds under 0.1% of the rows.
+    derivation of it. A key beyond the ``MAX_HOT_KEYS`` largest holds under 0.1% of the rows. A
+    caller who knows that no key has more than ``max_rows`` rows may be spared the job.
     """
     min_rows = HOT_KEY_MIN_ROWS.of(rows.sparkSession)
+    if max_rows is not None and max_rows < min_rows:
+        return HotKeys(columns)
     fraction = min(1.0, ROWS_SEEN_PER_HOT_KEY / min_rows)
     largest = (
         rows.select(*columns)

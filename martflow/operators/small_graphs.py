@@ -17,22 +17,6 @@ ROWS_PER_BATCH = 10_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def components(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Union-find over links ``(a, b)``; gives ``(node, component)``."""
-    leader: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        while leader.setdefault(node, node) != node:
-            leader[node] = leader[leader[node]]
-            node = leader[node]
-        return node
-
-    for a, b in _rows(batches):
-        root_a, root_b = find(a), find(b)
-        leader[max(root_a, root_b)] = min(root_a, root_b)
-    return _batches(((node, find(node)) for node in leader), node=LONG, component=LONG)
-
-
 def longest_paths(batches: Batches) -> Iterator[pa.RecordBatch]:
     """From rows of ``(graph, nodes, parents, weights)`` to ``(graph, node, depth, length)``."""
 
