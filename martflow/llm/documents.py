@@ -39,10 +39,13 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return named.groupBy(key).agg(F.max_by(F.struct("*"), precedence).alias("row")).select("row.*")
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)``, with null texts made empty."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` by the rules of ``one_per_id``, with null texts made empty."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return one_per_id(docs.select(doc_id, text_or_empty().alias("text")))
+    return one_per_id(texts_of(docs))
 
 
 def text_bytes(docs: DataFrame, per_row: int = 16) -> int:
@@ -59,14 +62,21 @@ def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))
 
 
-def unboxed(rows: DataFrame, text: Column) -> DataFrame:
-    """The boxed rows with a new text, where it is not null, and ``n_chars`` brought up to date."""
-    fields = rows.schema["row"].dataType
-    row = F.col("row").withField("text", F.coalesce("text", "row.text"))
-    if "n_chars" in fields.names:
-        n_chars = F.length("text").try_cast(fields["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
-    return rows.select("row", text.alias("text")).select(row.alias("row")).select("row.*")
+def unboxed(rows: DataFrame, text: Column | None = None, **added: Column) -> DataFrame:
+    """The boxed rows with added columns, which replace any of the same name.
+
+    Where a new ``text`` is given and not null it takes the old one's place, and ``n_chars`` follows.
+    """
+    fields, row = rows.schema["row"].dataType, F.col("row")
+    if text is not None:
+        rows = rows.withColumn("text", text)
+        row = row.withField("text", F.coalesce("text", "row.text"))
+        if "n_chars" in fields.names:
+            n_chars = F.length("text").try_cast(fields["n_chars"].dataType)
+            row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 @contextmanager

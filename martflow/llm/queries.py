@@ -4,13 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.bpe import decode_documents, encode_documents
+from martflow.llm.documents import text_or_empty, words_of
+from martflow.llm.embedding_dedup import embedding_classes
+from martflow.llm.host_quality import judge_documents
 from martflow.llm.packing import pack_documents
+from martflow.llm.pii.replacement import replace_personal_data
+from martflow.llm.repeated_bytes import cut_repeated_bytes
+from martflow.llm.repeated_windows import remove_repeated_windows
+from martflow.llm.simhash import simhash_classes
 from martflow.llm.token_counts import count_tokens
 from martflow.llm.token_files import read_token_files, write_token_files
 from martflow.llm.vocabulary import TOKEN, VocabularyFile
 from martflow.sources.scratch import new_folder
 from martflow.sources.tables import table_path
 
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.martflow.surrogates.secret"
+PUBLIC_TRIAL_KEY = "public key for trial runs"
+
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as seekable token files, and describe each document as it is read back."""
@@ -41,12 +52,70 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 256 to 2,048 tokens."""
-    tokenizer_file = VocabularyFile.read("word_bpe_49k.json")
-    return pack_documents(_documents(spark, data_dir), tokenizer_file, end_id=1).select(
+    return packed_pieces(_documents(spark, data_dir)).drop("token_ids")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without the 20-word windows that occur earlier in the corpus."""
+    cut = remove_repeated_windows(_documents(spark, data_dir).select("doc_id", "text"), 20)
+    return cut.withColumn("words", words_of(text_or_empty())).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without the 400-byte strings that occur more than once."""
+    cut = cut_repeated_bytes(_documents(spark, data_dir).select("doc_id", "text"), 400)
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and its class of near duplicates."""
+    classes = simhash_classes(_documents(spark, data_dir), shingle_words=3, max_distance=3)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's class among those of its label, linked at a cosine of 0.93 or more."""
+    return embedding_classes(spark.read.parquet(table_path(data_dir, "embeddings")), 0.93)
+
+
+def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality signals, its host's verdict, and whether it is kept."""
+    return judge_documents(_documents(spark, data_dir)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "host", "host_failure_rate", "host_rejected"),
+    )
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with surrogates in place of its personal data."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark), count_as="n_replaced")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of documents under the word-level vocabulary, each with a checksum of its ids."""
+    return pack_documents(docs, VocabularyFile.read("word_bpe_49k.json"), end_id=1).select(
         *("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"),
-        *("sequence_id", "offset", "context", "step_id", "rank"),
+        *("sequence_id", "offset", "context", "step_id", "rank", "token_ids"),
     )
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key. Without one, runs are repeatable but guesses can be tested against them."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_TRIAL_KEY)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
