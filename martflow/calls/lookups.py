@@ -15,6 +15,7 @@ from martflow.calls.responses import (
 )
 from martflow.functions.json import as_string
 from martflow.operators.ordered import max_before, with_running
+from martflow.operators.pruning import narrowed
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.runs.schedule import runs_of_kind
 from martflow.sources.scratch import materialize
@@ -34,7 +35,7 @@ def lookup_verdicts(calls: DataFrame, runs: DataFrame) -> DataFrame:
         "n_false_empty": ~rows & errors,
     }
     answers = (
-        with_response(_answered_in_runs(calls))
+        with_response(_answered_lookups(calls, runs))
         .where(~F.col("is_malformed"))
         .withColumns({"has_rows": row_count() > 0, "has_errors": has_errors()})
         .select("call_id", "run_id", rows, errors)
@@ -54,7 +55,7 @@ def lookup_changes(calls: DataFrame, runs: DataFrame) -> DataFrame:
     schemas = F.transform(
         F.filter(all_events(), is_row_event), lambda event: as_string(event["data"]["schema_name"])
     )
-    calls = _answered_in_runs(calls)
+    calls = _answered_lookups(calls, runs)
     answers = (
         with_response(calls, "struct<event: string, data: struct<schema_name: variant>>")
         .where(~has_failed())
@@ -90,5 +91,6 @@ def lookup_changes(calls: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _answered_in_runs(calls: DataFrame) -> DataFrame:
-    return calls.where(is_http_success() & F.col("run_id").isNotNull())
+def _answered_lookups(calls: DataFrame, runs: DataFrame) -> DataFrame:
+    """The answered calls of lookup runs and perhaps a few more, found before any body is parsed."""
+    return narrowed(calls.where(is_http_success()), runs_of_kind(runs, "lookup"), "run_id")

@@ -54,7 +54,7 @@ def response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "query_calls"),
         error_type=json_type,
         error_code=responses.error_code,
-        error_json=F.to_json,
+        error_json=responses.error_json,
     )
 
 

@@ -13,8 +13,10 @@ from martflow.functions.times import (
     parse_launch_date,
 )
 from martflow.operators.intervals import overlapping_pairs
-from martflow.operators.skew import find_hot_keys, lookup_join
+from martflow.operators.pruning import narrowed
+from martflow.operators.skew import find_hot_keys, join_counted, lookup_join
 from martflow.runs.schedule import nominal_time, runs_of_kind
+from martflow.sources.scratch import Scratch
 from martflow.sources.tables import ORDERS
 
 # Calls that agree in these columns write the same partition.
@@ -69,8 +71,10 @@ def unloaded_changes(
 ) -> DataFrame:
     """Per order day, its last successful reload and the order changes that arrived after it."""
     reload_queries = saved.where(F.col("sql_text").contains(mart_name))
-    dated_calls = calls.withColumn("launch_date", param_value("launch_date"))
-    last_reloads = (
+    key = F.xxhash64("sql_query_id").alias("query_key")
+    likely = narrowed(calls.select("*", key), reload_queries.select(key), "query_key")
+    dated_calls = likely.withColumn("launch_date", param_value("launch_date"))
+    last_reloads, n_days = Scratch(calls.sparkSession).keep_counted(
         with_failure_flag(dated_calls.where(is_http_success() & F.col("launch_date").isNotNull()))
         .where(~F.col("failed"))
         .groupBy("sql_query_id", parse_launch_date(F.col("launch_date")).alias("order_date"))
@@ -80,12 +84,13 @@ def unloaded_changes(
         .agg(F.max("started_at").alias("last_reload_at"))
     )
     is_loaded = (F.col("ingested_at") <= F.col("last_reload_at")).eqNullSafe(True)
-    # The broadcast has one row of two numbers per calendar day, however long the log is.
-    return (
+    changes = (
         raw_orders.where(F.col("ordered_at").isNotNull())
         .dropDuplicates(ORDERS.key)
         .withColumn("order_date", day_of("ordered_at"))
-        .join(F.broadcast(last_reloads), "order_date", "left")
+    )
+    return (
+        join_counted(changes, last_reloads, n_days, ["order_date"], ["order_id"])
         .groupBy("order_date", "last_reload_at")
         .agg(F.count("*").alias("n_changes"), F.count_if(~is_loaded).alias("n_unloaded"))
     )

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import comma_list
+from martflow.operators.pruning import IdFilter
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.plans.statement import PLACEHOLDER
+from martflow.sources.scratch import materialize
 
 # The environments that the query service has. A call to any other is never sent.
 ENVIRONMENTS = ("prod", "preprod")
@@ -20,6 +22,13 @@ def once_each(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["call_id"])
 
 
+def without_copies(calls: DataFrame) -> DataFrame:
+    """Like ``once_each``, for jobs that need whole bodies. Only repeated calls are shuffled."""
+    counts = calls.groupBy("call_id").count()
+    repeated = IdFilter(materialize(counts.where(F.col("count") > 1)), "call_id")
+    return repeated.others(calls).unionByName(once_each(repeated.matching(calls)))
+
+
 def param_value(name: str) -> Column:
     """The value of the last parameter with exactly this name."""
     newest_first = F.reverse("params")

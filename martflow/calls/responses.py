@@ -9,8 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.calls.requests import has_known_environment, once_each
-from martflow.functions.json import as_string, is_truthy, member, with_json_object
+from martflow.calls.requests import has_known_environment, without_copies
+from martflow.functions.exact_json import from_exact_json, result_texts
+from martflow.functions.json import as_string, evaluated_once, is_truthy, member, with_json_object
+from martflow.sources.catalog_table import WholeTable
 from martflow.sources.scratch import Scratch
 from martflow.sources.warehouse import Warehouse
 
@@ -18,11 +20,16 @@ from martflow.sources.warehouse import Warehouse
 STATUS_MEMBERS = ("executed_query", "executedQuery")
 ROW_EVENT = "row"
 
+RESULT_TEXTS = "array<struct<error: string, events: array<string>>>"
 
-def with_response(calls: DataFrame, event_type: str | None = "struct<event: string>") -> DataFrame:
+
+def with_response(
+    calls: DataFrame, event_type: str | None = "struct<event: string>", exact: bool = False
+) -> DataFrame:
     """Add ``is_malformed``, ``status`` and the never-null array ``results``.
 
     Events are the bulk of a body. They are decoded only as far as ``event_type`` asks, if at all.
+    A column ``exact`` can be asked for, with the JSON texts of results whose values Spark may alter.
     """
     result = "error: variant" + (f", events: array<{event_type}>" if event_type else "")
     statuses = ", ".join(f"{name} map<string, variant>" for name in STATUS_MEMBERS)
@@ -35,7 +42,11 @@ def with_response(calls: DataFrame, event_type: str | None = "struct<event: stri
         "results": F.coalesce(response["results"], F.array()),
     }
     schema = f"{statuses}, results array<struct<{result}>>"
-    return with_json_object(calls, "response", "body", schema).withColumns(decoded).drop("response")
+    parsed = with_json_object(calls, "response", "body", schema, "exact" if exact else None)
+    if exact:
+        texts = from_exact_json(F.when(F.col("exact"), F.col("body")), RESULT_TEXTS, result_texts)
+        parsed = parsed.withColumn("exact", evaluated_once(texts))
+    return parsed.withColumns(decoded).drop("response")
 
 
 def is_http_success() -> Column:
@@ -103,10 +114,14 @@ def row_events(calls: DataFrame) -> DataFrame:
     """One row per row event. They are numbered inside each response, which needs no window."""
 
     def located(result: Column, result_pos: Column) -> Column:
+        exact = F.get("exact", result_pos)["events"]
         return F.transform(
             result["events"],
             lambda event, event_pos: F.struct(
-                result_pos.alias("result_pos"), event_pos.alias("event_pos"), event.alias("event")
+                result_pos.alias("result_pos"),
+                event_pos.alias("event_pos"),
+                event.alias("event"),
+                F.get(exact, event_pos).alias("exact"),
             ),
         )
 
@@ -115,14 +130,14 @@ def row_events(calls: DataFrame) -> DataFrame:
         lambda item: F.try_variant_get(item["event"], "$.event", "string") == ROW_EVENT,
     )
     return (
-        with_response(once_each(calls), event_type="variant")
+        with_response(without_copies(calls), event_type="variant", exact=True)
         .select("call_id", F.posexplode(rows).alias("position", "row"))
         .select(
             "call_id",
             "row.result_pos",
             "row.event_pos",
             (F.col("position") + 1).alias("row_no"),
-            F.to_json("row.event").alias("event_json"),
+            F.coalesce("row.exact", F.to_json("row.event")).alias("event_json"),
         )
     )
 
@@ -132,9 +147,10 @@ def errors(calls: DataFrame, *carried: str, **described: Callable[[Column], Colu
     error, body = F.col("result.error"), F.col("body")
     # Most bodies need no parsing: an error shows as its name, or as an escape that hides the name.
     suspects = calls.where(body.contains('"error"') | body.contains("\\u00"))
+    results = F.transform("results", lambda one, n: one.withField("text", F.get("exact", n).error))
     return (
-        with_response(suspects, event_type=None)
-        .select("call_id", *carried, F.posexplode("results").alias("result_pos", "result"))
+        with_response(suspects, event_type=None, exact=True)
+        .select("call_id", *carried, F.posexplode(results).alias("result_pos", "result"))
         .where(is_truthy(error))
         .withColumns({name: describe(error) for name, describe in described.items()})
         .drop("result")
@@ -142,6 +158,11 @@ def errors(calls: DataFrame, *carried: str, **described: Callable[[Column], Colu
     )
 
 
+def error_json(error: Column) -> Column:
+    """A description for ``errors``: text that parses to exactly the error."""
+    return F.coalesce("result.text", F.to_json(error))
+
+
 def error_code(error: Column) -> Column:
     return as_string(member(error, "code"))
 
@@ -155,7 +176,9 @@ class ResponseArchive:
             """call_id bigint, status string, results array<struct<
                 error_json: string, events: array<struct<event: string, data_json: string>>>>""",
         )
-        self.quarantine = warehouse.table("responses_quarantine", "call_id bigint, body string")
+        self.quarantine = warehouse.table(
+            "responses_quarantine", "call_id bigint, body string", group="responses"
+        )
 
     def rebuild(self, calls: DataFrame) -> None:
         def typed_event(event: Column) -> Column:
@@ -167,7 +190,8 @@ class ResponseArchive:
             return F.struct(error.alias("error_json"), events.alias("events"))
 
         is_malformed = F.col("is_malformed")
-        decoded = with_response(once_each(calls), "struct<event: variant, data: variant>").select(
+        event_type = "struct<event: variant, data: variant>"
+        decoded = with_response(without_copies(calls), event_type).select(
             "call_id",
             is_malformed,
             "status",
@@ -176,8 +200,8 @@ class ResponseArchive:
         )
         with Scratch(calls.sparkSession) as scratch:
             decoded = scratch.keep(decoded)
-            self.decoded.overwrite(decoded.where(~is_malformed))
-            self.quarantine.overwrite(decoded.where(is_malformed))
+            good, bad = decoded.where(~is_malformed), decoded.where(is_malformed)
+            WholeTable.overwrite_together({self.decoded: good, self.quarantine: bad})
 
     def counts(self) -> DataFrame:
         """Every stored call with its status and its numbers of results, events and rows."""

@@ -23,6 +23,8 @@ VALUE_FORMS = (
 )
 # A place in a sentence is variable if this many different words stand between the same neighbours.
 MIN_VARIANTS = 4
+# In a sentence with fewer fixed words, the varying word is what tells the failures apart.
+MIN_FIXED_WORDS = 4
 
 
 def error_message(error: Column) -> Column:
@@ -69,7 +71,9 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
         words, lambda word, i: F.when(F.array_contains("positions", i), WILDCARD).otherwise(word)
     )
     joined = shapes.join(positions, "shape_id", "left")
-    return joined.select("shape", F.array_join(generalised, " ").alias("template"))
+    fixed = F.filter(generalised, lambda word: word.rlike(r"^[^<]*\p{L}[^<]*$"))
+    template = F.when(F.size(fixed) >= MIN_FIXED_WORDS, F.array_join(generalised, " "))
+    return joined.select("shape", F.coalesce(template, "shape").alias("template"))
 
 
 def error_templates(calls: DataFrame, new_for: timedelta = timedelta(days=7)) -> DataFrame:

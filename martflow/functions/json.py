@@ -7,7 +7,7 @@ it takes an array of one object for the object. Variants keep every value's own
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.session import spread_for_parsing
+from martflow.functions.exact_json import from_exact_json, written_within_limits
 
 # How Spark prints the JSON values that stand for "nothing": null, false, zero and the empty ones.
 EMPTY_JSON_TEXTS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -16,6 +16,8 @@ EMPTY_JSON_TEXTS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{SURROGATE_PAIR}|(?!{SURROGATE})\\.)*+){SURROGATE}"
+# A number with an exponent, or with more digits than a decimal holds.
+INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"
 
 
 def evaluated_once(value: Column) -> Column:
@@ -23,22 +25,38 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def with_json_object(rows: DataFrame, name: str, text_column: str, schema: str) -> DataFrame:
+def with_json_object(
+    rows: DataFrame, name: str, text_column: str, schema: str, altered_flag: str | None = None
+) -> DataFrame:
     """Add column ``name``: the text read as ``schema``, or null if it is not one JSON object.
 
     Members of another shape than ``schema`` declares become null one by one. Of repeated member
-    names the last counts, for which this turns on ``spark.sql.variant.allowDuplicateKeys``.
+    names the last counts. Spark refuses such objects and those beyond its size limits, so a text
+    that it refuses and that looks like an object gets a second, exact reading.
+
+    ``altered_flag`` names a column to add: whether a value may not be written back as it was.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text_column)
     # Spark stops reading after the first value and would accept `{"a":1} junk`. In `[text,seal]`
     # the seal comes out as the second element only if the text is exactly one value.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), _mended(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.try_parse_json(sealed))
+
+    def parsed(source: Column) -> Column:
+        parts = F.lit("["), _mended(source), F.lit(","), seal.cast("string"), F.lit("]")
+        return F.try_parse_json(F.concat(*parts))
+
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    has_braces = bare.startswith("{") & bare.endswith("}")
+    is_refused = F.isnull(name) & has_braces
+    rewritten = from_exact_json(F.when(is_refused, text), "string", written_within_limits)
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     typed = F.when(is_whole, F.try_variant_get(name, "$[0]", schema))
-    return spread_for_parsing(rows).withColumn(name, parsed).withColumn(name, evaluated_once(typed))
+    rows = rows.withColumn(name, evaluated_once(F.when(has_braces, parsed(text))))
+    if altered_flag:
+        may_be_altered = is_refused | text.rlike(INEXACT_NUMBER) | (_mended(text) != text)
+        rows = rows.withColumn(altered_flag, may_be_altered)
+    rows = rows.withColumn(name, F.coalesce(name, parsed(rewritten)))
+    return rows.withColumn(name, evaluated_once(typed))
 
 
 def _mended(text: Column) -> Column:

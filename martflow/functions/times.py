@@ -7,6 +7,9 @@ the session's time zone, so results are the same in every zone and across daylig
 import re
 from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ EPOCH = datetime(1970, 1, 1)
 GREGORIAN_START = date(1582, 10, 15)
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+# Wanted days are pushed to a scan as at most so many ranges, which bridge small gaps.
+MAX_DAY_RANGES, SMALL_GAP = 8, timedelta(days=2)
 
 
 def launch_date_text(day: date) -> str:
@@ -63,12 +68,15 @@ def day_of(column: str) -> Column:
 
 
 def is_on(day: Column, days: Collection[date]) -> Column:
-    """Whether a day is one of these. The range around them is pushed down to the scan."""
+    """Whether a day is one of these. A few ranges around them are pushed down to the scan."""
     is_listed = F.unix_date(day).isin([(one - EPOCH.date()).days for one in days])
     # On their way to the scan, bounds from before the calendar reform would be moved.
-    if days and min(days) >= GREGORIAN_START:
-        return day.between(min(days), max(days)) & is_listed
-    return is_listed
+    if not days or min(days) < GREGORIAN_START:
+        return is_listed
+    gaps = [gap for gap in pairwise(sorted(days)) if gap[1] - gap[0] > SMALL_GAP]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1]
+    ends = [min(days), *(end for gap in sorted(widest) for end in gap), max(days)]
+    return reduce(or_, map(day.between, ends[::2], ends[1::2])) & is_listed
 
 
 def week_of(day: Column) -> Column:

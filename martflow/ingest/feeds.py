@@ -17,7 +17,6 @@ from martflow.functions.json import (
 from martflow.functions.money import parse_amount
 from martflow.functions.text import matches, null_if_empty
 from martflow.functions.times import parse_launch_date
-from martflow.session import spread_for_parsing
 from martflow.sources.scratch import Scratch
 from martflow.sources.warehouse import Warehouse
 
@@ -72,8 +71,7 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
     parsers = (_parse_id, _parse_id, parse_amount, parse_launch_date, null_if_empty)
     unquoted = evaluated_once(F.when(is_record, F.transform(fields, _unquoted)))
-    split = spread_for_parsing(lines).withColumn("fields", unquoted)
-    typed = split.withColumns(
+    typed = lines.withColumn("fields", unquoted).withColumns(
         {
             name: parse(F.col("fields")[position])
             for position, (name, parse) in enumerate(zip(PAYMENT_FIELDS, parsers))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.times import floor_div
+from martflow.operators.skew import find_hot_keys, lookup_join
 
 # Widths of the time grids in microseconds: 0.1 s, 3 s, 90 s, 45 min and a day.
 CELL_WIDTHS = (100_000, 3_000_000, 90_000_000, 2_700_000_000, 86_400_000_000)
@@ -20,7 +21,7 @@ def overlapping_pairs(intervals: DataFrame, group: list[str]) -> DataFrame:
     Two intervals overlap if the second starts inside the first. So each interval lists the grid
     cells that it covers and meets only the starts in those cells. Cells are about as long as the
     interval, which keeps the comparisons near the number of real overlaps and spreads a busy group
-    over time.
+    over time. A burst within one cell is spread by interval.
     """
     start, end, width = F.col("start"), F.col("end"), F.col("width")
     fitting = (F.when(end - start <= w * CELLS_PER_INTERVAL, w) for w in CELL_WIDTHS[:-1])
@@ -35,8 +36,9 @@ def overlapping_pairs(intervals: DataFrame, group: list[str]) -> DataFrame:
         *group, "width", floor_div(start, width).alias("cell"), interval.alias("second")
     )
     first, second = F.col("first"), F.col("second")
+    bursts = find_hot_keys(covered, *group, "width", "cell")
     return (
-        covered.join(starts, [*group, "width", "cell"])
+        lookup_join(covered, starts, bursts, ["first"], "inner")
         .where((first < second) & (second["start"] < first["end"]))
         .select(
             *group,

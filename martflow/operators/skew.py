@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martflow.session import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS
 
+MAX_BROADCAST_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 2048
 # How many rows the estimate expects to see of a key that is just large enough to matter.
@@ -77,3 +78,12 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*hot.columns, "_salt"], how).drop("_salt")
+
+
+def join_counted(
+    facts: DataFrame, dimension: DataFrame, n_rows: int, on: list[str], spread_by: list[str]
+) -> DataFrame:
+    """Left join to ``n_rows`` rows of fixed width: broadcast if they are few, else salted."""
+    if n_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), on, "left")
+    return lookup_join(facts, dimension, find_hot_keys(facts, *on), spread_by)

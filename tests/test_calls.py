@@ -106,3 +106,14 @@ def test_templates_separate_kinds_of_error_and_merge_their_values(spark):
         ("word " * 3000 + "first", 1, 1, False),
         ("word " * 3000 + "second", 1, 1, False),
     ]
+
+
+def test_a_new_short_failure_is_not_merged_into_known_ones(spark):
+    # Error messages made up for this test.
+    days = {"refused": "01-01", "reset": "01-02", "closed": "01-03", "hijacked": "01-31"}
+    calls = (
+        call(n, '{"results":[{"error":"connection %s"}]}' % word, started_at=at(day))
+        for n, (word, day) in enumerate(days.items())
+    )
+    templates = error_templates(frame(spark, "query_calls", *calls))
+    assert rows_of(templates.where("is_new"), "template") == [("connection hijacked",)]

@@ -9,7 +9,7 @@ import random
 from collections import Counter
 from itertools import product
 
-from martflow.calls.responses import outcomes
+from martflow.calls.responses import error_json, errors, outcomes, row_events
 from martflow.ingest.feeds import order_feed_members, parse_order_lines, parse_payment_lines
 from tests.support import call, frame, landed_lines, rows_of
 
@@ -59,6 +59,26 @@ def test_broken_unicode_and_deep_nesting_stop_no_job(spark):
     assert rows_of(order_feed_members(lines), "json_type") == [("array",), ("number",), ("object",)]
 
 
+def test_objects_beyond_the_limits_of_sparks_parser_are_read(spark):
+    values = ['"%s"' % ("x" * 21_000_000), '{"%s":1}' % ("n" * 60_000), "7" * 1100]
+    values += ["[" * 1100 + "]" * 1100]
+    bodies = ['{"results":[{"error":%s},{"error":0.%s}]}' % (v, "0" * 1100) for v in values]
+    bodies += ['{"results":[{"events":[{"event":"row","data":%s}]}]}' % v for v in values[1:]]
+    calls = frame(spark, "query_calls", *(call(*numbered) for numbered in enumerate(bodies)))
+    assert rows_of(outcomes(calls), "outcome", "n_rows") == [("ok", 1)] * 3 + [("query_error", None)] * 4
+    assert rows_of(errors(calls, text=error_json)) == [(n, 0, v) for n, v in enumerate(values)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_events_and_errors_keep_values_that_spark_would_alter(spark):
+    values = ["1e400", "1234567890" * 4 + "12", '"\\ud800"', '[-1.5E-3,{"a":null},true]', "7"]
+    events = ['{"data":%s,"event":"row"}' % value for value in values]
+    bodies = ('{"results":[3,{"error":%s,"events":[0,%s]}]}' % pair for pair in zip(values, events))
+    calls = frame(spark, "query_calls", *(call(*numbered) for numbered in enumerate(bodies)))
+    assert rows_of(row_events(calls)) == [(n, 1, 1, 1, event) for n, event in enumerate(events)]
+    assert rows_of(errors(calls, text=error_json)) == [(n, 1, v) for n, v in enumerate(values)]
+
+
 def test_a_csv_line_is_a_record_if_it_can_be_written_back_exactly(spark):
     def fields_of(text):
         fields = next(csv.reader([text]), [])

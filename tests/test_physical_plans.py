@@ -2,14 +2,12 @@
 
 import re
 from datetime import date
-from unittest.mock import patch
 
 import pytest
 
-from martflow.mart.metrics import mart_of_days
 from martflow.registry import all_queries
 from martflow.session import session_options
-from martflow.sources.tables import Sources
+from martflow.sources.tables import ORDERS, Sources
 
 QUERIES = all_queries()
 
@@ -25,10 +23,7 @@ SHUFFLE_BUDGETS = {
     "orders_segment_as_of": 2,
     "check_freshness": 2,
     "catalog_drift": 1,
-    "call_outcomes": 1,
-    "response_rows": 1,
     "overlapping_reloads": 4,
-    "job_readiness": 1,
     "missed_ticks": 1,
     "launch_date_format": 0,
 }
@@ -64,8 +59,28 @@ def test_the_mart_reads_no_text_but_the_segment(plan):
 @pytest.mark.parametrize(
     "name", ["call_outcomes", "response_errors", "silent_lookup_failures", "job_readiness"]
 )
-def test_json_is_parsed_once(plan, name):
-    assert plan(name).count("parseJson") == 1
+def test_json_is_parsed_once_and_only_rare_texts_reach_python(plan, name):
+    lines = plan(name).splitlines()
+    assert sum(line.count("parseJson") for line in lines if "pythonUDF" not in line) == 1
+    assert all("exact_json(CASE WHEN" in line for line in lines if "EvalPython" in line)
+
+
+@pytest.mark.parametrize("name", ["call_outcomes", "job_readiness"])
+def test_json_reports_shuffle_once(plan, name):
+    assert plan(name).count("Exchange") == 1
+
+
+def test_only_repeated_calls_have_their_bodies_shuffled(plan):
+    [_, below] = plan("response_rows").split("Exchange hashpartitioning(call_id")
+    assert "LeftSemi" in below.split("FileScan")[0]
+
+
+@pytest.mark.parametrize(
+    "name, column", [("aggregate_metrics", "order_id"), ("top_products", "paid_at")]
+)
+def test_useless_payments_are_dropped_at_the_scan(plan, name, column):
+    [scan] = (line for line in plan(name).splitlines() if "raw_payments" in line)
+    assert f"IsNotNull({column})" in scan
 
 
 @pytest.mark.parametrize("name", ["top_products", "error_code_ranking"])
@@ -75,20 +90,14 @@ def test_ranks_are_cut_before_the_shuffle(plan, name):
 
 def test_bound_parameters_reach_the_scan(plan):
     assert "EqualTo(table_name,shops)" in plan("watched_table_entries")
-    assert "GreaterThanOrEqual(ordered_at,2026-03-04T00:00)" in plan("saved_query")
+
+
+def test_saved_queries_share_their_stored_inputs(plan):
+    assert "raw_orders.parquet" not in plan("saved_query")
 
 
 def test_days_of_a_reload_reach_the_scan(spark, sample_dir):
     days = [date(2026, 3, 4), date(2026, 3, 6)]
-    text = plan_of(mart_of_days(Sources.read(spark, sample_dir), days))
+    text = plan_of(Sources.read(spark, sample_dir).on_days(ORDERS, days))
     assert "GreaterThanOrEqual(ordered_at,2026-03-04T00:00)" in text
     assert "LessThan(ordered_at,2026-03-07T00:00)" in text
-
-
-@patch("martflow.session.MIN_PARSE_BYTES", 1000)
-def test_only_a_small_log_is_dealt_out_before_it_is_parsed(plan):
-    above, below = plan("call_outcomes").split("RoundRobinPartitioning")
-    assert above.count("parseJson") == 1
-    assert "parseJson" not in below and "headers" not in below
-    with patch("martflow.session.ROW_GROUP_BYTES", 1000):
-        assert "RoundRobinPartitioning" not in plan("call_outcomes")
