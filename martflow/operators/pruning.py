@@ -3,54 +3,29 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from martflow.session import PRUNING_MIN_BYTES, estimated_bytes
-
 WORD_BITS = 64
 # The most 64-bit words that a filter broadcasts, however many ids are wanted.
 MAX_WORDS = 1 << 20
 # Scattered ids fill at most one bit in this many, so few other ids pass by accident.
 BITS_PER_ID = 8
-
-
-def is_worth_pruning(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) >= PRUNING_MIN_BYTES.of(rows.sparkSession)
-
-
-def in_period(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)`` for a condition on time, reading only the files that it concerns.
-
-    Spark's Parquet reader skips nothing for conditions on ``timestamp_ntz``, though plans list them
-    as pushed. So one pass over the condition's columns finds the range of paths and modification
-    times of the files with a match, and the result leaves all other files unopened.
-    """
-    matching = rows.where(condition)
-    if not is_worth_pruning(rows):
-        return matching
-    try:
-        file = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return matching
-    marks = file["file_path"], F.unix_micros(file["file_modification_time"])
-    ranges = matching.agg(*(F.array(F.min(mark), F.max(mark)) for mark in marks)).first()
-    by_path, by_age = (mark.between(*ends) for mark, ends in zip(marks, ranges))
-    return rows.where(by_path & by_age & condition)
+# Wanted ids are summed up in so many cells of 2 ** bits neighbours, and those in so many ranges.
+N_CELLS, CELL_BITS, MAX_RANGES = 1021, 10, 16
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """At least the rows whose id occurs in ``wanted``, and of every id all rows or none."""
-    return IdFilter(wanted, id_column).matching(rows) if is_worth_pruning(rows) else rows
+    return IdFilter(wanted, id_column).matching(rows)
 
 
 @dataclass
 class IdFilter:
-    """The ids of ``wanted`` as a range, which lets Parquet skip files, and a bitmap of fixed size.
+    """The ids of ``wanted`` as a few ranges, which let Parquet skip pages, and a bounded bitmap.
 
-    The bitmap is exact while it has a bit for every id of the range. Beyond that, ids share bits
-    and some others pass too. ``wanted`` is read twice.
+    The bitmap is exact while it has a bit for every id from the least to the greatest. Beyond that,
+    ids share bits and some others pass too. ``wanted`` is read twice, so it should be stored.
     """
 
     wanted: DataFrame
@@ -66,19 +41,36 @@ class IdFilter:
         return self._probe(rows, "left_anti")
 
     @cached_property
-    def _span(self) -> Row:
-        measures = (F.zeroifnull(measure(self.column)) for measure in (F.min, F.max, F.count))
-        return self.wanted.agg(*measures).first()
+    def _cells(self) -> list[Row]:
+        """The least id, the greatest and the number of ids of each occupied cell, in order."""
+        cell = F.pmod(F.shiftright(self.column, CELL_BITS), F.lit(N_CELLS)).alias("cell")
+        measures = (measure(self.column) for measure in (F.min, F.max, F.count))
+        cells = self.wanted.where(F.isnotnull(self.column)).groupBy(cell).agg(*measures)
+        return sorted(cells.drop("cell").collect())
+
+    def _ranges(self) -> list[tuple[int, int]]:
+        """Ranges that cover all cells and leave out the widest gaps between them."""
+        lowest = reach = self._cells[0][0]
+        gaps = []
+        for first, last, _ in self._cells:
+            if first - reach > 1 << CELL_BITS:
+                gaps.append((reach, first))
+            reach = max(reach, last)
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+        ends = [lowest, *(end for gap in sorted(widest) for end in gap), reach]
+        return list(zip(ends[::2], ends[1::2]))
 
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        lowest, highest, n_ids = self._span
+        if not self._cells:
+            return rows.limit(0) if how == "left_semi" else rows
+        ranges, n_ids = self._ranges(), sum(cell[2] for cell in self._cells)
         n_bits = self.max_words * WORD_BITS
         # Neighbours share a bit first, since records of the same time tend to have close ids.
-        shift = (min(highest - lowest, n_ids * BITS_PER_ID) // n_bits).bit_length()
+        shift = (min(ranges[-1][1] - ranges[0][0], n_ids * BITS_PER_ID) // n_bits).bit_length()
         place = F.pmod(F.shiftright(self.column, shift), F.lit(n_bits))
         word, bit = F.floor(place / WORD_BITS), (place % WORD_BITS).cast("int")
         mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
         bitmap = self.wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
         is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-        in_range = F.col(self.column).between(lowest, highest)
+        in_range = F.expr(" OR ".join(f"{self.column} BETWEEN {a}L AND {b}L" for a, b in ranges))
         return rows.join(F.broadcast(bitmap), is_set & in_range, how)

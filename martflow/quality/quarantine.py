@@ -9,6 +9,7 @@ from martflow.functions.text import comma_list
 from martflow.functions.times import day_of
 from martflow.operators.revisions import winning_rows
 from martflow.operators.skew import find_hot_keys, lookup_join
+from martflow.sources.catalog_table import WholeTable
 from martflow.sources.schemas import SCHEMAS
 from martflow.sources.scratch import Scratch
 from martflow.sources.tables import Sources
@@ -36,16 +37,16 @@ class OrderQuarantine:
     """Two tables that hold every current order exactly once between them."""
 
     def __init__(self, warehouse: Warehouse):
-        schema = SCHEMAS["raw_orders"]
-        self.clean = warehouse.table("orders_clean", schema)
-        self.quarantined = warehouse.table("orders_quarantine", f"{schema}, reasons string")
+        schema, group = SCHEMAS["raw_orders"], "judged_orders"
+        self.clean = warehouse.table("orders_clean", schema, group)
+        self.quarantined = warehouse.table("orders_quarantine", f"{schema}, reasons string", group)
 
     def rebuild(self, raw: Sources, as_of: date) -> None:
-        """Replace both tables, once all orders have been judged."""
+        """Replace both tables in one step, once all orders have been judged."""
         with Scratch(self.clean.spark) as scratch:
             judged = scratch.keep(with_broken_rules(raw, as_of))
-            self.clean.overwrite(judged.where(F.col("reasons").isNull()))
-            self.quarantined.overwrite(judged.where(F.col("reasons").isNotNull()))
+            good, bad = judged.where(F.isnull("reasons")), judged.where(F.isnotnull("reasons"))
+            WholeTable.overwrite_together({self.clean: good, self.quarantined: bad})
 
     def placement(self) -> DataFrame:
         """Which table each order is in, and why."""

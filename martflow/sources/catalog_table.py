@@ -1,21 +1,26 @@
-"""Parquet tables in the session catalog, with partitions that can be replaced one by one."""
+"""Parquet tables in the session catalog that are replaced whole or partition by partition."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martflow.session import fixed_partitions
+from martflow.session import SHUFFLE_PARTITIONS
 from martflow.sources.files import Folder
+from martflow.sources.journal import Journal
 from martflow.sources.tables import empty_table
 
+# Parquet skips whole pages by their least and greatest values, which pays where rows are sorted.
+PAGE_ROWS = 2000
+
 
 def one_file_each(rows: DataFrame, column: str) -> DataFrame:
     """Arrange aggregates so that each partition is one file, written in parallel with others."""
-    return rows.repartition(fixed_partitions(rows.sparkSession), column)
+    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), column)
 
 
 class CatalogTable:
@@ -30,10 +35,13 @@ class CatalogTable:
         self.location = location
         self.schema = schema
         if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
+            self._reopen()
         else:
             self._register(Folder(spark, location))
 
+    def _reopen(self) -> None:
+        self.spark.catalog.refreshTable(self.name)
+
     def _register(self, folder: Folder, layout: str = "") -> None:
         folder.create()
         self.spark.sql(
@@ -49,10 +57,6 @@ class CatalogTable:
         """Add rows and return their number."""
         return self._insert(rows, overwrite=False)["n_rows"]
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table and return the number of rows written."""
-        return self._insert(rows, overwrite=True)["n_rows"]
-
     def _insert(self, rows: DataFrame, overwrite: bool, *metrics: Column) -> dict[str, Any]:
         written = Observation()
         in_table_order = rows.select(*self.spark.table(self.name).columns)
@@ -63,8 +67,57 @@ class CatalogTable:
         return written.get
 
 
+class WholeTable(CatalogTable):
+    """A table without partitions. New contents go to a new folder, and a journal makes them live.
+
+    The catalog follows the journal whenever the table is opened, so a job may stop at any point.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, home: str, schema: str, versions: Journal):
+        self._home, self._versions, self._key = home, versions, name.rpartition(".")[2]
+        super().__init__(spark, name, self._live_folder(), schema)
+
+    def read(self) -> DataFrame:
+        if self.location != self._live_folder():
+            self._reopen()
+        return super().read()
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table and return the number of rows written."""
+        return self.overwrite_together({self: rows})
+
+    @staticmethod
+    def overwrite_together(contents: Mapping["WholeTable", DataFrame]) -> int:
+        """Replace several tables of one group in a single step; returns all rows written."""
+        versions = next(iter(contents))._versions
+        if any(table._versions.path != versions.path for table in contents):
+            raise ValueError("only tables of one group can be replaced together")
+        position, live, version = len(versions), versions.last() or {}, uuid4().hex
+        n_rows = sum(table._write(rows, version) for table, rows in contents.items())
+        versions.append(live | {table._key: version for table in contents}, position)
+        for table in contents:
+            table._reopen()
+        return n_rows
+
+    def _write(self, rows: DataFrame, version: str) -> int:
+        written, schema = Observation(), StructType.fromDDL(self.schema)
+        counted = rows.select(schema.names).to(schema).observe(written, F.count("*").alias("n"))
+        counted.write.parquet(self._folder_of(version))
+        return written.get["n"]
+
+    def _folder_of(self, version: str | None) -> str:
+        return f"{self._home}.versions/{version}" if version else self._home
+
+    def _live_folder(self) -> str:
+        return self._folder_of((self._versions.last() or {}).get(self._key))
+
+    def _reopen(self) -> None:
+        self.location = self._live_folder()
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :live", {"live": self.location})
+
+
 class PartitionedTable(CatalogTable):
-    """A table partitioned by one non-null date or integer column.
+    """A table partitioned by one non-null column that holds dates or integers.
 
     Dynamic overwrite is an option of the table, not of the session or the writer, so even a
     hand-written ``INSERT OVERWRITE`` replaces only the partitions that it fills. Spark swaps them
@@ -77,8 +130,8 @@ class PartitionedTable(CatalogTable):
         super().__init__(spark, name, location, schema)
 
     def _register(self, folder: Folder, layout: str = "") -> None:
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.column})"
-        super()._register(folder, layout)
+        options = f"partitionOverwriteMode 'dynamic', 'parquet.page.row.count.limit' '{PAGE_ROWS}'"
+        super()._register(folder, f"OPTIONS ({options}) PARTITIONED BY ({self.column})")
         if folder.size():
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -88,9 +141,10 @@ class PartitionedTable(CatalogTable):
         return {row.partition.removeprefix(f"{self.column}=") for row in listing}
 
     def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table and return the number of rows written."""
         return self._replace(rows, self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[date | int]) -> int:
+    def replace_partitions(self, rows: DataFrame, values: Collection[date | int | str]) -> int:
         """Give these partitions exactly their share of ``rows``, which may be none.
 
         Rows of other partitions are ignored. Returns the number of rows written.
@@ -101,8 +155,8 @@ class PartitionedTable(CatalogTable):
     def _replace(self, rows: DataFrame, wanted: set[str]) -> int:
         written = self._insert(rows, True, F.collect_set(self._as_text).alias("filled"))
         # Dynamic overwrite passes over partitions that get no rows.
-        if unfilled := wanted.difference(written["filled"]):
-            for value in unfilled & self.partitions():
+        for value in wanted.difference(written["filled"]):
+            if Folder(self.spark, self.location).has(f"{self.column}={value}"):
                 self._empty(value)
         return written["n_rows"]
 

@@ -5,7 +5,8 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.sources.files import Folder
 
@@ -13,14 +14,14 @@ Record = dict[str, Any]
 
 
 class Journal:
-    """Numbered JSON records in a folder, which ``spark.read.json`` also reads as a table.
+    """Numbered JSON records in a folder.
 
     A job appends a record after the work that it describes is stored. A job that stops earlier
     leaves no record, and its next run repeats that work.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self._spark, self.path = spark, path
         self._folder = Folder(spark, path)
         self._known = 0
 
@@ -46,6 +47,12 @@ class Journal:
         """The newest record that has all the wanted values."""
         return next((record for record in reversed(self) if wanted.items() <= record.items()), None)
 
+    def as_table(self, schema: str) -> DataFrame:
+        """All records, numbered from 1 in ``record_no``."""
+        self._folder.create()
+        position = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+        return self._spark.read.schema(schema).json(self.path).withColumn("record_no", position + 1)
+
     def append(self, record: Record, position: int | None = None) -> None:
         """Add a record at the end. With a ``position``, fail if another writer has taken it."""
         text = json.dumps(record, default=str) + "\n"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from functools import cache
+from tempfile import TemporaryDirectory
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,25 +15,37 @@ from martflow.session import is_single_machine
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
+    """A new folder in the shared one that ``spark.checkpoint.dir`` names.
+
+    It lasts as long as the application, which removes it on exit.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _single_machine_root()
-    return f"{root.rstrip('/')}/martflow/{purpose}-{uuid4().hex}"
+        root = _single_machine_root().name
+    path = f"{root.rstrip('/')}/martflow/{purpose}-{uuid4().hex}"
+    own_folder, file_system = _locate(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return path
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="martflow-")
+def _single_machine_root() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="martflow-", ignore_cleanup_errors=True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 class Scratch:
     """A new folder for one run's intermediate tables.
 
     As a context manager it removes that folder on exit. Used without ``with``, the tables stay for
-    lazy results that read them, like any other checkpoint.
+    lazy results that read them, until the application ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -58,8 +71,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        own_folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        own_folder, file_system = _locate(self._spark, self._path)
+        file_system.cancelDeleteOnExit(own_folder)
+        file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

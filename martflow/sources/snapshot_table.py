@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martflow.operators.pruning import IdFilter, is_worth_pruning
+from martflow.operators.pruning import IdFilter
 from martflow.session import SHARD_ID_BITS
 from martflow.sources.files import Folder
 from martflow.sources.journal import Journal
@@ -136,7 +136,7 @@ class SnapshotTable:
             return
         position, live = len(self._commits), self._live_folders()
         stored, copied = self.read(shards), []
-        if only is not None and is_worth_pruning(stored):
+        if only is not None and not shards.isdisjoint(live):
             stored, copied = only.matching(stored), [only.others(stored)]
         merged = combine(stored, changes).to(stored.schema).withColumn("shard", self._shard)
         if len(shards) > FEW_SHARDS:

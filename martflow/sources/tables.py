@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.times import timestamp
+from martflow.functions.times import day_of, is_on, timestamp
 from martflow.sources.schemas import SCHEMAS
 
+# The day of a row's business time, in tables that store it for Parquet to prune on.
+BUSINESS_DATE = "business_date"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -112,6 +115,17 @@ class Sources:
     def products(self) -> DataFrame:
         return self[PRODUCTS]
 
+    def reopened(self) -> Sources:
+        """The sources with the files that they have now, for jobs that keep running."""
+        return Sources(self._open.__wrapped__)
+
+    def on_days(self, source: Source, days: Collection[date]) -> DataFrame:
+        """A source's rows whose business time falls on one of the days."""
+        rows = self[source]
+        is_dated = BUSINESS_DATE in rows.columns
+        day = F.col(BUSINESS_DATE) if is_dated else day_of(source.business_time)
+        return rows.where(is_on(day, days))
+
     def by_table_name(self, *sources: Source) -> dict[str, DataFrame]:
         return {source.table: self[source] for source in sources}
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import re
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
-from martflow.sources.catalog_table import CatalogTable, PartitionedTable
+from martflow.sources.catalog_table import PartitionedTable, WholeTable
 from martflow.sources.files import Folder
 from martflow.sources.journal import Journal
 from martflow.sources.scratch import new_folder
 from martflow.sources.snapshot_table import SnapshotTable
 
 NAME = re.compile(r"\w+", re.ASCII)
+# What separates a warehouse's database from the name of one of its schemas.
+SCHEMA_MARK = "__"
 
 
 class Warehouse:
@@ -34,8 +38,28 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's checkpoint folder, for a run that stands alone."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        """An empty warehouse in the cluster's checkpoint folder that ends with the application."""
+        warehouse = cls(spark, new_folder(spark, "warehouse"))
+        atexit.register(warehouse._unregister)
+        return warehouse
+
+    def _unregister(self) -> None:
+        # A session that has been stopped can no longer reach its catalog.
+        with suppress(Exception):
+            for one in (*self.schemas().values(), self):
+                self.spark.sql(f"DROP DATABASE IF EXISTS {one.database} CASCADE")
+
+    def schema(self, name: str) -> Warehouse:
+        """A part of the warehouse, which its saved statements address as ``name.table``."""
+        self._remember(SCHEMA_MARK + name, "schema")
+        database = f"{self.database}{SCHEMA_MARK}{name}"
+        return Warehouse(self.spark, self.path("schemas", _checked(name)), database)
+
+    def schemas(self) -> dict[str, Warehouse]:
+        """The schemas that the catalog lists in this warehouse."""
+        prefix = self.database + SCHEMA_MARK
+        listed = self.spark.sql(f"SHOW DATABASES LIKE '{prefix}*'").collect()
+        return {name: self.schema(name) for name in (row[0][len(prefix) :] for row in listed)}
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -43,14 +67,25 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{_checked(name)}"
 
-    def table(self, name: str, schema: str) -> CatalogTable:
-        self._remember(name, "table", schema=schema)
-        return CatalogTable(self.spark, self.qualified(name), self.path(name), schema)
+    def table(self, name: str, schema: str, group: str | None = None) -> WholeTable:
+        """A table without partitions. Those of one ``group`` can be replaced together."""
+        self._remember(name, "table", schema=schema, group=group)
+        versions = self.journal(f"{group or name}_contents")
+        return WholeTable(self.spark, self.qualified(name), self.path(name), schema, versions)
 
     def partitioned_table(self, name: str, schema: str, column: str) -> PartitionedTable:
         self._remember(name, "partitioned_table", schema=schema, column=column)
         return PartitionedTable(self.spark, self.qualified(name), self.path(name), schema, column)
 
+    def open_partitioned(self, name: str) -> PartitionedTable:
+        """A partitioned table that has been defined before, as ``table`` or ``schema.table``."""
+        schema, _, table = name.lower().rpartition(".")
+        home = {**self.schemas(), "": self, self.database.lower(): self}.get(schema)
+        record = home and home._definitions(table).last()
+        if not record or record["kind"] != "partitioned_table":
+            raise LookupError(f"the warehouse has no partitioned table {name}")
+        return home.partitioned_table(table, **record["arguments"])
+
     def view(self, name: str, table: str, columns: str = "*") -> str:
         """Point a view at one of the warehouse's tables and return its qualified name."""
         view = self.qualified(name)
@@ -83,6 +118,9 @@ class Warehouse:
         folder = Folder(self.spark, self.path("_definitions"))
         names = [name for name in folder.names() if NAME.fullmatch(name)]
         records = {name: record for name in names if (record := self._definitions(name).last())}
+        for name, record in records.items():
+            if record["kind"] == "schema":
+                self.schema(name.removeprefix(SCHEMA_MARK)).restore_catalog()
         for define in (self.table, self.partitioned_table, self.view):
             for name, record in records.items():
                 if record["kind"] == define.__name__:
@@ -91,7 +129,7 @@ class Warehouse:
     def _definitions(self, name: str) -> Journal:
         return Journal(self.spark, self.path("_definitions", _checked(name)))
 
-    def _remember(self, name: str, kind: str, **arguments: str) -> None:
+    def _remember(self, name: str, kind: str, **arguments: str | None) -> None:
         journal, record = self._definitions(name), {"kind": kind, "arguments": arguments}
         if journal.last() != record:
             journal.append(record)

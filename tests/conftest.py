@@ -34,6 +34,9 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        advice = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(advice, pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

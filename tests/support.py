@@ -1,10 +1,12 @@
 """Building small input tables, and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -40,6 +42,14 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def deliver(inbox, table, rows):
+    folder = inbox / table
+    folder.mkdir(parents=True, exist_ok=True)
+    draft = inbox / "draft"
+    pq.write_table(rows, draft)
+    draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def frame(spark, table, *rows):
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
@@ -134,3 +144,31 @@ def assert_same_table(actual, expected):
     got, wanted = (Counter(zip(*table.to_pydict().values())) for table in (actual, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
+
+
+@contextmanager
+def rows_read_and_written(spark):
+    """Count, from an event log of just this block, the rows that its tasks read and write."""
+    context, jvm, counted = spark._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "counted",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(Path(folder).as_uri()),
+            plain.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield counted
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "counted").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                counted["read"] += metrics["Input Metrics"]["Records Read"]
+                counted["written"] += metrics["Output Metrics"]["Records Written"]

@@ -1,22 +1,17 @@
 """Pruning may change how much is read and shuffled, and never a result."""
 
-import os
 import random
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform
 from martflow.ingest.merges import CurrentOrders
 from martflow.mart.late_data import touched_days
-from martflow.mart.metrics import mart_of_days, orders_mart, sources_of_days
-from martflow.operators.pruning import IdFilter, in_period, narrowed
-from martflow.session import PRUNING_MIN_BYTES, session_options
-from martflow.sources.schemas import SCHEMAS
-from tests.support import arrow_table, at, customer, frame, order, payment, rows_of, sources
+from martflow.mart.metrics import MART_SOURCES, mart_of_days, orders_mart, sources_of_days
+from martflow.operators.pruning import IdFilter
+from martflow.sources.progress import Progress
+from tests.support import at, customer, frame, order, payment, rows_of, sources
 
 DICE = random.Random(9)
 ID_SETS = {
@@ -29,12 +24,6 @@ ID_SETS = {
 }
 
 
-@pytest.fixture
-def always_pruned(spark):
-    with session_options(spark, {PRUNING_MIN_BYTES.key: "1"}):
-        yield
-
-
 def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "id bigint")
 
@@ -55,30 +44,6 @@ def test_a_bitmap_with_room_is_exact(spark):
     assert rows_of(IdFilter(wanted, "id").matching(spark.range(-100, 4000))) == rows_of(wanted)
 
 
-def test_a_small_table_is_left_as_it_is(spark):
-    rows = spark.range(100)
-    assert narrowed(rows, spark.range(1), "id") is rows
-
-
-@pytest.mark.parametrize("days", [[], [3], [2, 4]])
-def test_a_period_leaves_the_files_of_other_times_unopened(spark, always_pruned, tmp_path, days):
-    for day in range(1, 7):
-        path = tmp_path / f"{day * 5 % 7}.parquet"
-        pq.write_table(arrow_table("raw_orders", [order(day, f"03-0{day}"), order(0, None)]), path)
-        os.utime(path, (day * 1000, day * 1000))
-    rows = spark.read.schema(SCHEMAS["raw_orders"]).parquet(str(tmp_path))
-    found = in_period(rows, is_on(day_of("ordered_at"), [date(2026, 3, day) for day in days]))
-    # Corrupted on purpose: reading one of these files would fail the test.
-    for day in (1, 5, 6):
-        (tmp_path / f"{day * 5 % 7}.parquet").write_bytes(b"no Parquet")
-    assert found.columns == rows.columns
-    assert rows_of(found, "order_id") == [(day,) for day in days]
-
-
-def test_a_period_of_rows_that_are_no_files_is_a_plain_filter(spark, always_pruned):
-    assert rows_of(in_period(spark.range(5), F.col("id") > 3)) == [(4,)]
-
-
 @pytest.fixture
 def raw(spark):
     """One order, payment and customer per day, and a late change to one of each."""
@@ -92,7 +57,7 @@ def raw(spark):
     )
 
 
-def test_a_reload_shuffles_only_the_rows_of_its_days(always_pruned, raw):
+def test_a_reload_shuffles_only_the_rows_of_its_days(raw):
     days = [date(2026, 3, 1), date(2026, 3, 7)]
     needed = sources_of_days(raw, days)
     assert rows_of(needed.orders, "order_id") == [(1,), (1,), (7,)]
@@ -102,12 +67,13 @@ def test_a_reload_shuffles_only_the_rows_of_its_days(always_pruned, raw):
     assert rows_of(mart_of_days(raw, days)) == [row for row in whole if row[0] in days]
 
 
-def test_late_rows_of_every_source_are_traced_to_their_days(always_pruned, raw):
-    seen = dict.fromkeys(("customers", "orders", "payments"), at("03-09"))
-    assert [day.day for day in touched_days(raw, seen)] == [1, 4, 7, 9]
+def test_late_rows_of_every_source_are_traced_to_their_days(warehouse, raw):
+    progress = Progress(warehouse, "seen")
+    progress.record(progress.compare(raw.ingested_before(at("03-09")), MART_SOURCES))
+    assert [day.day for day in touched_days(progress.compare(raw, MART_SOURCES))] == [1, 4, 7, 9]
 
 
-def test_a_merge_carries_over_the_rows_that_it_does_not_name(spark, warehouse, always_pruned):
+def test_a_merge_carries_over_the_rows_that_it_does_not_name(spark, warehouse):
     orders = CurrentOrders(warehouse)
     orders.merge(frame(spark, "raw_orders", *(order(n, None, revision=2) for n in range(5))), 1)
     changes = order(1, None, revision=3), order(3, None, revision=1), order(9, None)

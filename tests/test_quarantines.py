@@ -6,7 +6,9 @@ import pytest
 
 from martflow.calls.responses import ResponseArchive
 from martflow.quality.quarantine import OrderQuarantine
-from tests.support import call, customer, failing, frame, order, rows_of, sources
+from martflow.sources.catalog_table import WholeTable
+from martflow.sources.journal import Journal
+from tests.support import call, customer, failing, frame, interrupted, order, rows_of, sources
 
 AS_OF = date(2026, 3, 31)
 
@@ -30,6 +32,20 @@ def test_a_rerun_moves_whole_orders_between_the_two_tables(spark, warehouse):
     assert rows_of(tables.placement()) == [(1, 2, True, "missing_date"), (2, 2, False, None)]
 
 
+def test_an_order_is_in_exactly_one_table_wherever_a_rebuild_stops(spark, warehouse):
+    def raw(day):
+        return sources(spark, customers=[customer(1, None)], orders=[order(1, day)])
+
+    tables = OrderQuarantine(warehouse)
+    tables.rebuild(raw("03-01"), AS_OF)
+    with interrupted(Journal, "append"):
+        tables.rebuild(raw(None), AS_OF)
+    assert rows_of(OrderQuarantine(warehouse).placement(), "is_quarantined") == [(False,)]
+    with interrupted(WholeTable, "_reopen"):
+        tables.rebuild(raw(None), AS_OF)
+    assert rows_of(OrderQuarantine(warehouse).placement(), "is_quarantined") == [(True,)]
+
+
 def test_responses_are_stored_decoded_or_else_with_their_raw_text(spark, warehouse):
     # A body and a deliberately cut copy of it, made up for this test.
     body = '{"results":[{"error":"0","events":[{"event":"row","data":{"n":1}}]}]}'

@@ -9,12 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martflow.registry import PACKAGES, all_queries, queries_of
-from martflow.session import (
-    GRAPH_MAX_TASK_LINKS,
-    HOT_KEY_MIN_ROWS,
-    PRUNING_MIN_BYTES,
-    session_options,
-)
+from martflow.session import GRAPH_MAX_TASK_LINKS, HOT_KEY_MIN_ROWS, session_options
 from martflow.sources.tables import SOURCES, table_path
 from tests.support import assert_same_table, duck
 
@@ -27,13 +22,14 @@ SPECIFICATIONS = {
     if (sql := getattr(import_module(f"martflow.{package}.spec_sql"), name.upper(), None))
 }
 
-# These return estimates, JSON text or learned output, and have tests of their own.
+# These return estimates, JSON text, file counts or learned output, and have tests of their own.
 WITHOUT_STATEMENT = (
     "approx_call_latency",
     "approx_customer_rollup",
     "approx_hot_keys",
     "call_duration_model",
     "error_message_templates",
+    "landing_compaction",
     "order_cancel_risk",
     "order_volume_forecast",
     "request_to_json",
@@ -56,7 +52,6 @@ BY_FILES = (
 AS_IF_LARGE = {
     HOT_KEY_MIN_ROWS.key: "5",
     GRAPH_MAX_TASK_LINKS.key: "16",
-    PRUNING_MIN_BYTES.key: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }
@@ -95,7 +90,7 @@ def from_many_files(spark, awkward_dir, tmp_path_factory):
     def run(name):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    with session_options(spark, {PRUNING_MIN_BYTES.key: "1"}), ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in BY_FILES}
 
 

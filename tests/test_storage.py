@@ -50,6 +50,17 @@ def test_overwriting_a_partitioned_table_leaves_no_old_partition(spark, days):
     assert rows_of(days.read()) == [(MONDAY, 7)]
 
 
+def test_a_failed_overwrite_leaves_a_whole_table_readable(spark, warehouse):
+    table = warehouse.table("ids", "id bigint")
+    assert table.overwrite(spark.range(5)) == 5
+    with pytest.raises(Exception, match="made to fail"):
+        table.overwrite(failing(spark.range(9), "id"))
+    table.append(spark.range(1))
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.database}_anew")
+    reopened.restore_catalog()
+    assert spark.table(table.name).count() == spark.table(reopened.qualified("ids")).count() == 6
+
+
 def test_hand_written_overwrite_keeps_other_partitions(spark, days):
     spark.sql(f"INSERT OVERWRITE {days.name} SELECT 7, DATE '2026-01-05'")
     assert rows_of(days.read()) == [(MONDAY, 7), (TUESDAY, 2)]
