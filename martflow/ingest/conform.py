@@ -32,7 +32,8 @@ def conform_orders(raw: DataFrame) -> DataFrame:
 
 
 def conform_payments(raw: DataFrame) -> DataFrame:
-    return current_rows(PAYMENTS, raw).select(
+    """Copies agree in every column. With ``order_id`` in the key, filters on it reach the scan."""
+    return raw.dropDuplicates([PAYMENTS.id_column, "order_id"]).select(
         "payment_id",
         "order_id",
         "product_id",

@@ -2,30 +2,35 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.times import day_of, timestamp
-from martflow.operators.pruning import in_period
+from martflow.functions.times import day_of
 from martflow.session import in_parallel
 from martflow.sources.catalog_table import PartitionedTable
+from martflow.sources.progress import Progress
 from martflow.sources.schemas import SCHEMAS
-from martflow.sources.tables import SOURCES, Source, Sources
+from martflow.sources.tables import BUSINESS_DATE, PAYMENTS, SOURCES, Source, Sources
 from martflow.sources.warehouse import Warehouse
 
+LANDING_COLUMNS = f"source_file string, {BUSINESS_DATE} date, increment int"
+
 
 class LandingZone:
-    """One landing table per source, and a journal of how far each source has been copied.
+    """One landing table per source, and a record of how far each of its files has been copied.
 
     Every increment is a partition of its own. A run that stops before its journal record leaves a
     partition that the next run overwrites, so no row is landed twice.
+
+    Spark skips nothing in Parquet for conditions on ``timestamp_ntz``. Landed rows therefore get a
+    real date column and are sorted, so that a reload reads little more than its own day.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._tables: dict[Source, PartitionedTable] = {
             source: warehouse.partitioned_table(
-                _table_name(source), f"{SCHEMAS[source.table]}, increment int", "increment"
+                _table_name(source), f"{SCHEMAS[source.table]}, {LANDING_COLUMNS}", "increment"
             )
             for source in SOURCES
         }
@@ -33,8 +38,8 @@ class LandingZone:
     def extract(self, raw: Sources, before: datetime | None = None) -> dict[str, int]:
         """Land what each source got since its last increment; returns the new rows per source.
 
-        Without ``before`` everything is taken, on the understanding that rows with the same
-        ``ingested_at`` become visible together.
+        With ``before``, rows ingested from that moment on are left for a later run. A cut-off never
+        moves back: once a run has taken later rows, an earlier one takes nothing.
         """
         counts = in_parallel(
             self._warehouse.spark, lambda source: self.extract_one(source, raw, before), SOURCES
@@ -42,30 +47,34 @@ class LandingZone:
         return {source.name: count for source, count in zip(SOURCES, counts)}
 
     def extract_one(self, source: Source, raw: Sources, before: datetime | None = None) -> int:
-        journal = self._warehouse.journal(_table_name(source))
-        increment, progress = len(journal), journal.last()
-        ingested_at, is_due = F.col("ingested_at"), F.lit(True)
-        if progress is not None:
-            is_due &= ingested_at > timestamp(datetime.fromisoformat(progress["newest"]))
-        if before is not None:
-            is_due &= ingested_at < timestamp(before)
-        rows = in_period(raw[source], is_due)
-        landed = Observation()
-        rows = rows.observe(landed, F.max(ingested_at).cast("string").alias("newest"))
-        n_rows = self._tables[source].replace_partitions(
-            rows.withColumn("increment", F.lit(increment)), [increment]
-        )
-        if n_rows:
-            journal.append({"newest": landed.get["newest"], "n_rows": n_rows}, increment)
+        progress, table = Progress(self._warehouse, _table_name(source)), self._tables[source]
+        if before and progress.has_taken_from(before):
+            return 0
+        increment = len(progress.journal)
+        arrivals = progress.compare(raw.ingested_before(before) if before else raw, [source])
+        if not arrivals.files_with_news:
+            return 0
+        rows = arrivals.new_rows(source)
+        if arrivals.rewritten_files:
+            earlier = table.read().where(F.col("increment") < increment)
+            landed = earlier.where(F.col("source_file").isin(arrivals.rewritten_files))
+            rows = rows.exceptAll(landed.select(rows.columns))
+        rows = rows.withColumn(BUSINESS_DATE, day_of(source.business_time))
+        # Payments are mostly looked up by their order.
+        order = ["order_id"] if source == PAYMENTS else [BUSINESS_DATE, source.id_column]
+        rows = rows.withColumn("increment", F.lit(increment)).sortWithinPartitions("increment", *order)
+        n_rows = table.replace_partitions(rows, [increment])
+        progress.record(arrivals, increment, n_rows=n_rows)
         return n_rows
 
-    def read(self) -> Sources:
-        """The landed rows, found through the catalog like any other reader would."""
+    def read(self, dated: bool = False) -> Sources:
+        """The landed rows, found through the catalog. ``dated`` adds the date column to prune on."""
         listed = self._warehouse.table_names()
         missing = [name for name in map(_table_name, SOURCES) if name not in listed]
         if missing:
             raise LookupError(f"the catalog has lost the landing tables {missing}")
-        return Sources(lambda source: self._tables[source].read().drop("increment"))
+        hidden = "source_file", "increment", *([] if dated else [BUSINESS_DATE])
+        return Sources(lambda source: self._tables[source].read().drop(*hidden))
 
 
 def delivery_report(landed: Sources) -> DataFrame:

@@ -1,17 +1,19 @@
 """Ingestion jobs, ready to run on a folder of input tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.money import money_sum
 from martflow.functions.times import timestamp
 from martflow.ingest import conform
+from martflow.ingest.compaction import DailyLanding
 from martflow.ingest.extract import LandingZone, delivery_report
 from martflow.ingest.feeds import ORDER_FEED, PAYMENT_FEED, FeedLoader, order_feed_members
 from martflow.ingest.merges import CurrentCustomers, CurrentOrders
-from martflow.operators.pruning import in_period
-from martflow.sources.tables import Sources, read_table
+from martflow.sources.scratch import materialize
+from martflow.sources.tables import ORDERS, Sources, read_table
 from martflow.sources.warehouse import Warehouse
 
 FEBRUARY = datetime(2026, 2, 1)
@@ -47,6 +49,27 @@ def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_report(resumed.read())
 
 
+def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land orders in four loads a day, merge the files of finished days, and account for each."""
+    landing = DailyLanding(Warehouse.fresh(spark), ORDERS)
+    orders = read_table(spark, data_dir, "raw_orders")
+    for first_hour in range(0, 24, 6):
+        landing.append(orders.where(F.hour("ingested_at").between(first_hour, first_hour + 5)))
+    before = materialize(landing.files().selectExpr("ingest_date", "n_files AS files_before"))
+    landing.compact(before=date(2026, 3, 31))
+    return (
+        landing.table.read()
+        .groupBy("ingest_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("order_id").alias("n_ids"),
+            money_sum("total").alias("total_sum"),
+        )
+        .join(before, "ingest_date")
+        .join(landing.files().selectExpr("ingest_date", "n_files AS files_after"), "ingest_date")
+    )
+
+
 def order_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load partners' JSON order lines and quarantine the bad ones; one verdict per line."""
     loader = FeedLoader(Warehouse.fresh(spark), ORDER_FEED)
@@ -88,7 +111,7 @@ def _monthly_batches(rows: DataFrame) -> dict[int, DataFrame]:
     """What arrived before February, in February and later."""
     ingested_at, february, march = F.col("ingested_at"), timestamp(FEBRUARY), timestamp(MARCH)
     return {
-        1: in_period(rows, ingested_at < february),
-        2: in_period(rows, (ingested_at >= february) & (ingested_at < march)),
-        3: in_period(rows, ingested_at >= march),
+        1: rows.where(ingested_at < february),
+        2: rows.where((ingested_at >= february) & (ingested_at < march)),
+        3: rows.where(ingested_at >= march),
     }

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.text import clean_code, or_unknown
-from martflow.functions.times import day_of, is_on, timestamp
-from martflow.mart.metrics import diff_versions, mart_of_days
-from martflow.mart.stored import Arrivals, StoredMart, newest_arrivals
-from martflow.operators.pruning import in_period, narrowed
+from martflow.functions.times import day_of, is_on
+from martflow.mart.metrics import MART_SOURCES, diff_versions, mart_of_days
+from martflow.mart.stored import StoredMart
+from martflow.operators.pruning import narrowed
+from martflow.sources.progress import Arrivals
 from martflow.sources.scratch import Scratch
-from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Source, Sources, union_all
+from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Sources, union_all
 
 
 @dataclass(frozen=True)
@@ -26,32 +27,33 @@ def refresh_late_data(mart: StoredMart, raw: Sources) -> RefreshReport:
 
     The days that these rows touch are recomputed, and those that come out different are rewritten.
     """
-    seen, arrivals = mart.progress(), newest_arrivals(raw)
-    if arrivals == seen:
+    arrivals = mart.progress.compare(raw, MART_SOURCES)
+    if not arrivals.files_with_news:
         return RefreshReport([], [])
-    touched, changed = touched_days(raw, seen), []
+    touched, changed = touched_days(arrivals), []
     if touched:
         with Scratch(mart.warehouse.spark) as scratch:
             recomputed = scratch.keep(mart_of_days(raw, touched))
             stored = mart.read().where(is_on(F.col("order_date"), touched))
             changed = distinct_days(diff_versions(stored, recomputed), "order_date")
             mart.replace_days(recomputed, changed)
-    mart.record_progress(arrivals)
+    mart.progress.record(arrivals)
     return RefreshReport(touched, changed)
 
 
-def touched_days(raw: Sources, seen: Arrivals) -> list[date]:
-    """The days of orders that were revised, paid or re-segmented after the ``seen`` arrivals.
+def touched_days(arrivals: Arrivals) -> list[date]:
+    """The days of orders that new rows have revised, paid or re-segmented.
 
-    States that have come and gone since then count too, because a reload may have stored them.
+    States that have come and gone in between count too, because a reload may have stored them.
     """
-    with Scratch(raw.orders.sparkSession) as scratch:
-        moved = scratch.keep(_moved_customers(raw.customers, seen))
-        of_moved = narrowed(raw.orders, moved, "customer_id")
-        new_rows = [in_period(raw[source], _is_new(source, seen)) for source in (ORDERS, PAYMENTS)]
-        named = union_all(rows.select("order_id") for rows in (*new_rows, of_moved))
+    orders = arrivals.raw.orders
+    with Scratch(orders.sparkSession) as scratch:
+        moved = scratch.keep(_moved_customers(arrivals))
+        new_rows = [arrivals.new_rows(source) for source in (ORDERS, PAYMENTS)]
+        concerned = *new_rows, narrowed(orders, moved, "customer_id")
+        named = scratch.keep(union_all(rows.select("order_id") for rows in concerned))
         touched = (
-            _order_days(narrowed(raw.orders, named, "order_id"), *new_rows, seen)
+            _order_days(narrowed(arrivals.flagged(ORDERS), named, "order_id"), *new_rows)
             .groupBy("customer_id", "day")
             .agg(F.bool_or("has_news").alias("has_news"))
             .join(moved, "customer_id", "left")
@@ -60,40 +62,32 @@ def touched_days(raw: Sources, seen: Arrivals) -> list[date]:
         return distinct_days(touched, "day")
 
 
-def _is_new(source: Source, seen: Arrivals) -> Column:
-    if source.name not in seen:
-        return F.lit(True)
-    return F.col("ingested_at") > timestamp(seen[source.name])
+def _as_last_seen(value: Column) -> Column:
+    return F.max_by(value, F.when(~F.col("is_new"), F.col("revision")))
 
 
-def _as_last_seen(source: Source, seen: Arrivals, value: Column) -> Column:
-    return F.max_by(value, F.when(~_is_new(source, seen), F.col("revision")))
-
-
-def _moved_customers(raw_customers: DataFrame, seen: Arrivals) -> DataFrame:
+def _moved_customers(arrivals: Arrivals) -> DataFrame:
     """The customers that a new revision puts in another segment than the one last seen."""
-    is_new, segment = _is_new(CUSTOMERS, seen), or_unknown(clean_code("segment"))
-    new_segment = F.when(is_new, segment)
-    seen_segment = or_unknown(_as_last_seen(CUSTOMERS, seen, segment))
+    segment = or_unknown(clean_code("segment"))
+    new_segment = F.when(F.col("is_new"), segment)
+    seen_segment = or_unknown(_as_last_seen(segment))
     has_moved = (F.min(new_segment) != seen_segment) | (F.max(new_segment) != seen_segment)
     return (
-        narrowed(raw_customers, raw_customers.where(is_new), "customer_id")
+        narrowed(arrivals.flagged(CUSTOMERS), arrivals.new_rows(CUSTOMERS), "customer_id")
         .groupBy("customer_id")
         .agg(has_moved.alias("has_moved"))
         .where("has_moved")
     )
 
 
-def _order_days(
-    revisions: DataFrame, new_orders: DataFrame, new_payments: DataFrame, seen: Arrivals
-) -> DataFrame:
+def _order_days(revisions: DataFrame, new_orders: DataFrame, new_payments: DataFrame) -> DataFrame:
     """Each order's current day and, if the order ``has_news``, the days that it may have left."""
     day = day_of("ordered_at")
     orders = revisions.groupBy("order_id").agg(
         F.max_by("customer_id", "revision").alias("customer_id"),
         F.max_by(day, "revision").alias("current_day"),
-        _as_last_seen(ORDERS, seen, day).alias("seen_day"),
-        _as_last_seen(ORDERS, seen, F.col("revision")).alias("seen_revision"),
+        _as_last_seen(day).alias("seen_day"),
+        _as_last_seen(F.col("revision")).alias("seen_revision"),
     )
     news = (
         new_orders.unionByName(new_payments, allowMissingColumns=True)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import money_sum
 from martflow.functions.text import or_unknown
-from martflow.functions.times import day_of, is_on
+from martflow.functions.times import is_on
 from martflow.ingest.conform import conform
-from martflow.operators.pruning import IdFilter, in_period, narrowed
+from martflow.operators.pruning import IdFilter, narrowed
+from martflow.sources.scratch import materialize
 from martflow.sources.tables import CUSTOMERS, ORDERS, PAYMENTS, Source, Sources
 
 MART_SOURCES = (CUSTOMERS, ORDERS, PAYMENTS)
@@ -34,7 +35,8 @@ def orders_mart(sources: Sources) -> DataFrame:
     account with a third of all orders then joins with one row per day, and distinct customers
     become a plain count.
     """
-    paid = sources.payments.groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    payments = sources.payments.where(F.col("order_id").isNotNull())
+    paid = payments.groupBy("order_id").agg(F.sum("amount").alias("paid"))
     per_customer = (
         sources.orders.where(F.col("order_date").isNotNull())
         .join(paid, "order_id", "left")
@@ -62,9 +64,10 @@ def with_segment(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def sources_of_days(raw: Sources, days: Collection[date]) -> Sources:
     """The raw rows that can bear on some mart days, so that the others stay out of all shuffles.
 
-    All revisions of an order are kept, since a later one may have moved it to another day.
+    All revisions of an order are kept, since a later one may have moved it to another day. Landed
+    sources are read only around these days and ids; others are scanned once.
     """
-    candidates = in_period(raw.orders, is_on(day_of("ordered_at"), days))
+    candidates = materialize(raw.on_days(ORDERS, days).select("order_id", "customer_id"))
     by_order = IdFilter(candidates, "order_id")
 
     def relevant(source: Source, rows: DataFrame) -> DataFrame:

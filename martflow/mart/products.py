@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import money_sum
 from martflow.functions.text import or_unknown
-from martflow.functions.times import day_of, is_on
 from martflow.ingest.conform import conform_payments, conform_products
-from martflow.operators.pruning import in_period
 from martflow.operators.skew import find_hot_keys, lookup_join
 from martflow.sources.catalog_table import one_file_each
-from martflow.sources.tables import Sources
+from martflow.sources.tables import PAYMENTS, Sources
 from martflow.sources.warehouse import Warehouse
 
 CATEGORY_REVENUE_SCHEMA = """
@@ -31,9 +29,9 @@ def payments_with_category(raw: Sources) -> DataFrame:
 def category_revenue(raw: Sources) -> DataFrame:
     """Payments, refunds and net revenue per day of payment and category."""
     amount = F.col("amount")
+    dated = raw.payments.where(F.col("paid_at").isNotNull())
     return (
-        payments_with_category(raw)
-        .where(F.col("paid_date").isNotNull())
+        payments_with_category(raw.replace(payments=dated))
         .groupBy("paid_date", or_unknown("category").alias("category"))
         .agg(
             F.count("*").alias("n_payments"),
@@ -61,15 +59,16 @@ class CategoryRevenueMart:
 
     def reload(self, raw: Sources, days: Collection[date]) -> int:
         """Rebuild some days. Payments are never revised, so only those days' rows are read."""
-        payments = in_period(raw.payments, is_on(day_of("paid_at"), days))
-        rows = category_revenue(raw.replace(payments=payments))
+        rows = category_revenue(raw.replace(payments=raw.on_days(PAYMENTS, days)))
         return self.table.replace_partitions(one_file_each(rows, "paid_date"), days)
 
 
-def rank_products(payments: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
-    """The products with the highest net revenue per month and category, from conformed sources."""
+def rank_products(raw: Sources, places: int = 10) -> DataFrame:
+    """The products with the highest net revenue per month and category."""
+    is_complete = F.isnotnull("paid_at") & F.isnotnull("product_id") & F.isnotnull("amount")
+    products = conform_products(raw.products)
     monthly = (
-        payments.dropna(subset=["paid_date", "product_id", "amount"])
+        conform_payments(raw.payments.where(is_complete))
         .groupBy(F.trunc("paid_date", "month").alias("paid_month"), "product_id")
         .agg(F.count("*").alias("n_payments"), money_sum("amount").alias("net_total"))
     )

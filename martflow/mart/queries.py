@@ -113,8 +113,7 @@ def category_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest net revenue in each month and category."""
-    sources = conform(Sources.read(spark, data_dir))
-    return rank_products(sources.payments, sources.products)
+    return rank_products(Sources.read(spark, data_dir))
 
 
 def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from martflow.functions.times import as_utc, days_between, launch_date_text, launch_day
 from martflow.mart.metrics import MART_SOURCES, mart_of_days, sources_of_days
 from martflow.mart.stored import StoredMart
-from martflow.plans.saved_queries import RunReport, SavedQueries
+from martflow.plans.saved_queries import LIMIT_SECONDS, RunReport, SavedQueries
 from martflow.plans.statement import Inputs
 from martflow.sources.catalog_table import PartitionedTable
 from martflow.sources.tables import Sources
+from martflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,24 +31,58 @@ class PartitionReload:
     saved: SavedQueries
     query_id: str
     inputs_of: Callable[[date], Inputs] | None = None
+    limit_seconds: int = LIMIT_SECONDS
 
     def run(
         self, logical_date: datetime | None = None, execution_date: datetime | None = None
     ) -> RunReport:
         """Reload the UTC day of a run's logical date, or else of its execution date."""
-        nominal_time = logical_date or execution_date
-        if nominal_time is None:
-            raise ValueError("a reload needs a logical date or an execution date")
-        return self.run_for(launch_date_text(as_utc(nominal_time)))
+        return self.run_for(launch_date_of(logical_date, execution_date))
 
     def run_for(self, launch_date: str) -> RunReport:
-        day = launch_day(launch_date)
-        return self.saved.run_into(
-            lambda rows: self.table.replace_partitions(rows, [day]),
-            self.query_id,
-            {"launch_date": launch_date},
-            self.inputs_of(day) if self.inputs_of else None,
-        )
+        day, params = launch_day(launch_date), {"launch_date": launch_date}
+
+        def work() -> int:
+            inputs = self.inputs_of(day) if self.inputs_of else None
+            return _replace_day(self.table, self.saved.run(self.query_id, params, inputs), day)
+
+        return self.saved.supervise(work, self.query_id, params, self.limit_seconds)
+
+
+def launch_date_of(logical_date: datetime | None, execution_date: datetime | None) -> str:
+    nominal_time = logical_date or execution_date
+    if nominal_time is None:
+        raise ValueError("a reload needs a logical date or an execution date")
+    return launch_date_text(as_utc(nominal_time))
+
+
+def reload_by_id(
+    warehouse: Warehouse, query_id: str, launch_date: str, limit_seconds: int = LIMIT_SECONDS
+) -> RunReport:
+    """Reload one day of whichever mart a saved ``INSERT OVERWRITE mart SELECT ...`` names.
+
+    Only that day is replaced, whatever the query returns, and no rows leave it empty. An unknown id
+    or an impossible date is rejected before the run starts.
+    """
+    day, params = launch_day(launch_date), {"launch_date": launch_date}
+    saved = SavedQueries(warehouse)
+    mart_name, query = saved.statement(query_id).as_overwrite()
+
+    def work() -> int:
+        if mart_name is None:
+            raise ValueError(f"{query_id!r} does not start with INSERT OVERWRITE and a table")
+        table = warehouse.open_partitioned(mart_name)
+        # As in any INSERT, columns are matched by position.
+        rows = saved.bind(query, params).toDF(*warehouse.spark.table(table.name).columns)
+        return _replace_day(table, rows, day)
+
+    return saved.supervise(work, query_id, params, limit_seconds)
+
+
+def _replace_day(table: PartitionedTable, rows: DataFrame, day: date) -> int:
+    """A mart keeps its day as a date, or as text in the form of a launch date."""
+    is_text = dict(table.read().dtypes)[table.column] == "string"
+    return table.replace_partitions(rows, [launch_date_text(day) if is_text else day])
 
 
 def orders_mart_reload(mart: StoredMart, raw: Sources) -> PartitionReload:

@@ -1,35 +1,27 @@
 """The orders mart as a table with one partition per day."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martflow.ingest.conform import conform
 from martflow.mart.metrics import MART_SCHEMA, MART_SOURCES, orders_mart
 from martflow.session import side_by_side
 from martflow.sources.catalog_table import one_file_each
+from martflow.sources.progress import Progress
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
 
-Arrivals = dict[str, datetime]
-
-
-def newest_arrivals(raw: Sources) -> Arrivals:
-    """The greatest ``ingested_at`` of each source that has rows."""
-    arrivals = raw.stack(lambda _, rows: rows.select("ingested_at"), MART_SOURCES)
-    return dict(arrivals.groupBy("source_name").agg(F.max("ingested_at")).collect())
-
 
 class StoredMart:
-    """The mart's table, and a journal of the arrivals up to which all of its days are right."""
+    """The mart's table, and the source rows that all of its days are known to include."""
 
     def __init__(self, warehouse: Warehouse, name: str = "mart_orders"):
         self.warehouse = warehouse
         self.name = name
         self.table = warehouse.partitioned_table(name, MART_SCHEMA, "order_date")
-        self._progress = warehouse.journal(f"{name}_progress")
+        self.progress = Progress(warehouse, f"{name}_progress")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -38,18 +30,13 @@ class StoredMart:
         """Replace the whole mart; returns the number of rows."""
         rows = one_file_each(orders_mart(conform(raw)), "order_date")
         n_rows, arrivals = side_by_side(
-            self.warehouse.spark, lambda: self.table.overwrite(rows), lambda: newest_arrivals(raw)
+            self.warehouse.spark,
+            lambda: self.table.overwrite(rows),
+            lambda: self.progress.compare(raw, MART_SOURCES),
         )
-        self.record_progress(arrivals)
+        self.progress.record(arrivals)
         return n_rows
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> int:
         """Give these days exactly their share of ``rows`` and leave all other days alone."""
         return self.table.replace_partitions(one_file_each(rows, "order_date"), days)
-
-    def progress(self) -> Arrivals:
-        record = self._progress.last() or {}
-        return {name: datetime.fromisoformat(moment) for name, moment in record.items()}
-
-    def record_progress(self, arrivals: Arrivals) -> None:
-        self._progress.append(arrivals)
