@@ -37,8 +37,7 @@ class CallHealth(StreamJob):
 
     def transform(self, calls: DataFrame) -> DataFrame:
         verdicts = with_failure_flag(calls.where(has_known_environment()))
-        columns = "call_id", "environment", "started_at", "failed"
-        return first_deliveries(verdicts, *columns, arrival="started_at")
+        return first_deliveries(verdicts, "call_id", "environment", "started_at", "failed")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         shares = batch.select(
@@ -106,7 +105,6 @@ class OutageEpisodes(StreamJob):
             F.col("started_at").alias("last_failure_at"),
             F.lit(1).alias("n_failures"),
             F.isnull("http_code").cast("int").alias("n_network"),
-            arrival="started_at",
         ).drop("call_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,6 @@ from martflow.functions.json import with_json_object
 from martflow.ingest.feeds import ORDER_FEED
 from martflow.session import side_by_side
 from martflow.sources.scratch import Scratch
-from martflow.sources.snapshot_table import by_hash
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming.job import StreamJob
 
@@ -16,27 +15,26 @@ LINES_SCHEMA = """
     batch_id bigint"""
 MANIFEST_SCHEMA = """
     file_name string, n_lines bigint, n_loaded bigint, n_quarantined bigint,
-    first_bad_line_id bigint, landed_at timestamp_ntz"""
+    first_bad_line_id bigint, landed_at timestamp_ntz, batch_id bigint"""
 
 
 class FeedIngest(StreamJob):
     """Stores every order line once, as readable or quarantined, and keeps a manifest per file.
 
-    Each batch adds a partition of its own to both line tables, which a repeat replaces.
+    Each batch adds a partition of its own to all three tables, which a repeat replaces. A file
+    that spans batches has an entry in each, and ``result`` adds them up.
     """
 
     name = "feed_ingest"
     inputs = ("landed_lines",)
 
-    def __init__(self, warehouse: Warehouse, n_shards: int = 4):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.landing = warehouse.partitioned_table("order_lines", LINES_SCHEMA, "batch_id")
         self.quarantine = warehouse.partitioned_table(
             "order_lines_quarantine", LINES_SCHEMA, "batch_id"
         )
-        self.manifest = warehouse.snapshot_table(
-            "order_file_manifest", MANIFEST_SCHEMA, by_hash("file_name", n_shards)
-        )
+        self.manifest = warehouse.partitioned_table("order_files", MANIFEST_SCHEMA, "batch_id")
 
     def transform(self, landed: DataFrame) -> DataFrame:
         lines = with_json_object(ORDER_FEED.lines(landed), "line", "line_text", "order_id variant")
@@ -51,21 +49,22 @@ class FeedIngest(StreamJob):
                 spark,
                 lambda: self.landing.replace_partitions(readable, [batch_id]),
                 lambda: self.quarantine.replace_partitions(unreadable, [batch_id]),
+                lambda: self.manifest.replace_partitions(_manifest_entries(lines), [batch_id]),
             )
-            folds = {"first_bad_line_id": F.min, "landed_at": F.max}
-            self.manifest.accumulate(_manifest_entries(lines), ["file_name"], batch_id, **folds)
 
     def result(self) -> DataFrame:
-        return self.manifest.read()
+        counts = (F.sum(name).alias(name) for name in ("n_lines", "n_loaded", "n_quarantined"))
+        first_bad = F.min("first_bad_line_id").alias("first_bad_line_id")
+        per_file = self.manifest.read().groupBy("file_name")
+        return per_file.agg(*counts, first_bad, F.max("landed_at").alias("landed_at"))
 
 
 def _manifest_entries(lines: DataFrame) -> DataFrame:
     is_readable = F.col("is_readable")
-    return lines.select(
-        "file_name",
-        F.lit(1).alias("n_lines"),
-        is_readable.cast("int").alias("n_loaded"),
-        (~is_readable).cast("int").alias("n_quarantined"),
-        F.when(~is_readable, F.col("line_id")).alias("first_bad_line_id"),
-        F.col("ingested_at").alias("landed_at"),
+    return lines.groupBy("file_name", "batch_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(is_readable).alias("n_loaded"),
+        F.count_if(~is_readable).alias("n_quarantined"),
+        F.min(F.when(~is_readable, F.col("line_id"))).alias("first_bad_line_id"),
+        F.max("ingested_at").alias("landed_at"),
     )

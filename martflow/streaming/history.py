@@ -2,39 +2,30 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martflow.functions.times import timestamp
-from martflow.session import in_parallel
 from martflow.sources.tables import read_table, table_path
 from martflow.streaming.job import StreamJob, arriving_files
 
 ARRIVAL_COLUMNS = {"query_calls": "started_at", "job_polls": "polled_at"}
-# A copied part is cut into files of this many rows, so that several tasks can read it.
-ROWS_PER_FILE = 50_000
 
 
 def play_history(job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame:
     """Stream the job's input tables, unchanged, in at least ``n_batches`` and return its result.
 
     The job stops between batches and resumes from its checkpoint, as it does under a scheduler.
-    Tables of enough files are read where they lie. Only smaller ones are copied, to split them.
+    A stream delivers whole files, so a table of too few is first split by time of arrival.
     """
     if n_batches < 2:
         raise ValueError("a history is played in at least two batches")
     spark = job.warehouse.spark
-    tables = {name: read_table(spark, data_dir, name) for name in job.inputs}
-    n_files = {name: len(rows.inputFiles()) for name, rows in tables.items()}
-    if max(n_files.values()) < n_batches:
-        _deliver_in_parts(job, tables, n_batches)
-        return job.result()
 
     def stream(name: str) -> DataFrame:
-        folder, n = table_path(data_dir, name), n_files[name]
-        if n < n_batches:
+        rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+        if (n := len(rows.inputFiles())) < n_batches:
             folder, n = job.warehouse.path("inbox", name), n_batches
-            tables[name].repartitionByRange(n, _arrival(name)).write.parquet(folder)
+            arrival = ARRIVAL_COLUMNS.get(name, "ingested_at")
+            rows.repartitionByRange(n, arrival).write.parquet(folder)
         per_batch = min(ceil(n / n_batches), (n - 1) // (n_batches - 1))
         return arriving_files(spark, folder, name, per_batch)
 
@@ -42,35 +33,3 @@ def play_history(job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame
     job.run_one_batch(*streams)
     job.start(*streams, every=None).awaitTermination()
     return job.result()
-
-
-def _deliver_in_parts(job: StreamJob, tables: dict[str, DataFrame], n_parts: int) -> None:
-    spark, inbox = job.warehouse.spark, job.warehouse.path("inbox")
-
-    def split(name: str) -> list[tuple[str, DataFrame]]:
-        return [(name, part) for part in _by_arrival(tables[name], _arrival(name), n_parts)]
-
-    def land(delivery: tuple[str, DataFrame]) -> None:
-        name, rows = delivery
-        rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{inbox}/{name}", "append")
-
-    for deliveries in zip(*in_parallel(spark, split, tables)):
-        in_parallel(spark, land, deliveries)
-        job.catch_up(inbox)
-
-
-def _arrival(table: str) -> Column:
-    return F.col(ARRIVAL_COLUMNS.get(table, "ingested_at"))
-
-
-def _by_arrival(rows: DataFrame, arrival: Column, n_parts: int) -> list[DataFrame]:
-    """Every row in exactly one of ``n_parts`` consecutive spans of time."""
-    shares = [position / n_parts for position in range(1, n_parts + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
-    if ends is None:
-        return [rows] * n_parts
-    parts = []
-    for end in map(timestamp, ends[:-1]):
-        parts.append(rows.where(arrival <= end))
-        rows = rows.where(arrival > end)
-    return [*parts, rows]

@@ -7,13 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martflow.functions.times import epoch_micros
-from martflow.session import (
-    SHUFFLE_PARTITIONS,
-    STREAM_HORIZON_DAYS,
-    fixed_partitions,
-    session_options,
-)
+from martflow.session import session_options
 from martflow.sources.schemas import SCHEMAS
 from martflow.sources.warehouse import Warehouse
 
@@ -42,27 +36,22 @@ def arriving_files(
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
-def first_deliveries(stream: DataFrame, *columns: Column | str, arrival: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, *columns: Column | str) -> DataFrame:
     """The columns, which must include an id, of each row that is not a copy of an earlier one.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
     the shuffle, and a row is new as long as only one batch has seen it.
 
-    By default rows are remembered for good, so copies may be any distance apart. With a horizon
-    set, they are forgotten that long after their ``arrival`` time, and older rows are dropped.
+    Rows are remembered for good, so copies may be any distance apart and no row is ever too late.
     """
-    if horizon_days := STREAM_HORIZON_DAYS.of(stream.sparkSession):
-        arrived_at = F.timestamp_micros(epoch_micros(F.col(arrival))).alias("_arrival")
-        rows = stream.select(*columns, arrived_at).withWatermark("_arrival", f"{horizon_days} days")
-    else:
-        rows = stream.select(*columns)
+    rows = stream.select(*columns)
     # In a stream the current time is the batch's, which a repeat reads back from the checkpoint.
     return (
         rows.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*rows.columns)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
-        .drop("_is_new", "_arrival")
+        .drop("_is_new")
     )
 
 
@@ -110,7 +99,6 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
         )
         options = {k: value for k, value in STATE_OPTIONS.items() if not spark.conf.get(k, None)}
-        options[SHUFFLE_PARTITIONS.key] = str(fixed_partitions(spark))
         with session_options(spark, options):
             return writer.start()
 

@@ -1,31 +1,35 @@
 """Keeping the orders mart current as order changes arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martflow.functions.times import day_of, is_on
+from martflow.functions.times import EPOCH, day_of, is_on
 from martflow.ingest.conform import conform
 from martflow.ingest.merges import merge_revisions
-from martflow.mart.late_data import distinct_days
 from martflow.mart.metrics import orders_mart
 from martflow.mart.stored import StoredMart
 from martflow.operators.pruning import narrowed
-from martflow.sources.snapshot_table import by_id_range
+from martflow.operators.revisions import latest_revision
+from martflow.session import side_by_side
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming.job import StreamJob
 
-ORDER_STATE_SCHEMA = """
+ORDER_LOG_SCHEMA = """
     order_id bigint, revision int, customer_id bigint, total decimal(12,2), order_date date,
-    stored_order_date date, changed_in bigint"""
+    filed_under date, batch_id bigint"""
 
 
 class MartRefresh(StreamJob):
-    """Merges each batch into a table of current orders and rebuilds the days that it touches.
+    """Logs the orders that each batch changes and rebuilds the days that they touch.
 
-    Every order remembers the batch that last changed it and the day that it had before. A repeated
-    batch thus finds the same days again, also those that orders have left. Customers and payments
-    are read from ``static``.
+    A batch appends only its winning revisions, filed under their day and, if they have moved, also
+    under the day that they left. So a day's entries alone tell its current orders. The log is sorted
+    by day and id, and a batch reads only the pages of its own ids and days. Customers and payments
+    are read anew from ``static`` for every batch.
 
     The job knows only the orders that it has been sent, so it keeps a table apart from the one that
     the batch jobs maintain.
@@ -38,31 +42,43 @@ class MartRefresh(StreamJob):
         super().__init__(warehouse)
         self._static = static
         self.mart = StoredMart(warehouse, "live_mart_orders")
-        self._orders = warehouse.snapshot_table(
-            "mart_refresh_orders", ORDER_STATE_SCHEMA, by_id_range(warehouse.spark, "order_id")
-        )
+        self._log = warehouse.partitioned_table("mart_refresh_log", ORDER_LOG_SCHEMA, "batch_id")
 
     def transform(self, orders: DataFrame) -> DataFrame:
         order_date = day_of("ordered_at").alias("order_date")
         return orders.select("order_id", "revision", "customer_id", "total", order_date)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._orders.merge(
-            batch.withColumn("changed_in", F.lit(batch_id)),
-            lambda stored, changes: merge_revisions(stored, changes, "order_id", "order_date"),
-            batch_id,
-            id_column="order_id",
-        )
-        current = self._orders.read()
-        changed = current.where(F.col("changed_in") == batch_id)
-        days = distinct_days(changed, "order_date", "stored_order_date")
-        if days:
-            orders = current.where(is_on(F.col("order_date"), days))
-            static = self._static.replace(
-                customers=narrowed(self._static.customers, orders, "customer_id"),
-                payments=narrowed(self._static.payments, orders, "order_id"),
-            )
-            self.mart.replace_days(orders_mart(conform(static).replace(orders=orders)), days)
+        if days := self._log_winners(batch, batch_id):
+            self._rebuild(days)
 
     def result(self) -> DataFrame:
         return self.mart.read()
+
+    def _log_winners(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """Returns the touched days. A repeated batch replaces its own entries with the same ones."""
+        earlier = self._log.read().where(F.col("batch_id") < batch_id).select(batch.columns)
+        known = narrowed(earlier, batch, "order_id")
+        merged = merge_revisions(known, batch, "order_id", "order_date")
+        days = F.array_distinct(F.array("order_date", F.coalesce("stored_order_date", "order_date")))
+        touched = Observation()
+        entries = (
+            merged.where("is_new")
+            .select("*", F.explode(days).alias("filed_under"), F.lit(batch_id).alias("batch_id"))
+            .sortWithinPartitions("batch_id", "filed_under", "order_id")
+            .observe(touched, F.collect_set(F.unix_date("filed_under")).alias("days"))
+        )
+        self._log.replace_partitions(entries, [batch_id])
+        return [EPOCH.date() + timedelta(days=day) for day in touched.get["days"]]
+
+    def _rebuild(self, days: Collection[date]) -> None:
+        spark, static = self.warehouse.spark, self._static.reopened()
+        entries = self._log.read().where(is_on(F.col("filed_under"), days))
+        orders = latest_revision(entries, "order_id").where(is_on(F.col("order_date"), days))
+        customers, payments = side_by_side(
+            spark,
+            lambda: narrowed(static.customers, entries, "customer_id"),
+            lambda: narrowed(static.payments, entries, "order_id"),
+        )
+        conformed = conform(static.replace(customers=customers, payments=payments))
+        self.mart.replace_days(orders_mart(conformed.replace(orders=orders)), days)

@@ -43,7 +43,6 @@ class PaymentTotals(StreamJob):
             F.window("paid_at", "1 hour")["start"].alias("window_start"),
             or_unknown(clean_code("pay_method")).alias("pay_method"),
             "amount",
-            arrival="ingested_at",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,8 +60,8 @@ class OrderPaymentMatch(StreamJob):
     """Matches new orders with the payments made within a week, whichever arrives first.
 
     A stream-to-stream join would keep all payments of an order in one state partition, for good.
-    Here new rows go to a table instead, and each batch joins only the rows of the orders that it
-    names, with hot orders spread out.
+    Here new rows go to a table instead, sorted by order. Each batch reads only the pages and joins
+    only the rows of the orders that it names, with hot orders spread out.
     """
 
     name = "order_payment_match"
@@ -82,7 +81,10 @@ class OrderPaymentMatch(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        batch = batch.withColumn("batch_id", F.lit(batch_id))
+        self._arrivals.replace_partitions(
+            batch.sortWithinPartitions("batch_id", "order_id"), [batch_id]
+        )
         arrivals = self._arrivals.read()
         nearby = narrowed(arrivals, arrivals.where(F.col("batch_id") == batch_id), "order_id")
         is_order = F.col("payment_id").isNull()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.pruning import narrowed
 from martflow.quality.deliveries import EXTRACT_INTERVAL
 from martflow.sources.snapshot_table import by_month
 from martflow.sources.tables import Sources
@@ -43,7 +44,8 @@ class QualityMonitor(StreamJob):
             F.count_if("is_incomplete").alias("n_incomplete"),
             F.count_if("is_late").alias("n_late"),
         )
-        known = self._static.customers.groupBy("customer_id").agg(F.lit(True).alias("is_known"))
+        customers = narrowed(self._static.reopened().customers, batch, "customer_id")
+        known = customers.groupBy("customer_id").agg(F.lit(True).alias("is_known"))
         is_orphan = F.col("customer_id").isNotNull() & F.col("is_known").isNull()
         counts = per_customer.join(known, "customer_id", "left").withColumn(
             "n_orphans", F.when(is_orphan, F.col("n_rows")).otherwise(0)

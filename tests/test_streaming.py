@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martflow.registry import STREAM_JOBS
-from martflow.session import STREAM_HORIZON_DAYS, session_options
 from martflow.sources.tables import Sources, table_path
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming import spec_sql
@@ -24,6 +23,8 @@ from tests.support import (
     assert_same_table,
     at,
     call,
+    customer,
+    deliver,
     duck,
     files_under,
     order,
@@ -33,14 +34,6 @@ from tests.support import (
 )
 
 
-def deliver(inbox, table, rows):
-    folder = inbox / table
-    folder.mkdir(parents=True, exist_ok=True)
-    draft = inbox / "draft"
-    pq.write_table(rows, draft)
-    draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 def stop_after_storing(job):
     """Fail once the batch is stored but before Spark has noted that, so that it comes again."""
     store = job.store
@@ -100,17 +93,26 @@ def test_a_running_mart_refresh_rewrites_only_the_touched_days(spark, warehouse,
     assert "order_date=2026-03-03" in kept
 
 
-def test_a_horizon_drops_copies_and_rows_beyond_it(spark, warehouse, tmp_path):
+def test_copies_are_dropped_and_late_rows_are_not(warehouse, tmp_path):
     def paid(payment_id, ingested):
         return payment(payment_id, 1, ingested=ingested, paid_at=at("01-01"))
 
     job = PaymentTotals(warehouse)
     first = [paid(1, "01-01"), paid(2, "03-01")]
-    with session_options(spark, {STREAM_HORIZON_DAYS.key: "30"}):
-        for rows in (first, [*first, paid(3, "02-15"), paid(4, "01-15")]):
-            deliver(tmp_path, "raw_payments", arrow_table("raw_payments", rows))
-            job.catch_up(str(tmp_path))
-    assert rows_of(job.result(), "window_start", "n_payments") == [(at("01-01"), 3)]
+    for rows in (first, [*first, paid(3, "02-15"), paid(4, "01-15")]):
+        deliver(tmp_path, "raw_payments", arrow_table("raw_payments", rows))
+        job.catch_up(str(tmp_path))
+    assert rows_of(job.result(), "window_start", "n_payments") == [(at("01-01"), 4)]
+
+
+def test_a_running_mart_refresh_sees_new_payment_and_customer_files(spark, warehouse, tmp_path):
+    job = MartRefresh(warehouse, Sources.read(spark, str(tmp_path)))
+    for n, segment in ((1, "retail"), (2, "staff")):
+        deliver(tmp_path, "raw_customers.parquet", arrow_table("raw_customers", [customer(n, segment)]))
+        deliver(tmp_path, "raw_payments.parquet", arrow_table("raw_payments", [payment(n, n)]))
+        deliver(tmp_path, "raw_orders", arrow_table("raw_orders", [order(n, "03-01", customer_id=n)]))
+        job.catch_up(str(tmp_path))
+    assert rows_of(job.result(), "segment", "paid_total") == [("RETAIL", 10), ("STAFF", 10)]
 
 
 def test_a_late_call_merges_two_episodes_across_a_month_end(warehouse, tmp_path):
