@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.catalog.drift import QUALIFIED_NAME, environment_drift
+from martflow.catalog.live import LiveCatalog, with_row_counts
 from martflow.catalog.lookup import LOOKUP_LIMIT, answer_logged_lookups, find_table
 from martflow.functions.text import null_if_empty
+from martflow.ingest.conform import conform_orders
 from martflow.plans.statement import Statement
-from martflow.sources.tables import read_table, read_tables, table_path
+from martflow.session import in_parallel
+from martflow.sources.schemas import SCHEMAS
+from martflow.sources.tables import SOURCES, Source, read_table, read_tables, table_path, union_all
 from martflow.sources.warehouse import Warehouse
 
 LISTING = "catalog_entries"
@@ -21,6 +25,38 @@ def catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_table(warehouse, listing, WATCHED_TABLE, "preprod").entries
 
 
+def live_catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look names up in a warehouse's own listing, after tables have been added and dropped."""
+    warehouse = Warehouse.fresh(spark)
+    landing, catalog = warehouse.schema("landing"), LiveCatalog(warehouse)
+
+    def land(source: Source) -> None:
+        table = landing.table(source.name, SCHEMAS[source.table])
+        table.append(read_table(spark, data_dir, source.table))
+
+    in_parallel(spark, land, SOURCES)
+    catalog.refresh()
+
+    spark.sql(f"DROP TABLE {landing.qualified('products')}")
+    orders = conform_orders(spark.table(landing.qualified("orders"))).dropna(subset="order_date")
+    schema = "order_id bigint, total decimal(12,2), order_date date"
+    mart = warehouse.schema("marts").partitioned_table("orders", schema, "order_date")
+    mart.append(orders.hint("rebalance", "order_date"))
+
+    # A view of the caller's under that name shows just as well that such views are not listed.
+    adds_view = not spark.catalog.tableExists("orders")
+    try:
+        if adds_view:
+            orders.createTempView("orders")
+        catalog.refresh()
+    finally:
+        if adds_view:
+            spark.catalog.dropTempView("orders")
+    names = "orders", "payments", "products", "Orders", "order%"
+    found = union_all(catalog.find(name).entries for name in names)
+    return with_row_counts(found).drop("qualified_name")
+
+
 def catalog_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged lookups answered at once, showing which of them the row limit cuts short."""
     return answer_logged_lookups(*read_tables(spark, data_dir, "query_calls", LISTING))

@@ -1,6 +1,7 @@
 """DuckDB statements of what the catalog queries return. The tests hold the queries to them."""
 
 from martflow.calls.spec_sql import DECODED_CALLS
+from martflow.sources.spec_sql import CURRENT_ORDERS
 
 _QUALIFIED_NAME = "catalog_name || '.' || schema_name || '.' || table_name AS qualified_name"
 
@@ -55,3 +56,16 @@ WIDEST_TABLE = f"""
 SELECT entry_id, {_QUALIFIED_NAME},
     array_to_string([c.column_name FOR c IN column_defs], ', ') AS column_names
 FROM catalog_entries ORDER BY len(column_defs) DESC NULLS LAST, entry_id LIMIT 1"""
+
+LIVE_CATALOG_LOOKUP = f"""
+SELECT 'marts' AS schema_name, 'orders' AS table_name, 'order_id,total,order_date' AS column_names,
+    'order_date' AS partition_column, count(ordered_at) AS n_rows
+FROM {CURRENT_ORDERS}
+UNION ALL
+SELECT 'landing', 'orders', 'order_id,revision,customer_id,order_status,sales_channel,total,'
+    || 'ordered_at,note,updated_at,ingested_at', NULL, count(*)
+FROM raw_orders
+UNION ALL
+SELECT 'landing', 'payments',
+    'payment_id,order_id,product_id,amount,pay_method,paid_at,ingested_at', NULL, count(*)
+FROM raw_payments"""

@@ -6,25 +6,28 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.catalog.live import LiveCatalog
 from martflow.catalog.lookup import find_table
 from martflow.customers.messages import first_message, smoke_check
+from martflow.ingest.compaction import DailyLanding
 from martflow.ingest.extract import LandingZone
 from martflow.ingest.feeds import ORDER_FEED, PAYMENT_FEED, FeedLoader
 from martflow.mart.late_data import refresh_late_data
-from martflow.mart.reload import backfill, orders_mart_reload
+from martflow.mart.reload import backfill, launch_date_of, orders_mart_reload, reload_by_id
 from martflow.mart.stored import StoredMart
-from martflow.plans.saved_queries import SavedQueries, UnknownQueryError
+from martflow.plans.saved_queries import LIMIT_SECONDS, SavedQueries
 from martflow.plans.staged import StagedJob
+from martflow.plans.time_limit import QueryTimeoutError
 from martflow.registry import STREAM_JOBS, all_queries
 from martflow.session import build_session
-from martflow.sources.tables import Sources, read_table, table_path
+from martflow.sources.tables import SOURCES, Sources, read_table, table_path
 from martflow.sources.warehouse import Warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -40,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.command(build_session(args.master), args) or 0
-    except (AnalysisException, UnknownQueryError, ValueError) as error:
+    except (AnalysisException, LookupError, QueryTimeoutError, ValueError) as error:
         print(f"martflow: {str(error).splitlines()[0]}", file=sys.stderr)
         return 2
 
@@ -69,10 +72,29 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     _report({"n_rows": mart.build(raw)})
 
 
+def _define_mart(spark: SparkSession, args: Namespace) -> None:
+    """Define an empty mart with one partition per day, for saved statements to reload."""
+    schema, _, name = args.name.lower().rpartition(".")
+    home = _warehouse(spark, args)
+    table = (home.schema(schema) if schema else home).partitioned_table(name, args.columns, args.day)
+    _report({"table": table.name})
+
+
 def _reload(spark: SparkSession, args: Namespace) -> None:
-    """Reload the mart day of a scheduled run."""
-    reload = orders_mart_reload(*_mart(spark, args))
-    _report(asdict(reload.run(args.logical_date, args.execution_date)))
+    """Reload the day of a scheduled run in the orders mart, or in any mart by a saved query's id."""
+    launch_date = launch_date_of(args.logical_date, args.execution_date)
+    if args.id:
+        report = reload_by_id(_with_tables(spark, args), args.id, launch_date, args.timeout)
+    else:
+        reload = orders_mart_reload(*_mart(spark, args))
+        report = replace(reload, limit_seconds=args.timeout).run_for(launch_date)
+    _report(asdict(report))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in the finished days of a daily landing table."""
+    [source] = (source for source in SOURCES if source.name == args.source)
+    _report({"rewritten": DailyLanding(_warehouse(spark, args), source).compact(args.before)})
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -102,20 +124,23 @@ def _save_sql(spark: SparkSession, args: Namespace) -> None:
 
 def _run_sql(spark: SparkSession, args: Namespace) -> None:
     """Run a saved statement on the warehouse's tables and the named input tables."""
-    warehouse = _warehouse(spark, args)
-    warehouse.restore_catalog()
-    for name in args.table:
-        read_table(spark, args.data, name).createOrReplaceTempView(name)
-    rows, report = SavedQueries(warehouse).fetch(args.id, dict(args.param))
+    saved = SavedQueries(_with_tables(spark, args))
+    rows, report = saved.fetch(args.id, dict(args.param), limit_seconds=args.timeout)
     _deliver(rows, args)
     _report(asdict(report))
 
 
 def _lookup(spark: SparkSession, args: Namespace) -> None:
-    """Find a table in the catalog listing."""
+    """Find a table in the warehouse, or with --environment in the supplied catalog listing."""
     warehouse = _warehouse(spark, args)
-    listing = warehouse.attach("catalog_entries", table_path(args.data, "catalog_entries"))
-    lookup = find_table(warehouse, listing, args.name, args.environment)
+    if args.environment:
+        listing = warehouse.attach("catalog_entries", table_path(args.data, "catalog_entries"))
+        lookup = find_table(warehouse, listing, args.name, args.environment)
+    else:
+        warehouse.restore_catalog()
+        catalog = LiveCatalog(warehouse)
+        catalog.refresh()
+        lookup = catalog.find(args.name)
     _deliver(lookup.entries, args)
     _report(asdict(lookup.report))
 
@@ -137,8 +162,20 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
 
+def _with_tables(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse, with its own tables and the named input tables known to statements."""
+    warehouse = _warehouse(spark, args)
+    warehouse.restore_catalog()
+    for name in args.table:
+        read_table(spark, args.data, name).createOrReplaceTempView(name)
+    return warehouse
+
+
 def _mart(spark: SparkSession, args: Namespace) -> tuple[StoredMart, Sources]:
-    return StoredMart(_warehouse(spark, args)), Sources.read(spark, args.data)
+    warehouse = _warehouse(spark, args)
+    if vars(args).get("landed"):
+        return StoredMart(warehouse), LandingZone(warehouse).read(dated=True)
+    return StoredMart(warehouse), Sources.read(spark, args.data)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -160,7 +197,10 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    data, stored, result = (ArgumentParser(add_help=False) for _ in range(3))
+    data, stored, result, saved, landed = (ArgumentParser(add_help=False) for _ in range(5))
+    saved.add_argument("--table", action="append", default=[], help="an input table that it reads")
+    saved.add_argument("--timeout", type=int, default=LIMIT_SECONDS, help="seconds until cancelled")
+    landed.add_argument("--landed", action="store_true", help="read the extracts, which prune by day")
     data.add_argument("--data", required=True, help="folder with one <table>.parquet per input")
     stored.add_argument("--warehouse", required=True, help="shared folder for tables and journals")
     stored.add_argument("--database", help="the warehouse's name in the catalog")
@@ -186,11 +226,21 @@ def _parser() -> ArgumentParser:
     add("load-feeds", _load_feeds, data, stored)
     add("build", _build, data, stored)
 
-    argument = add("reload", _reload, data, stored)
+    argument = add("compact", _compact, stored)
+    argument("source", choices=[source.name for source in SOURCES])
+    argument("--before", type=date.fromisoformat, required=True, help="the first day still open")
+
+    argument = add("define-mart", _define_mart, stored)
+    argument("name", help="table or schema.table")
+    argument("columns", help="such as 'order_id bigint, order_date date'")
+    argument("--day", required=True, help="the column that holds a row's day")
+
+    argument = add("reload", _reload, data, stored, saved, landed)
+    argument("--id", help="a saved INSERT OVERWRITE that takes {{launch_date}}")
     argument("--logical-date", type=datetime.fromisoformat)
     argument("--execution-date", type=datetime.fromisoformat)
 
-    argument = add("backfill", _backfill, data, stored)
+    argument = add("backfill", _backfill, data, stored, landed)
     argument("first", help="dd-mm-yyyy")
     argument("last", help="dd-mm-yyyy, included")
     argument("--id", required=True)
@@ -207,14 +257,13 @@ def _parser() -> ArgumentParser:
     argument("file", type=Path)
     argument("--title")
 
-    argument = add("run-sql", _run_sql, data, stored, result)
+    argument = add("run-sql", _run_sql, data, stored, result, saved)
     argument("id")
     argument("--param", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
-    argument("--table", action="append", default=[], help="an input table that it reads")
 
     argument = add("lookup", _lookup, data, stored, result)
     argument("name")
-    argument("--environment", default="preprod")
+    argument("--environment", help="prod or preprod")
 
     argument = add("stream", _stream, data, stored)
     argument("name", choices=STREAM_JOBS)

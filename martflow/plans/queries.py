@@ -1,36 +1,114 @@
 """Saved SQL and the staged job, ready to run on a folder of input tables."""
 
+from contextlib import suppress
 from datetime import date
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martflow.functions.times import launch_day
+from martflow.functions.money import money_sum
+from martflow.functions.times import format_launch_date, launch_day
+from martflow.ingest.conform import conform_orders, conform_payments
 from martflow.mart.metrics import sources_of_days
+from martflow.mart.reload import reload_by_id
+from martflow.plans.errors import on_statement_error
 from martflow.plans.replay import Replay
-from martflow.plans.saved_queries import SavedQueries
+from martflow.plans.saved_queries import FINISHED, LIMIT_SECONDS, SavedQueries
 from martflow.plans.staged import StagedJob
-from martflow.plans.statement import Inputs
-from martflow.sources.tables import CUSTOMERS, ORDERS, SOURCES, Sources, read_tables, union_all
+from martflow.plans.time_limit import QueryTimeoutError
+from martflow.session import in_parallel
+from martflow.sources.scratch import materialize
+from martflow.sources.tables import (
+    CUSTOMERS,
+    ORDERS,
+    SOURCES,
+    Sources,
+    empty_table,
+    read_table,
+    read_tables,
+    union_all,
+)
 from martflow.sources.warehouse import Warehouse
 
+# Holds one task up for two minutes and adds no row, for the drill of the time limit.
+STALL = """
+UNION ALL SELECT id, NULL FROM range(1) WHERE reflect('java.lang.Thread', 'sleep', 120000L) = ''"""
+
 
 def saved_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A segment's orders of a day, run by id for two segments and for a value that imitates SQL."""
     saved = SavedQueries(Warehouse.fresh(spark))
     query_id = saved.install("segment_orders_of_day")
-    raw = Sources.read(spark, data_dir)
-
-    @cache
-    def inputs_of(launch_date: str) -> Inputs:
-        return sources_of_days(raw, [launch_day(launch_date)]).by_table_name(ORDERS, CUSTOMERS)
-
     requests = (
         {"launch_date": "04-03-2026", "segment": "RETAIL"},
         {"launch_date": "03-02-2026", "segment": "CAFÉ"},
         {"launch_date": "04-03-2026", "segment": "x' OR 'a'='a"},
     )
-    return union_all(saved.run(query_id, one, inputs_of(one["launch_date"])) for one in requests)
+    days = {launch_day(request["launch_date"]) for request in requests}
+    needed = sources_of_days(Sources.read(spark, data_dir), days)
+    stored = in_parallel(spark, lambda source: materialize(needed[source]), (ORDERS, CUSTOMERS))
+    inputs = dict(zip((ORDERS.table, CUSTOMERS.table), stored))
+    return union_all(in_parallel(spark, lambda one: saved.run(query_id, one, inputs), requests))
+
+
+def saved_query_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill of the time limit: the log of a good, a stalled, a broken and another good run."""
+    saved = SavedQueries(Warehouse.fresh(spark))
+    plain = saved.install("orders_of_day")
+    saved.save("stalled", saved.statement(plain).text + STALL)
+    saved.save("broken", "SELECT * FROM no_such_table WHERE day_text = {{launch_date}}")
+    runs = (
+        (plain, "04-03-2026", LIMIT_SECONDS),
+        ("stalled", "04-03-2026", 2),
+        ("broken", "04-03-2026", LIMIT_SECONDS),
+        (plain, "03-02-2026", LIMIT_SECONDS),
+    )
+    days = {launch_day(launch_date) for _, launch_date, _ in runs}
+    inputs = sources_of_days(Sources.read(spark, data_dir), days).by_table_name(ORDERS)
+    totals = [empty_table(spark, "run_no int, order_total decimal(22,2)")]
+    for run_no, (query_id, launch_date, limit) in enumerate(runs, 1):
+        with on_statement_error(), suppress(QueryTimeoutError):
+            rows, _ = saved.fetch(query_id, {"launch_date": launch_date}, inputs, limit)
+            total = money_sum("total").alias("order_total")
+            totals.append(rows.agg(F.lit(run_no).alias("run_no"), total))
+    log = saved.run_log().join(union_all(totals), "run_no", "left")
+    return log.select("run_no", "limit_seconds", _short_status(), "n_rows", "order_total")
+
+
+def mart_reload_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every saved reload by its id for two days, one of them twice, and sum up each mart day."""
+    warehouse, raw = Warehouse.fresh(spark), Sources.read(spark, data_dir)
+    orders = conform_orders(raw.orders)
+    refunds = conform_payments(raw.payments.where(F.col("amount") < 0))
+    _stage(warehouse, "orders", orders, ["order_id", "total"], "order_date")
+    _stage(warehouse, "refunds", refunds, ["payment_id", "order_id", "amount"], "paid_date")
+
+    saved = SavedQueries(warehouse)
+    saved.save_all(read_table(spark, data_dir, "saved_queries"))
+    reloads = saved.table.read().where(F.col("sql_text").startswith("INSERT OVERWRITE"))
+    marts = {}
+    for (query_id,) in sorted(reloads.select("sql_query_id").collect()):
+        for launch_date in ("03-03-2026", "04-03-2026", "03-03-2026"):
+            with on_statement_error(), suppress(LookupError):
+                reload_by_id(warehouse, query_id, launch_date)
+                marts[query_id] = saved.statement(query_id).as_overwrite()[0]
+
+    schema = "query_id string, launch_date string, n_stored bigint, total decimal(22,2)"
+    days = (_day_totals(warehouse.open_partitioned(m).read(), q) for q, m in marts.items())
+    is_ok = F.col("status") == FINISHED
+    return (
+        saved.run_log()
+        .groupBy("query_id", F.col("params")["launch_date"].alias("launch_date"))
+        .agg(F.max_by("status", "run_no").alias("status"))
+        .join(union_all([empty_table(spark, schema), *days]), ["query_id", "launch_date"], "left")
+        .select(
+            F.col("query_id").alias("sql_query_id"),
+            "launch_date",
+            _short_status(),
+            F.when(is_ok, F.zeroifnull("n_stored")).alias("n_rows"),
+            F.when(is_ok, F.zeroifnull("total")).alias("day_total"),
+        )
+    )
 
 
 def saved_query_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +124,23 @@ def staged_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     job = StagedJob(Warehouse.fresh(spark))
     job.run(Sources.as_stored(spark, data_dir), version_no=1, as_of=date(2026, 3, 31))
     return job.publication.read().drop("version_no")
+
+
+def _stage(warehouse: Warehouse, name: str, rows: DataFrame, columns: list[str], day: str) -> None:
+    """Store dated rows as ``staging.daily_<name>``, beside an empty ``marts.mart_<name>``."""
+    day_text = format_launch_date(F.col(day)).alias("day_text")
+    staged = rows.where(F.isnotnull(day)).select(*columns, day_text)
+    schema = ", ".join(map(" ".join, staged.dtypes))
+    table = warehouse.schema("staging").table(f"daily_{name}", schema)
+    table.overwrite(staged.sortWithinPartitions("day_text"))
+    warehouse.schema("marts").partitioned_table(f"mart_{name}", schema, "day_text")
+
+
+def _day_totals(mart: DataFrame, query_id: str) -> DataFrame:
+    money = "total" if "total" in mart.columns else "amount"
+    per_day = mart.groupBy(F.lit(query_id).alias("query_id"), F.col("day_text").alias("launch_date"))
+    return per_day.agg(F.count("*").alias("n_stored"), money_sum(money).alias("total"))
+
+
+def _short_status() -> Column:
+    return F.when(F.col("status") == FINISHED, "ok").otherwise(F.col("status")).alias("status")

@@ -2,18 +2,16 @@
 
 import re
 from dataclasses import dataclass, field
-from itertools import islice
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.calls.requests import placeholders, supplied_params
 from martflow.functions.text import comma_list
 from martflow.operators.skew import find_hot_keys, lookup_join
-from martflow.plans.statement import QUERY_START, Inputs, Statement, query_over
+from martflow.plans.errors import on_statement_error
+from martflow.plans.statement import COMMENT, QUERY_START, QUOTED, Inputs, Statement, query_over
 from martflow.session import in_parallel
 from martflow.sources.files import Folder
 from martflow.sources.scratch import Scratch
@@ -30,10 +28,13 @@ RESULT_SCHEMA = "result_id string, row_hash bigint, error string"
 TEXT_ONLY_TYPES = re.compile(r"\b(?:void|interval|map|variant)\b")
 
 RUNNABLE = "runnable"
+# How many requests, and how many bytes of their values, are broadcast to one scan.
+REQUESTS_PER_SCAN, BYTES_PER_SCAN = 1000, 4 << 20
 REQUESTS_PER_JOB = 32
+# A limit at the end of a statement that has no order. It means the same to Python and to Spark.
+UNORDERED_LIMIT = r"(?is)\A(?!.*\bORDER\s+BY\b)(?!.*--[^\n]*LIMIT)(.*)\bLIMIT\s+(\d{1,9})[\s;]*\Z"
 # Plan nodes that would compare every request with every row.
 PAIRWISE_JOINS = ("NestedLoopJoin", "CartesianProduct")
-QUERY_ERRORS = (PySparkException, Py4JJavaError)
 # Errors that no parameter value can cause or cure.
 STATEMENT_ERRORS = ("[TABLE_OR_VIEW_NOT_FOUND]", "[UNRESOLVED_ROUTINE]")
 
@@ -53,8 +54,9 @@ class Replay:
     def run(self, calls: DataFrame, saved: DataFrame) -> DataFrame:
         """One row per distinct request: ok, failed, unbound, not_read_only or unknown_query.
 
-        ``checksum`` ignores row order and so compares results across runs. It is null where a limit
-        without an order leaves the choice of rows open.
+        ``checksum`` ignores row order and so compares results across runs. Where a final limit
+        leaves the choice of rows open, those with the lowest hashes are taken. It is null only for
+        such a limit inside a subquery. A fault of the cluster fails the run and changes no outcome.
         """
         spark, folder = self._warehouse.spark, self._warehouse.path("replay_results", uuid4().hex)
         Folder(spark, folder).create()
@@ -65,11 +67,15 @@ class Replay:
 
             def answer(query: Row) -> tuple[str, list[str]]:
                 replay = _StatementReplay(spark, Statement(query.sql_text), self._inputs, folder)
-                replay.answer(runnable.where(F.col("sql_query_id") == query.sql_query_id))
+                own = runnable.where(F.col("sql_query_id") == query.sql_query_id)
+                replay.answer(own, query.n_scans)
                 return query.sql_query_id, replay.written
 
+            n_bytes = F.sum(F.octet_length(F.array_join("bindings", "")))
+            n_scans = F.ceil(F.greatest(F.count("*") / REQUESTS_PER_SCAN, n_bytes / BYTES_PER_SCAN))
+            loads = runnable.groupBy("sql_query_id").agg(n_scans.alias("n_scans"))
             # One row per statement that people have saved, however long the log is.
-            asked = saved.join(runnable, "sql_query_id", "left_semi").collect()
+            asked = saved.join(loads, "sql_query_id").collect()
             written = dict(in_parallel(spark, answer, asked))
             results = spark.read.schema(RESULT_SCHEMA).parquet(folder, recursiveFileLookup=True)
             self.outcomes.overwrite(_summary(requests, results))
@@ -97,11 +103,13 @@ def distinct_requests(calls: DataFrame, saved: DataFrame) -> DataFrame:
         .withColumn("params_json", F.to_json("params"))
     )
     text = F.col("sql_text")
+    is_open = text.rlike(r"(?i)\bLIMIT\b") & ~text.rlike(r"(?i)\bORDER\s+BY\b")
+    only_final_limit = text.rlike(UNORDERED_LIMIT) & ~text.rlike(r"(?is)\bLIMIT\b.*\bLIMIT\b")
     statements = saved.where(text.isNotNull()).select(
         "sql_query_id",
-        placeholders(text).alias("names"),
+        placeholders(F.regexp_replace(text, f"{COMMENT}|({QUOTED})", "$1")).alias("names"),
         text.rlike(QUERY_START).alias("is_query"),
-        (~text.rlike(r"(?i)\bLIMIT\b") | text.rlike(r"(?i)\bORDER\s+BY\b")).alias("has_fixed_rows"),
+        (~is_open | only_final_limit).alias("has_fixed_rows"),
     )
     unbound = comma_list(F.array_except("names", F.map_keys("params")))
     status = (
@@ -131,53 +139,77 @@ class _StatementReplay:
     folder: str
     written: list[str] = field(default_factory=list)
 
-    def answer(self, requests: DataFrame) -> None:
-        if not self._answer_together(requests):
-            waiting = requests.toLocalIterator()
-            while batch := list(islice(waiting, REQUESTS_PER_JOB)):
-                self._answer_bound(batch)
-
-    def _answer_together(self, requests: DataFrame) -> bool:
-        """Try to answer all requests in one pass over the statement's tables.
-
-        A lateral join does so if Spark can make an equi-join of it and no value makes it fail.
-        """
-        names = self.statement.placeholders
-        body = self.statement.rendered(lambda name: f"request.bound_{names.index(name)}")
+    def answer(self, requests: DataFrame, n_scans: int) -> None:
+        """Requests that are too many for one broadcast are joined by a shuffle, or else in parts."""
+        with on_statement_error() as refusal:
+            names = self.statement.placeholders
+        if refusal:
+            return self._refuse(requests, refusal[0])
+        if n_scans == 1 or not self._answer_together(requests, names, broadcast=False):
+            for part in range(n_scans):
+                share = requests.where(F.pmod(F.xxhash64("result_id"), F.lit(n_scans)) == part)
+                if not self._answer_together(share, names):
+                    self._answer_around_failures(share, names)
+
+    def _answer_together(self, requests: DataFrame, names: list[str], broadcast: bool = True) -> bool:
+        """Try to answer all requests in one pass over the statement's tables, by a lateral join."""
+        statement, limit = self._without_limit()
+        body = statement.rendered(lambda name: f"request.bound_{names.index(name)}")
         bound = (F.col("bindings")[i].alias(f"bound_{i}") for i in range(len(names)))
-        inputs = {**self.inputs, "replayed_requests": requests.select("result_id", *bound)}
+        sent = requests.select("result_id", *bound)
+        inputs = {**self.inputs, "replayed_requests": F.broadcast(sent) if broadcast else sent}
         query = f"""
             SELECT request.result_id, answer.*
             FROM replayed_requests AS request JOIN LATERAL (\n{body}\n) AS answer"""
-        try:
+        with on_statement_error() as errors:
             together = query_over(self.spark, query, inputs)
-            plan = self.spark.sql("EXPLAIN TABLE {rows}", rows=together).first().plan
-            if any(join in plan for join in PAIRWISE_JOINS):
-                return False
-            self._store(_packed(together))
-        except QUERY_ERRORS as error:
-            if not _first_line(error).startswith(STATEMENT_ERRORS):
-                return False
-            self._store(requests.select("result_id", F.lit(_first_line(error)).alias("error")))
-        return True
+            if not broadcast:
+                plan = self.spark.sql("EXPLAIN TABLE {rows}", rows=together).first().plan
+                if any(join in plan for join in PAIRWISE_JOINS):
+                    return False
+            self._store(_limited(_packed(together), limit))
+        if errors and errors[0].startswith(STATEMENT_ERRORS):
+            self._refuse(requests, errors.pop())
+        return not errors
+
+    def _answer_around_failures(self, requests: DataFrame, names: list[str]) -> None:
+        """Most bad values fail when their request is planned. The others can still share a scan."""
+        sound, refusals = [], []
+        for request in requests.collect():
+            with on_statement_error() as errors:
+                self._result_of(request).inputFiles()
+                sound.append(request)
+            refusals += (one_row(self.spark, result_id=request.result_id, error=e) for e in errors)
+        for start in range(0, len(refusals), REQUESTS_PER_JOB):
+            self._store(union_all(refusals[start : start + REQUESTS_PER_JOB]))
+        rest = requests.where(F.col("result_id").isin([request.result_id for request in sound]))
+        if not (refusals and sound and self._answer_together(rest, names)):
+            for start in range(0, len(sound), REQUESTS_PER_JOB):
+                self._answer_bound(sound[start : start + REQUESTS_PER_JOB])
 
     def _answer_bound(self, requests: list[Row]) -> None:
-        """Bind the requests one by one and run them as one job, which is halved while it fails."""
-        try:
-            self._store(union_all(map(self._result_of, requests)))
-        except QUERY_ERRORS as error:
-            if half := len(requests) // 2:
-                self._answer_bound(requests[:half])
-                self._answer_bound(requests[half:])
-            else:
-                result_id = requests[0].result_id
-                self._store(one_row(self.spark, result_id=result_id, error=_first_line(error)))
+        """The last resort: bind the requests one by one, in a job that is halved while it fails."""
+        with on_statement_error() as errors:
+            results = union_all(map(self._result_of, requests))
+            self._store(_limited(results, self._without_limit()[1]))
+        if errors and (half := len(requests) // 2):
+            self._answer_bound(requests[:half])
+            self._answer_bound(requests[half:])
+        elif errors:
+            self._store(one_row(self.spark, result_id=requests[0].result_id, error=errors[0]))
+
+    def _without_limit(self) -> tuple[Statement, int | None]:
+        found = re.match(UNORDERED_LIMIT, self.statement.text)
+        return (Statement(found[1]), int(found[2])) if found else (self.statement, None)
 
     def _result_of(self, request: Row) -> DataFrame:
         params = dict(zip(self.statement.placeholders, request.bindings))
-        rows = self.statement.bind(self.spark, params, self.inputs)
+        rows = self._without_limit()[0].bind(self.spark, params, self.inputs)
         return _packed(rows.select(F.lit(request.result_id), "*"))
 
+    def _refuse(self, requests: DataFrame, error: str) -> None:
+        self._store(requests.select("result_id", F.lit(error).alias("error")))
+
     def _store(self, rows: DataFrame) -> None:
         path = f"{self.folder}/{uuid4().hex}"
         rows.write.parquet(path)
@@ -202,6 +234,14 @@ def _packed(rows: DataFrame) -> DataFrame:
     )
 
 
+def _limited(packed: DataFrame, limit: int | None) -> DataFrame:
+    """Each result's rows of lowest hash. Every task cuts its share before anything is shuffled."""
+    if limit is None:
+        return packed
+    place = F.row_number().over(Window.partitionBy("result_id").orderBy("row_hash"))
+    return packed.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+
+
 def _as_json(stored: DataFrame) -> DataFrame:
     if "error" in stored.columns:
         return stored.withColumn("row_json", F.lit(None))

@@ -1,6 +1,7 @@
 """SQL statements that are stored under ids and run with named text parameters."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from importlib.resources import files
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.plans.statement import Inputs, Params, Statement
+from martflow.plans.time_limit import QueryTimeoutError, time_limit
 from martflow.sources.schemas import SCHEMAS
 from martflow.sources.scratch import Scratch
 from martflow.sources.tables import one_row
@@ -16,6 +18,12 @@ from martflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LIMIT_SECONDS = 300
+FINISHED, FAILED, TIMED_OUT = "finished", "failed", "timed_out"
+RUN_SCHEMA = """
+    query_id string, params map<string, string>, status string, n_rows bigint, limit_seconds int,
+    elapsed_seconds double, error string"""
+
 
 class UnknownQueryError(LookupError):
     """No statement is stored under an id."""
@@ -27,13 +35,16 @@ class RunReport:
     params: dict[str, str | None]
     status: str
     n_rows: int | None
+    limit_seconds: int
+    elapsed_seconds: float
+    error: str | None
 
 
 class SavedQueries:
     """A warehouse's table of statements, and the journal of their runs."""
 
     def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
+        self._warehouse, self._spark = warehouse, warehouse.spark
         self.table = warehouse.snapshot_table("saved_queries", SCHEMAS["saved_queries"], "0")
         self.runs = warehouse.journal("saved_query_runs")
 
@@ -61,46 +72,70 @@ class SavedQueries:
         self, query_id: str, params: Params | None = None, inputs: Inputs | None = None
     ) -> DataFrame:
         """The result of a saved statement. An unknown id or a missing value is rejected first."""
-        return self.statement(query_id).bind(self._spark, params, inputs)
+        return self.bind(self.statement(query_id), params, inputs)
+
+    def bind(
+        self, statement: Statement, params: Params | None, inputs: Inputs | None = None
+    ) -> DataFrame:
+        """Bind a statement that may name the warehouse's schemas without their prefix."""
+        databases = {name: one.database for name, one in self._warehouse.schemas().items()}
+        return statement.in_schemas(databases).bind(self._spark, params, inputs)
 
-    def run_into(
+    def supervise(
         self,
-        sink: Callable[[DataFrame], int],
+        work: Callable[[], int],
         query_id: str,
         params: Params | None = None,
-        inputs: Inputs | None = None,
+        limit_seconds: int = LIMIT_SECONDS,
     ) -> RunReport:
-        """Pass the result to a sink that stores and counts it, and record how the run ended.
+        """Do a query's work, which stores and counts its rows, and record how the run ended.
 
-        A query error is recorded and raised. It never passes as a result without rows.
+        Work that overruns its limit is cancelled. That and any error are recorded and raised, so
+        neither passes as a result without rows.
         """
+        started = time.monotonic()
+
+        def record(status: str, n_rows: int | None, error: str | None) -> RunReport:
+            elapsed = round(time.monotonic() - started, 3)
+            values = dict(params or {})
+            report = RunReport(query_id, values, status, n_rows, limit_seconds, elapsed, error)
+            self.runs.append(asdict(report))
+            log.info("query %s %s, rows: %s", query_id, status, n_rows)
+            return report
+
         try:
-            n_rows = sink(self.run(query_id, params, inputs))
-        except Exception:
-            self._record(RunReport(query_id, dict(params or {}), "failed", None))
+            with time_limit(self._spark, limit_seconds):
+                n_rows = work()
+        except Exception as error:
+            status = TIMED_OUT if isinstance(error, QueryTimeoutError) else FAILED
+            record(status, None, str(error).strip().partition("\n")[0])
             raise
-        return self._record(RunReport(query_id, dict(params or {}), "finished", n_rows))
+        return record(FINISHED, n_rows, None)
 
     def fetch(
-        self, query_id: str, params: Params | None = None, inputs: Inputs | None = None
+        self,
+        query_id: str,
+        params: Params | None = None,
+        inputs: Inputs | None = None,
+        limit_seconds: int = LIMIT_SECONDS,
     ) -> tuple[DataFrame, RunReport]:
         """Run a statement to its end now; returns the stored result and the recorded report."""
         results = []
 
-        def keep(rows: DataFrame) -> int:
+        def keep() -> int:
+            rows = self.run(query_id, params, inputs)
             # A statement that writes has run already and leaves no columns to store.
             stored, n_rows = Scratch(self._spark).keep_counted(rows) if rows.columns else (rows, 0)
             results.append(stored)
             return n_rows
 
-        report = self.run_into(keep, query_id, params, inputs)
+        report = self.supervise(keep, query_id, params, limit_seconds)
         return results[0], report
 
+    def run_log(self) -> DataFrame:
+        """All recorded runs, numbered from 1 in ``run_no``."""
+        return self.runs.as_table(RUN_SCHEMA).withColumnRenamed("record_no", "run_no")
+
     def _text(self, query_id: str) -> str | None:
         row = self.table.read().where(F.col("sql_query_id") == query_id).first()
         return None if row is None else row.sql_text
-
-    def _record(self, report: RunReport) -> RunReport:
-        self.runs.append(asdict(report))
-        log.info("query %s %s, rows: %s", report.query_id, report.status, report.n_rows)
-        return report

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Both patterns mean the same to Python and to Spark. Placeholders are written without quotes.
 PLACEHOLDER = r"\{\{ *([A-Za-z0-9_]+) *\}\}"
 QUERY_START = r"(?is)\A(?:\s|\(|--[^\n]*|/\*.*?\*/)*+(?:SELECT|WITH|VALUES|TABLE|FROM)\b"
+# Comments, and then the three kinds of quoted text. In neither can a value be bound.
+COMMENT = r"--[^\n]*|/\*(?s:.*?)\*/"
+QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+OVERWRITE = rf"(?i)(?:\s|{COMMENT})*+INSERT\s+OVERWRITE\s+(?:TABLE\s+)?(\w+(?:\.\w+)?)\s"
 
 Params = Mapping[str, str | None]
 Inputs = Mapping[str, DataFrame]
@@ -18,17 +22,44 @@ class UnboundParameterError(ValueError):
     """A statement has a placeholder for which no value was given."""
 
 
+class QuotedPlaceholderError(ValueError):
+    """A statement has a placeholder inside quotes."""
+
+
 @dataclass(frozen=True)
 class Statement:
     text: str
 
     @property
     def placeholders(self) -> list[str]:
-        return sorted(set(re.findall(PLACEHOLDER, self.text)))
+        """The names outside comments. A quoted placeholder would pass as text, and is refused."""
+        parts = re.findall(f"{COMMENT}|({QUOTED})|{PLACEHOLDER}", self.text)
+        if misplaced := re.search(PLACEHOLDER, "\n".join(quoted for quoted, _ in parts)):
+            raise QuotedPlaceholderError(f"write {misplaced[0]} without quotes around it")
+        return sorted({name for _, name in parts if name})
 
     def rendered(self, expression: Callable[[str], str]) -> str:
         """The text with ``expression(name)`` in place of each placeholder."""
-        return re.sub(PLACEHOLDER, lambda found: expression(found[1]), self.text).rstrip("; \t\r\n")
+        return self._replaced(PLACEHOLDER, expression).rstrip("; \t\r\n")
+
+    def in_schemas(self, databases: Mapping[str, str]) -> "Statement":
+        """The statement with the given database in place of each ``schema.`` qualifier."""
+
+        def qualifier(name: str) -> str:
+            return f"{databases.get(name.lower(), name)}."
+
+        return Statement(self._replaced(r"(?<![\w.])(\w+)\.", qualifier))
+
+    def as_overwrite(self) -> tuple[str | None, "Statement"]:
+        """The table that an ``INSERT OVERWRITE`` names, if this is one, and the query to run."""
+        head = re.match(OVERWRITE, self.text)
+        return (head[1], Statement(self.text[head.end() :])) if head else (None, self)
+
+    def _replaced(self, pattern: str, replacement: Callable[[str], str]) -> str:
+        def replace(found: re.Match) -> str:
+            return found[0] if found[1] is None else replacement(found[1])
+
+        return re.sub(f"{COMMENT}|{QUOTED}|{pattern}", replace, self.text)
 
     def bind(
         self, spark: SparkSession, params: Params | None = None, inputs: Inputs | None = None

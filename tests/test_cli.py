@@ -74,7 +74,27 @@ def test_saved_sql_and_lookups_report_their_row_count(run, warehouse, tmp_path):
     statement.write_text("SELECT * FROM raw_orders WHERE order_id = {{id}}")
     main(["save-sql", "one", str(statement), "--warehouse", warehouse.root])
     assert run("run-sql one --param id=2 --table raw_orders")[1]["n_rows"] == 1
-    assert run("lookup shops")[1]["n_rows"] == 0
+    assert run("lookup shops --environment preprod")[1]["n_rows"] == 0
+
+
+def test_a_users_own_statement_reloads_a_second_mart_that_lookup_finds(run, warehouse, tmp_path):
+    def save(query):
+        (tmp_path / "mine.sql").write_text(f"-- mine\nINSERT OVERWRITE marts.mine {query}")
+        main(["save-sql", "mine", str(tmp_path / "mine.sql"), "--warehouse", warehouse.root])
+
+    def reload(day):
+        return run(f"reload --id mine --table raw_orders --logical-date 2026-03-0{day}")
+
+    columns = "day date, order_id bigint"
+    main(["define-mart", "marts.mine", columns, "--day", "day", "--warehouse", warehouse.root])
+    save("SELECT order_id, date(ordered_at) FROM raw_orders")
+    assert [reload(day)[1]["n_rows"] for day in (4, 5)] == [1, 1]
+    save("SELECT 9, to_date({{launch_date}}, 'dd-MM-yyyy') WHERE false")
+    assert reload(4)[1]["n_rows"] == 0
+    save("TABLE no_such_table")
+    assert reload(5) == (2, None)
+    assert rows_of(warehouse.open_partitioned("marts.mine").read(), "order_id") == [(2,)]
+    assert run("lookup mine")[1]["n_rows"] == 1
 
 
 def test_a_stream_can_run_once(run, warehouse, data_dir, tmp_path):

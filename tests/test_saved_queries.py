@@ -1,15 +1,18 @@
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
+from martflow.catalog.live import LiveCatalog
 from martflow.catalog.lookup import find_table
 from martflow.plans.queries import saved_query_replay
-from martflow.plans.replay import Replay
+from martflow.plans.replay import Replay, _StatementReplay
 from martflow.plans.saved_queries import SavedQueries, UnknownQueryError
-from martflow.plans.statement import Statement, UnboundParameterError
+from martflow.plans.statement import QuotedPlaceholderError, Statement, UnboundParameterError
+from martflow.plans.time_limit import QueryTimeoutError
 from martflow.sources.tables import one_row, read_table, table_path
 from tests.support import call, duck, frame, params, rows_of
 
@@ -164,3 +167,79 @@ def test_replay_stores_and_tells_apart_results_of_any_shape(spark, warehouse):
     assert checksums["same"] == checksums["left"] != checksums["right"]
     [(row_json,)] = rows_of(replay.results("odd"), "row_json")
     assert list(json.loads(row_json).values()) == [1, 2, None, "{1 -> 2}"]
+
+
+@pytest.mark.parametrize("text", ["SELECT '{{x}}'", "SELECT 'it''s %{{ x }}'", "SELECT `{{x}}`"])
+def test_a_quoted_placeholder_is_refused(spark, text):
+    with pytest.raises(QuotedPlaceholderError):
+        Statement(text).bind(spark, {"x": "1"})
+
+
+def test_comments_hold_neither_placeholders_nor_quotes(spark):
+    statement = Statement("-- don't pass {{old}}\nSELECT 'a', {{x}} /* {{y}}'s gone */, '--'")
+    assert rows_of(statement.bind(spark, {"x": "1"})) == [("a", "1", "--")]
+
+
+def test_an_overrunning_query_is_cancelled_and_recorded_while_other_work_goes_on(spark, warehouse):
+    def sleeping(seconds):
+        return f"SELECT reflect('java.lang.Thread', 'sleep', {seconds}000L) AS slept FROM range(1)"
+
+    saved = SavedQueries(warehouse)
+    saved.save("slow", sleeping(120))
+    with ThreadPoolExecutor(1) as pool:
+        other = pool.submit(spark.sql(sleeping(4)).collect)
+        with pytest.raises(QueryTimeoutError):
+            saved.fetch("slow", limit_seconds=2)
+        assert len(other.result()) == 1
+    [run] = saved.run_log().collect()
+    assert (run.query_id, run.status, run.n_rows) == ("slow", "timed_out", None)
+    assert 2 <= run.elapsed_seconds < 60
+
+
+def test_the_live_listing_has_tables_that_others_created(spark, warehouse):
+    theirs = f"{warehouse.schema('sales').database}.shops"
+    spark.sql(f"CREATE TABLE {theirs} (id int, land string) USING parquet PARTITIONED BY (land)")
+    catalog = LiveCatalog(warehouse)
+    catalog.refresh()
+    assert rows_of(catalog.find("shops").entries) == [("sales", "shops", theirs, "id,land", "land")]
+
+
+def replayed(warehouse, numbers, text, values):
+    calls = (call(n, sql_query_id="q", params=params(("n", one))) for n, one in enumerate(values))
+    saved = frame(warehouse.spark, "saved_queries", {"sql_query_id": "q", "sql_text": text})
+    log = frame(warehouse.spark, "query_calls", *calls)
+    return Replay(warehouse, {"numbers": numbers}).run(log, saved)
+
+
+@pytest.mark.parametrize("condition", ["id % 3 = {{n}}", "id > {{n}}"])
+def test_limited_requests_share_a_scan_and_are_cut_before_the_shuffle(
+    spark, warehouse, monkeypatch, condition
+):
+    plans, store = [], _StatementReplay._store
+
+    def explain_and_store(replay, rows):
+        store(replay, rows)
+        plans.append(spark.sql("EXPLAIN TABLE {rows}", rows=rows).first().plan)
+
+    monkeypatch.setattr(_StatementReplay, "_store", explain_and_store)
+    text = f"SELECT * FROM numbers WHERE {condition} LIMIT 20"
+    outcomes = replayed(warehouse, spark.range(777), text, "012x")
+    assert rows_of(outcomes, "status", "n_rows") == [("failed", None), *[("ok", 20)] * 3]
+    assert outcomes.dropna(subset="checksum").count() == 3
+    [plan] = (plan for plan in plans if "Range (0, 777" in plan)
+    assert plan.count("Range (0, 777") == 1
+    assert "Exchange hashpartitioning" not in plan.split("Partial")[1]
+
+
+def test_requests_beyond_one_broadcast_are_all_answered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("martflow.plans.replay.REQUESTS_PER_SCAN", 2)
+    outcomes = replayed(warehouse, spark.range(9), "FROM numbers SELECT * WHERE id < {{n}}", "01234")
+    assert rows_of(outcomes, "n_rows") == [(n,) for n in range(5)]
+
+
+def test_a_fault_that_no_statement_caused_fails_the_replay(spark, warehouse, tmp_path):
+    # Corrupted on purpose.
+    (tmp_path / "broken.parquet").write_bytes(b"no Parquet file at all")
+    numbers = spark.read.schema("id bigint").parquet(str(tmp_path / "broken.parquet"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        replayed(warehouse, numbers, "SELECT * FROM numbers WHERE id = {{n}}", "1")
