@@ -19,23 +19,32 @@ SPACE_SEPARATED: MessageCode = "{} {}".format
 SMOKE_PARTS = {"greeting": "Hello world", "origin": "from Spark worker"}
 
 
-def python_message(first: Column | str, second: Column | str, code: MessageCode) -> Column:
-    """``code`` on the workers, fed in Arrow batches. Like the built-in, null if either text is."""
+def python_message(
+    first: Column | str, second: Column | str, code: MessageCode, pass_nulls: bool = False
+) -> Column:
+    """``code`` on the workers, fed in Arrow batches.
+
+    Like the built-in it gives null if either text is null, unless ``pass_nulls`` leaves those rows
+    to the code as well.
+    """
 
     @F.udf(returnType="string", useArrow=True)
     def message(left, right):
-        return None if left is None or right is None else code(left, right)
+        return code(left, right) if pass_nulls or None not in (left, right) else None
 
     return message(first, second)
 
 
 def build_messages(
-    rows: DataFrame, first: str, second: str, code: MessageCode = SPACE_SEPARATED
+    rows: DataFrame,
+    first: str,
+    second: str,
+    code: MessageCode = SPACE_SEPARATED,
+    pass_nulls: bool = False,
 ) -> Computed:
     """Add ``message`` with the caller's code, or with built-in concatenation if that fails."""
-    built = with_fallback(
-        rows, "message", python_message(first, second, code), join_with_space(first, second)
-    )
+    python = python_message(first, second, code, pass_nulls)
+    built = with_fallback(rows, "message", python, join_with_space(first, second))
     log.info("messages were built by %s, such as %r", built.path_used, first_message(built))
     return built
 

@@ -77,7 +77,7 @@ def udf_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("the message code fails on purpose in this drill")
 
     def drill(scenario: str, code: MessageCode) -> DataFrame:
-        built = build_messages(customers, *MESSAGE_PARTS, code)
+        built = build_messages(customers, *MESSAGE_PARTS, code, pass_nulls=code is always_fails)
         return built.rows.select(
             F.lit(scenario).alias("scenario"),
             "customer_id",

@@ -1,19 +1,30 @@
-"""How long a call normally takes, given its query, environment and time of day."""
+"""How long a call normally takes, given its query, environment and time of day.
+
+The logarithm of the duration is a ridge regression on one effect per query, place, hour and kind, so
+the effects are factors. Spark aggregates the normal equations, whose size the features bound.
+"""
 
 import math
+from itertools import product
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.calls.requests import has_known_environment, once_each, param_value
+from martflow.calls.requests import ENVIRONMENTS, once_each, param_value
 from martflow.calls.responses import is_http_success
-from martflow.models.linear import MISSING, category, fit_and_store, hashed_category, score
-from martflow.sources.tables import one_row
+from martflow.sources.scratch import Scratch
 
 SLOW_FACTOR = 3
 # What is expected before any call has been seen.
 PRIOR_MS = 1000
+RIDGE = 0.1
+
+N_QUERIES = 16_381
+# The other features and their numbers of values. The kind covers queries that were never seen.
+LEVELS = {"place": 1 + len(ENVIRONMENTS), "hour": 24, "kind": 2}
+SITUATIONS = list(product(*map(range, LEVELS.values())))
 
 
 def timed_calls(calls: DataFrame) -> DataFrame:
@@ -23,35 +34,62 @@ def timed_calls(calls: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """At most 16,381 queries x 3 places x 24 hours x 2 kinds. The kind covers new queries."""
     return {
-        "query": hashed_category(F.col("sql_query_id"), 16_381),
-        "place": category(F.when(has_known_environment(), F.col("environment"))),
-        "hour": category(F.hour("started_at")),
-        "kind": category(F.col("is_reload")),
+        "query": F.pmod(F.xxhash64("sql_query_id"), F.lit(N_QUERIES)),
+        "place": F.zeroifnull(F.array_position(F.lit(list(ENVIRONMENTS)), F.col("environment"))),
+        "hour": F.hour("started_at"),
+        "kind": F.col("is_reload").cast("int"),
     }
 
 
 def train(calls: DataFrame, model_path: str) -> None:
-    """Fit the logarithm of the duration of ``timed_calls``, so that the effects are factors."""
-    features = _features()
-    # A decimal sum does not depend on the order in which tasks finish.
+    """Fit to ``timed_calls`` and store the effects as two small tables under a new path."""
+    # Counts and decimal sums do not depend on the order in which tasks finish.
     log_ms = F.ln("elapsed_ms").cast("decimal(18,12)")
-    cells = (
-        calls.withColumns(features)
-        .groupBy(*features)
-        .agg(F.avg(log_ms).cast("double").alias("label"), F.count("*").alias("weight"))
-    )
-    unknown = dict.fromkeys(features, MISSING)
-    prior = one_row(calls.sparkSession, **unknown, label=math.log(PRIOR_MS), weight=1)
-    regression = LinearRegression(weightCol="weight", regParam=0.001, solver="l-bfgs", tol=1e-4)
-    fit_and_store(cells.unionByName(prior), list(features), regression, model_path)
+    cells = calls.withColumns(_features()).groupBy("query", *LEVELS)
+    sums = F.sum("n"), F.sum("total").cast("double")
+    per_level = [F.expr(f"sum(if({f} = {v}, n, 0))") for f, n in LEVELS.items() for v in range(n)]
+    with Scratch(calls.sparkSession) as scratch:
+        cells = scratch.keep(cells.agg(F.count("*").alias("n"), F.sum(log_ms).alias("total")))
+        by_query = _matrix(cells.groupBy("query").agg(*sums, *per_level))
+        by_situation = _matrix(cells.groupBy(*LEVELS).agg(*sums))
+
+    query_effects, situation_effects = _solve(by_query, by_situation)
+    tables = {
+        "queries": {"query": by_query[:, 0].astype(int), "query_effect": query_effects},
+        "situations": {**dict(zip(LEVELS, np.array(SITUATIONS).T)), "effect": situation_effects},
+    }
+    for name, columns in tables.items():
+        calls.sparkSession.createDataFrame(pa.table(columns)).write.parquet(f"{model_path}/{name}")
 
 
 def predict(calls: DataFrame, model_path: str) -> DataFrame:
     """Add ``expected_ms`` from the stored model, and whether the call ``is_slow`` against it."""
+    read = calls.sparkSession.read.parquet
+    expected_ms = F.exp(F.col("effect") + F.zeroifnull("query_effect"))
     return (
-        score(calls.withColumns(_features()), model_path)
-        .select(*calls.columns, F.exp("prediction").alias("expected_ms"))
+        calls.withColumns(_features())
+        .join(F.broadcast(read(f"{model_path}/queries")), "query", "left")
+        .join(F.broadcast(read(f"{model_path}/situations")), list(LEVELS))
+        .select(*calls.columns, expected_ms.alias("expected_ms"))
         .withColumn("is_slow", F.col("elapsed_ms") > SLOW_FACTOR * F.col("expected_ms"))
     )
+
+
+def _matrix(sums: DataFrame) -> np.ndarray:
+    return np.array(sorted(sums.collect()), float).reshape(-1, len(sums.columns))
+
+
+def _one_hot(situations: np.ndarray) -> np.ndarray:
+    return np.hstack([np.eye(n)[situations[:, k].astype(int)] for k, n in enumerate(LEVELS.values())])
+
+
+def _solve(by_query: np.ndarray, by_situation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The block of the queries is diagonal. Eliminating it leaves one equation per other level."""
+    design, (n, total) = _one_hot(by_situation), by_situation[:, -2:].T
+    mean = total.sum() / n.sum() if len(n) else math.log(PRIOR_MS)
+    weight, surplus = by_query[:, 1] + RIDGE, by_query[:, 2] - mean * by_query[:, 1]
+    shared = by_query[:, 3:]
+    gram = design.T * n @ design + RIDGE * np.eye(design.shape[1]) - shared.T / weight @ shared
+    effects = np.linalg.solve(gram, design.T @ (total - mean * n) - shared.T / weight @ surplus)
+    return (surplus - shared @ effects) / weight, mean + _one_hot(np.array(SITUATIONS)) @ effects

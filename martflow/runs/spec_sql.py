@@ -70,11 +70,14 @@ GROUP BY r.run_id, workflow_id, r.started_at"""
 TASK_TIMEOUT_AUDIT = f"""
 SELECT task_name, date_trunc('week', started_at)::DATE AS week_start, count(*) AS n_tasks,
     count(*) FILTER (duration >= allowed) AS n_timed_out,
+    count(*) FILTER (ended_at IS NULL) AS n_without_end,
+    count(*) FILTER (ended_at < started_at) AS n_end_before_start,
     {percentile("duration", 50)} AS p50_seconds, {percentile("duration", 95)} AS p95_seconds
-FROM (SELECT *, {seconds("started_at", "ended_at")} AS duration FROM {DISTINCT_TASKS})
+FROM (SELECT *, if(ended_at >= started_at, {seconds("started_at", "ended_at")}, NULL) AS duration
+    FROM {DISTINCT_TASKS})
 JOIN (VALUES ('create', 300), ('poll', 720), ('script', 900), ('teardown', 300))
     timeouts(task_name, allowed) USING (task_name)
-WHERE duration >= 0 GROUP BY 1, 2"""
+WHERE started_at IS NOT NULL GROUP BY 1, 2"""
 
 JOB_READINESS = f"""
 SELECT job_id, coalesce(decision, 'timed_out') AS outcome, attempt,

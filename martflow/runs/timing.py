@@ -39,22 +39,28 @@ def start_delays(runs: DataFrame) -> DataFrame:
 
 
 def timeout_use(tasks: DataFrame, timeouts: Mapping[str, int] = SESSION_TIMEOUTS) -> DataFrame:
-    """Per week, how long each task with a timeout took and how often it used all of its time."""
+    """Per week, how long each task with a timeout took and how often it used all of its time.
+
+    Every task that started is counted. Those without an end, which may hang or have been killed,
+    and those that end before they start have no duration and are reported on their own.
+    """
     minutes = F.map_from_arrays(F.lit(list(timeouts)), F.lit(list(timeouts.values())))
     limit = minutes[F.col("task_name")].cast("bigint") * MICROS_PER_MINUTE
     start, end = F.col("started_at"), F.col("ended_at")
-    finished = (
-        tasks.where(F.col("task_name").isin(*timeouts) & (end >= start))
+    counts = {
+        "n_tasks": F.lit(True),
+        "n_timed_out": micros_between(start, end) >= limit,
+        "n_without_end": end.isNull(),
+        "n_end_before_start": end < start,
+    }
+    started = (
+        tasks.where(F.col("task_name").isin(*timeouts) & start.isNotNull())
         .dropDuplicates(["run_id", "task_name"])
         .withColumn("week_start", week_of(day_of("started_at")))
     )
-    return duration_distribution(
-        finished,
-        ["task_name", "week_start"],
-        micros_between(start, end),
-        counts={"n_tasks": F.lit(True), "n_timed_out": micros_between(start, end) >= limit},
-        percents=MEDIAN_AND_TAIL,
-    )
+    duration = F.when(end >= start, micros_between(start, end))
+    group = ["task_name", "week_start"]
+    return duration_distribution(started, group, duration, counts, MEDIAN_AND_TAIL)
 
 
 def early_starts(runs: DataFrame, tasks: DataFrame, calls: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 from martflow.customers.history import CustomerHistory
 from martflow.customers.messages import build_messages, first_message, smoke_check
+from martflow.customers.queries import udf_fallback
 from martflow.operators.fallback import JVM_PATH, PYTHON_PATH, with_fallback
-from tests.support import at, customer, frame, interrupted, rows_of
+from tests.support import at, customer, frame, interrupted, rows_of, write_tables
 
 
 def test_a_late_revision_splits_a_stored_period(spark, warehouse):
@@ -45,3 +46,8 @@ def test_smoke_check_gives_the_same_message_on_both_paths(spark):
     healthy, broken = smoke_check(spark), smoke_check(spark, lambda a, b: 1 / 0)
     assert (healthy.path_used, broken.path_used) == (PYTHON_PATH, JVM_PATH)
     assert first_message(healthy) == first_message(broken) == "Hello world from Spark worker"
+
+
+def test_the_drill_reports_the_fallback_even_if_every_message_is_null(spark, tmp_path):
+    drill = udf_fallback(spark, write_tables(tmp_path, raw_customers=[customer(1, None)]))
+    assert rows_of(drill) == [("broken", 1, None, JVM_PATH), ("healthy", 1, None, PYTHON_PATH)]
