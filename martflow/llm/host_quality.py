@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.documents import WORD, boxed, let, text_or_empty, words_of
-from martflow.llm.groups import join_counted
+from martflow.operators.skew import join_counted
 from martflow.sources.scratch import Scratch, materialize
 
 SYMBOL = "[#*$%&|<>]"

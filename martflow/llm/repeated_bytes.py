@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from martflow.llm.arrays import byte_view, ranges
 from martflow.llm.documents import boxed, one_per_id, parts_for, stepwise, texts_of, unboxed
-from martflow.llm.groups import join_counted, spread_join
+from martflow.llm.groups import spread_join
 from martflow.llm.segments import MIN_ANCHOR_BYTES, SEGMENT_FIELDS, cut_segments
 from martflow.llm.suffix_array import permuted_lcp, suffix_array
+from martflow.operators.skew import join_counted
 from martflow.sources.scratch import Scratch, materialize
 
 MIN_BYTES = 400

@@ -19,7 +19,6 @@ from martflow.llm.arrays import (
     list_array,
     list_sizes,
     mix,
-    offsets_of,
     owners,
     ranges,
     run_starts,

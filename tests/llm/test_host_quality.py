@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martflow.llm import groups
 from martflow.llm.documents import WORD
 from martflow.llm.host_quality import BetaPrior, filter_documents, judge_documents
+from martflow.operators import skew
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 SIGNALS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -42,7 +42,7 @@ def test_signals_equal_brute_force_on_odd_texts(spark):
 
 @pytest.mark.parametrize("max_broadcast_rows", [100, 0])
 def test_hosts_are_rejected_only_on_enough_evidence(spark, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     # Per made-up origin: its numbers of good and of failing documents.
     origins = {f"good{n}.example": (20, n % 4) for n in range(12)}
     origins |= {"https://WWW.Spam.example:8080/a?b": (2, 15), "spam.example": (0, 15)}
