@@ -93,7 +93,8 @@ def link_probes(radius: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             found = search_trees(values, parents, sizes[part], probes, trees, radius)
             probe, match = map(np.concatenate, zip(*found))
             nodes, number = np.unique(np.concatenate([values, probes]), return_inverse=True)
-            roots = nodes[smallest_connected(len(nodes), number[match], number[len(values) + probe])]
+            ends = number[match], number[len(values) + probe]
+            roots = nodes[smallest_connected(len(nodes), *ends)]
             yield pa.record_batch({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
 
 

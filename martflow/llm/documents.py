@@ -65,7 +65,8 @@ def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
 def unboxed(rows: DataFrame, text: Column | None = None, **added: Column) -> DataFrame:
     """The boxed rows with added columns, which replace any of the same name.
 
-    Where a new ``text`` is given and not null it takes the old one's place, and ``n_chars`` follows.
+    Where a new ``text`` is given and not null it takes the old one's place, and ``n_chars``
+    follows.
     """
     fields, row = rows.schema["row"].dataType, F.col("row")
     if text is not None:

@@ -2,7 +2,8 @@
 
 Only ids and codes pass through the Hamming tables. Candidates are never listed as pairs, since a
 large group of near copies has too many. Vectors lie in tiles of similar codes instead, a vector is
-sent once to each tile in which it has a candidate, and the tile returns counts and a spanning forest.
+sent once to each tile in which it has a candidate, and the tile returns counts and a spanning
+forest.
 """
 
 from collections.abc import Iterator
@@ -54,9 +55,9 @@ def embedding_classes(
     and all vectors are indexed. ``kept`` marks the least id of each component.
 
     Rows with a null label, and vectors that are null, empty, zero or hold a null or non-finite
-    value, link with nothing. Identical vectors are searched once and counted as often as they occur.
-    Rows without an id are left out, and of rows that share one the greatest vector counts. Other
-    columns are ignored, and an empty table gives no rows.
+    value, link with nothing. Identical vectors are searched once and counted as often as they
+    occur. Rows without an id are left out, and of rows that share one the greatest vector counts.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not (-1 <= min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in [-1, 1], and recall between 0 and 1")
@@ -171,7 +172,7 @@ def _encode(coder: BinaryCoder, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _near_codes(radius: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Of two codes within ``radius``, the one with the lower tile and id visits the other's tile."""
+    """Of two codes within ``radius``, that of the lower tile and id visits the other's tile."""
     for batch in batches:
         n_members, n_probes = list_sizes(batch["members"]), list_sizes(batch["probes"])
         for part in slices(n_members * n_probes, MAX_PAIRS):
@@ -199,7 +200,8 @@ def _compare(residents: pa.Table, visitors: pa.Table, min_cosine: float) -> pa.T
     if not len(residents) or not len(visitors):
         return pa.table(dict.fromkeys(("vec_id", "n_links", "root"), np.empty(0, np.int64)))
     width = len(residents["embedding"][0])
-    ours, theirs = (unit_rows(t["embedding"].combine_chunks(), width) for t in (residents, visitors))
+    ours = unit_rows(residents["embedding"].combine_chunks(), width)
+    theirs = unit_rows(visitors["embedding"].combine_chunks(), width)
     our_ids, their_ids = residents["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
     # Two vectors of one tile may both visit it. Their pair then counts for the lower id's visit.
     counts = ~np.isin(their_ids, our_ids)[:, None] | (their_ids[:, None] < our_ids)

@@ -54,7 +54,7 @@ def block_meetings(blocks: DataFrame, sent: list[str]) -> DataFrame:
 
 
 def label_classes(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add to ``(node, first_id)`` rows ``component_id``: the least ``first_id`` that links reach."""
+    """Add to ``(node, first_id)`` rows ``component_id``: the least ``first_id`` in reach."""
     joined = nodes.join(connected_components(links), "node", "left")
     placed = scratch.keep(joined.withColumn("component", F.coalesce("component", "node")))
     labels = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))

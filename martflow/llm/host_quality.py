@@ -138,7 +138,8 @@ def _judged(rows: DataFrame, rules: Rules) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower(F.col("origin").cast("string")), HOST, 1), F.lit(""))
     signals = F.inline(F.array(text_signals(text_or_empty())))
     measured = materialize(rows.select("*", signals, host.alias("host")).drop("text", "origin"))
-    measured = measured.withColumns({"base_failed": rules.fails_base(), "failed": rules.fails_any()})
+    failures = {"base_failed": rules.fails_base(), "failed": rules.fails_any()}
+    measured = measured.withColumns(failures)
 
     # Joining on a digest bounds the width of the verdicts, however long a host's name is.
     key = F.md5("host").alias("host_key")
@@ -155,7 +156,7 @@ def _judged(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Windows are sorted as plain numbers, hash above start. Only ties are then compared as text."""
+    """Windows are sorted as plain numbers, hash above start. Only ties are compared as text."""
 
     def window(start: Column) -> list[Column]:
         return [F.get(words, start + k) for k in range(WINDOW_WORDS)]

@@ -33,7 +33,9 @@ class BinaryCoder:
     radius: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_vectors: int, min_cosine: float, recall: float) -> "BinaryCoder":
+    def fit(
+        cls, sample: np.ndarray, n_vectors: int, min_cosine: float, recall: float
+    ) -> "BinaryCoder":
         """From unit vectors, a coder that finds a share ``recall`` of the pairs at ``min_cosine``.
 
         Closer pairs are found more surely. ``n_vectors`` is the most that can share a table.

@@ -86,7 +86,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
-    """One row per sequence: its ids padded to its context, and piece lengths for attention masks."""
+    """One row per sequence: its padded ids, and the piece lengths for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length")))
     sequences = pieces.groupBy("step_id", "rank", "sequence_id", "context").agg(
         in_order["length"].alias("piece_lengths"),

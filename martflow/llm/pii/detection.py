@@ -35,7 +35,9 @@ SHAPES = {
     "card": r"(?<!\d\.)(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": rf"(?=[A-Fa-f:]{{0,9}}\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})",
+    "ipv6": (
+        rf"(?=[A-Fa-f:]{{0,9}}\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})"
+    ),
     "phone": (
         r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
         r"|\+[1-9](?!\.\d{5})(?:[ .-]?\(?\d(?:\)(?= ?\d))?){8,13}(?![.-]\d)"

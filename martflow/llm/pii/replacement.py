@@ -23,8 +23,8 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     with the number of replaced mentions.
 
     Texts without a mention, null and empty ones included, are unchanged and never shuffled. Long
-    texts are read whole. Where mentions overlap, the leftmost wins. Repeated rows and null ids stay,
-    other columns are kept whatever their names, and an empty table stays empty.
+    texts are read whole. Where mentions overlap, the leftmost wins. Repeated rows and null ids
+    stay, other columns are kept whatever their names, and an empty table stays empty.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
@@ -76,10 +76,10 @@ def _with_mentions(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
 
     def found(secrets: Column, pattern: Column) -> Column:
-        mentions = F.transform(
-            F.regexp_extract_all(text, pattern, 0),
-            lambda one: F.struct(one.alias("mention"), detection.kind_of(one, secrets).alias("kind")),
-        )
+        def with_kind(one: Column) -> Column:
+            return F.struct(one.alias("mention"), detection.kind_of(one, secrets).alias("kind"))
+
+        mentions = F.transform(F.regexp_extract_all(text, pattern, 0), with_kind)
         described = F.struct(pattern.alias("pattern"), mentions.alias("mentions"))
         return F.when(F.regexp_like(text, pattern), described)
 

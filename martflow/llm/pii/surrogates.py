@@ -96,8 +96,8 @@ def _overlaid(mention: Column, old: Column, new: Column) -> Column:
     # A surrogate that had to grow gets its extra places at the front.
     n_extra = F.greatest(F.size(new) - F.size(old), F.lit(0))
     gaps = F.split(mention, SYMBOL)
-    rest = F.slice(gaps, 2, F.size(gaps))
-    return interleaved(F.concat(F.slice(gaps, 1, 1), F.array_repeat(F.lit(""), n_extra), rest), cased)
+    first, rest = F.slice(gaps, 1, 1), F.slice(gaps, 2, F.size(gaps))
+    return interleaved(F.concat(first, F.array_repeat(F.lit(""), n_extra), rest), cased)
 
 
 def _number(seed: Column, place: Column, n_values: Column) -> Column:
@@ -137,13 +137,12 @@ def _secret(secret: Column, seed: Column) -> Column:
 def _with_luhn_digit(number: Column) -> Column:
     """The number with its last digit made to satisfy the Luhn check."""
 
+    def term(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "123456789", "246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
+
     def completed(body: Column) -> Column:
-        terms = F.transform(
-            F.split(F.reverse(body), ""),
-            lambda digit, place: F.when(place % 2 == 0, F.translate(digit, "123456789", "246813579"))
-            .otherwise(digit)
-            .cast("int"),
-        )
+        terms = F.transform(F.split(F.reverse(body), ""), term)
         total = F.aggregate(terms, F.lit(0), lambda a, b: a + b)
         return F.concat(body, F.pmod(-total, 10).cast("string"))
 

@@ -113,7 +113,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key. Without one, runs are repeatable but guesses can be tested against them."""
+    """The session's key. Under the public one, anybody can test guesses against the output."""
     return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_TRIAL_KEY)
 
 

@@ -117,7 +117,9 @@ def _repeats(
     return placed.select("owner", start + F.col("from"), start + F.col("to")).toDF(*found.columns)
 
 
-def _candidates(contents: DataFrame, min_bytes: int, anchor_bytes: int, scratch: Scratch) -> DataFrame:
+def _candidates(
+    contents: DataFrame, min_bytes: int, anchor_bytes: int, scratch: Scratch
+) -> DataFrame:
     """The segments, without their bytes, whose anchor occurs more than once."""
     schema = f"{contents.drop('content').schema.toDDL()}, {SEGMENT_FIELDS}"
     cut = partial(cut_segments, min_bytes, anchor_bytes)
@@ -128,7 +130,7 @@ def _candidates(contents: DataFrame, min_bytes: int, anchor_bytes: int, scratch:
 
 
 def _distinct_segments(candidates: DataFrame, contents: DataFrame) -> DataFrame:
-    """``(digest, anchor, length, copies, content)``, fetching the bytes from one occurrence each."""
+    """``(digest, anchor, length, copies, content)``, with the bytes of one occurrence each."""
     place = F.min(F.struct("owner", "start")).alias("place")
     request = F.struct("digest", "anchor", "length", "copies", "place.start")
     requests = (

@@ -17,7 +17,7 @@ import zstandard
 
 from martflow.llm.arrays import offsets_of
 
-# The magic numbers and the checksum flag of the seekable format, and the document index's own magic.
+# The magic numbers and the checksum flag of the seekable format, and the index's own magic.
 SEEK_TABLE_MAGIC = 0x184D2A5E
 FOOTER_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80

@@ -2,8 +2,8 @@
 
 The anchor of a window of ``min_bytes`` bytes is the least hash among its substrings of
 ``anchor_bytes`` (a minimizer; Roberts et al., 2004). Equal windows have equal anchors, and
-neighbouring windows mostly do. A segment is a run of windows with one anchor, so each window lies in
-exactly one segment, and all occurrences of a window lie in segments with the same anchor.
+neighbouring windows mostly do. A segment is a run of windows with one anchor, so each window lies
+in exactly one segment, and all occurrences of a window lie in segments with the same anchor.
 """
 
 from collections.abc import Iterator

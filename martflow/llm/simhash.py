@@ -9,6 +9,7 @@ other shards of its bucket. That happens in a shuffle, so no one machine sees al
 
 from functools import partial, reduce
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ MAX_DISTANCE = 3
 TREE_SIZE = 512
 
 TREES = "bucket long, block long, n_blocks long, members array<long>, parents array<int>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def simhash_classes(
@@ -55,8 +55,8 @@ def drop_near_duplicates(
 def fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, fingerprint)``: the bits that are set in most of a text's shingle hashes."""
     text = F.col("text")
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
     n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     names = [f"word{k}" for k in range(shingle_words)]
     shifted = [F.slice("words", k + 1, n_shingles).alias(name) for k, name in enumerate(names)]
@@ -73,7 +73,9 @@ def fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
     return counted.select("doc_id", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("fingerprint"))
 
 
-def near_links(distinct: DataFrame, max_distance: int, tree_size: int, scratch: Scratch) -> DataFrame:
+def near_links(
+    distinct: DataFrame, max_distance: int, tree_size: int, scratch: Scratch
+) -> DataFrame:
     """Links ``(a, b)`` that connect just those ``fingerprint`` values that all near pairs would."""
     postings = distinct.select("fingerprint", F.explode(_buckets(max_distance)).alias("bucket"))
     placed = in_blocks(postings, "bucket", "fingerprint", tree_size, scratch)
@@ -85,7 +87,8 @@ def near_links(distinct: DataFrame, max_distance: int, tree_size: int, scratch:
 def _classes(texts: DataFrame, shingle_words: int, max_distance: int, tree_size: int) -> DataFrame:
     with stepwise(texts.sparkSession) as scratch:
         marked = scratch.keep(fingerprints(texts, shingle_words))
-        distinct = scratch.keep(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        first_id = F.min("doc_id").alias("first_id")
+        distinct = scratch.keep(marked.groupBy("fingerprint").agg(first_id))
         links = near_links(distinct, max_distance, tree_size, scratch)
         labels = label_classes(distinct.withColumn("node", F.col("fingerprint")), links, scratch)
         labelled = spread_join(marked, labels, ["fingerprint"], ["doc_id"])

@@ -1,8 +1,8 @@
 """The suffix array of one shard by induced sorting, and its permuted common prefixes.
 
 See Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induced-Sorting", 2009,
-and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", 2009. A text is an array
-of non-negative integers that ends in its only smallest symbol.
+and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", 2009. A text is an
+array of non-negative integers that ends in its only smallest symbol.
 """
 
 import numpy as np
@@ -73,7 +73,7 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, numbers: np.ndarray
 
 
 class _Buckets:
-    """The slots of the suffix array: per symbol first the larger-type suffixes, then the smaller."""
+    """The slots of the suffix array: per symbol the larger-type suffixes, then the smaller."""
 
     def __init__(self, text: np.ndarray, is_smaller: np.ndarray):
         self._text = text

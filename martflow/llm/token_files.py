@@ -1,8 +1,9 @@
 """A tokenized corpus as seekable Zstandard files, written and read by the executors.
 
-A corpus is a folder with the files in ``data`` and a Parquet ``manifest`` of one row per file. Every
-task attempt writes under a new name, and only the attempt that Spark commits gets into the
-manifest. Lost executors and speculative tasks therefore need no rename and cannot double a document.
+A corpus is a folder with the files in ``data`` and a Parquet ``manifest`` of one row per file.
+Every task attempt writes under a new name, and only the attempt that Spark commits gets into the
+manifest. Lost executors and speculative tasks therefore need no rename and cannot double a
+document.
 """
 
 from collections.abc import Iterator
@@ -63,7 +64,7 @@ def write_token_files(
 def read_token_files(
     spark: SparkSession, folder: str, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """``(doc_id, start, n_tokens, token_ids)`` of all documents, or of the ``doc_id`` in ``wanted``.
+    """``(doc_id, start, n_tokens, token_ids)`` of all documents, or of the ids in ``wanted``.
 
     ``start`` counts the ids of all stored documents before this one. Only the files and frames that
     hold a wanted document are read, and each frame is verified. Unknown ids give no row.
@@ -79,7 +80,8 @@ def read_token_files(
     else:
         stored = manifest.select("file", F.explode("doc_ids").alias("doc_id"))
         found = stored.join(wanted.select("doc_id").distinct(), "doc_id")
-        files = files.join(found.groupBy("file").agg(F.array_agg("doc_id").alias("doc_ids")), "file")
+        requests = found.groupBy("file").agg(F.array_agg("doc_id").alias("doc_ids"))
+        files = files.join(requests, "file")
     read = partial(_read_files, Folder(spark, f"{folder}/data").uri())
     return files.repartition(len(manifest.inputFiles())).mapInArrow(read, DOCUMENTS)
 

@@ -8,7 +8,7 @@ SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 # Names that the operators use for their own working columns.
-CLASHING = ("row", "starts", "cut", "words", "found", "row_id", "host", "pool", "fingerprint", "a.b")
+CLASHING = "row starts cut words found row_id host pool fingerprint a.b".split()
 
 ODD_TEXTS = [
     None,

@@ -21,7 +21,8 @@ def at_cosine(vectors, cosine, random):
 def classes(spark, ids, vectors, labels, **options):
     rows = spark.createDataFrame(pa.table([ids, vectors, labels], schema=SCHEMA))
     rows = rows.selectExpr("*", "1 AS n_links", "2 AS scope", "3 AS digest")
-    return by_id(embedding_classes(rows, **options), "n_links", "component_id", "kept", key="vec_id")
+    found = embedding_classes(rows, **options)
+    return by_id(found, "n_links", "component_id", "kept", key="vec_id")
 
 
 def test_the_rotation_is_orthogonal_and_lowers_the_quantisation_error():
@@ -51,12 +52,14 @@ def test_classes_equal_brute_force_with_a_group_that_holds_a_third(spark):
     for _ in range(6):
         chain.append(at_cosine(chain[-1], 0.95, random))
     crowd = at_cosine(np.repeat(loners[:1], 250, axis=0), 0.985, random)
-    near, too_far = at_cosine(loners[50:100], 0.95, random), at_cosine(loners[100:150], 0.929, random)
+    near = at_cosine(loners[50:100], 0.95, random)
+    too_far = at_cosine(loners[100:150], 0.929, random)
     vectors = np.vstack([loners, *chain, crowd, near, too_far, loners[:20]]).astype(np.float32)
     labels = np.array([0] * (len(vectors) - 10) + [1] * 10)
 
     exact = unit(vectors.astype(np.float64))
-    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     ids = list(range(len(vectors)))
     least = least_reachable(ids, np.argwhere(linked).tolist())
     expected = {n: (linked[n].sum(), least[n], least[n] == n) for n in ids}

@@ -22,7 +22,8 @@ def brute_force(text):
     covered = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
     n_symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 50 or 2 * len(covered) > len(words)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered), failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, n_dup_lines, len(covered), failed
 
 
 def test_signals_equal_brute_force_on_odd_texts(spark):

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from itertools import compress
 from os.path import commonprefix
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -66,18 +67,17 @@ def test_cuts_equal_brute_force_on_odd_rows(spark):
 
 
 def test_a_crowded_anchor_is_cut_again_without_losing_repeats(spark, monkeypatch):
-    anchor_lengths, candidates = [], repeated_bytes._candidates
-    monkeypatch.setattr(
-        repeated_bytes, "_candidates", lambda *args: anchor_lengths.append(args[2]) or candidates(*args)
-    )
-    texts = [f"{prose(n, 6)} a passage that every page has, in new surroundings {prose(~n, 6)}" for n in range(200)]
+    monkeypatch.setattr(repeated_bytes, "_candidates", Mock(wraps=repeated_bytes._candidates))
+    passage = "a passage that every page has, in new surroundings"
+    texts = [f"{prose(n, 6)} {passage} {prose(~n, 6)}" for n in range(200)]
     assert_equals_brute_force(cut_repeated_bytes(documents(spark, texts), 32, 3000), texts, 32)
-    assert len(anchor_lengths) > 1
+    assert repeated_bytes._candidates.call_count > 1
 
 
 def test_removal_leaves_valid_text_and_drops_emptied_documents(spark):
     passage, copy = prose("passage", 100), prose("copy", 100)
-    docs = untidy_documents(spark, [None, "", f"A{passage}é!", f"B{passage}è?", copy, copy, "clean"])
+    texts = [None, "", f"A{passage}é!", f"B{passage}è?", copy, copy, "clean"]
+    docs = untidy_documents(spark, texts)
     kept = remove_repeated_passages(docs)
     assert kept.dtypes == docs.dtypes
     expected = {0: (None, None), 1: ("", 0), 2: ("A!", 2), 3: ("B?", 2), 6: ("clean", 5)}

@@ -64,7 +64,8 @@ def test_doubling_goes_on_until_no_candidate_survives(spark):
 def test_a_hot_window_is_sent_once_per_batch_and_its_first_copy_survives_folding(monkeypatch):
     monkeypatch.setattr(window_exchange, "FOLD_WINDOWS", 1)
     level = Level(length=2, n_buckets=1, exact=True, spare_first=True)
-    batches = [pa.record_batch({"doc_id": ids, "text": ["a b"] * 2}) for ids in ([5, 4], [1, 0], [2, 3])]
+    doc_ids = [5, 4], [1, 0], [2, 3]
+    batches = [pa.record_batch({"doc_id": ids, "text": ["a b"] * 2}) for ids in doc_ids]
     packets = list(level.send(batches))
     assert sum(len(packet) - packet["keys"].null_count for packet in packets) == 3
     found = pa.Table.from_batches(level.receive(packets))

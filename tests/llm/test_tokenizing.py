@@ -12,13 +12,20 @@ from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 
 from martflow.llm import vocabulary
-from martflow.llm.bpe import SPLIT_PATTERN, BpeMonoid, decode_documents, encode_documents, read_ranks
+from martflow.llm.bpe import (
+    SPLIT_PATTERN,
+    BpeMonoid,
+    decode_documents,
+    encode_documents,
+    read_ranks,
+)
 from martflow.llm.token_counts import count_tokens, token_count
 from martflow.llm.vocabulary import TOKEN, VocabularyFile, WordwiseEncoder, load_tokenizer
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 FRAGMENTS = [*" \t\n\r.,'!a1", "  ", "s", "re", "the", "É", "́", " ", "　", "\x85", "я", "語"]
-TRICKY_TEXT = st.lists(st.sampled_from([*FRAGMENTS, "\x1c", "<|endoftext|>"]), max_size=25).map("".join)
+FRAGMENTS += ["\x1c", "<|endoftext|>"]
+TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 TEXTS = [*ODD_TEXTS, prose(1, 5000), " " + "a" * 3001, "=" * 2000 + " " * 999 + "x"]
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -39,7 +46,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library_bpe(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +63,7 @@ def test_wordwise_encoding_equals_whole_texts(tokenizer, texts):
 
 def test_each_word_is_encoded_once_until_the_cache_is_full(monkeypatch):
     calls = []
-    encoder = WordwiseEncoder(lambda words: calls.extend(words) or [list(w.encode()) for w in words])
+    encoder = WordwiseEncoder(lambda new: calls.extend(new) or [list(w.encode()) for w in new])
     calls.clear()
     encoder.encode(pa.array(["x yy yy zz", "x zz"]))
     encoder.encode(pa.array(["x yy"]))
@@ -126,5 +133,5 @@ def test_counts_on_odd_rows(spark):
 def test_counts_with_a_json_tokenizer(spark):
     file = VocabularyFile.read("byte_bpe_50k.json")
     encode = load_tokenizer(file).encode
-    expected = {n: len(encode(text or "", add_special_tokens=False)) for n, text in enumerate(TEXTS)}
+    expected = {n: len(encode(t or "", add_special_tokens=False)) for n, t in enumerate(TEXTS)}
     assert by_id(count_tokens(documents(spark, TEXTS), file), "n_tokens") == expected
