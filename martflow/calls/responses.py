@@ -28,8 +28,8 @@ def with_response(
 ) -> DataFrame:
     """Add ``is_malformed``, ``status`` and the never-null array ``results``.
 
-    Events are the bulk of a body. They are decoded only as far as ``event_type`` asks, if at all.
-    A column ``exact`` can be asked for, with the JSON texts of results whose values Spark may alter.
+    Events are the bulk of a body. They are decoded only as far as ``event_type`` asks, if at all. A
+    column ``exact`` can be asked for, with the JSON texts of results whose values Spark may alter.
     """
     result = "error: variant" + (f", events: array<{event_type}>" if event_type else "")
     statuses = ", ".join(f"{name} map<string, variant>" for name in STATUS_MEMBERS)

@@ -76,12 +76,12 @@ def _define_mart(spark: SparkSession, args: Namespace) -> None:
     """Define an empty mart with one partition per day, for saved statements to reload."""
     schema, _, name = args.name.lower().rpartition(".")
     home = _warehouse(spark, args)
-    table = (home.schema(schema) if schema else home).partitioned_table(name, args.columns, args.day)
-    _report({"table": table.name})
+    home = home.schema(schema) if schema else home
+    _report({"table": home.partitioned_table(name, args.columns, args.day).name})
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
-    """Reload the day of a scheduled run in the orders mart, or in any mart by a saved query's id."""
+    """Reload a scheduled run's day in the orders mart, or in any mart by a saved query's id."""
     launch_date = launch_date_of(args.logical_date, args.execution_date)
     if args.id:
         report = reload_by_id(_with_tables(spark, args), args.id, launch_date, args.timeout)
@@ -200,7 +200,7 @@ def _parser() -> ArgumentParser:
     data, stored, result, saved, landed = (ArgumentParser(add_help=False) for _ in range(5))
     saved.add_argument("--table", action="append", default=[], help="an input table that it reads")
     saved.add_argument("--timeout", type=int, default=LIMIT_SECONDS, help="seconds until cancelled")
-    landed.add_argument("--landed", action="store_true", help="read the extracts, which prune by day")
+    landed.add_argument("--landed", action="store_true", help="read extracts, which prune by day")
     data.add_argument("--data", required=True, help="folder with one <table>.parquet per input")
     stored.add_argument("--warehouse", required=True, help="shared folder for tables and journals")
     stored.add_argument("--database", help="the warehouse's name in the catalog")

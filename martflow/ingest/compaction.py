@@ -36,12 +36,13 @@ class DailyLanding:
 
     def files(self) -> DataFrame:
         """``(ingest_date, n_files, n_bytes)``, from the files' footers alone."""
-        files = self.table.read().select("ingest_date", "_metadata.file_path", "_metadata.file_size")
+        rows = self.table.read()
+        files = rows.select("ingest_date", "_metadata.file_path", "_metadata.file_size")
         sizes = F.count("*").cast("int").alias("n_files"), F.sum("file_size").alias("n_bytes")
         return files.distinct().groupBy("ingest_date").agg(*sizes)
 
     def compact(self, before: date, file_bytes: int = FILE_BYTES) -> list[date]:
-        """Leave each earlier day one file per started ``file_bytes``; returns the rewritten days."""
+        """Leave each earlier day one file per started ``file_bytes``; returns those rewritten."""
         self._finish_compaction()
         # Merged files are smaller in sum, which must not make their day due once more.
         granted = (self._journal.last() or {}).get("n_files", {})
@@ -69,7 +70,7 @@ class DailyLanding:
             self._journal.append({**record, "staged": None})
 
     def _arranged(self, stored: DataFrame, n_files: dict[date, int]) -> DataFrame:
-        """These days' rows, each day in at most so many tasks. Even copies of one row are spread."""
+        """Each day's rows in at most so many tasks. Even copies of one row are spread."""
         files_of_day = F.map_from_arrays(F.lit(list(n_files)), F.lit(list(n_files.values())))
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         n_tasks = max(SHUFFLE_PARTITIONS.of(stored.sparkSession), *n_files.values())

@@ -59,16 +59,16 @@ class LandingZone:
             earlier = table.read().where(F.col("increment") < increment)
             landed = earlier.where(F.col("source_file").isin(arrivals.rewritten_files))
             rows = rows.exceptAll(landed.select(rows.columns))
-        rows = rows.withColumn(BUSINESS_DATE, day_of(source.business_time))
+        added = {BUSINESS_DATE: day_of(source.business_time), "increment": F.lit(increment)}
         # Payments are mostly looked up by their order.
         order = ["order_id"] if source == PAYMENTS else [BUSINESS_DATE, source.id_column]
-        rows = rows.withColumn("increment", F.lit(increment)).sortWithinPartitions("increment", *order)
+        rows = rows.withColumns(added).sortWithinPartitions("increment", *order)
         n_rows = table.replace_partitions(rows, [increment])
         progress.record(arrivals, increment, n_rows=n_rows)
         return n_rows
 
     def read(self, dated: bool = False) -> Sources:
-        """The landed rows, found through the catalog. ``dated`` adds the date column to prune on."""
+        """The landed rows, found through the catalog. ``dated`` adds a date to prune on."""
         listed = self._warehouse.table_names()
         missing = [name for name in map(_table_name, SOURCES) if name not in listed]
         if missing:

@@ -1,7 +1,7 @@
 """How long a call normally takes, given its query, environment and time of day.
 
-The logarithm of the duration is a ridge regression on one effect per query, place, hour and kind, so
-the effects are factors. Spark aggregates the normal equations, whose size the features bound.
+The logarithm of the duration is a ridge regression on one effect per query, place, hour and kind,
+so the effects are factors. Spark aggregates the normal equations, whose size the features bound.
 """
 
 import math
@@ -81,7 +81,8 @@ def _matrix(sums: DataFrame) -> np.ndarray:
 
 
 def _one_hot(situations: np.ndarray) -> np.ndarray:
-    return np.hstack([np.eye(n)[situations[:, k].astype(int)] for k, n in enumerate(LEVELS.values())])
+    values = situations.astype(int).T
+    return np.hstack([np.eye(n)[feature] for n, feature in zip(LEVELS.values(), values)])
 
 
 def _solve(by_query: np.ndarray, by_situation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,7 +76,7 @@ def saved_query_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reload_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every saved reload by its id for two days, one of them twice, and sum up each mart day."""
+    """Run every saved reload by id for two days, one of them twice, and sum up each mart day."""
     warehouse, raw = Warehouse.fresh(spark), Sources.read(spark, data_dir)
     orders = conform_orders(raw.orders)
     refunds = conform_payments(raw.payments.where(F.col("amount") < 0))
@@ -138,8 +138,8 @@ def _stage(warehouse: Warehouse, name: str, rows: DataFrame, columns: list[str],
 
 def _day_totals(mart: DataFrame, query_id: str) -> DataFrame:
     money = "total" if "total" in mart.columns else "amount"
-    per_day = mart.groupBy(F.lit(query_id).alias("query_id"), F.col("day_text").alias("launch_date"))
-    return per_day.agg(F.count("*").alias("n_stored"), money_sum(money).alias("total"))
+    key = F.lit(query_id).alias("query_id"), F.col("day_text").alias("launch_date")
+    return mart.groupBy(*key).agg(F.count("*").alias("n_stored"), money_sum(money).alias("total"))
 
 
 def _short_status() -> Column:

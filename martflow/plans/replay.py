@@ -140,7 +140,7 @@ class _StatementReplay:
     written: list[str] = field(default_factory=list)
 
     def answer(self, requests: DataFrame, n_scans: int) -> None:
-        """Requests that are too many for one broadcast are joined by a shuffle, or else in parts."""
+        """Too many requests for one broadcast are joined by a shuffle, or else in parts."""
         with on_statement_error() as refusal:
             names = self.statement.placeholders
         if refusal:
@@ -151,7 +151,9 @@ class _StatementReplay:
                 if not self._answer_together(share, names):
                     self._answer_around_failures(share, names)
 
-    def _answer_together(self, requests: DataFrame, names: list[str], broadcast: bool = True) -> bool:
+    def _answer_together(
+        self, requests: DataFrame, names: list[str], broadcast: bool = True
+    ) -> bool:
         """Try to answer all requests in one pass over the statement's tables, by a lateral join."""
         statement, limit = self._without_limit()
         body = statement.rendered(lambda name: f"request.bound_{names.index(name)}")

@@ -1,7 +1,7 @@
 """Which rows of growing sources a job has taken in, remembered file by file.
 
-A time stamp alone cannot tell: a later file may carry the same ``ingested_at`` as an earlier one, or
-an older one. So each file has a mark of its own, with the number of rows taken from it and their
+A time stamp alone cannot tell: a later file may carry the same ``ingested_at`` as an earlier one,
+or an older one. So each file has a mark of its own, with the number of rows taken from it and their
 greatest ``ingested_at``. Rows that do not come from files count as one file.
 """
 

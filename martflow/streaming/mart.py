@@ -27,9 +27,9 @@ class MartRefresh(StreamJob):
     """Logs the orders that each batch changes and rebuilds the days that they touch.
 
     A batch appends only its winning revisions, filed under their day and, if they have moved, also
-    under the day that they left. So a day's entries alone tell its current orders. The log is sorted
-    by day and id, and a batch reads only the pages of its own ids and days. Customers and payments
-    are read anew from ``static`` for every batch.
+    under the day that they left. So a day's entries alone tell its current orders. The log is
+    sorted by day and id, and a batch reads only the pages of its own ids and days. Customers and
+    payments are read anew from ``static`` for every batch.
 
     The job knows only the orders that it has been sent, so it keeps a table apart from the one that
     the batch jobs maintain.
@@ -56,11 +56,12 @@ class MartRefresh(StreamJob):
         return self.mart.read()
 
     def _log_winners(self, batch: DataFrame, batch_id: int) -> list[date]:
-        """Returns the touched days. A repeated batch replaces its own entries with the same ones."""
+        """Returns the touched days. A repeated batch writes the same entries again."""
         earlier = self._log.read().where(F.col("batch_id") < batch_id).select(batch.columns)
         known = narrowed(earlier, batch, "order_id")
         merged = merge_revisions(known, batch, "order_id", "order_date")
-        days = F.array_distinct(F.array("order_date", F.coalesce("stored_order_date", "order_date")))
+        left_day = F.coalesce("stored_order_date", "order_date")
+        days = F.array_distinct(F.array("order_date", left_day))
         touched = Observation()
         entries = (
             merged.where("is_new")

@@ -65,7 +65,8 @@ def test_objects_beyond_the_limits_of_sparks_parser_are_read(spark):
     bodies = ['{"results":[{"error":%s},{"error":0.%s}]}' % (v, "0" * 1100) for v in values]
     bodies += ['{"results":[{"events":[{"event":"row","data":%s}]}]}' % v for v in values[1:]]
     calls = frame(spark, "query_calls", *(call(*numbered) for numbered in enumerate(bodies)))
-    assert rows_of(outcomes(calls), "outcome", "n_rows") == [("ok", 1)] * 3 + [("query_error", None)] * 4
+    verdicts = rows_of(outcomes(calls), "outcome", "n_rows")
+    assert verdicts == [("ok", 1)] * 3 + [("query_error", None)] * 4
     assert rows_of(errors(calls, text=error_json)) == [(n, 0, v) for n, v in enumerate(values)]
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 

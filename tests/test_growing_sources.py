@@ -36,7 +36,7 @@ def test_a_later_file_with_an_equal_or_older_stamp_is_landed_once_and_repairs_it
         rows = arrow_table("raw_orders", [order(day, f"03-0{day}", ingested=stamp)])
         deliver(tmp_path, "raw_orders.parquet", rows)
         raw = sources(spark).replace(orders=read_table(spark, tmp_path, "raw_orders"))
-        assert [landing.extract_one(ORDERS, raw, cutoff) for cutoff in (at("03-10"), None)] == [1, 0]
+        assert [landing.extract_one(ORDERS, raw, end) for end in (at("03-10"), None)] == [1, 0]
         assert refresh_late_data(mart, raw).touched == [date(2026, 3, day)]
     assert rows_of(landing.read().orders) == rows_of(raw.orders)
     assert rows_of(mart.read(), "n_orders") == [(1,)] * 3

@@ -41,7 +41,8 @@ def test_ten_times_more_history_barely_changes_the_cost_of_a_small_batch(spark,
         job.store(job.transform(*[old.orders, old.payments][:n_inputs]), 0)
         oldest = 1 - n_days * ORDERS_PER_DAY
         orders = frame(spark, "raw_orders", order(1, "03-01"), order(oldest, "03-01", revision=2))
-        payments = frame(spark, "raw_payments", *(payment(n, n, paid_at=at("03-07")) for n in (1, oldest)))
+        paid = (payment(n, n, paid_at=at("03-07")) for n in (1, oldest))
+        payments = frame(spark, "raw_payments", *paid)
         with rows_read_and_written(spark) as counted:
             job.store(job.transform(*[orders, payments][:n_inputs]), 1)
         return counted
@@ -61,5 +62,6 @@ def test_reloading_a_day_of_landed_sources_reads_far_less_than_a_build(spark, wa
     reload = orders_mart_reload(mart, landing.read(dated=True))
     with rows_read_and_written(spark) as counted:
         reload.run_for("27-02-2026")
-    assert rows_of(mart.read(), "order_date", "n_orders") == [(date(2026, 2, 27), ORDERS_PER_DAY - 1)]
+    stored = rows_of(mart.read(), "order_date", "n_orders")
+    assert stored == [(date(2026, 2, 27), ORDERS_PER_DAY - 1)]
     assert counted["read"] < 2 * 60 * ORDERS_PER_DAY / 10

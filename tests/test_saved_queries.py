@@ -233,7 +233,8 @@ def test_limited_requests_share_a_scan_and_are_cut_before_the_shuffle(
 
 def test_requests_beyond_one_broadcast_are_all_answered(spark, warehouse, monkeypatch):
     monkeypatch.setattr("martflow.plans.replay.REQUESTS_PER_SCAN", 2)
-    outcomes = replayed(warehouse, spark.range(9), "FROM numbers SELECT * WHERE id < {{n}}", "01234")
+    text = "SELECT * FROM numbers WHERE id < {{n}}"
+    outcomes = replayed(warehouse, spark.range(9), text, "01234")
     assert rows_of(outcomes, "n_rows") == [(n,) for n in range(5)]
 
 

@@ -108,9 +108,10 @@ def test_copies_are_dropped_and_late_rows_are_not(warehouse, tmp_path):
 def test_a_running_mart_refresh_sees_new_payment_and_customer_files(spark, warehouse, tmp_path):
     job = MartRefresh(warehouse, Sources.read(spark, str(tmp_path)))
     for n, segment in ((1, "retail"), (2, "staff")):
-        deliver(tmp_path, "raw_customers.parquet", arrow_table("raw_customers", [customer(n, segment)]))
+        buyer, bought = customer(n, segment), order(n, "03-01", customer_id=n)
+        deliver(tmp_path, "raw_customers.parquet", arrow_table("raw_customers", [buyer]))
         deliver(tmp_path, "raw_payments.parquet", arrow_table("raw_payments", [payment(n, n)]))
-        deliver(tmp_path, "raw_orders", arrow_table("raw_orders", [order(n, "03-01", customer_id=n)]))
+        deliver(tmp_path, "raw_orders", arrow_table("raw_orders", [bought]))
         job.catch_up(str(tmp_path))
     assert rows_of(job.result(), "segment", "paid_total") == [("RETAIL", 10), ("STAFF", 10)]
 

@@ -9,7 +9,17 @@ from decimal import Decimal
 import pytest
 
 from martflow.registry import all_queries
-from tests.support import NEW_YEAR, at, call, customer, order, payment, product, rows_of, write_tables
+from tests.support import (
+    NEW_YEAR,
+    at,
+    call,
+    customer,
+    order,
+    payment,
+    product,
+    rows_of,
+    write_tables,
+)
 
 MARCH_1, MARCH_2 = date(2026, 3, 1), date(2026, 3, 2)
 READY = '{"status":"RUNNING","connect_url":"sc://one"}'
@@ -22,7 +32,8 @@ def poll(job_id, attempt, payload):
 
 def run(run_id, logical, execution):
     workflow = {"workflow_id": 1, "workflow_kind": "session", "started_at": NEW_YEAR}
-    return {"run_id": run_id, "logical_date": at(logical), "execution_date": at(execution), **workflow}
+    times = {"logical_date": at(logical), "execution_date": at(execution)}
+    return {"run_id": run_id, **times, **workflow}
 
 
 def task(run_id, ended):
@@ -65,14 +76,21 @@ def result(spark, tmp_path_factory):
             call(3, "", http_code=500, url="http://b.example?x=1", headers=request_id),
             *(call(4, " ", http_code=404), call(5), call(6, http_code=500, environment="Prod")),
         ],
-        workflow_runs=[run(1, "03-04 23:55", "03-01"), run(2, None, "03-04 23:55"), run(3, None, None)],
+        workflow_runs=[
+            run(1, "03-04 23:55", "03-01"),
+            run(2, None, "03-04 23:55"),
+            run(3, None, None),
+        ],
         task_runs=[task(1, "03-02 10:01"), task(2, "03-02 10:05"), task(3, None), task(4, "03-01")],
     )
     return lambda name: all_queries()[name](spark, data_dir)
 
 
 EXPECTED = {
-    "transform_customers": [(1, None, "zoë@example.com", "CAFÉ", False), (2, None, None, None, True)],
+    "transform_customers": [
+        (1, None, "zoë@example.com", "CAFÉ", False),
+        (2, None, None, None, True),
+    ],
     "transform_orders": [
         (1, 1, "SHIPPED", None, 10, MARCH_1),
         (2, 1, None, "\tWEB", -2.25, MARCH_1),
