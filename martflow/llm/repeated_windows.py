@@ -103,7 +103,9 @@ class _Candidates:
 
     @classmethod
     def everything(cls, texts: DataFrame, bucket_windows: int) -> "_Candidates":
-        return cls(texts, parts_for(text_bytes(texts), TYPICAL_WORD_BYTES), bucket_windows)
+        n_windows = parts_for(text_bytes(texts), TYPICAL_WORD_BYTES)
+        # A sender that is run again must form the same batches, since some receivers may be done.
+        return cls(texts.sortWithinPartitions("doc_id"), n_windows, bucket_windows)
 
     def repeated(self, length: int, exact: bool = False, spare_first: bool = False) -> DataFrame:
         level = Level(length, parts_for(self.n_windows, self.bucket_windows), exact, spare_first)
