@@ -25,7 +25,7 @@ def order_cancel_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of cancellation of every order placed from March on, beside what happened."""
     orders = cancel_risk.orders_as_placed(read_table(spark, data_dir, "raw_orders"))
     is_training = F.col("ordered_at") < timestamp(TRAINING_END)
-    model_path = new_folder(spark, "cancel-risk-model")
+    model_path = f"{new_folder(spark, 'models')}/cancel_risk"
     cancel_risk.train(orders.where(is_training), model_path)
     scored = cancel_risk.predict(orders.where(~is_training), model_path)
     return scored.select("order_id", "was_cancelled", "cancel_risk")
@@ -35,7 +35,7 @@ def call_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected duration of every answered call from March on, and whether it ran far slower."""
     calls = call_duration.timed_calls(read_table(spark, data_dir, "query_calls"))
     is_training = F.col("started_at") < timestamp(TRAINING_END)
-    model_path = new_folder(spark, "call-duration-model")
+    model_path = f"{new_folder(spark, 'models')}/call_duration"
     call_duration.train(calls.where(is_training), model_path)
     scored = call_duration.predict(calls.where(~is_training), model_path)
     return scored.select("call_id", "elapsed_ms", "expected_ms", "is_slow")

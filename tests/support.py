@@ -133,8 +133,9 @@ def files_under(folder):
 
 def duck(data_dir, sql):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from martflow.ingest.compaction import DailyLanding
 from martflow.ingest.extract import LandingZone
 from martflow.ingest.queries import landing_compaction
