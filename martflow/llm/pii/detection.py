@@ -9,6 +9,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martflow.llm.pii.checksums import with_luhn_digit
 from martflow.llm.pii.names import GIVEN_NAMES, LONG_TITLES, SHORT_TITLES, SURNAME_ENDING
 
 ALL_GIVEN_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
@@ -21,8 +22,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
 _COUNTRY_CODE = r"^(?:\+[17]|\+\d{2,3}(?=[ .(-])|\+\d\d|1-)"
 
-# The shape of each kind, in order of precedence. Checksums are not required: a mistyped number is
-# still somebody's.
+# The shape of each kind, in order of precedence.
 SHAPES = {
     "email": (
         rf"[0-9{_LETTERS}][0-9._%+\-{_LETTERS}]{{0,63}}+"
@@ -82,9 +82,13 @@ def mention_pattern(text: Column, secrets: Column) -> Column:
 
 
 def kind_of(mention: Column, secrets: Column) -> Column:
+    """Null for a number that looks like a card's but fails its check, as order numbers do."""
+    digits = F.regexp_replace(mention, r"\D", "")
+    checks = {"card": with_luhn_digit(digits) == digits}
     kind = F.when(F.array_contains(secrets, mention), "secret")
     for name, shape in SHAPES.items():
-        kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
+        confirmed = F.when(checks.get(name, F.lit(True)), name)
+        kind = kind.when(mention.rlike(f"^(?:{shape})$"), confirmed)
     is_given_name = mention.rlike(f"^(?:{'|'.join(ALL_GIVEN_NAMES)})$")
     return kind.when(is_given_name, "given_name").otherwise("surname")
 

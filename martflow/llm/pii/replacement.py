@@ -32,13 +32,12 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     with stepwise(docs.sparkSession) as scratch:
         replacements = materialize(_replacements(rows, key, scratch))
 
-    def finished(part: DataFrame, text: Column | None, n_mentions: Column) -> DataFrame:
-        return unboxed(part, text, **({count_as: n_mentions.cast("long")} if count_as else {}))
-
-    affected = rows.where(F.isnotnull("found")).join(replacements, "row_id")
+    n_replaced = F.zeroifnull(F.array_size(F.array_compact("found.mentions.kind"))).cast("long")
+    added = {count_as: n_replaced} if count_as else {}
+    affected = rows.where(n_replaced > 0).join(replacements, "row_id")
     gaps = F.split(F.col("row.text"), F.col("found.pattern"))
-    rewritten = finished(affected, surrogates.interleaved(gaps, F.col("new")), F.size("new"))
-    return finished(rows.where(F.isnull("found")), None, F.lit(0)).union(rewritten)
+    rewritten = unboxed(affected, surrogates.interleaved(gaps, F.col("new")), **added)
+    return unboxed(rows.where(n_replaced == 0), **added).union(rewritten)
 
 
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -80,8 +79,7 @@ def _with_mentions(docs: DataFrame) -> DataFrame:
             return F.struct(one.alias("mention"), detection.kind_of(one, secrets).alias("kind"))
 
         mentions = F.transform(F.regexp_extract_all(text, pattern, 0), with_kind)
-        described = F.struct(pattern.alias("pattern"), mentions.alias("mentions"))
-        return F.when(F.regexp_like(text, pattern), described)
+        return F.struct(pattern.alias("pattern"), mentions.alias("mentions"))
 
     details = let(
         detection.introduced_secrets(text),
@@ -99,10 +97,12 @@ def _replacements(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
         .select("row_id", "place", "one.*")
         .withColumn("identity", detection.identity_of(mention, kind))
     )
-    assigned = assign_surrogates(mentions.select(*ENTITY).distinct(), key, scratch)
-    new = surrogates.rendered(mention, kind, F.col("surrogate")).alias("new")
+    entities = mentions.where(kind.isNotNull()).select(*ENTITY).distinct()
+    assigned = assign_surrogates(entities, key, scratch)
+    rendered = surrogates.rendered(mention, kind, F.col("surrogate"))
+    new = F.when(kind.isNull(), mention).otherwise(rendered).alias("new")
     return (
-        spread_join(mentions, assigned, ENTITY, ["row_id", "place"])
+        spread_join(mentions, assigned, ENTITY, ["row_id", "place"], "left")
         .select("row_id", F.struct("place", new).alias("placed"))
         .groupBy("row_id")
         .agg(F.sort_array(F.array_agg("placed"))["new"].alias("new"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martflow.llm.documents import let
+from martflow.llm.pii.checksums import iban, with_luhn_digit
 from martflow.llm.pii.detection import KEY_PREFIX
 from martflow.llm.pii.names import GIVEN_NAMES, SOUNDS, SURNAME_ENDING
 
@@ -52,8 +53,8 @@ def propose(kind: Column, identity: Column, attempt: Column, key: str) -> Column
             scrambled,
             lambda new: F.when(kind == "email", _email(new, domain, seed_of(domain)))
             .when(kind == "secret", _secret(F.concat(identity, padding), seed))
-            .when(kind == "iban", _iban(F.left(identity, F.lit(2)), F.substr(new, F.lit(5))))
-            .when(kind == "card", _with_luhn_digit(_starting(F.left(identity, F.lit(2)), new)))
+            .when(kind == "iban", iban(F.left(identity, F.lit(2)), F.substr(new, F.lit(5))))
+            .when(kind == "card", with_luhn_digit(_starting(F.left(identity, F.lit(2)), new)))
             .when(kind == "national_id", _starting(_pick(F.lit("12345"), seed, F.lit(-1)), new))
             .when(kind == "phone", _starting(_pick(F.lit("23456789"), seed, F.lit(-1)), new))
             .when(kind == "ipv4", _ipv4(identity, seed, keeps_widths=growth == 0))
@@ -134,29 +135,6 @@ def _secret(secret: Column, seed: Column) -> Column:
     return _starting(prefix, _scrambled(secret, seed, secret.rlike("^[0-9a-f]+$")))
 
 
-def _with_luhn_digit(number: Column) -> Column:
-    """The number with its last digit made to satisfy the Luhn check."""
-
-    def term(digit: Column, place: Column) -> Column:
-        doubled = F.translate(digit, "123456789", "246813579")
-        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
-
-    def completed(body: Column) -> Column:
-        terms = F.transform(F.split(F.reverse(body), ""), term)
-        total = F.aggregate(terms, F.lit(0), lambda a, b: a + b)
-        return F.concat(body, F.pmod(-total, 10).cast("string"))
-
-    return let(F.regexp_replace(number, ".$", ""), completed)
-
-
-def _iban(country: Column, account: Column) -> Column:
-    def step(remainder: Column, character: Column) -> Column:
-        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), step)
-    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
-
-
 def _ipv4(address: Column, seed: Column, keeps_widths: Column) -> Column:
     def octet(old: Column, place: Column) -> Column:
         width = F.when(keeps_widths, F.length(old)).otherwise(0)

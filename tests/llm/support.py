@@ -51,13 +51,3 @@ def by_id(result, *columns, key="doc_id"):
     rows = result.select(key, *columns).collect()
     assert len({row[0] for row in rows}) == len(rows)
     return {row[0]: tuple(row[1:]) if len(columns) > 1 else row[1] for row in rows}
-
-
-def least_reachable(nodes, links):
-    """Connected components by merging sets."""
-    group = {node: {node} for node in nodes}
-    for a, b in links:
-        if group[a] is not group[b]:
-            merged = group[a] | group[b]
-            group.update(dict.fromkeys(merged, merged))
-    return {node: min(group[node]) for node in nodes}

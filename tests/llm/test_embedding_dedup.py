@@ -3,7 +3,8 @@ import pyarrow as pa
 
 from martflow.llm.embedding_dedup import embedding_classes
 from martflow.llm.itq import BinaryCoder, learn_rotation
-from tests.llm.support import by_id, least_reachable
+from tests.llm.brute_force import least_reachable
+from tests.llm.support import by_id
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 

@@ -1,31 +1,18 @@
 import random
-import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from martflow.llm.documents import WORD
 from martflow.llm.host_quality import BetaPrior, filter_documents, judge_documents
 from martflow.operators import skew
+from tests.llm.brute_force import signals
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 SIGNALS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
 
-def brute_force(text):
-    words = re.findall(WORD, text)
-    lines = [line for line in text.split("\n") if re.search(WORD, line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    covered = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
-    n_symbols = sum(character in "#*$%&|<>" for character in text)
-    failed = len(words) < 50 or 2 * len(covered) > len(words)
-    n_dup_lines = len(lines) - len(set(lines))
-    return len(words), len("".join(words)), n_symbols, n_dup_lines, len(covered), failed
-
-
 def test_signals_equal_brute_force_on_odd_texts(spark):
     numbers = [str(n) for n in range(100)]
     texts = [
@@ -37,7 +24,7 @@ def test_signals_equal_brute_force_on_odd_texts(spark):
         prose("long", 60_000),
         "again " * 60_000,
     ]
-    expected = {n: brute_force(text or "") for n, text in enumerate(texts)}
+    expected = {n: signals(text or "") for n, text in enumerate(texts)}
     assert by_id(judge_documents(documents(spark, texts)), *SIGNALS) == expected
 
 

@@ -1,7 +1,4 @@
 import random
-import re
-from collections import Counter
-from itertools import compress
 from os.path import commonprefix
 from unittest.mock import Mock
 
@@ -13,24 +10,14 @@ from hypothesis import strategies as st
 from martflow.llm import repeated_bytes
 from martflow.llm.repeated_bytes import cut_repeated_bytes, remove_repeated_passages
 from martflow.llm.suffix_array import permuted_lcp, suffix_array
+from tests.llm.brute_force import kept_bytes
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, untidy_documents
 
 
-def brute_force(texts, size):
-    contents = [(text or "").encode() for text in texts]
-    counts = Counter(data[k : k + size] for data in contents for k in range(len(data) - size + 1))
-    for data in contents:
-        stays = bytearray(b"\1" * len(data))
-        for start in range(len(data) - size + 1):
-            if counts[data[start : start + size]] > 1:
-                stays[start : start + size] = bytes(size)
-        yield bytes(compress(data, stays)), [run.span() for run in re.finditer(b"\0+", stays)]
-
-
 def assert_equals_brute_force(cut, texts, size):
     rows = by_id(cut, "kept", "removed_spans")
     found = {doc_id: (kept, list(map(tuple, spans))) for doc_id, (kept, spans) in rows.items()}
-    assert found == dict(enumerate(brute_force(texts, size)))
+    assert found == dict(enumerate(kept_bytes(texts, size)))
 
 
 @settings(deadline=None, database=None, max_examples=200)

@@ -1,6 +1,5 @@
 import random
 
-import duckdb
 import pyarrow as pa
 import pytest
 
@@ -8,19 +7,9 @@ from martflow.llm import queries, window_exchange
 from martflow.llm.repeated_windows import remove_repeated_windows, repeat_lengths
 from martflow.llm.spec_sql import TEXTS_WITHOUT_REPEATED_WINDOWS
 from martflow.llm.window_exchange import Level
+from tests.llm.brute_force import kept_words
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, untidy_documents
-from tests.support import assert_same_table
-
-
-def brute_force(texts, size):
-    seen = set()
-    for text in texts:
-        words, removed = (text or "").encode().split(), set()
-        for start in range(len(words) - size + 1):
-            if (window := tuple(words[start : start + size])) in seen:
-                removed.update(range(start, start + size))
-            seen.add(window)
-        yield [word for place, word in enumerate(words) if place not in removed], len(removed)
+from tests.support import assert_same_table, duck
 
 
 def numbered(start, stop):
@@ -44,7 +33,7 @@ def test_removal_equals_brute_force_on_odd_rows(spark, size):
     assert cut.columns == [*docs.columns, "n_removed"]
     rows = by_id(cut, "text", "n_removed", "n_chars", "starts")
     assert len(rows) == len(texts)
-    for doc_id, (kept, n_removed) in enumerate(brute_force(texts, size)):
+    for doc_id, (kept, n_removed) in enumerate(kept_words(texts, size)):
         text, *rest = rows[doc_id]
         assert (text or "").encode().split() == kept
         assert rest == [n_removed, None if text is None else len(text), "theirs"]
@@ -74,7 +63,5 @@ def test_a_hot_window_is_sent_once_per_batch_and_its_first_copy_survives_folding
 
 def test_query_equals_its_sql(spark, data_root):
     folder = data_root / "sf0.001"
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(folder / "documents.parquet")).create_view("documents")
-        expected = connection.sql(TEXTS_WITHOUT_REPEATED_WINDOWS).to_arrow_table()
+    expected = duck(folder, TEXTS_WITHOUT_REPEATED_WINDOWS)
     assert_same_table(queries.substring_dedup(spark, str(folder)).toArrow(), expected)

@@ -3,28 +3,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from martflow.llm.bk_trees import NO_PARENT, grow_trees, search_trees
 from martflow.llm.simhash import drop_near_duplicates, near_links, simhash_classes
 from martflow.sources.scratch import Scratch
-from tests.llm.support import ODD_TEXTS, by_id, documents, least_reachable, prose, untidy_documents
-
-
-def signed(value):
-    return int.from_bytes(value.to_bytes(8), signed=True)
-
-
-def distance(a, b):
-    return ((a ^ b) % 2**64).bit_count()
-
-
-def fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [words[k : k + 3] for k in range(max(len(words) - 2, min(len(words), 1)))]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    votes = [sum(h >> bit & 1 for h in hashes) for bit in range(64)]
-    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
+from tests.llm.brute_force import distance, fingerprint, least_reachable, signed
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, untidy_documents
 
 
 def random_walk(n_values):
