@@ -1,6 +1,7 @@
 """Helpers for tasks that treat an Arrow batch of texts or lists as one flat array with offsets."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,17 @@ def by_bytes(batches: Batches, column: str, budget: int) -> Iterator[pa.RecordBa
             yield batch[part]
 
 
+def by_part(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
+    """Regroup batches that are sorted by an integer column: each value with its own batches."""
+
+    def runs(batch: pa.RecordBatch) -> Batches:
+        starts = np.flatnonzero(run_starts(batch[column].to_numpy())).tolist()
+        return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+    pieces = (run for batch in batches for run in runs(batch))
+    return groupby(pieces, key=lambda run: run[column][0].as_py())
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """At each position the next eight bytes as a little-endian integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

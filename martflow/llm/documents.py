@@ -10,6 +10,8 @@ from martflow.session import session_options
 from martflow.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
+# However large the corpus, no shuffle that an operator sizes has more partitions than this.
+MAX_TASKS = 1 << 16
 
 
 def text_or_empty() -> Column:
@@ -57,6 +59,15 @@ def parts_for(total: int, part_size: int) -> int:
     return max(1, -(-total // part_size))
 
 
+def tasks_for(n_parts: int) -> int:
+    return min(n_parts, MAX_TASKS)
+
+
+def dealt(rows: DataFrame, n_parts: int, part: str, *order: str) -> DataFrame:
+    """Give each numbered part a task. If there are too many, tasks get several, one by one."""
+    return rows.repartitionById(tasks_for(n_parts), part).sortWithinPartitions(part, *order)
+
+
 def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Put each row in the struct ``row``, where no working column can clash with its names."""
     return docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.arrays import Batches, binary_array, by_bytes, offsets_of, slices
-from martflow.llm.documents import identified_texts, parts_for, text_bytes
+from martflow.llm.arrays import Batches, binary_array, by_bytes, by_part, offsets_of, slices
+from martflow.llm.documents import dealt, identified_texts, parts_for, text_bytes
 from martflow.llm.vocabulary import (
     BATCH_BYTES,
     TOKEN,
@@ -77,12 +77,9 @@ def pack_documents(
     """
     texts = identified_texts(docs)
     n_pools = parts_for(text_bytes(texts, per_row=DOCUMENT_OVERHEAD_BYTES), pool_bytes)
-    return (
-        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(n_pools)).cast("int"))
-        .repartitionById(n_pools, "pool")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_pack_pool, tokenizer_file, end_id, layout), PIECES)
-    )
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(n_pools)).cast("int"))
+    pack = partial(_pack_pools, tokenizer_file, end_id, layout)
+    return dealt(pooled, n_pools, "pool", "doc_id").mapInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
@@ -172,16 +169,23 @@ def _placements(n_tokens: list[int], layout: Layout) -> Iterator[tuple[int, ...]
         n_steps += int(steps.max(initial=-1)) + 1
 
 
-def _pack_pool(
+def _pack_pools(
     tokenizer_file: VocabularyFile, end_id: int, layout: Layout, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     encoder = WordwiseEncoder.of(load_tokenizer(tokenizer_file))
-    doc_ids, tokens, first_id = [], [], 0
+    for pool, texts in by_part(batches, "pool"):
+        yield from _pack_pool(encoder, end_id, layout, pool << 32, texts)
+
+
+def _pack_pool(
+    encoder: WordwiseEncoder, end_id: int, layout: Layout, first_id: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of one pool, whose sequences and steps are numbered from ``first_id``."""
+    doc_ids, tokens = [], []
     for batch in by_bytes(batches, "text", BATCH_BYTES):
         ids, sizes = encoder.encode_with_end(batch["text"], end_id)
         tokens += np.split(ids.astype(np.min_scalar_type(ids.max())), np.cumsum(sizes)[:-1])
         doc_ids += batch["doc_id"].to_numpy().tolist()
-        first_id = batch["pool"][0].as_py() << 32
 
     n_tokens = [len(ids) for ids in tokens]
     placed = np.fromiter(_placements(n_tokens, layout), (np.int64, 8))

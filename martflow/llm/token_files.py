@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.arrays import Batches, binary_array, by_bytes, offsets_of, slices
-from martflow.llm.documents import identified_texts, parts_for, text_bytes
+from martflow.llm.documents import identified_texts, parts_for, tasks_for, text_bytes
 from martflow.llm.seekable import TokenFileReader, TokenFileWriter
 from martflow.llm.vocabulary import (
     BATCH_BYTES,
@@ -44,17 +44,19 @@ def write_token_files(
 ) -> None:
     """Encode each text, append ``end_id``, and store all ids in ascending ``doc_id`` order.
 
-    Each file takes a range of ids that holds ``file_text_bytes`` of text on average. A null or
-    empty text is stored as the end id alone, and a long one spans several frames. Rows without an
-    id are left out, and of rows that share one the greatest text is stored. Other columns are
-    ignored. An empty table gives a corpus without files. An existing corpus is never overwritten.
+    Each file takes a range of ids that holds ``file_text_bytes`` of text on average, or more where
+    that would make too many files. A null or empty text is stored as the end id alone, and a long
+    one spans several frames. Rows without an id are left out, and of rows that share one the
+    greatest text is stored. Other columns are ignored. An empty table gives a corpus without files.
+    An existing corpus is never overwritten.
     """
     texts = identified_texts(docs)
     data = Folder(docs.sparkSession, f"{folder}/data")
     data.create()
     write = partial(_write_file, data.uri(), tokenizer_file, end_id, frame_tokens)
+    n_files = tasks_for(parts_for(text_bytes(texts), file_text_bytes))
     (
-        texts.repartitionByRange(parts_for(text_bytes(texts), file_text_bytes), "doc_id")
+        texts.repartitionByRange(n_files, "doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(write, MANIFEST)
         .write.parquet(f"{folder}/manifest")

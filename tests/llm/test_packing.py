@@ -50,7 +50,8 @@ def test_a_layout_must_hold_its_longest_context():
         Layout(contexts=(4096,), rank_tokens=2048)
 
 
-def test_pieces_and_sequences_spell_out_odd_documents(spark):
+def test_pieces_and_sequences_spell_out_odd_documents(spark, monkeypatch):
+    monkeypatch.setattr("martflow.llm.documents.MAX_TASKS", 1)
     file, layout = VocabularyFile.read("word_bpe_49k.json"), Layout((16, 32, 64), 2, 128)
     texts = [*ODD_TEXTS, prose(0, 2000), *(prose(seed, 1 + seed % 25) for seed in range(60))]
     pieces = materialize(pack_documents(untidy_documents(spark, texts), file, 1, layout, 20_000))
