@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martflow.llm.arrays import binary_array, byte_sizes, byte_view, list_sizes, offsets_of, slices
 from martflow.llm.documents import (
     boxed,
+    dealt,
     identified_texts,
     one_per_id,
     parts_for,
@@ -110,8 +111,7 @@ class _Candidates:
     def repeated(self, length: int, exact: bool = False, spare_first: bool = False) -> DataFrame:
         level = Level(length, parts_for(self.n_windows, self.bucket_windows), exact, spare_first)
         return (
-            self.texts.mapInArrow(level.send, PACKETS)
-            .repartitionById(level.n_buckets, "bucket")
+            dealt(self.texts.mapInArrow(level.send, PACKETS), level.n_buckets, "bucket")
             .mapInArrow(level.receive, FOUND)
             .groupBy("doc_id")
             .agg(F.flatten(F.array_agg("starts")).alias("starts"))

@@ -14,6 +14,7 @@ from martflow.llm.arrays import (
     Batches,
     binary_array,
     by_bytes,
+    by_part,
     byte_view,
     eight_bytes,
     list_array,
@@ -71,7 +72,11 @@ class Level:
             yield self._packets(keys[:, 0] >> np.uint64(32), doc_ids[first], starts[first], sent)
 
     def receive(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """From the packets of one bucket to the starts of its reported windows, per document."""
+        """From packets in the order of their buckets to the reported starts of each document."""
+        for _, packets in by_part(batches, "bucket"):
+            yield from self._receive_bucket(packets)
+
+    def _receive_bucket(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         held, n_new = [], 0
         for batch in batches:
             yield _found(*_addresses(batch.filter(batch["keys"].is_null())))

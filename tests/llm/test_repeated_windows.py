@@ -17,7 +17,8 @@ def numbered(start, stop):
 
 
 @pytest.mark.parametrize("size", [20, 7])
-def test_removal_equals_brute_force_on_odd_rows(spark, size):
+def test_removal_equals_brute_force_on_odd_rows(spark, monkeypatch, size):
+    monkeypatch.setattr("martflow.llm.documents.MAX_TASKS", 2)
     draw, passage = random.Random(0), prose("passage", 60)
     texts = [
         *ODD_TEXTS,
