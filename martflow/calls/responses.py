@@ -20,7 +20,7 @@ from martflow.sources.warehouse import Warehouse
 STATUS_MEMBERS = ("executed_query", "executedQuery")
 ROW_EVENT = "row"
 
-RESULT_TEXTS = "array<struct<error: string, events: array<string>>>"
+RESULT_TEXTS = "array<struct<error: string, events: array<string>, data: array<string>>>"
 
 
 def with_response(
@@ -181,17 +181,22 @@ class ResponseArchive:
         )
 
     def rebuild(self, calls: DataFrame) -> None:
-        def typed_event(event: Column) -> Column:
-            name, data = as_string(event["event"]), F.to_json(event["data"])
-            return F.struct(name.alias("event"), data.alias("data_json"))
+        def text(value: Column, exact: Column) -> Column:
+            return F.when(value.isNotNull(), F.coalesce(exact, F.to_json(value)))
 
-        def typed_result(result: Column) -> Column:
-            error, events = F.to_json(result["error"]), F.transform(result["events"], typed_event)
-            return F.struct(error.alias("error_json"), events.alias("events"))
+        def typed_result(result: Column, result_pos: Column) -> Column:
+            exact = F.get("exact", result_pos)
+
+            def typed_event(event: Column, event_pos: Column) -> Column:
+                data = text(event["data"], F.get(exact["data"], event_pos))
+                return F.struct(as_string(event["event"]).alias("event"), data.alias("data_json"))
+
+            error = text(result["error"], exact["error"]).alias("error_json")
+            return F.struct(error, F.transform(result["events"], typed_event).alias("events"))
 
         is_malformed = F.col("is_malformed")
         event_type = "struct<event: variant, data: variant>"
-        decoded = with_response(without_copies(calls), event_type).select(
+        decoded = with_response(without_copies(calls), event_type, exact=True).select(
             "call_id",
             is_malformed,
             "status",

@@ -79,8 +79,8 @@ def written_within_limits(value: Any) -> str:
     return written(value, within_limits=True)
 
 
-def result_texts(response: Any) -> list[tuple[str, list[str]]]:
-    """For each element of a response's ``results``, the text of its error and of its events."""
+def result_texts(response: Any) -> list[tuple[str, list[str], list[str]]]:
+    """For each of a response's ``results``, the text of its error, events and their data."""
 
     def member(value: Any, name: str) -> Any:
         return value.get(name) if isinstance(value, dict) else None
@@ -88,10 +88,12 @@ def result_texts(response: Any) -> list[tuple[str, list[str]]]:
     def elements(value: Any, name: str) -> list:
         return found if isinstance(found := member(value, name), list) else []
 
-    return [
-        (written(member(result, "error")), list(map(written, elements(result, "events"))))
-        for result in elements(response, "results")
-    ]
+    def texts(result: Any) -> tuple[str, list[str], list[str]]:
+        events = elements(result, "events")
+        data = [written(member(event, "data")) for event in events]
+        return written(member(result, "error")), list(map(written, events)), data
+
+    return list(map(texts, elements(response, "results")))
 
 
 def _stand_in(value: Any, depth: int) -> Any:

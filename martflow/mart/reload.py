@@ -70,7 +70,7 @@ def reload_by_id(
 
     def work() -> int:
         if mart_name is None:
-            raise ValueError(f"{query_id!r} does not start with INSERT OVERWRITE and a table")
+            raise LookupError(f"{query_id!r} does not start with INSERT OVERWRITE and a table")
         table = warehouse.open_partitioned(mart_name)
         # As in any INSERT, columns are matched by position.
         rows = saved.bind(query, params).toDF(*warehouse.spark.table(table.name).columns)
