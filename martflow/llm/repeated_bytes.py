@@ -10,11 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.arrays import byte_view, ranges
-from martflow.llm.documents import boxed, one_per_id, parts_for, stepwise, texts_of, unboxed
+from martflow.llm.documents import boxed, let, one_per_id, parts_for, stepwise, texts_of, unboxed
 from martflow.llm.groups import spread_join
 from martflow.llm.segments import MIN_ANCHOR_BYTES, SEGMENT_FIELDS, cut_segments
 from martflow.llm.suffix_array import permuted_lcp, suffix_array
@@ -139,9 +139,12 @@ def _distinct_segments(candidates: DataFrame, contents: DataFrame) -> DataFrame:
         .groupBy("place.owner")
         .agg(F.array_agg(request).alias("requests"))
     )
-    fetched = F.transform(
-        "requests",
-        lambda one: one.withField("content", F.substring("content", one.start + 1, one.length)),
+
+    def with_bytes(one: Column, whole: Column) -> Column:
+        return one.withField("content", F.substring(whole, one.start + 1, one.length))
+
+    fetched = let(
+        F.col("content"), lambda whole: F.transform("requests", lambda one: with_bytes(one, whole))
     )
     return contents.join(requests, "owner").select(F.inline(fetched)).drop("start")
 

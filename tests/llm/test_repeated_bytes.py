@@ -78,3 +78,9 @@ def test_an_empty_table_stays_empty(spark):
 def test_too_short_a_repeat_is_refused(spark):
     with pytest.raises(ValueError):
         cut_repeated_bytes(documents(spark, []), min_bytes=7)
+
+
+def test_a_text_of_megabytes_is_cut_whole(spark):
+    text = random.Random(0).randbytes(1_000_000).hex()
+    cut = cut_repeated_bytes(documents(spark, [f"<{text}>", f"[{text}]"]))
+    assert by_id(cut, "kept") == {0: b"<>", 1: b"[]"}
