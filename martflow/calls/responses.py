@@ -5,6 +5,7 @@ Every member is optional, and one of the wrong shape counts as absent.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,9 @@ def with_response(
         "results": F.coalesce(response["results"], F.array()),
     }
     schema = f"{statuses}, results array<struct<{result}>>"
-    parsed = with_json_object(calls, "response", "body", schema, "exact" if exact else None)
-    if exact:
-        texts = from_exact_json(F.when(F.col("exact"), F.col("body")), RESULT_TEXTS, result_texts)
-        parsed = parsed.withColumn("exact", evaluated_once(texts))
+    texts = partial(from_exact_json, result_type=RESULT_TEXTS, convert=result_texts)
+    added = {"exact": texts} if exact else {}
+    parsed = with_json_object(calls, "response", "body", schema, **added)
     return parsed.withColumns(decoded).drop("response")
 
 

@@ -19,6 +19,7 @@ from martflow.functions.text import join_with_space
 from martflow.functions.times import timestamp
 from martflow.ingest.conform import conform_orders
 from martflow.operators.revisions import latest_revision
+from martflow.session import side_by_side
 from martflow.sources.tables import Sources, read_table
 from martflow.sources.warehouse import Warehouse
 
@@ -70,7 +71,6 @@ def python_udf_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def udf_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill of the fallback: the messages from working code, and from code that always fails."""
-    smoke_check(spark)
     customers = _message_parts(spark, data_dir)
 
     def always_fails(name: str, segment: str) -> str:
@@ -85,7 +85,13 @@ def udf_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(built.path_used).alias("path_used"),
         )
 
-    return drill("healthy", SPACE_SEPARATED).unionByName(drill("broken", always_fails))
+    _, healthy, broken = side_by_side(
+        spark,
+        lambda: smoke_check(spark),
+        lambda: drill("healthy", SPACE_SEPARATED),
+        lambda: drill("broken", always_fails),
+    )
+    return healthy.unionByName(broken)
 
 
 def _message_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@
 it takes an array of one object for the object. Variants keep every value's own type.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def evaluated_once(value: Column) -> Column:
 
 
 def with_json_object(
-    rows: DataFrame, name: str, text_column: str, schema: str, altered_flag: str | None = None
+    rows: DataFrame, name: str, text_column: str, schema: str, **exact: Callable[[Column], Column]
 ) -> DataFrame:
     """Add column ``name``: the text read as ``schema``, or null if it is not one JSON object.
 
@@ -34,7 +36,7 @@ def with_json_object(
     names the last counts. Spark refuses such objects and those beyond its size limits, so a text
     that it refuses and that looks like an object gets a second, exact reading.
 
-    ``altered_flag`` names a column to add: whether a value may not be written back as it was.
+    ``exact`` adds columns from the text, which they get only if Spark may alter a value in it.
     """
     text = F.col(text_column)
     # Spark stops reading after the first value and would accept `{"a":1} junk`. In `[text,seal]`
@@ -45,18 +47,18 @@ def with_json_object(
         parts = F.lit("["), _mended(source), F.lit(","), seal.cast("string"), F.lit("]")
         return F.try_parse_json(F.concat(*parts))
 
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    has_braces = bare.startswith("{") & bare.endswith("}")
-    is_refused = F.isnull(name) & has_braces
+    opens = text.rlike(r"\A[ \t\r\n]*+\{")
+    is_refused = F.isnull(name) & opens & text.rlike(r"\}[ \t\r\n]*+\z")
     rewritten = from_exact_json(F.when(is_refused, text), "string", written_within_limits)
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     typed = F.when(is_whole, F.try_variant_get(name, "$[0]", schema))
-    rows = rows.withColumn(name, evaluated_once(F.when(has_braces, parsed(text))))
-    if altered_flag:
-        may_be_altered = is_refused | text.rlike(INEXACT_NUMBER) | (_mended(text) != text)
-        rows = rows.withColumn(altered_flag, may_be_altered)
-    rows = rows.withColumn(name, F.coalesce(name, parsed(rewritten)))
-    return rows.withColumn(name, evaluated_once(typed))
+    if_altered = F.when(is_refused | text.rlike(INEXACT_NUMBER) | (_mended(text) != text), text)
+    added = {column: compute(if_altered) for column, compute in exact.items()}
+    return (
+        rows.withColumn(name, evaluated_once(F.when(opens, parsed(text))))
+        .withColumns({name: F.coalesce(name, parsed(rewritten)), **added})
+        .withColumn(name, evaluated_once(typed))
+    )
 
 
 def _mended(text: Column) -> Column:
