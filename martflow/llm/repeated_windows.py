@@ -72,7 +72,7 @@ def later_copies(texts: DataFrame, window_words: int, bucket_windows: int) -> Da
         for length, longer in zip(lengths, lengths[1:]):
             candidates = candidates.extend(candidates.repeated(length), longer - length, scratch)
             if not candidates.n_windows:
-                return empty_table(texts.sparkSession, FOUND)
+                return empty_table(texts.sparkSession, "doc_id long, starts array<int>")
         return materialize(candidates.repeated(window_words, exact=True, spare_first=True))
 
 
@@ -110,11 +110,15 @@ class _Candidates:
 
     def repeated(self, length: int, exact: bool = False, spare_first: bool = False) -> DataFrame:
         level = Level(length, parts_for(self.n_windows, self.bucket_windows), exact, spare_first)
+        # Repeats come in runs, so their starts are gathered as bit sets of 64 neighbours.
+        starts = F.expr("filter(sequence(base, base + 63), at -> getbit(bits, at - base) = 1)")
         return (
             dealt(self.texts.mapInArrow(level.send, PACKETS), level.n_buckets, "bucket")
             .mapInArrow(level.receive, FOUND)
+            .groupBy("doc_id", F.col("start").bitwiseAND(~63).alias("base"))
+            .agg(F.expr("bit_or(shiftleft(1L, start & 63))").alias("bits"))
             .groupBy("doc_id")
-            .agg(F.flatten(F.array_agg("starts")).alias("starts"))
+            .agg(F.flatten(F.array_agg(starts)).alias("starts"))
         )
 
     def extend(self, repeated: DataFrame, shift: int, scratch: Scratch) -> "_Candidates":

@@ -28,7 +28,7 @@ from martflow.llm.arrays import (
 
 # Rows without keys hold windows that are settled already.
 PACKETS = "bucket int, doc_ids array<long>, starts array<int>, keys binary"
-FOUND = "doc_id long, starts array<int>"
+FOUND = "doc_id long, start int"
 
 BATCH_BYTES = 4 << 20
 # A receiver drops the copies among its windows whenever this many new ones have arrived.
@@ -72,7 +72,7 @@ class Level:
             yield self._packets(keys[:, 0] >> np.uint64(32), doc_ids[first], starts[first], sent)
 
     def receive(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """From packets in the order of their buckets to the reported starts of each document."""
+        """From packets in the order of their buckets to one row per reported window."""
         for _, packets in by_part(batches, "bucket"):
             yield from self._receive_bucket(packets)
 
@@ -172,6 +172,4 @@ def _addresses(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _found(doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    firsts = np.flatnonzero(run_starts(doc_ids))
-    grouped = list_array(starts, np.append(firsts, len(starts)))
-    return pa.record_batch({"doc_id": doc_ids[firsts], "starts": grouped})
+    return pa.record_batch({"doc_id": doc_ids, "start": starts})
