@@ -74,7 +74,7 @@ def read_token_files(
     if not Folder(spark, f"{folder}/manifest").has("_SUCCESS"):
         raise FileNotFoundError(f"{folder} holds no completely written corpus")
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    # The window sees one short row per file: no more than Spark holds for any file listing.
+    # The window sees one short row per file, and a corpus has at most ``MAX_TASKS`` files.
     before = F.sum("n_tokens").over(Window.orderBy("first_doc_id")) - F.col("n_tokens")
     files = manifest.select("file", before.alias("start"))
     if wanted is None:
