@@ -32,6 +32,8 @@ from martflow.sources.warehouse import Warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+SOURCES_BY_NAME = {source.name: source for source in SOURCES}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -91,10 +93,17 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     _report(asdict(report))
 
 
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Append one load of a source to its daily landing table."""
+    source = SOURCES_BY_NAME[args.source]
+    rows = read_table(spark, args.data, source.table)
+    _report({"n_rows": DailyLanding(_warehouse(spark, args), source).append(rows)})
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files in the finished days of a daily landing table."""
-    [source] = (source for source in SOURCES if source.name == args.source)
-    _report({"rewritten": DailyLanding(_warehouse(spark, args), source).compact(args.before)})
+    landing = DailyLanding(_warehouse(spark, args), SOURCES_BY_NAME[args.source])
+    _report({"rewritten": landing.compact(args.before)})
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -226,8 +235,11 @@ def _parser() -> ArgumentParser:
     add("load-feeds", _load_feeds, data, stored)
     add("build", _build, data, stored)
 
+    argument = add("land", _land, data, stored)
+    argument("source", choices=SOURCES_BY_NAME)
+
     argument = add("compact", _compact, stored)
-    argument("source", choices=[source.name for source in SOURCES])
+    argument("source", choices=SOURCES_BY_NAME)
     argument("--before", type=date.fromisoformat, required=True, help="the first day still open")
 
     argument = add("define-mart", _define_mart, stored)

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from martflow.calls import queries, responses
+from martflow.calls import queries, responses, spec_sql
 from martflow.calls.templates import error_templates
-from tests.support import at, call, duck, frame, rows_of
+from tests.support import assert_same_table, at, call, duck, frame, rows_of
 
 JSON_TYPES = {bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
 
@@ -117,3 +117,10 @@ def test_a_new_short_failure_is_not_merged_into_known_ones(spark):
     )
     templates = error_templates(frame(spark, "query_calls", *calls))
     assert rows_of(templates.where("is_new"), "template") == [("connection hijacked",)]
+
+
+def test_too_many_reloaded_days_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("martflow.operators.skew.MAX_BROADCAST_ROWS", 0)
+    stale = queries.stale_partitions(spark, awkward_dir)
+    assert "Hint" not in spark.sql("EXPLAIN EXTENDED TABLE {rows}", rows=stale).first().plan
+    assert_same_table(stale.toArrow(), duck(awkward_dir, spec_sql.STALE_PARTITIONS))

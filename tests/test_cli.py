@@ -50,11 +50,18 @@ def test_maintenance_commands_share_a_warehouse(run):
     assert run("load-feeds") == (0, {"orders": 0, "payments": 0})
     assert run("build") == (0, {"n_rows": 2})
     assert run("reload --execution-date 2026-03-04T23:55")[1]["n_rows"] == 1
+    assert run("reload --landed --logical-date 2026-03-05")[1]["n_rows"] == 1
     _, report = run("backfill 04-03-2026 05-03-2026 --id a --max-days 1")
     assert report["remaining"] == ["2026-03-05"]
     assert run("refresh") == (0, {"touched": [], "rewritten": []})
 
 
+def test_loads_are_landed_and_compacted(run, warehouse, capsys):
+    assert run("land orders") == run("land orders") == (0, {"n_rows": 2})
+    main(["compact", "orders", "--before", "2026-01-02", "--warehouse", warehouse.root])
+    assert json.loads(capsys.readouterr().out) == {"rewritten": ["2026-01-01"]}
+
+
 def test_a_logical_date_with_a_zone_reloads_its_utc_day(run):
     _, report = run("reload --logical-date 2026-03-05T01:00+03:00")
     assert report["params"] == {"launch_date": "04-03-2026"}

@@ -126,7 +126,7 @@ def either_graph_path(request, spark):
         yield
 
 
-def test_components_of_a_chain_a_star_and_noise(spark, either_graph_path):
+def test_components_of_a_chain_a_star_and_noise(spark):
     dice = random.Random(6)
     chain = dice.sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300))]
