@@ -5,6 +5,8 @@ but the last return the columns that they were given. Their operators' docstring
 of null, empty, long and repeated rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.llm.host_quality import filter_documents
@@ -12,6 +14,7 @@ from martflow.llm.pii.replacement import replace_personal_data
 from martflow.llm.queries import packed_pieces, surrogate_key
 from martflow.llm.repeated_bytes import remove_repeated_passages
 from martflow.llm.simhash import drop_near_duplicates
+from martflow.session import build_session
 from martflow.sources.scratch import materialize
 from martflow.sources.tables import table_path
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
