@@ -43,10 +43,7 @@ def encode_documents(docs: DataFrame, ranks_file: VocabularyFile) -> DataFrame:
 
     @F.arrow_udf("binary")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordwiseEncoder(BpeMonoid(read_ranks(ranks_file)).encode_texts)
-        for texts in batches:
-            for part in slices(byte_sizes(texts), BATCH_BYTES):
-                yield encoder.encode(texts[part])
+        return _encode(batches, read_ranks(ranks_file))
 
     return docs.withColumn("token_ids", bpe_encode(text_or_empty()))
 
@@ -59,8 +56,7 @@ def decode_documents(encoded: DataFrame, ranks_file: VocabularyFile) -> DataFram
 
     @F.arrow_udf("binary")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = {rank: token for token, rank in read_ranks(ranks_file).items()}
-        tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+        tokens = _tokens_by_id(read_ranks(ranks_file))
         for ids in batches:
             for part in slices(byte_sizes(ids), BATCH_BYTES):
                 yield _decode(ids[part], tokens)
@@ -68,6 +64,20 @@ def decode_documents(encoded: DataFrame, ranks_file: VocabularyFile) -> DataFram
     return encoded.withColumn("decoded", bpe_decode("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, ranks_file: VocabularyFile) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker instead of two."""
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks = read_ranks(ranks_file)
+        tokens = _tokens_by_id(ranks)
+        for ids in _encode(batches, ranks):
+            yield pa.StructArray.from_arrays([ids, _decode(ids, tokens)], ["token_ids", "decoded"])
+
+    both = bpe_round_trip(text_or_empty())
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 def read_ranks(file: VocabularyFile) -> dict[bytes, int]:
     lines = filter(None, map(bytes.split, file.content.splitlines()))
     return {b64decode(token): int(rank) for token, rank in lines}
@@ -140,6 +150,18 @@ class BpeMonoid:
         return tuple([self._ranks[data[start:stop]] for start, stop in enumerate(end) if stop])
 
 
+def _encode(batches: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[pa.Array]:
+    encoder = WordwiseEncoder(BpeMonoid(ranks).encode_texts)
+    for texts in batches:
+        for part in slices(byte_sizes(texts), BATCH_BYTES):
+            yield encoder.encode(texts[part])
+
+
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+
+
 def _decode(encoded: pa.Array, tokens: pa.Array) -> pa.Array:
     """Look up the leaves of all rows at once, then concatenate each row's halves up its tree."""
     id_bytes, offsets = byte_view(encoded)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm.bpe import decode_documents, encode_documents
+from martflow.llm.bpe import encode_and_decode
 from martflow.llm.documents import text_or_empty, words_of
 from martflow.llm.embedding_dedup import embedding_classes
 from martflow.llm.host_quality import judge_documents
@@ -35,8 +35,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again."""
     ranks_file = VocabularyFile.read("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(_documents(spark, data_dir), ranks_file)
-    return decode_documents(encoded, ranks_file).select(
+    return encode_and_decode(_documents(spark, data_dir), ranks_file).select(
         "doc_id",
         (F.octet_length("token_ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
