@@ -3,7 +3,7 @@
 Only ids and codes pass through the Hamming tables. Candidates are never listed as pairs, since a
 large group of near copies has too many. Vectors lie in tiles of similar codes instead, a vector is
 sent once to each tile in which it has a candidate, and the tile returns counts and a spanning
-forest.
+forest. Pairs within a large, tight group are not even candidates (see ``cliques``).
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,12 @@ from martflow.llm.arrays import (
     slices,
     smallest_connected,
 )
+from martflow.llm.cliques import (
+    Cliques,
+    are_undecided,
+    links_within_cliques,
+    meetings_across_cliques,
+)
 from martflow.llm.documents import one_per_id, stepwise
 from martflow.llm.groups import block_meetings, gather_blocks, in_blocks, label_classes, spread_join
 from martflow.llm.itq import BinaryCoder, unit_rows
@@ -36,7 +42,7 @@ TILE_BITS = 4
 MAX_PAIRS = 1 << 19
 MAX_BITS = 1 << 22
 
-CODED = "vec_id long, scope string, code array<long>, keys array<long>"
+CODED = "vec_id long, scope string, code array<long>, keys array<long>, clique int"
 RERANKED = "vec_id long, n_links long, root long"
 
 
@@ -51,8 +57,9 @@ def embedding_classes(
 
     Vectors of one label and length are linked if their cosine in double precision is at least
     ``min_cosine``. No other pair is linked, and the tables are sized to find a share ``recall`` of
-    the pairs right at the threshold. The rotation is learnt from at most ``sample_size`` vectors,
-    and all vectors are indexed. ``kept`` marks the least id of each component.
+    the pairs right at the threshold. The rotation and the centres of large groups are learnt from
+    at most ``sample_size`` vectors, and all vectors are indexed. ``kept`` marks the least id of
+    each component.
 
     Rows with a null label, and vectors that are null, empty, zero or hold a null or non-finite
     value, link with nothing. Identical vectors are searched once and counted as often as they
@@ -76,11 +83,15 @@ def embedding_classes(
         )
         reranked = empty_table(spark, RERANKED)
         if n_distinct:
-            coder = _fit(distinct, n_distinct, sample_size, min_cosine, recall)
-            coded = scratch.keep(_in_tiles(distinct, coder, block_size, scratch))
-            visits = scratch.keep(_visits(coded, coder.radius, block_size, scratch))
-            vectors = scratch.keep(distinct.join(coded.select("vec_id", "tile"), "vec_id"))
-            reranked = scratch.keep(_rerank(vectors, visits, min_cosine, block_size, scratch))
+            sample = _sample(distinct, n_distinct, sample_size)
+            coder = _fit(distinct, sample, min_cosine, recall)
+            cliques = Cliques.fit(sample, min_cosine, min_share=block_size / n_distinct)
+            coded = scratch.keep(_in_tiles(distinct, coder, cliques, block_size, scratch))
+            visits = scratch.keep(_visits(coded, coder.radius, cliques, block_size, scratch))
+            places = coded.select("vec_id", "tile", "clique")
+            vectors = scratch.keep(distinct.join(places, "vec_id"))
+            compared = _rerank(vectors, visits, min_cosine, block_size, scratch)
+            reranked = scratch.keep(compared.unionByName(links_within_cliques(vectors)))
 
         found = reranked.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         nodes = distinct.join(found, "vec_id", "left").select(
@@ -115,32 +126,40 @@ def _identified(embeddings: DataFrame) -> DataFrame:
     return scoped.withColumn("digest", F.when(is_comparable, digest))
 
 
-def _fit(
-    distinct: DataFrame, n_distinct: int, sample_size: int, min_cosine: float, recall: float
-) -> BinaryCoder:
-    drawn = F.pmod(F.xxhash64("vec_id"), F.lit(n_distinct)) < 2 * sample_size
-    sample = distinct.where(drawn).orderBy("digest").limit(sample_size).select("embedding")
-    vectors = sample.toArrow()["embedding"].combine_chunks()
+def _sample(distinct: DataFrame, n_distinct: int, size: int) -> pa.Table:
+    drawn = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_distinct)) < 2 * size)
+    return drawn.orderBy("digest").limit(size).select("scope", "embedding").toArrow()
+
+
+def _fit(distinct: DataFrame, sample: pa.Table, min_cosine: float, recall: float) -> BinaryCoder:
+    vectors = sample["embedding"].combine_chunks()
     largest_scope = distinct.groupBy("scope").count().agg(F.max("count")).first()[0]
     units = unit_rows(vectors, int(np.quantile(list_sizes(vectors), 0.9)))
     return BinaryCoder.fit(units, largest_scope, min_cosine, recall)
 
 
-def _in_tiles(distinct: DataFrame, coder: BinaryCoder, size: int, scratch: Scratch) -> DataFrame:
+def _in_tiles(
+    distinct: DataFrame, coder: BinaryCoder, cliques: Cliques, size: int, scratch: Scratch
+) -> DataFrame:
     vectors = distinct.select("vec_id", "scope", "embedding")
-    coded = scratch.keep(vectors.mapInArrow(partial(_encode, coder), CODED))
+    coded = scratch.keep(vectors.mapInArrow(partial(_encode, coder, cliques), CODED))
     cell = F.xxhash64("scope", F.shiftright(F.col("keys")[0], TILE_BITS))
     placed = in_blocks(coded.withColumn("cell", cell), "cell", "vec_id", size, scratch)
     return placed.select(*coded.columns, F.xxhash64("cell", "block").alias("tile"))
 
 
-def _visits(coded: DataFrame, radius: int, size: int, scratch: Scratch) -> DataFrame:
+def _visits(
+    coded: DataFrame, radius: int, cliques: Cliques, size: int, scratch: Scratch
+) -> DataFrame:
     """``(vec_id, tile)``: the tiles in which the Hamming tables hold a candidate for a vector."""
     postings = coded.select("*", F.posexplode("keys").alias("table", "key"))
     postings = postings.withColumn("bucket", F.xxhash64("scope", "table", "key"))
     placed = in_blocks(postings, "bucket", "vec_id", size, scratch)
-    blocks = scratch.keep(gather_blocks(placed, F.struct("vec_id", "tile", "code")))
-    meetings = block_meetings(blocks, ["members"])
+    blocks = scratch.keep(gather_blocks(placed, F.struct("vec_id", "tile", "clique", "code")))
+    if cliques:
+        meetings = meetings_across_cliques(blocks, size, scratch)
+    else:
+        meetings = block_meetings(blocks, ["members"])
     return meetings.mapInArrow(partial(_near_codes, radius), "vec_id long, tile long").distinct()
 
 
@@ -148,7 +167,7 @@ def _rerank(
     vectors: DataFrame, visits: DataFrame, min_cosine: float, size: int, scratch: Scratch
 ) -> DataFrame:
     """Bring each tile together with its visitors, copying it for every block of them."""
-    place, carried = ["scope", "tile", "block"], ["vec_id", "copies", "embedding"]
+    place, carried = ["scope", "tile", "block"], ["vec_id", "copies", "clique", "embedding"]
     visits = in_blocks(visits, "tile", "vec_id", 4 * size, scratch)
     visitors = visits.join(vectors.drop("tile"), "vec_id").select(*place, *carried)
     residents = vectors.join(visits.select("tile", "block").distinct(), "tile")
@@ -160,15 +179,15 @@ def _rerank(
     )
 
 
-def _encode(coder: BinaryCoder, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _encode(coder: BinaryCoder, cliques: Cliques, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(np.full(len(batch), sum(coder.projection.shape)), MAX_BITS):
-            rows = batch[part].select(["vec_id", "scope"])
-            matrices = coder.encode(unit_rows(batch["embedding"][part], len(coder.centre)))
+            rows, vectors = batch[part].select(["vec_id", "scope"]), batch["embedding"][part]
+            matrices = coder.encode(unit_rows(vectors, len(coder.centre)))
             for name, matrix in zip(("code", "keys"), matrices):
                 offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
                 rows = rows.append_column(name, list_array(matrix.ravel(), offsets))
-            yield rows
+            yield rows.append_column("clique", pa.array(cliques.assign(rows["scope"], vectors)))
 
 
 def _near_codes(radius: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -178,15 +197,16 @@ def _near_codes(radius: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in slices(n_members * n_probes, MAX_PAIRS):
             members, probes = batch["members"][part].flatten(), batch["probes"][part].flatten()
             both = pa.concat_arrays([members, probes])
-            ids, tiles = both.field("vec_id").to_numpy(), both.field("tile").to_numpy()
+            ids, tiles, cliques = (both.field(f).to_numpy() for f in ("vec_id", "tile", "clique"))
             codes = both.field("code").flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
 
             n_partners = np.repeat(n_probes[part], n_members[part])
             first_partner = np.repeat(offsets_of(n_probes[part])[:-1], n_members[part])
             a, b = owners(n_partners), len(members) + ranges(first_partner, n_partners)
             distance = sum(np.bitwise_count(word[a] ^ word[b]).astype(np.int16) for word in codes.T)
-            near = (distance <= radius) & (ids[a] != ids[b])
-            a, b = a[near], b[near]
+            a, b = a[distance <= radius], b[distance <= radius]
+            is_open = (ids[a] != ids[b]) & are_undecided(cliques[a], cliques[b])
+            a, b = a[is_open], b[is_open]
 
             a_visits = (tiles[a] < tiles[b]) | ((tiles[a] == tiles[b]) & (ids[a] < ids[b]))
             names, tile_numbers = np.unique(tiles, return_inverse=True)
@@ -205,6 +225,7 @@ def _compare(residents: pa.Table, visitors: pa.Table, min_cosine: float) -> pa.T
     our_ids, their_ids = residents["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
     # Two vectors of one tile may both visit it. Their pair then counts for the lower id's visit.
     counts = ~np.isin(their_ids, our_ids)[:, None] | (their_ids[:, None] < our_ids)
+    counts &= are_undecided(visitors["clique"].to_numpy()[:, None], residents["clique"].to_numpy())
     visitor, resident = np.nonzero((theirs @ ours.T >= min_cosine) & counts)
 
     ids, number = np.unique(np.concatenate([our_ids, their_ids]), return_inverse=True)

@@ -1,8 +1,14 @@
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from martflow.llm.cliques import LOOSE, Cliques, meetings_across_cliques
 from martflow.llm.embedding_dedup import embedding_classes
+from martflow.llm.groups import gather_blocks, in_blocks
 from martflow.llm.itq import BinaryCoder, learn_rotation
+from martflow.sources.scratch import Scratch
 from tests.llm.brute_force import least_reachable
 from tests.llm.support import by_id
 
@@ -26,6 +32,16 @@ def classes(spark, ids, vectors, labels, **options):
     return by_id(found, "n_links", "component_id", "kept", key="vec_id")
 
 
+def assert_as_brute_force(spark, vectors, labels):
+    exact = unit(vectors.astype(np.float64))
+    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    ids = list(range(len(vectors)))
+    least = least_reachable(ids, np.argwhere(linked).tolist())
+    expected = {n: (linked[n].sum(), least[n], least[n] == n) for n in ids}
+    assert classes(spark, ids, vectors.tolist(), labels.tolist(), block_size=32) == expected
+
+
 def test_the_rotation_is_orthogonal_and_lowers_the_quantisation_error():
     points = np.random.default_rng(0).normal(size=(500, 16)) * np.linspace(0.1, 2, 16)
     rotation = learn_rotation(points, np.eye(16))
@@ -57,14 +73,36 @@ def test_classes_equal_brute_force_with_a_group_that_holds_a_third(spark):
     too_far = at_cosine(loners[100:150], 0.929, random)
     vectors = np.vstack([loners, *chain, crowd, near, too_far, loners[:20]]).astype(np.float32)
     labels = np.array([0] * (len(vectors) - 10) + [1] * 10)
+    assert_as_brute_force(spark, vectors, labels)
 
-    exact = unit(vectors.astype(np.float64))
-    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels)
-    np.fill_diagonal(linked, False)
-    ids = list(range(len(vectors)))
-    least = least_reachable(ids, np.argwhere(linked).tolist())
-    expected = {n: (linked[n].sum(), least[n], least[n] == n) for n in ids}
-    assert classes(spark, ids, vectors.tolist(), labels.tolist(), block_size=32) == expected
+
+def test_links_between_cliques_their_copies_and_their_fringe_are_counted_once(spark):
+    random = np.random.default_rng(0)
+    centre = unit(random.normal(size=(1, 64)))
+    centres = np.vstack([centre, at_cosine(centre, 0.925, random)])
+    tight = at_cosine(np.repeat(centres, 100, axis=0), 0.997, random)
+    fringe = at_cosine(np.repeat(centre, 60, axis=0), 0.935, random)
+    vectors = np.vstack([tight, fringe, tight[::20], tight[:40]]).astype(np.float32)
+    labels = np.array([0] * 270 + [1] * 40)
+
+    rows = pa.record_batch({"scope": labels.astype(str), "embedding": vectors.tolist()})
+    numbers = Cliques.fit(pa.table(rows), 0.93, min_share=0.1).assign(*rows.columns)
+    assert numbers[:260].tolist() == [0] * 100 + [1] * 100 + [LOOSE] * 60
+    assert 0 < (tight[:100] @ tight[100:].T >= 0.93).mean() < 1
+    assert_as_brute_force(spark, vectors, labels)
+
+
+def test_in_a_crowded_bucket_all_pairs_meet_except_those_of_one_clique(spark):
+    cliques = [0] * 200 + [1] * 9 + [2] + [LOOSE] * 9
+    postings = spark.createDataFrame(pa.table({"vec_id": range(len(cliques)), "clique": cliques}))
+    with Scratch(spark) as scratch:
+        placed = in_blocks(postings.withColumn("bucket", F.lit(7)), "bucket", "vec_id", 4, scratch)
+        blocks = gather_blocks(placed, F.struct("vec_id", "clique"))
+        meetings = meetings_across_cliques(blocks, 4, scratch).collect()
+    met = [(a.vec_id, b.vec_id) for row in meetings for a in row.members for b in row.probes]
+    pairs = combinations(range(len(cliques)), 2)
+    expected = {(a, b) for a, b in pairs if cliques[a] != cliques[b] or cliques[a] == LOOSE}
+    assert {(min(a, b), max(a, b)) for a, b in met if a != b} == expected
 
 
 def test_odd_rows_link_with_nothing(spark):
