@@ -32,11 +32,12 @@ def gather_blocks(placed: DataFrame, member: Column) -> DataFrame:
     return blocks.where((F.size("members") > 1) | (F.col("n_blocks") > 1))
 
 
-def block_meetings(blocks: DataFrame, sent: list[str]) -> DataFrame:
+def block_meetings(blocks: DataFrame, sent: list[str], broadcast: bool = False) -> DataFrame:
     """Send the columns ``sent`` of each block to itself and to its bucket's later blocks.
 
     They arrive beside that block's members, which are named ``probes``. Every meeting has a join
-    key of its own, so the work of a crowded bucket is spread over all tasks.
+    key of its own, so the work of a crowded bucket is spread over all tasks. A caller who has
+    measured what is sent may have it ``broadcast`` instead.
     """
     own = blocks.select(*sent, F.col("members").alias("probes"))
     block, last = F.col("block"), F.col("n_blocks") - 1
@@ -49,7 +50,8 @@ def block_meetings(blocks: DataFrame, sent: list[str]) -> DataFrame:
         block.alias("to"),
         F.col("members").alias("probes"),
     )
-    met = senders.join(receivers.hint("merge"), ["bucket", "sender", "to"])
+    senders = senders.hint("broadcast" if broadcast else "merge")
+    met = senders.join(receivers, ["bucket", "sender", "to"])
     return own.unionByName(met.select(*own.columns))
 
 

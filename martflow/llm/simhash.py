@@ -4,7 +4,10 @@ Sending every tree to every fingerprint would be quadratic. So the 64 bits are c
 ``max_distance + 2`` fields: fingerprints within the distance agree in at least two of them (Manku,
 Jain and Das Sarma, WWW 2007), and each choice of two fields sorts the fingerprints into buckets.
 A bucket is split into shards of bounded size, each with a BK-tree, and a tree is broadcast to the
-other shards of its bucket. That happens in a shuffle, so no one machine sees all fingerprints.
+other shards of its bucket: by a broadcast join while the trees to send are few, else in a shuffle.
+
+A bucket with too many shards is subdivided by the same argument, as often as needed. So each tree
+meets a bounded number of others, even within a huge group of near copies.
 """
 
 from functools import partial, reduce
@@ -15,13 +18,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.bk_trees import add_parents, link_probes
-from martflow.llm.documents import identified_texts, one_per_id, stepwise, texts_of, words_of
+from martflow.llm.documents import (
+    identified_texts,
+    one_per_id,
+    parts_for,
+    stepwise,
+    texts_of,
+    words_of,
+)
 from martflow.llm.groups import block_meetings, gather_blocks, in_blocks, label_classes, spread_join
+from martflow.operators.skew import join_counted
 from martflow.sources.scratch import Scratch, materialize
+from martflow.sources.tables import union_all
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 TREE_SIZE = 512
+MAX_SHARDS = 8
+# The most tree nodes, of 12 bytes each, that one broadcast carries.
+MAX_BROADCAST_NODES = 1 << 18
 
 TREES = "bucket long, block long, n_blocks long, members array<long>, parents array<int>"
 
@@ -77,13 +92,34 @@ def near_links(
     distinct: DataFrame, max_distance: int, tree_size: int, scratch: Scratch
 ) -> DataFrame:
     """Links ``(a, b)`` that connect just those ``fingerprint`` values that all near pairs would."""
-    postings = distinct.select("fingerprint", F.explode(_buckets(max_distance)).alias("bucket"))
-    placed = in_blocks(postings, "bucket", "fingerprint", tree_size, scratch)
-    trees = scratch.keep(gather_blocks(placed, F.col("fingerprint")).mapInArrow(add_parents, TREES))
-    meetings = block_meetings(trees, ["members", "parents"])
+    meetings = tree_meetings(distinct, max_distance, tree_size, scratch)
     return meetings.mapInArrow(partial(link_probes, max_distance), "a long, b long")
 
 
+def tree_meetings(
+    distinct: DataFrame, max_distance: int, tree_size: int, scratch: Scratch
+) -> DataFrame:
+    """Trees ``(members, parents)`` beside ``probes``. Every near pair shares at least one row."""
+    n_fields = max_distance + 1
+    # Subdividing copies a bucket n times and shrinks it by its n-th root, which pays above n ** n.
+    max_shards = max(MAX_SHARDS, parts_for(min(n_fields**n_fields, 1 << 62), tree_size))
+    is_crowded = F.col("n_blocks") > max_shards
+    n_sent = F.when(~is_crowded, F.size("members") * (F.col("n_blocks") - 1 - F.col("block")))
+    load = F.struct(F.count_if(is_crowded), F.zeroifnull(F.sum(n_sent)))
+
+    postings = distinct.select("fingerprint", F.explode(_buckets(max_distance)).alias("bucket"))
+    meetings = []
+    while True:
+        placed = in_blocks(postings, "bucket", "fingerprint", tree_size, scratch)
+        trees = gather_blocks(placed, F.col("fingerprint")).mapInArrow(add_parents, TREES)
+        trees, (n_crowded, n_nodes) = scratch.keep_observed(trees, load)
+        broadcast = n_nodes <= MAX_BROADCAST_NODES
+        meetings.append(block_meetings(trees.where(~is_crowded), ["members", "parents"], broadcast))
+        if not n_crowded:
+            return union_all(meetings)
+        postings = _subdivided(trees.where(is_crowded), n_fields, scratch)
+
+
 def _classes(texts: DataFrame, shingle_words: int, max_distance: int, tree_size: int) -> DataFrame:
     with stepwise(texts.sparkSession) as scratch:
         marked = scratch.keep(fingerprints(texts, shingle_words))
@@ -101,3 +137,24 @@ def _buckets(max_distance: int) -> Column:
     masks = [int.from_bytes((a | b).to_bytes(8), signed=True) for a, b in combinations(fields, 2)]
     fingerprint = F.col("fingerprint")
     return F.array([F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks])
+
+
+def _subdivided(shards: DataFrame, n_fields: int, scratch: Scratch) -> DataFrame:
+    """Finer buckets: the bits that vary in one are dealt into fields, and near pairs share one."""
+    fingerprint = F.col("fingerprint")
+    postings = shards.select("bucket", F.explode("members").alias("fingerprint"))
+    varying = F.bit_or(fingerprint).bitwiseXOR(F.bit_and(fingerprint)).alias("varying")
+    bits = "array_remove(transform(sequence(0, 63), k -> varying & shiftleft(1L, k)), 0L)"
+    fields = [
+        F.expr(f"aggregate(filter({bits}, (_, at) -> at % {n_fields} = {k}), 0L, (a, b) -> a | b)")
+        for k in range(n_fields)
+    ]
+    buckets, n_buckets = scratch.keep_counted(
+        postings.groupBy("bucket").agg(varying).select("bucket", F.array(fields).alias("fields"))
+    )
+    finer = F.xxhash64("bucket", "field", fingerprint.bitwiseAND(F.col("field")))
+    return (
+        join_counted(postings, buckets, n_buckets, ["bucket"], ["fingerprint"])
+        .withColumn("field", F.explode("fields"))
+        .select(fingerprint, finer.alias("bucket"))
+    )

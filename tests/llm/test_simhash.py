@@ -3,9 +3,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from martflow.llm.bk_trees import NO_PARENT, grow_trees, search_trees
-from martflow.llm.simhash import drop_near_duplicates, near_links, simhash_classes
+from martflow.llm.simhash import drop_near_duplicates, near_links, simhash_classes, tree_meetings
 from martflow.sources.scratch import Scratch
 from tests.llm.brute_force import distance, fingerprint, least_reachable, signed
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, untidy_documents
@@ -36,15 +37,39 @@ def test_trees_key_children_by_distance_and_find_all_values_in_the_radius():
     assert sorted(found) == expected
 
 
-def test_crowded_buckets_are_split_without_losing_links(spark):
+@pytest.mark.parametrize("max_nodes, join", [(1 << 18, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_crowded_buckets_are_split_without_losing_links(spark, monkeypatch, max_nodes, join):
+    monkeypatch.setattr("martflow.llm.simhash.MAX_BROADCAST_NODES", max_nodes)
     values = random_walk(400)
     with Scratch(spark) as scratch:
         distinct = spark.createDataFrame(pa.table({"fingerprint": values}))
-        links = near_links(distinct, 3, 8, scratch).collect()
+        found = near_links(distinct, 3, 8, scratch)
+        assert join in spark.sql("EXPLAIN TABLE {found}", found=found).first().plan
+        links = found.collect()
     pairs = [pair for pair in combinations(values, 2) if distance(*pair) <= 3]
     assert least_reachable(values, links) == least_reachable(values, pairs)
 
 
+def test_a_huge_bucket_is_subdivided_until_few_pairs_meet_but_all_near_ones_do(spark):
+    # All values agree in two of the five fields, and partners differ in each of the other three, so
+    # only the huge bucket holds both. Most values also agree in a quarter of the remaining bits.
+    draw, free = random.Random(0), [bit for bit in range(64) if bit % 5 > 1]
+    narrow = [bit for place, bit in enumerate(free) if place % 4]
+    pairs = []
+    for bits in [free] * 300 + [narrow] * 700:
+        value = sum(draw.getrandbits(1) << bit for bit in bits)
+        flips = sum(1 << draw.choice([bit for bit in bits if bit % 5 == k]) for k in (2, 3, 4))
+        pairs.append(frozenset(map(signed, (value, value ^ flips))))
+    values = sorted(frozenset.union(*pairs))
+
+    with Scratch(spark) as scratch:
+        distinct = spark.createDataFrame(pa.table({"fingerprint": values}))
+        meetings = tree_meetings(distinct, 3, 32, scratch).collect()
+    met = [frozenset((a, b)) for row in meetings for a in row.members for b in row.probes]
+    assert set(pairs) <= set(met)
+    assert len(met) < len(values) ** 2 / 20
+
+
 def test_classes_equal_brute_force_on_odd_rows(spark):
     base = prose("base", 600)
     texts = [*ODD_TEXTS, base, base, base.upper(), prose("long", 10_000), "a b c d", "ONE"]
