@@ -267,7 +267,3 @@ def _summary(requests: DataFrame, results: DataFrame) -> DataFrame:
     replayed = requests.where(F.col("status") == RUNNABLE).join(totals, "result_id", "left")
     refused = requests.where(F.col("status") != RUNNABLE).withColumnRenamed("refusal", "error")
     return replayed.withColumns(verdict).unionByName(refused, allowMissingColumns=True)
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().partition("\n")[0]
