@@ -30,8 +30,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400-byte string that still occurs twice, and drop documents that this empties."""
-    return remove_repeated_passages(docs, min_bytes=400)
+    """Cut any 400 bytes or 50 words that still occur twice, and drop documents this empties."""
+    return remove_repeated_passages(docs, min_bytes=400, min_words=50)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,24 +4,32 @@ One suffix array of the corpus would not fit a machine, and arrays of arbitrary
 repeats between them. So texts are cut into segments that are sharded by their anchor, which puts
 all occurrences of a string into one shard (see ``segments``). A segment whose anchor occurs nowhere
 else cannot hold a repeat and is not indexed. Identical segments are indexed once, with their count.
+
+Passages of many short words are found in the same way, with a word for each symbol of the arrays.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.arrays import byte_view, ranges
+from martflow.llm.arrays import Batches, binary_array, byte_view, ranges
 from martflow.llm.documents import boxed, let, one_per_id, parts_for, stepwise, texts_of, unboxed
 from martflow.llm.groups import spread_join
-from martflow.llm.segments import MIN_ANCHOR_BYTES, SEGMENT_FIELDS, cut_segments
+from martflow.llm.segments import MIN_ANCHOR_BYTES, SEGMENT_FIELDS, cut_segments, cut_word_segments
 from martflow.llm.suffix_array import permuted_lcp, suffix_array
+from martflow.llm.window_exchange import word_bounds
 from martflow.operators.skew import join_counted
 from martflow.sources.scratch import Scratch, materialize
+from martflow.sources.tables import union_all
 
 MIN_BYTES = 400
+MIN_WORDS = 50
 SHARD_BYTES = 1 << 20
 # Anchors start at a sixth of the window. Each refinement leaves a sixth of their places to choose.
 REFINEMENT = 6
@@ -43,60 +51,97 @@ def cut_repeated_bytes(
     rows that share one the greatest text stays. An empty table stays empty. Other columns are kept
     unless they have one of the two new names.
     """
-    cut = _cut_documents(docs, min_bytes, shard_bytes, whole_characters=False)
+    cut = _cut_documents(docs, min_bytes, shard_bytes, min_words=None, whole_characters=False)
     kept = F.coalesce("cut.kept", F.col("row.text").cast("binary"), F.lit(b""))
     return unboxed(cut, removed_spans=F.coalesce("cut.spans", F.array()), kept=kept)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """The documents in their own columns, with the spans of ``cut_repeated_bytes`` cut from them.
+    """The documents in their own columns, without repeats of ``min_bytes`` or of ``min_words``.
+
+    The spans of ``cut_repeated_bytes`` are cut, and so is every run of ``min_words`` words that
+    also starts anywhere else, however few its bytes and whatever white space parts the words. Both
+    kinds are judged on the input, and all occurrences go.
 
     A character that a span touches goes whole, so texts stay valid. A document of which the cuts
     leave only white space goes too. Texts without a repeat, null ones included, are unchanged.
     """
-    cut = _cut_documents(docs, min_bytes, shard_bytes, whole_characters=True)
+    cut = _cut_documents(docs, min_bytes, shard_bytes, min_words, whole_characters=True)
     text = F.col("cut.kept").cast("string")
     return unboxed(cut.where(text.isNull() | text.rlike(r"\S")), text)
 
 
-def repeated_ranges(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Window:
+    """The least ``length`` of a repeat in bytes or words, and the steps that count in that unit."""
+
+    length: int
+    first_anchor_length: int
+    cut: Callable[[int, int, Batches], Batches]
+    search: Callable[[pa.Table, int], pa.Table]
+
+    @classmethod
+    def of_bytes(cls, length: int) -> "_Window":
+        if length < MIN_ANCHOR_BYTES:
+            raise ValueError(f"repeats must have at least {MIN_ANCHOR_BYTES} bytes")
+        anchor_bytes = max(MIN_ANCHOR_BYTES, length // REFINEMENT // 8 * 8)
+        return cls(length, anchor_bytes, cut_segments, _search_bytes)
+
+    @classmethod
+    def of_words(cls, length: int) -> "_Window":
+        if length < 1:
+            raise ValueError("repeats must have at least one word")
+        return cls(length, max(1, length // REFINEMENT), cut_word_segments, _search_words)
+
+
+def repeated_ranges(
+    texts: DataFrame, min_bytes: int, shard_bytes: int, min_words: int | None = None
+) -> DataFrame:
     """``(doc_id, starts, stops)``: sorted byte ranges that may overlap and cover all repeats."""
-    if min_bytes < MIN_ANCHOR_BYTES:
-        raise ValueError(f"repeats must have at least {MIN_ANCHOR_BYTES} bytes")
+    windows = [_Window.of_bytes(min_bytes)]
+    if min_words is not None:
+        windows.append(_Window.of_words(min_words))
     contents = texts.select(
         F.col("doc_id").alias("owner"),
         F.lit(1).cast("long").alias("copies"),
         F.col("text").cast("binary").alias("content"),
-    ).where(F.length("content") >= min_bytes)
-    anchor_bytes = max(MIN_ANCHOR_BYTES, min_bytes // REFINEMENT // 8 * 8)
-    with stepwise(texts.sparkSession) as scratch:
-        found = _repeats(contents, min_bytes, anchor_bytes, shard_bytes, scratch)
-        gathered = found.groupBy(F.col("owner").alias("doc_id")).agg(
-            F.sort_array(F.array_agg(F.struct("start", "stop"))).alias("ranges")
-        )
+    )
+    with stepwise(texts.sparkSession) as results:
+        found = []
+        for window in windows:
+            long_enough = contents.where(F.length("content") >= window.length)
+            # The tables of one search are released before the next begins.
+            with Scratch(texts.sparkSession) as scratch:
+                anchor_length = window.first_anchor_length
+                repeats = _repeats(long_enough, window, anchor_length, shard_bytes, scratch)
+                found.append(results.keep(repeats))
+        by_document = union_all(found).groupBy(F.col("owner").alias("doc_id"))
+        ordered = F.sort_array(F.array_agg(F.struct("start", "stop"))).alias("ranges")
         bounds = F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops")
-        return materialize(gathered.select("doc_id", *bounds))
+        return materialize(by_document.agg(ordered).select("doc_id", *bounds))
 
 
 def _repeats(
-    contents: DataFrame, min_bytes: int, anchor_bytes: int, shard_bytes: int, scratch: Scratch
+    contents: DataFrame, window: _Window, anchor_length: int, shard_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """From ``(owner, copies, content)`` to the repeated ranges ``(owner, start, stop)``.
 
     An anchor with more distinct segments than a shard holds, such as a common passage in ever new
     surroundings, has them cut again with longer anchors. That ends at the latest when the anchor is
-    the whole window, where segments with one anchor are identical.
+    the whole window, where segments with one anchor differ at most in the space between words, and
+    so repeat as a whole.
     """
-    candidates = scratch.keep(_candidates(contents, min_bytes, anchor_bytes, scratch))
+    candidates = scratch.keep(_candidates(contents, window, anchor_length, scratch))
     distinct, n_bytes = scratch.keep_observed(
         _distinct_segments(candidates, contents), F.sum("length")
     )
     loads = distinct.groupBy("anchor").agg((F.sum("length") > shard_bytes).alias("is_crowded"))
-    crowded, n_crowded = scratch.keep_counted(
-        loads.where(F.col("is_crowded") & F.lit(anchor_bytes < min_bytes))
-    )
+    crowded, n_crowded = scratch.keep_counted(loads.where("is_crowded"))
     distinct = join_counted(distinct, crowded, n_crowded, ["anchor"], ["digest"])
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(parts_for(n_bytes or 0, shard_bytes)))
@@ -104,12 +149,18 @@ def _repeats(
         distinct.where(F.isnull("is_crowded"))
         .select(shard.alias("shard"), "digest", "copies", "content")
         .groupBy("shard")
-        .applyInArrow(lambda rows: _search(rows, min_bytes), "owner binary, start int, stop int")
+        .applyInArrow(
+            lambda rows: window.search(rows, window.length), "owner binary, start int, stop int"
+        )
     )
     if n_crowded:
         rest = distinct.where("is_crowded").selectExpr("digest AS owner", "copies", "content")
-        longer = min_bytes - (min_bytes - anchor_bytes) // REFINEMENT
-        found = found.unionByName(_repeats(rest, min_bytes, longer, shard_bytes, scratch))
+        if anchor_length < window.length:
+            longer = window.length - (window.length - anchor_length) // REFINEMENT
+            more = _repeats(rest, window, longer, shard_bytes, scratch)
+        else:
+            more = rest.selectExpr("owner", "0 AS start", "length(content) AS stop")
+        found = found.unionByName(more)
 
     within = scratch.keep(found.toDF("digest", "from", "to"))
     placed = spread_join(candidates, within, ["digest"], ["owner", "start"])
@@ -118,11 +169,11 @@ def _repeats(
 
 
 def _candidates(
-    contents: DataFrame, min_bytes: int, anchor_bytes: int, scratch: Scratch
+    contents: DataFrame, window: _Window, anchor_length: int, scratch: Scratch
 ) -> DataFrame:
     """The segments, without their bytes, whose anchor occurs more than once."""
     schema = f"{contents.drop('content').schema.toDDL()}, {SEGMENT_FIELDS}"
-    cut = partial(cut_segments, min_bytes, anchor_bytes)
+    cut = partial(window.cut, window.length, anchor_length)
     segments = scratch.keep(contents.mapInArrow(cut, schema))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
@@ -149,33 +200,58 @@ def _distinct_segments(candidates: DataFrame, contents: DataFrame) -> DataFrame:
     return contents.join(requests, "owner").select(F.inline(fetched)).drop("start")
 
 
-def _search(shard: pa.Table, min_bytes: int) -> pa.Table:
+def _search_bytes(shard: pa.Table, min_bytes: int) -> pa.Table:
     """The repeated ranges within each segment of one shard."""
     data, offsets = byte_view(shard["content"].combine_chunks())
+    return _by_segment(shard, offsets, *_repeated_runs(shard, data, offsets, min_bytes))
+
+
+def _search_words(shard: pa.Table, min_words: int) -> pa.Table:
+    """Like ``_search_bytes``, with each word's rank among those of the shard as its symbol."""
+    data, offsets = byte_view(shard["content"].combine_chunks())
+    word_starts, word_stops = word_bounds(data, offsets)
+    words_and_gaps = binary_array(data, np.column_stack([word_starts, word_stops]).ravel())
+    symbols = pc.rank(words_and_gaps[::2], tiebreaker="dense").to_numpy()
+    first, after = _repeated_runs(shard, symbols, word_starts.searchsorted(offsets), min_words)
+    return _by_segment(shard, offsets, word_starts[first], word_stops[after - 1])
+
+
+def _repeated_runs(
+    shard: pa.Table, symbols: np.ndarray, offsets: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of repeated windows start and stop among the symbols of a shard's segments."""
     n_segments = len(shard)
     # A separator of its own after each segment keeps matches from running on into the next.
-    text = np.insert(data.astype(np.int32) + n_segments, offsets[1:], np.arange(n_segments)[::-1])
+    separators = np.arange(n_segments)[::-1]
+    text = np.insert(symbols.astype(np.int32) + n_segments, offsets[1:], separators)
     segment_starts = offsets[:-1] + np.arange(n_segments)
 
     previous, n_common = permuted_lcp(text, suffix_array(text))
-    repeats = n_common >= min_bytes
+    repeats = n_common >= length
     repeats[previous[repeats]] = True
     copied = shard["copies"].to_numpy() > 1
-    repeats[ranges(segment_starts[copied], np.diff(offsets)[copied] - min_bytes + 1)] = True
+    repeats[ranges(segment_starts[copied], np.diff(offsets)[copied] - length + 1)] = True
 
     first, after = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
-    segment = segment_starts.searchsorted(first, "right") - 1
+    n_separators = segment_starts.searchsorted(first, "right") - 1
+    return first - n_separators, after + length - 1 - n_separators
+
+
+def _by_segment(
+    shard: pa.Table, offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> pa.Table:
+    segment = offsets.searchsorted(starts, "right") - 1
     return pa.table(
         {
             "owner": shard["digest"].take(segment),
-            "start": (first - segment_starts[segment]).astype(np.int32),
-            "stop": (after + min_bytes - 1 - segment_starts[segment]).astype(np.int32),
+            "start": (starts - offsets[segment]).astype(np.int32),
+            "stop": (stops - offsets[segment]).astype(np.int32),
         }
     )
 
 
 def _cut_documents(
-    docs: DataFrame, min_bytes: int, shard_bytes: int, whole_characters: bool
+    docs: DataFrame, min_bytes: int, shard_bytes: int, min_words: int | None, whole_characters: bool
 ) -> DataFrame:
     """Boxed rows with ``cut``, which is null where nothing repeats. Such texts stay in the JVM."""
 
@@ -185,7 +261,7 @@ def _cut_documents(
         return pa.array([row[0] and _cut(*row, whole_characters) for row in rows], _CUT)
 
     docs = one_per_id(docs)
-    found = repeated_ranges(texts_of(docs), min_bytes, shard_bytes)
+    found = repeated_ranges(texts_of(docs), min_bytes, shard_bytes, min_words)
     content = F.when(F.isnotnull("starts"), F.col("row.text").cast("binary"))
     # Otherwise Spark would evaluate the function once more for any filter on its result.
     cut = cut_ranges.asNondeterministic()(content, "starts", "stops")

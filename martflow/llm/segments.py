@@ -4,9 +4,10 @@ The anchor of a window of ``min_bytes`` bytes is the least hash among its substr
 ``anchor_bytes`` (a minimizer; Roberts et al., 2004). Equal windows have equal anchors, and
 neighbouring windows mostly do. A segment is a run of windows with one anchor, so each window lies
 in exactly one segment, and all occurrences of a window lie in segments with the same anchor.
+Windows of words are cut in the same way, with words in the place of bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from xxhash import xxh3_128_digest
 
 from martflow.llm.arrays import (
     Batches,
+    by_bytes,
     byte_view,
     eight_bytes,
     mix,
@@ -21,54 +23,100 @@ from martflow.llm.arrays import (
     run_starts,
     window_hashes,
 )
+from martflow.llm.window_exchange import word_bounds, word_hashes
 
 MIN_ANCHOR_BYTES = 8
 CHUNK_WINDOWS = 1 << 17
+WORD_BATCH_BYTES = 1 << 20
 
 # ``recurs`` tells that the anchor occurs twice in the segment, which may then repeat within itself.
 SEGMENT_FIELDS = "start int, length int, anchor long, digest binary, recurs boolean"
 
+_Hasher = Callable[[np.ndarray, int], np.ndarray]
+
 
 def cut_segments(min_bytes: int, anchor_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``content``, of ``min_bytes`` or more, by one row per segment."""
     for batch in batches:
         data, offsets = byte_view(batch["content"])
-        chunks = [
-            _chunk_segments(data, offsets, first, min_bytes, anchor_bytes)
-            for first in range(0, len(data) - min_bytes + 1, CHUNK_WINDOWS)
-        ]
-        starts, stops, anchors, recurs = map(np.concatenate, zip(*chunks))
-        rows, content = offsets.searchsorted(starts, "right") - 1, memoryview(data)
-        digests = [xxh3_128_digest(content[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-        carried = batch.drop_columns("content").take(rows)
-        yield pa.record_batch(
-            {
-                **dict(zip(carried.schema.names, carried.columns)),
-                "start": (starts - offsets[rows]).astype(np.int32),
-                "length": (stops - starts).astype(np.int32),
-                "anchor": anchors.view(np.int64),
-                "digest": pa.array(digests, pa.binary()),
-                "recurs": recurs,
-            }
+        yield _segment_rows(batch, *_segments(data, offsets, min_bytes, anchor_bytes, _byte_hashes))
+
+
+def cut_word_segments(
+    min_words: int, anchor_words: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """Like ``cut_segments`` for windows of words. ``start`` and ``length`` still count bytes."""
+    for batch in by_bytes(batches, "content", WORD_BATCH_BYTES):
+        data, offsets = byte_view(batch["content"])
+        word_starts, word_stops = word_bounds(data, offsets)
+        if len(word_starts) < min_words:
+            continue
+        words = word_hashes(data, word_starts, word_stops)
+        first, after, anchors, recurs = _segments(
+            words, word_starts.searchsorted(offsets), min_words, anchor_words, window_hashes
         )
+        yield _segment_rows(batch, word_starts[first], word_stops[after - 1], anchors, recurs)
+
+
+def _segment_rows(
+    batch: pa.RecordBatch,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    anchors: np.ndarray,
+    recurs: np.ndarray,
+) -> pa.RecordBatch:
+    data, offsets = byte_view(batch["content"])
+    rows, content = offsets.searchsorted(starts, "right") - 1, memoryview(data)
+    digests = [xxh3_128_digest(content[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+    carried = batch.drop_columns("content").take(rows)
+    return pa.record_batch(
+        {
+            **dict(zip(carried.schema.names, carried.columns)),
+            "start": (starts - offsets[rows]).astype(np.int32),
+            "length": (stops - starts).astype(np.int32),
+            "anchor": anchors.view(np.int64),
+            "digest": pa.array(digests, pa.binary()),
+            "recurs": recurs,
+        }
+    )
+
+
+def _byte_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    return window_hashes(mix(eight_bytes(data)), length, covered=MIN_ANCHOR_BYTES)
+
+
+def _segments(
+    items: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int, hasher: _Hasher
+) -> tuple[np.ndarray, ...]:
+    """Start, stop, anchor and recurrence of all segments, counted in bytes or words as given."""
+    chunks = [
+        _chunk_segments(items, offsets, first, length, anchor_length, hasher)
+        for first in range(0, len(items) - length + 1, CHUNK_WINDOWS)
+    ]
+    return tuple(map(np.concatenate, zip(*chunks)))
 
 
 def _chunk_segments(
-    data: np.ndarray, offsets: np.ndarray, first: int, min_bytes: int, anchor_bytes: int
+    items: np.ndarray,
+    offsets: np.ndarray,
+    first: int,
+    length: int,
+    anchor_length: int,
+    hasher: _Hasher,
 ) -> tuple[np.ndarray, ...]:
     """Start, stop, anchor and recurrence of the segments among the windows from ``first`` on."""
-    chunk = data[first : first + CHUNK_WINDOWS + min_bytes - 1]
-    n_windows, span = len(chunk) - min_bytes + 1, min_bytes - anchor_bytes + 1
-    hashes = window_hashes(mix(eight_bytes(chunk)), anchor_bytes, covered=MIN_ANCHOR_BYTES)
+    chunk = items[first : first + CHUNK_WINDOWS + length - 1]
+    n_windows, span = len(chunk) - length + 1, length - anchor_length + 1
+    hashes = hasher(chunk, anchor_length)
     anchors = _sliding_minimum(hashes, span)[:n_windows]
 
     # Runs also end where windows begin or cease to cross from one text into the next.
     is_start = run_starts(anchors)
-    borders = np.concatenate([offsets, offsets - min_bytes + 1]) - first
+    borders = np.concatenate([offsets, offsets - length + 1]) - first
     is_start[borders[(borders >= 0) & (borders < n_windows)]] = True
     starts = np.flatnonzero(is_start)
     stops = np.append(starts[1:], n_windows)
-    inside = first + starts + min_bytes <= offsets[offsets.searchsorted(first + starts, "right")]
+    inside = first + starts + length <= offsets[offsets.searchsorted(first + starts, "right")]
     starts, stops = starts[inside], stops[inside]
 
     # In periodic text one anchor lasts indefinitely.
@@ -79,7 +127,7 @@ def _chunk_segments(
     # The anchor recurs if it slides out of a window and still is the anchor of the next.
     handovers = np.flatnonzero(hashes[: n_windows - 1] == anchors[1:])
     recurs = handovers.searchsorted(starts) < handovers.searchsorted(stops - 1)
-    return first + starts, first + stops + min_bytes - 1, anchors[starts], recurs
+    return first + starts, first + stops + length - 1, anchors[starts], recurs
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -102,7 +102,7 @@ class Level:
             starts = ranges(np.zeros_like(counts), counts).astype(np.int32)
         rows = owners(counts)
         positions = first_words[rows] + starts
-        words = _word_hashes(data, word_starts, word_stops)
+        words = word_hashes(data, word_starts, word_stops)
         lanes = [words, mix(~words)] if self.exact else [words]
         keys = np.column_stack([window_hashes(lane, self.length)[positions] for lane in lanes])
         return batch["doc_id"].to_numpy()[rows], starts, keys
@@ -153,7 +153,7 @@ class Level:
         )
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Per word, the sum of the hashes of its eight-byte parts, each tied to its place in it."""
     n_parts = (stops - starts + 7) >> 3
     part_starts = np.repeat(starts, n_parts) + 8 * ranges(np.zeros_like(n_parts), n_parts)

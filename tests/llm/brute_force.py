@@ -31,6 +31,20 @@ def kept_bytes(texts, size):
         yield bytes(compress(data, stays)), [run.span() for run in re.finditer(b"\0+", stays)]
 
 
+def without_passages(texts, n_bytes, n_words):
+    contents = [(text or "").encode() for text in texts]
+    windows = [list(zip(*(data.split()[k:] for k in range(n_words)))) for data in contents]
+    counts = Counter(window for of_text in windows for window in of_text)
+    for data, of_text, (_, spans) in zip(contents, windows, kept_bytes(texts, n_bytes)):
+        words, stays = list(re.finditer(WORD.encode(), data)), bytearray(b"\1" * len(data))
+        for place, window in enumerate(of_text):
+            if counts[window] > 1:
+                spans.append((words[place].start(), words[place + n_words - 1].end()))
+        for start, stop in spans:
+            stays[start:stop] = bytes(stop - start)
+        yield bytes(compress(data, stays)).decode(errors="ignore"), bool(spans)
+
+
 def signals(text):
     words = re.findall(WORD, text)
     lines = [line for line in text.split("\n") if re.search(WORD, line)]

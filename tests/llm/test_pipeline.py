@@ -43,3 +43,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_passage_of_many_short_words_is_cut_wherever_it_repeats(spark):
+    passage = " ".join(f"w{n}" for n in range(51))
+    assert len(passage) < 400
+    forms = [passage, passage, passage.replace("0 ", "0\r\n")]
+    texts = [f"{prose(n, 60)} {form}\n{prose(n + 10, 60)}" for n, form in enumerate(forms)]
+    clean = prose("clean", 200)
+    kept = corpus_pipeline.repeated_passages(spark, documents(spark, [*texts, clean]), "unused")
+    expected = [*(f"{prose(n, 60)} \n{prose(n + 10, 60)}" for n in range(3)), clean]
+    assert by_id(kept, "text") == dict(enumerate(expected))

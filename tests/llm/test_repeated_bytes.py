@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from martflow.llm import repeated_bytes
 from martflow.llm.repeated_bytes import cut_repeated_bytes, remove_repeated_passages
 from martflow.llm.suffix_array import permuted_lcp, suffix_array
-from tests.llm.brute_force import kept_bytes
+from tests.llm.brute_force import kept_bytes, without_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, untidy_documents
 
 
@@ -20,6 +20,12 @@ def assert_equals_brute_force(cut, texts, size):
     assert found == dict(enumerate(kept_bytes(texts, size)))
 
 
+def assert_removal_equals_brute_force(kept, texts, n_bytes, n_words):
+    cuts = enumerate(without_passages(texts, n_bytes, n_words))
+    expected = {n: rest if cut else texts[n] for n, (rest, cut) in cuts if rest.strip() or not cut}
+    assert by_id(kept, "text") == expected
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(symbols=st.lists(st.integers(1, 3), max_size=60), times=st.integers(1, 5))
 @example(symbols=random.Random(0).choices(range(1, 9), k=5000), times=1)
@@ -71,6 +77,35 @@ def test_removal_leaves_valid_text_and_drops_emptied_documents(spark):
     assert by_id(kept, "text", "n_chars") == expected
 
 
+def test_removal_by_words_and_by_bytes_equals_brute_force(spark):
+    def short(mark, n_words, gap=" "):
+        return gap.join(f"{mark}{n}" for n in range(n_words))
+
+    long, wide = prose("long", 25_000), short("x" * 40, 12)
+    texts = [
+        *ODD_TEXTS,
+        *(f"{mark} {short('a', 49)} {mark} {short('é', 50)} {mark}" for mark in "<>"),
+        *(f"{prose(n, 9)} {short('b', 55, gap)} {n}" for n, gap in enumerate([" ", "\r\n", "\t"])),
+        *(short("c", 60), short("c", 30), short("c", 60).removeprefix(short("c", 30))),
+        *(f"{n} {wide} {short('d', 50, gap)} {n}" for n, gap in enumerate(["\n", "  "])),
+        *(f"({wide})", f"{short('e', 50)} twice {short('e', 50)}", "f " * 50, "g " * 51),
+        *(short("h", 50), f" {short('h', 50, '  ')} ", "< " + f"{short('i', 7)} " * 9 + ">"),
+        long,
+        long[100_000:170_000].replace(" ", "\n"),
+    ]
+    kept = remove_repeated_passages(untidy_documents(spark, texts), shard_bytes=100_000)
+    assert_removal_equals_brute_force(kept, texts, 400, 50)
+
+
+def test_a_passage_in_more_layouts_than_a_shard_holds_is_cut_from_all(spark):
+    draw, words = random.Random(0), "one notice that each page lays out in its own way".split()
+    gaps = [" ", "  ", "\n", "\t"]
+    layouts = ["".join(word + draw.choice(gaps) for word in words) for _ in range(200)]
+    texts = [f"{prose(n, 6)} {layout}{prose(~n, 6)}" for n, layout in enumerate(layouts)]
+    kept = remove_repeated_passages(documents(spark, texts), shard_bytes=1000, min_words=6)
+    assert_removal_equals_brute_force(kept, texts, 400, 6)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut_repeated_bytes(documents(spark, [])).collect() == []
 
