@@ -66,8 +66,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every text without the 400-byte strings that occur more than once."""
-    cut = cut_repeated_bytes(_documents(spark, data_dir).select("doc_id", "text"), 400)
+    """What is left of every text without the 400-byte strings that occur more than once.
+
+    The last two columns describe a wider cut, which also takes repeats of 50 words in fewer bytes.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    cut = cut_repeated_bytes(docs, 400, min_words=50)
     n_bytes = F.octet_length(text_or_empty()).cast("long")
     return cut.select(
         "doc_id",
@@ -75,6 +79,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (n_bytes - F.octet_length("passage_kept")).alias("n_passage_removed"),
+        F.sha2("passage_kept", 256).alias("passage_kept_sha256"),
     )
 
 

@@ -4,6 +4,7 @@ One suffix array of the corpus would not fit a machine, and arrays of arbitrary
 repeats between them. So texts are cut into segments that are sharded by their anchor, which puts
 all occurrences of a string into one shard (see ``segments``). A segment whose anchor occurs nowhere
 else cannot hold a repeat and is not indexed. Identical segments are indexed once, with their count.
+They repeat as a whole, so they are indexed only for the sake of single segments with their anchor.
 
 Passages of many short words are found in the same way, with a word for each symbol of the arrays.
 """
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.arrays import Batches, binary_array, byte_view, ranges
+from martflow.llm.arrays import Batches, binary_array, byte_sizes, byte_view, offsets_of, ranges
 from martflow.llm.documents import boxed, let, one_per_id, parts_for, stepwise, texts_of, unboxed
 from martflow.llm.groups import spread_join
 from martflow.llm.segments import MIN_ANCHOR_BYTES, SEGMENT_FIELDS, cut_segments, cut_word_segments
@@ -39,7 +40,10 @@ _CUT = pa.struct([("kept", pa.binary()), ("spans", pa.list_(_SPAN))])
 
 
 def cut_repeated_bytes(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed_spans`` and ``kept``, the UTF-8 bytes of ``text`` outside those spans.
 
@@ -47,13 +51,25 @@ def cut_repeated_bytes(
     anywhere else, in the same document or another. All occurrences go, overlapping ones included,
     so there are no ties to break. A span may end within a character.
 
+    With ``min_words``, also add ``passage_spans`` and the text ``passage_kept``: the wider cut of
+    ``remove_repeated_passages``, which also takes repeats of that many words in fewer bytes.
+
     Null texts count as empty, and long ones are read whole. Rows without an id are left out, and of
     rows that share one the greatest text stays. An empty table stays empty. Other columns are kept
-    unless they have one of the two new names.
+    unless they have one of the new names.
     """
-    cut = _cut_documents(docs, min_bytes, shard_bytes, min_words=None, whole_characters=False)
-    kept = F.coalesce("cut.kept", F.col("row.text").cast("binary"), F.lit(b""))
-    return unboxed(cut, removed_spans=F.coalesce("cut.spans", F.array()), kept=kept)
+    rows = _with_ranges(docs, min_bytes, shard_bytes, min_words)
+    whole = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
+    cuts = {"cut": _byte_cut()}
+    added = {
+        "removed_spans": F.coalesce("cut.spans", F.array()),
+        "kept": F.coalesce("cut.kept", whole),
+    }
+    if min_words is not None:
+        cuts["wider"] = _passage_cut()
+        added["passage_spans"] = F.coalesce("wider.spans", F.array())
+        added["passage_kept"] = F.coalesce("wider.kept", whole).cast("string")
+    return unboxed(rows.withColumns(cuts), **added)
 
 
 def remove_repeated_passages(
@@ -71,7 +87,7 @@ def remove_repeated_passages(
     A character that a span touches goes whole, so texts stay valid. A document of which the cuts
     leave only white space goes too. Texts without a repeat, null ones included, are unchanged.
     """
-    cut = _cut_documents(docs, min_bytes, shard_bytes, min_words, whole_characters=True)
+    cut = _with_ranges(docs, min_bytes, shard_bytes, min_words).withColumn("cut", _passage_cut())
     text = F.col("cut.kept").cast("string")
     return unboxed(cut.where(text.isNull() | text.rlike(r"\S")), text)
 
@@ -81,6 +97,7 @@ class _Window:
     """The least ``length`` of a repeat in bytes or words, and the steps that count in that unit."""
 
     length: int
+    unit: str
     first_anchor_length: int
     cut: Callable[[int, int, Batches], Batches]
     search: Callable[[pa.Table, int], pa.Table]
@@ -90,19 +107,22 @@ class _Window:
         if length < MIN_ANCHOR_BYTES:
             raise ValueError(f"repeats must have at least {MIN_ANCHOR_BYTES} bytes")
         anchor_bytes = max(MIN_ANCHOR_BYTES, length // REFINEMENT // 8 * 8)
-        return cls(length, anchor_bytes, cut_segments, _search_bytes)
+        return cls(length, "bytes", anchor_bytes, cut_segments, _search_bytes)
 
     @classmethod
     def of_words(cls, length: int) -> "_Window":
         if length < 1:
             raise ValueError("repeats must have at least one word")
-        return cls(length, max(1, length // REFINEMENT), cut_word_segments, _search_words)
+        return cls(length, "words", max(1, length // REFINEMENT), cut_word_segments, _search_words)
 
 
 def repeated_ranges(
     texts: DataFrame, min_bytes: int, shard_bytes: int, min_words: int | None = None
 ) -> DataFrame:
-    """``(doc_id, starts, stops)``: sorted byte ranges that may overlap and cover all repeats."""
+    """``(doc_id, starts, stops, units)``: sorted byte ranges that cover all repeats.
+
+    They may overlap. ``units`` tells for each whether it repeats in "bytes" or in "words".
+    """
     windows = [_Window.of_bytes(min_bytes)]
     if min_words is not None:
         windows.append(_Window.of_words(min_words))
@@ -119,11 +139,11 @@ def repeated_ranges(
             with Scratch(texts.sparkSession) as scratch:
                 anchor_length = window.first_anchor_length
                 repeats = _repeats(long_enough, window, anchor_length, shard_bytes, scratch)
-                found.append(results.keep(repeats))
+                found.append(results.keep(repeats).withColumn("unit", F.lit(window.unit)))
         by_document = union_all(found).groupBy(F.col("owner").alias("doc_id"))
-        ordered = F.sort_array(F.array_agg(F.struct("start", "stop"))).alias("ranges")
-        bounds = F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops")
-        return materialize(by_document.agg(ordered).select("doc_id", *bounds))
+        ordered = F.sort_array(F.array_agg(F.struct("start", "stop", "unit"))).alias("ranges")
+        fields = "ranges.start AS starts", "ranges.stop AS stops", "ranges.unit AS units"
+        return materialize(by_document.agg(ordered).selectExpr("doc_id", *fields))
 
 
 def _repeats(
@@ -147,11 +167,9 @@ def _repeats(
     shard = F.pmod(F.xxhash64("anchor"), F.lit(parts_for(n_bytes or 0, shard_bytes)))
     found = (
         distinct.where(F.isnull("is_crowded"))
-        .select(shard.alias("shard"), "digest", "copies", "content")
+        .select(shard.alias("shard"), "digest", "anchor", "copies", "content")
         .groupBy("shard")
-        .applyInArrow(
-            lambda rows: window.search(rows, window.length), "owner binary, start int, stop int"
-        )
+        .applyInArrow(lambda rows: _search(rows, window), "owner binary, start int, stop int")
     )
     if n_crowded:
         rest = distinct.where("is_crowded").selectExpr("digest AS owner", "copies", "content")
@@ -200,8 +218,20 @@ def _distinct_segments(candidates: DataFrame, contents: DataFrame) -> DataFrame:
     return contents.join(requests, "owner").select(F.inline(fetched)).drop("start")
 
 
-def _search_bytes(shard: pa.Table, min_bytes: int) -> pa.Table:
+def _search(shard: pa.Table, window: _Window) -> pa.Table:
     """The repeated ranges within each segment of one shard."""
+    anchors = shard["anchor"].to_numpy()
+    in_doubt = np.isin(anchors, anchors[shard["copies"].to_numpy() == 1])
+    copied = shard.filter(~in_doubt)
+    offsets = offsets_of(byte_sizes(copied["content"]))
+    found = [_by_segment(copied, offsets, offsets[:-1], offsets[1:])]
+    if in_doubt.any():
+        found.append(window.search(shard.filter(in_doubt), window.length))
+    return pa.concat_tables(found)
+
+
+def _search_bytes(shard: pa.Table, min_bytes: int) -> pa.Table:
+    """The repeated ranges that one suffix array of these segments shows."""
     data, offsets = byte_view(shard["content"].combine_chunks())
     return _by_segment(shard, offsets, *_repeated_runs(shard, data, offsets, min_bytes))
 
@@ -250,22 +280,35 @@ def _by_segment(
     )
 
 
-def _cut_documents(
-    docs: DataFrame, min_bytes: int, shard_bytes: int, min_words: int | None, whole_characters: bool
+def _with_ranges(
+    docs: DataFrame, min_bytes: int, shard_bytes: int, min_words: int | None
 ) -> DataFrame:
-    """Boxed rows with ``cut``, which is null where nothing repeats. Such texts stay in the JVM."""
+    """Boxed rows with the columns of ``repeated_ranges``, which are null where nothing repeats."""
+    docs = one_per_id(docs)
+    found = repeated_ranges(texts_of(docs), min_bytes, shard_bytes, min_words)
+    return boxed(docs, doc_id=F.col("doc_id")).join(found, "doc_id", "left")
+
+
+def _byte_cut() -> Column:
+    of_bytes = F.filter(F.arrays_zip("starts", "stops", "units"), lambda one: one.units == "bytes")
+    return _cut_text(of_bytes.starts, of_bytes.stops, whole_characters=False)
+
+
+def _passage_cut() -> Column:
+    return _cut_text(F.col("starts"), F.col("stops"), whole_characters=True)
+
+
+def _cut_text(starts: Column, stops: Column, whole_characters: bool) -> Column:
+    """``(kept, spans)`` of a boxed text, or null if it has no ranges and so stays in the JVM."""
 
     @F.arrow_udf("kept binary, spans array<struct<start: int, stop: int>>")
     def cut_ranges(contents: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         rows = zip(*(column.to_numpy(zero_copy_only=False) for column in (contents, starts, stops)))
         return pa.array([row[0] and _cut(*row, whole_characters) for row in rows], _CUT)
 
-    docs = one_per_id(docs)
-    found = repeated_ranges(texts_of(docs), min_bytes, shard_bytes, min_words)
-    content = F.when(F.isnotnull("starts"), F.col("row.text").cast("binary"))
+    content = F.when(F.size(starts) > 0, F.col("row.text").cast("binary"))
     # Otherwise Spark would evaluate the function once more for any filter on its result.
-    cut = cut_ranges.asNondeterministic()(content, "starts", "stops")
-    return boxed(docs, doc_id=F.col("doc_id")).join(found, "doc_id", "left").withColumn("cut", cut)
+    return cut_ranges.asNondeterministic()(content, starts, stops)
 
 
 def _cut(

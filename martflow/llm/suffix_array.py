@@ -10,6 +10,7 @@ import numpy as np
 _PENDING = -1
 _NOT_INDUCED = -1
 _MIN_LOOKAHEAD = 4096
+_SHORT_STRETCH = 64
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -102,11 +103,17 @@ def _sweep(order: np.ndarray, symbol_before: np.ndarray, next_slot: np.ndarray)
     """Scan ``order`` once, and append the predecessor of each suffix to its symbol's bucket.
 
     Everything before the first pending slot is final, so that whole stretch is handled at once.
+    Rare symbols make stretches too short to repay the array calls, and there slots go one by one.
     """
     done, n_final = 0, 0
     while done < len(order):
         ahead = order[done : done + 2 * n_final + _MIN_LOOKAHEAD]
         n_final = int((ahead == _PENDING).argmax()) or len(ahead)
+        if n_final < _SHORT_STRETCH:
+            stop = done + 2 * _SHORT_STRETCH
+            _sweep_slots(order.data, symbol_before.data, next_slot.data, done, stop)
+            done = stop
+            continue
         symbols = symbol_before.take(ahead[:n_final])
         inducing = (symbols != _NOT_INDUCED).nonzero()[0]
         if len(inducing):
@@ -117,6 +124,17 @@ def _sweep(order: np.ndarray, symbol_before: np.ndarray, next_slot: np.ndarray)
         done += n_final
 
 
+def _sweep_slots(
+    order: memoryview, symbol_before: memoryview, next_slot: memoryview, start: int, stop: int
+) -> None:
+    for suffix in order[start:stop]:
+        symbol = symbol_before[suffix]
+        if symbol != _NOT_INDUCED:
+            slot = next_slot[symbol]
+            order[slot] = suffix - 1
+            next_slot[symbol] = slot + 1
+
+
 def _stable_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The permutation that sorts symbols stably, and the sorted symbols."""
     tagged = symbols.astype(np.int64) << 32 | np.arange(len(symbols))

@@ -17,7 +17,15 @@ from martflow.llm import queries
 from martflow.llm.bpe import SPLIT_PATTERN, read_ranks
 from martflow.llm.vocabulary import TOKEN, VocabularyFile, load_tokenizer
 from martflow.sources.tables import table_path
-from tests.llm.brute_force import fingerprint, kept_bytes, least_reachable, passes_luhn, signals
+from tests.llm.brute_force import (
+    fingerprint,
+    kept_bytes,
+    least_reachable,
+    passes_luhn,
+    signals,
+    without_passages,
+)
+from tests.llm.support import by_id, documents
 
 QUERIES = (
     queries.simhash_near_dedup,
@@ -100,13 +108,27 @@ def test_packing_wastes_little_and_cuts_few_documents(rows, texts):
 
 def test_suffix_arrays(rows, texts):
     cuts = kept_bytes(texts.values(), 400)
+    rests = [rest.encode() for rest, _ in without_passages(texts.values(), 400, 50)]
     sizes = [len(text.encode()) for text in texts.values()]
     assert rows(queries.suffix_array_dedup) == [
         (n, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for n, size, (kept, spans) in zip(texts, sizes, cuts)
+        + (size - len(rest), sha256(rest).hexdigest())
+        for n, size, (kept, spans), rest in zip(texts, sizes, cuts, rests)
     ]
 
 
+def test_suffix_arrays_cut_a_passage_of_many_words_and_few_bytes(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    docs = documents(spark, [f"a {passage} b", f"c {passage} d", "clean"])
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    cut = queries.suffix_array_dedup(spark, str(tmp_path))
+    assert by_id(cut, "n_removed", "n_passage_removed", "passage_kept_sha256") == {
+        0: (0, len(passage), sha256(b"a  b").hexdigest()),
+        1: (0, len(passage), sha256(b"c  d").hexdigest()),
+        2: (0, 0, sha256(b"clean").hexdigest()),
+    }
+
+
 def test_simhash(rows, texts):
     marks = {n: fingerprint(text) % 2**64 for n, text in texts.items()}
     links = [(a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= 3]

@@ -67,6 +67,13 @@ def test_a_crowded_anchor_is_cut_again_without_losing_repeats(spark, monkeypatch
     assert repeated_bytes._candidates.call_count > 1
 
 
+def test_copies_go_whole_and_still_reveal_their_excerpts(spark):
+    quoted, unquoted = (random.Random(n).randbytes(1000).hex() for n in range(2))
+    texts = [quoted, quoted, unquoted, unquoted, f"<{quoted[700:1100]}>", f"[{quoted[:399]}]"]
+    cut = cut_repeated_bytes(documents(spark, texts), shard_bytes=2000)
+    assert_equals_brute_force(cut, texts, 400)
+
+
 def test_removal_leaves_valid_text_and_drops_emptied_documents(spark):
     passage, copy = prose("passage", 100), prose("copy", 100)
     texts = [None, "", f"A{passage}é!", f"B{passage}è?", copy, copy, "clean"]
@@ -97,6 +104,25 @@ def test_removal_by_words_and_by_bytes_equals_brute_force(spark):
     assert_removal_equals_brute_force(kept, texts, 400, 50)
 
 
+def test_passages_are_cut_beside_the_byte_strings_and_leave_that_cut_alone(spark):
+    short, wide = " ".join(f"w{n}" for n in range(50)), random.Random(0).randbytes(200).hex()
+    texts = [*ODD_TEXTS, f"A {short} B{wide}é!", f"C {short} D", f"E{wide}è?", short, short[3:]]
+    docs = untidy_documents(spark, texts)
+    cut = cut_repeated_bytes(docs, min_words=50)
+    assert cut.columns == [*docs.columns, "removed_spans", "kept", "passage_spans", "passage_kept"]
+    assert_equals_brute_force(cut, texts, 400)
+    end = 2 + len(short)
+    expected = [
+        *((text or "", []) for text in ODD_TEXTS),
+        ("A  B!", [(2, end), (end + 2, end + 404)]),
+        ("C  D", [(2, end)]),
+        ("E?", [(1, 403)]),
+        ("", [(0, len(short))]),
+        (short[3:], []),
+    ]
+    assert by_id(cut, "passage_kept", "passage_spans") == dict(enumerate(expected))
+
+
 def test_a_passage_in_more_layouts_than_a_shard_holds_is_cut_from_all(spark):
     draw, words = random.Random(0), "one notice that each page lays out in its own way".split()
     gaps = [" ", "  ", "\n", "\t"]
