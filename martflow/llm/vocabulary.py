@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from martflow.llm.arrays import binary_array, byte_sizes, byte_view, slices
@@ -19,6 +20,9 @@ TOKEN = np.dtype("<u4")
 BATCH_BYTES = 4 << 20
 CACHE_BYTES = 48 << 20
 CALL_BYTES = 64 << 10
+# How many new words are joined into one text, and the rare word that then follows each of them.
+JOINED_WORDS = 128
+SEPARATOR = b" ^"
 
 # A text with every kind of place at which the encoders here cut.
 PROBE = "It's 12 o'clock,  in the New York office.\n\n Déjà vu, of the 日本 (sort) \t of ▁ thing. "
@@ -59,37 +63,33 @@ class WordwiseEncoder:
     Texts are cut before a space that a visible character follows, and between a small letter and a
     comma or full stop. The usual pre-tokenizers end a piece there whatever surrounds it. A
     tokenizer that encodes ``PROBE`` differently when it is cut gets whole texts instead.
+
+    ``join_words`` is for tokenizers with a high cost per text: they get many words in each.
     """
 
-    def __init__(self, encode_words: EncodeWords):
+    def __init__(self, encode_words: EncodeWords, join_words: bool = False):
         self._encode_words = encode_words
         self._words = self._ids = pa.array([], pa.large_binary())
-        self._cuts_words = True
+        self._cuts_words, self._separator_id = True, None
         cut = self.encode(pa.array([PROBE]))
-        self._cuts_words = cut.equals(self._encode_new(pa.array([PROBE.encode()])))
+        self._cuts_words = cut.equals(self._encode_each(pa.array([PROBE.encode()])))
+        if join_words and self._cuts_words:
+            [ids] = encode_words([SEPARATOR.decode()])
+            self._separator_id = ids[0] if len(ids) == 1 else None
 
     @classmethod
     def of(cls, tokenizer: Tokenizer) -> "WordwiseEncoder":
         def encode_words(words: list[str]) -> list[list[int]]:
             return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-        return cls(encode_words)
+        return cls(encode_words, join_words=True)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Null is empty, and bytes that are no UTF-8 count as U+FFFD."""
         data, offsets = byte_view(texts)
         cuts = self._cuts(data, offsets)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        words, new = coded.dictionary, coded.dictionary[n_known:]
-        fresh = [self._encode_new(new[part]) for part in slices(byte_sizes(new), CALL_BYTES)]
-        ids = pa.concat_arrays([self._ids, *fresh])
-
-        # Frequent words are met early, so a full cache keeps its oldest entries.
-        n_kept = np.searchsorted(np.cumsum(byte_sizes(words) + byte_sizes(ids) + 16), CACHE_BYTES)
-        self._words, self._ids = words[:n_kept], ids[:n_kept]
-
-        id_bytes, word_offsets = byte_view(ids.take(coded.indices[n_known:]))
+        coded = binary_array(data, cuts).dictionary_encode()
+        id_bytes, word_offsets = byte_view(self._ids_of(coded.dictionary).take(coded.indices))
         return binary_array(id_bytes, word_offsets[np.searchsorted(cuts, offsets)])
 
     def encode_with_end(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,64 @@ class WordwiseEncoder:
             is_cut[1:-1] |= after_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
         return np.flatnonzero(is_cut)
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The hash table is built of these, not of the larger cache."""
+        found = pc.index_in(self._words, value_set=words)
+        known, known_ids = found.drop_null().to_numpy(), self._ids.filter(found.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._encode_new(new_words)
+        self._remember(new_words, new_ids)
+        return _placed([known_ids, new_ids], [known, new])
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Frequent words are met early, so a full cache keeps its oldest entries."""
+        room = CACHE_BYTES - self._words.nbytes - self._ids.nbytes
+        if n_kept := np.searchsorted(np.cumsum(byte_sizes(words) + byte_sizes(ids) + 16), room):
+            self._words = pa.concat_arrays([self._words, words[:n_kept]])
+            self._ids = pa.concat_arrays([self._ids, ids[:n_kept]])
+
     def _encode_new(self, words: pa.Array) -> pa.Array:
+        joinable = self._joinable(words)
+        alone, joined = np.flatnonzero(~joinable), np.flatnonzero(joinable)
+        ids = [self._encode_each(part) for part in _calls(words.take(alone))]
+        ids += [self._encode_joined(part) for part in _calls(words.take(joined))]
+        return _placed(ids, [alone, joined])
+
+    def _joinable(self, words: pa.Array) -> np.ndarray:
+        """Words that start at a cut whatever comes before, and lack the separator's sign."""
+        joinable = np.zeros(len(words), bool)
+        if self._separator_id is not None:
+            data, offsets = byte_view(words)
+            has_sign = pc.match_substring(words, SEPARATOR.strip()).to_numpy(zero_copy_only=False)
+            chosen = np.flatnonzero((np.diff(offsets) > 1) & ~has_sign)
+            starts = offsets[chosen]
+            joinable[chosen] = (data[starts] == ord(" ")) & _SOLID[data[starts + 1]]
+        return joinable
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode the words in a few texts, and part the ids at the separators if that is clear."""
+        empty, separator = pa.array([b"", SEPARATOR], words.type)
+        data, offsets = byte_view(pc.binary_join_element_wise(words, empty, separator))
+        texts = binary_array(data, np.append(offsets[:-1:JOINED_WORDS], len(data)))
+        ids = byte_view(self._encode_each(texts))[0].view(TOKEN)
+        ends = np.flatnonzero(ids == self._separator_id)
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        id_offsets = np.append(0, ends - np.arange(len(ends)))
+        return binary_array(np.delete(ids, ends), id_offsets * TOKEN.itemsize)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         ids = pa.array(self._encode_words(texts), pa.large_list(pa.uint32()))
         return binary_array(ids.values.to_numpy(), ids.offsets.to_numpy() * TOKEN.itemsize)
+
+
+def _calls(words: pa.Array) -> list[pa.Array]:
+    return [words[part] for part in slices(byte_sizes(words), CALL_BYTES)]
+
+
+def _placed(ids: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    """All of ``ids`` in one array, each at the index that ``places`` gives it."""
+    order = np.argsort(np.concatenate(places), kind="stable")
+    return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(order)

@@ -1,6 +1,7 @@
 """Encoders and counters against the tokenizer libraries, which get whole texts."""
 
 import json
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from martflow.llm import vocabulary
 from martflow.llm.bpe import (
@@ -73,6 +75,33 @@ def test_each_word_is_encoded_once_until_the_cache_is_full(monkeypatch):
         assert as_lists(encoder.encode(pa.array(["x yy new"]))) == [list(b"x yy new")]
 
 
+def test_new_words_reach_the_tokenizer_in_few_texts(tokenizer):
+    text = "x ^ y^2" + "".join(f" word{n}" for n in range(5000))
+    watched = Mock(wraps=tokenizer)
+    encoded = WordwiseEncoder.of(watched).encode(pa.array([text]))
+    assert as_lists(encoded) == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 100
+
+
+@pytest.mark.parametrize("sign_becomes", ["^", "a", "unknown", "", "a b"])
+def test_joined_words_keep_their_ids_whatever_the_separator_is_encoded_as(sign_becomes):
+    small = Tokenizer(models.WordLevel({"?": 0, "a": 1, "b": 2, "^": 3}, unk_token="?"))
+    small.normalizer = normalizers.Replace("^", sign_becomes)
+    small.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    texts = ["b a c b!a ^ b^", "a b"]
+    expected = [small.encode(text).ids for text in texts]
+    assert as_lists(WordwiseEncoder.of(small).encode(pa.array(texts))) == expected
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 5000, 1 << 20])
+def test_ids_do_not_depend_on_what_is_remembered(tokenizer, monkeypatch, cache_bytes):
+    monkeypatch.setattr(vocabulary, "CACHE_BYTES", cache_bytes)
+    encoder = WordwiseEncoder.of(tokenizer)
+    for texts in [TEXTS, [], [None], [prose(2, 500), *TEXTS[::-1]]]:
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert as_lists(encoder.encode(pa.array(texts, pa.string()))) == expected
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(spark):
     vocab = {token: number for number, token in enumerate(["?", "e", " ", "e "])}
     model = {"type": "BPE", "unk_token": "?", "vocab": vocab, "merges": [["e", " "]]}
