customer_summary: shuffle once by order and once by customer

Symptom: Summarizing 0.06 GB of sources wrote and read 139 MB of shuffle.
Evidence: The category was part of both grouping keys, so each grouping was followed by a second shuffle for its join: 16 and 16 MB by order, 27 and 19 MB by customer. The first grouping removed only 5% of the rows.
Fix: Payments join their orders directly, and one aggregate per customer finds the top category with the built-in mode. Payments of hot orders skip the shuffle by order; only those orders, at most 1,000 rows, are broadcast.
Effect: at 1 GB of input CPU 332 -> 350 s, shuffle 1.28 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.42 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 386 -> 235 MB; at 6 GB of input CPU 1164 -> 1058 s, shuffle 8.65 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.50 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 847 -> 436 MB; with hot keys, at 1 GB of input CPU 363 -> 314 s, shuffle 1.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 386 -> 235 MB.

@@ -5,54 +5,65 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.money import money_sum
+from martflow.functions.money import money_sum, total_or_zero
 from martflow.functions.times import week_of
 from martflow.ingest.conform import conform
 from martflow.mart.products import payments_with_category
+from martflow.operators.skew import HotKeys, find_hot_keys
 from martflow.sources.tables import Sources
 
 
 def summarize_customers(raw: Sources) -> DataFrame:
     """Orders, payments and the most often paid category of every customer that is not deleted.
 
-    Payments shrink to one row per order and category before they meet the orders, and both shrink
-    to one row per customer and category before they meet the customers.
+    Payments are shuffled once by order and once by customer. Each task sums up a customer's rows
+    and counts their categories first, so a very active customer sends one row per task.
     """
     sources = conform(raw)
-    paid = (
-        payments_with_category(raw)
-        .groupBy("order_id", "category")
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
-        .withColumn("line", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
-    )
-    # An order that has several categories is counted with the first of them.
-    counts_order = F.coalesce("line", F.lit(1)) == 1
-    by_frequency = F.when(F.col("category").isNotNull(), F.struct(-F.col("n"), "category"))
+    payments = payments_with_category(raw).select("order_id", "category", "amount")
+    hot_orders = find_hot_keys(raw.payments.where(F.isnotnull("order_id")), "order_id")
     activity = (
-        sources.orders.join(paid, "order_id", "left")
-        .groupBy("customer_id", "category")
+        _with_payments(sources.orders, payments, hot_orders)
+        .groupBy("customer_id")
         .agg(
-            F.count_if(counts_order).alias("n_orders"),
-            F.max("order_date").alias("order_date"),
-            F.sum(F.when(counts_order, F.col("total"))).alias("total"),
-            F.sum("n").alias("n"),
-            F.sum("amount").alias("amount"),
+            F.count_if("counts_order").alias("n_orders"),
+            F.max("order_date").alias("last_order_date"),
+            money_sum(F.when(F.col("counts_order"), F.col("total"))).alias("order_total"),
+            money_sum("amount").alias("paid_total"),
+            F.mode("category", deterministic=True).alias("top_category"),
         )
     )
     return (
         sources.customers.where(~F.col("is_deleted"))
         .join(activity, "customer_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.zeroifnull(F.sum("n_orders")).alias("n_orders"),
-            F.max("order_date").alias("last_order_date"),
-            money_sum("total").alias("order_total"),
-            money_sum("amount").alias("paid_total"),
-            F.min(by_frequency)["category"].alias("top_category"),
+        .select(
+            "customer_id",
+            F.zeroifnull("n_orders").alias("n_orders"),
+            "last_order_date",
+            total_or_zero("order_total").alias("order_total"),
+            total_or_zero("paid_total").alias("paid_total"),
+            "top_category",
         )
     )
 
 
+def _with_payments(orders: DataFrame, payments: DataFrame, hot: HotKeys) -> DataFrame:
+    """A row per payment of each order, or one without. ``counts_order`` marks one row per order.
+
+    The payments of hot orders stay where they are. Those orders, at most ``MAX_HOT_KEYS`` rows,
+    are broadcast to them, and are counted by a row without a payment.
+    """
+    line = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    numbered = payments.where(~hot.holds_row()).withColumn("line", line)
+    counts_order = F.coalesce("line", F.lit(1)) == 1
+    usual = orders.join(numbered, "order_id", "left").withColumn("counts_order", counts_order)
+    if not hot:
+        return usual.drop("line")
+    hot_orders = F.broadcast(orders.where(hot.holds_row()))
+    of_hot = payments.where(hot.holds_row()).join(hot_orders, "order_id")
+    return usual.drop("line").unionByName(of_hot.withColumn("counts_order", F.lit(False)))
+
+
 def weekly_retention(orders: DataFrame, first: date, last: date) -> DataFrame:
     """Of the customers who first ordered in a week, the share that orders in each later week."""
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")

@@ -1,11 +1,24 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from martflow.customers.history import CustomerHistory
 from martflow.customers.messages import build_messages, first_message, smoke_check
-from martflow.customers.queries import udf_fallback
+from martflow.customers.queries import customer_summary, udf_fallback
 from martflow.operators.fallback import JVM_PATH, PYTHON_PATH, with_fallback
-from tests.support import at, customer, frame, interrupted, rows_of, write_tables
+from martflow.session import HOT_KEY_MIN_ROWS, session_options
+from tests.support import (
+    at,
+    customer,
+    frame,
+    interrupted,
+    order,
+    payment,
+    product,
+    rows_of,
+    write_tables,
+)
 
 
 def test_a_late_revision_splits_a_stored_period(spark, warehouse):
@@ -27,6 +40,41 @@ def test_a_late_revision_splits_a_stored_period(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("hot_rows, n_broadcasts", [(10_000, 0), (20, 1)])
+def test_the_summary_counts_orders_and_payments_once(spark, tmp_path, hot_rows, n_broadcasts):
+    customers = [customer(n, "retail") for n in range(1, 6)]
+    orders = [
+        order(1, "01-05", customer_id=2),
+        order(1, "01-06", revision=2, total="7"),
+        order(2, None, total=None),
+        order(3, "01-07", customer_id=2),
+        order(4, "01-08", customer_id=2),
+        *(order(n, None, customer_id=owner) for n, owner in enumerate([3, 5, 9, None], start=5)),
+    ]
+    categories = ["zinc", " Zinc ", "émail", " ", None]
+    paid = [*[(1, 2)] * 30, *[(1, 0)] * 29, (2, 1), (3, 0), (3, 2), (3, 2)]
+    paid += [(5, 3), (5, 4), (5, 9), (5, None), (6, 0), (7, 0), (8, 0), (99, 0), *[(None, 0)] * 30]
+    payments = [payment(n, owner, "1", product_id=item) for n, (owner, item) in enumerate(paid)]
+    folder = write_tables(
+        tmp_path,
+        raw_customers=[*customers, *customers, customer(5, None, 2, is_deleted=True)],
+        raw_orders=orders * 2,
+        raw_payments=[*payments, *payments, payment(-1, 3) | {"amount": None}],
+        raw_products=[product(n, category=name) for n, name in enumerate(categories)] * 2,
+    )
+    options = {HOT_KEY_MIN_ROWS.key: str(hot_rows), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_options(spark, options):
+        summary = customer_summary(spark, folder)
+        plan = spark.sql("EXPLAIN TABLE {rows}", rows=summary).first().plan
+        assert rows_of(summary) == [
+            (1, 2, date(2026, 1, 6), 7, 60, "ZINC"),
+            (2, 2, date(2026, 1, 8), 20, 3, "ÉMAIL"),
+            (3, 1, None, 10, 4, None),
+            (4, 0, None, 0, 0, None),
+        ]
+    assert plan.count("BroadcastExchange") == n_broadcasts
+
+
 def test_one_failing_row_sends_all_rows_to_the_fallback(spark):
     rows = spark.range(1000).select(F.col("id").cast("string").alias("a"), F.lit("b").alias("b"))
     healthy = build_messages(rows, "a", "b", lambda a, b: f"{a}+{b}")

@@ -21,6 +21,7 @@ SHUFFLE_BUDGETS = {
     "duplicate_charges": 1,
     "revision_gaps": 1,
     "orders_segment_as_of": 2,
+    "customer_summary": 8,
     "check_freshness": 2,
     "catalog_drift": 1,
     "overlapping_reloads": 4,
